@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -58,19 +58,19 @@ def _seed_centres(points: DataFrame, zones: int, cell_km: float) -> DataFrame:
     cell = F.xxhash64(*(F.floor(axis * (EARTH_RADIUS_KM / cell_km)) for axis in unit_vector()))
     cells = points.groupBy("station_id", cell).agg(_mean_position().alias("mean"), F.sum("deliveries").alias("weight"))
     return (
-        cells.select("station_id", "mean.*", "weight")
+        cells.select("station_id", "mean.*", "weight", F.lit(zones).alias("zones"))
         .groupBy("station_id")
-        .applyInPandas(partial(_k_means, zones), "station_id string, centres array<struct<lat double, lon double>>")
+        .applyInPandas(_k_means, "station_id string, centres array<struct<lat double, lon double>>")
     )
 
 
-def _k_means(zones: int, cells: pd.DataFrame) -> pd.DataFrame:
+def _k_means(cells: pd.DataFrame) -> pd.DataFrame:
     """Weighted k-means over one station's cells, with a fixed-seed k-means++ start."""
     cells = cells.sort_values(["lat", "lon"])
     places, weights = unit_vectors(cells["lat"].to_numpy(), cells["lon"].to_numpy()), cells["weight"].to_numpy()
     random = np.random.default_rng(0)
     centres = places[[weights.argmax()]]
-    while len(centres) < zones:
+    while len(centres) < cells["zones"].iloc[0]:
         cost = weights * arc_km(places[:, None], centres).min(axis=1) ** 2
         if not cost.any():
             break

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.skew import CrowdedGroups, max_group_rows, scatter
+from kerbside.operators.skew import CrowdedGroups, estimated_bytes, max_group_rows, scatter
 
 _SALT = "_salt"
 _KEEP_LEFT_KEYS = ("inner", "left", "semi", "anti")
@@ -38,7 +38,7 @@ def salted_join(
     per piece. Other keys cost nothing extra. Finding the crowded keys reads the key columns of
     ``facts`` once; pass ``crowded`` if they are known, or cheaper to find in another table.
     """
-    if crowded is None:
+    if crowded is None and not _will_be_broadcast(details):
         crowded = CrowdedGroups.find(facts, keys)
     if not crowded:
         return join_on(facts, details, keys, how)
@@ -53,6 +53,11 @@ def lookup_join(facts: DataFrame, details: DataFrame, keys: Sequence[str], how:
 
     They are broadcast if the count allows it, and otherwise joined by :func:`salted_join`.
     """
-    if details.count() <= max_group_rows(facts.sparkSession):
+    if not _will_be_broadcast(details) and details.count() <= max_group_rows(facts.sparkSession):
         return join_on(facts, F.broadcast(details), keys, how)
     return salted_join(facts, details, keys, how)
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows pass Spark's own size check, in which case the other side is not shuffled at all."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import ColumnOrName, as_column
 from kerbside.operators.joins import join_on
-from kerbside.operators.skew import CrowdedGroups, group_hash, size_sample
+from kerbside.operators.skew import CrowdedGroups, fits_one_task, group_hash, size_sample
 
 SLICE = "_slice"
 
@@ -44,6 +44,8 @@ class Ordering:
         A row's slice depends on its own values alone, so the result serves any table with these
         columns, and fitting on the raw input spares computing a derived table twice.
         """
+        if fits_one_task(rows):
+            return cls(keys, order)
         sample = size_sample(rows.select(*keys, _position(keys, order).alias("position"))).persist()
         try:
             crowded = CrowdedGroups.in_sample(sample, keys)

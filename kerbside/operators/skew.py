@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ DEFAULT_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_AT_LIMIT = 200
 _PIECES_AT_LIMIT = 4
 _PIECES_PER_PARTITION = 4
+_STORED_BYTES_PER_ROW = 16
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -31,6 +32,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimiser expects the rows to have, from file sizes; no job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the whole table is so small that it is not worth a pass to look for crowded groups."""
+    return estimated_bytes(rows) <= max_group_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+
+
 def group_hash(keys: Sequence[str]) -> Column:
     """One number per group. Two groups that share it are merely split alike."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
@@ -46,13 +57,13 @@ class CrowdedGroups:
     """The groups to split, by :func:`group_hash`, with their sizes in the sample."""
 
     keys: Sequence[str]
-    sampled_rows: Mapping[int, int]
-    sampled_rows_per_piece: int
+    sampled_rows: Mapping[int, int] = field(default_factory=dict)
+    sampled_rows_per_piece: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> CrowdedGroups:
         """Find them in one pass over the key columns."""
-        return cls.in_sample(size_sample(rows.select(*keys)), keys)
+        return cls(keys) if fits_one_task(rows) else cls.in_sample(size_sample(rows.select(*keys)), keys)
 
     @classmethod
     def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> CrowdedGroups:

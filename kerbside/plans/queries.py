@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,21 +24,12 @@ from kerbside.sources.arrivals import DEFAULT_BATCHES, arrival_batches, periods_
 from kerbside.sources.csv_files import EXACT, export_feed
 from kerbside.sources.inbox import check_lines
 from kerbside.sources.schemas import DEFECTS, GPS, ORDERS, ROUTES, SUPPLIERS, Feed
-from kerbside.sources.storage import new_workspace, run_together
+from kerbside.sources.storage import new_workspace
 from kerbside.sources.tables import Deliveries, read_table
 
 SHORTER_SAME_DAY = KpiSettings(sla_hours={**STANDARD_SLA_HOURS, "Same-Day": 6.0})
 
 
-def export_feeds(inputs: Deliveries, folder: str, with_defects: bool = True) -> Feeds:
-    """Write the scoreboard inputs as CSV feeds in one folder."""
-    paths = {name: f"{folder}/{name}" for name in inputs._fields}
-    exported = [name for name in paths if with_defects or name != "defects"]
-    exports = [partial(export_feed, getattr(inputs, name), paths[name]) for name in exported]
-    run_together(inputs.orders.sparkSession, exports)
-    return Feeds(*paths.values(), dialect=EXACT)
-
-
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full refresh from CSV feeds to both written reports; returns the scoreboard as written."""
     return _refresh(spark, tables_dir).read_scoreboard(spark)
@@ -174,7 +164,7 @@ def alert_log_merge(
 def _refresh(spark: SparkSession, tables_dir: str, with_defects: bool = True) -> Reports:
     folder = new_workspace(spark, "refresh")
     reports = Reports.under(folder)
-    refresh(spark, export_feeds(Deliveries.read(spark, tables_dir), f"{folder}/feeds", with_defects), reports)
+    refresh(spark, Feeds.export(Deliveries.read(spark, tables_dir), f"{folder}/feeds", with_defects), reports)
     return reports
 
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.times import to_instant
@@ -86,7 +87,8 @@ class StreamJob(ABC):
         return job.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves a batch's state only as its rows are read, so they are read even if storing is skipped.
-        with cached(batch):
-            batch.count()
-            self.store(batch, batch_id)
+        # The extra column hides the sort order of an aggregated batch, which Spark 4.1 fails to cache.
+        with cached(batch.withColumn("_batch_id", F.lit(batch_id))) as rows:
+            # Spark saves a batch's state only as its rows are read, so all are read even on a replay.
+            if rows.count():
+                self.store(rows.drop("_batch_id"), batch_id)

@@ -21,7 +21,7 @@ from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
 from kerbside.operators.joins import join_on, lookup_join
 from kerbside.operators.latest import greatest_per_key
 from kerbside.sources.schemas import GPS, TABLES, TIME
-from kerbside.sources.storage import checkpoint, run_together
+from kerbside.sources.storage import run_together
 from kerbside.sources.stored import AppendTable, KeyedTable, on_days_of
 from kerbside.streaming.job import StreamJob, with_event_time
 from kerbside.tracks.pings import is_engine_on, is_idling, placed_pings, timed_pings
@@ -50,8 +50,8 @@ class LiveRouteActuals(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._log.append(batch, batch_id)
-        touched = checkpoint(batch.select(*self._ROUTE_DAY).distinct())
-        logged = on_days_of(self._log.read(before=batch_id), touched, "day")
+        touched = batch.select(*self._ROUTE_DAY).distinct()
+        logged = on_days_of(self._log.read(before=batch_id), batch, "day")
         pings = lookup_join(logged, touched, self._ROUTE_DAY, "semi").unionByName(batch)
         self._days.upsert(summarise_stretches(pings, self._ROUTE_DAY), batch_id)
         days = join_on(self._days.read(), touched.select("route_id").distinct(), ["route_id"], "semi")

@@ -10,7 +10,6 @@ larger, shifted blocks, which mends the trips that a block border cut. A crowded
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -74,12 +73,9 @@ def _link_within_blocks(pieces: DataFrame, days: int, width_km: int, shift: floa
     period = epoch_seconds("start_ts") / (days * 24 * 3600)
     blocked = pieces.withColumn("block", F.xxhash64(*(F.floor(axis + shift) for axis in (period, *place))))
     by_latitude = Ordering.fit(blocked, ["block"], [F.floor(F.col("start_lat") * 10), "start_ts", "piece_id"])
-    return (
-        by_latitude.sliced(blocked)
-        .repartition(shuffle_partitions(pieces.sparkSession), *by_latitude.slice_keys)
-        .groupBy(*by_latitude.slice_keys)
-        .applyInPandas(partial(_link_block, pieces.columns), pieces.withColumn("trip_id", F.col("piece_id")).schema)
-    )
+    sliced = by_latitude.sliced(blocked).withColumn("trip_id", F.col("piece_id"))
+    spread = sliced.repartition(shuffle_partitions(pieces.sparkSession), *by_latitude.slice_keys)
+    return spread.groupBy(*by_latitude.slice_keys).applyInPandas(_link_block, sliced.schema)
 
 
 def _merge_linked(linked: DataFrame) -> DataFrame:
@@ -114,9 +110,9 @@ def _trip_of_pings(shared: DataFrame, rounds: list[DataFrame]) -> DataFrame:
     return salted_join(shared, fixes, _FIX).select("seq", "trip_id")
 
 
-def _link_block(columns: list[str], block: pd.DataFrame) -> pd.DataFrame:
+def _link_block(block: pd.DataFrame) -> pd.DataFrame:
     """Give each piece the id of the first piece of its chain, and add the leg that leads to it."""
-    pieces = block[columns].sort_values(["start_ts", "piece_id"], ignore_index=True)
+    pieces = block.sort_values(["start_ts", "piece_id"], ignore_index=True)
     chains = _Chains(pieces)
     for minutes in _GAP_MINUTES:
         chains.link(minutes * 60 - _JITTER_SECONDS, minutes * 60 + _JITTER_SECONDS)
