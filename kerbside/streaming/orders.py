@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import percent
-from kerbside.functions.times import hour_start, to_instant
+from kerbside.functions.times import hour_start
 from kerbside.kpis.orders import is_on_time
 from kerbside.operators.skew import scatter
 from kerbside.sources.schemas import TIME
@@ -93,7 +93,8 @@ class DefectsWithOrders(StreamJob):
             "defect_arrival",
             F.explode(F.lit(list(range(self._lanes)))).alias("defect_lane"),
         )
-        arrival, wait = F.col("order_arrival"), F.lit(self._max_wait)
+        # In seconds, because days added to an instant follow the session zone's daylight saving.
+        arrival, wait = F.col("order_arrival"), F.make_interval(secs=F.lit(self._max_wait.total_seconds()))
         matches = [
             F.col("order_id") == F.col("defect_order_id"),
             F.col("lane") == F.col("defect_lane"),

@@ -13,7 +13,7 @@ from kerbside.sources.schemas import FEEDS, SUPPLIER_RATES
 
 # The first of these days has no 02:30 in New York. The others straddle the dates that the jobs cut at.
 _DAYS = [date(2025, 3, day) for day in (9, 10, 11, 12, 13, 17, 23, 25)] + [date(2025, 4, day) for day in (1, 2, 8)]
-_AWKWARD_TEXT = ["", "NA", " S1", "s1\N{NO-BREAK SPACE}", 'a,"b"\\', "two\r\nlines\nor\rthree", "#物流", "😀", "￮"]
+_AWKWARD_TEXT = ["", "NA", " S1", "s1\N{NO-BREAK SPACE}", 'a,"b"\\', "two\r\nlines\nor\rthree", "#物流", "😀", "\uffee"]
 _ODD_POSITIONS = [(0.0, 0.0), (91.0, 181.0), (math.nan, 1.0), (math.inf, 0.0), (None, None), (-90.0, 12.0), (-0.0, 5.0)]
 _YARDS = {"S1": (51.5, -0.004), "S2": (51.503, 0.002), "S3": (-17.0, 179.998), "S4": (89.998, 40.0)}
 _BAD_FIELDS = ["2025-02-30 10:00:00", "2025-03-09 24:00:00", "2025-3-9", "1d", " 1", "3e9", "true", '"open', 'in"side']
@@ -47,7 +47,7 @@ class _Network:
         files += [
             {"feed": feed, "body": body, "received_at": self._moment()}
             for feed in ("gps", "", None, "../fuel")
-            for body in (None, None, "", "﻿\r\n\n", "a,b\n1,2", '"route_id\n1')
+            for body in (None, None, "", "\ufeff\r\n\n", "a,b\n1,2", '"route_id\n1')
         ]
         return {
             **tables,
@@ -159,7 +159,7 @@ class _Network:
         lines = [",".join(lines)] + [self._line(header, row) for row in self.rng.sample(rows, 25)]
         lines += self.rng.sample(["", " ", lines[0], lines[-1] + ",", lines[-1][:9]], 3)
         ending = self.rng.choice(["\n", "\r\n"])
-        body = self.rng.choice(["", "﻿", ending]) + ending.join(lines) + self.rng.choice(["", ending])
+        body = self.rng.choice(["", "\ufeff", ending]) + ending.join(lines) + self.rng.choice(["", ending])
         return {"feed": feed.name, "body": body, "received_at": self._moment()}
 
     def _line(self, header: list[str], row: dict) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -51,6 +52,12 @@ def write_tables(folder: Path, **tables: Iterable[Mapping[str, object]]) -> str:
     return str(folder)
 
 
+def land(landing_dir: Path, name: str, rows: Iterable[Mapping[str, object]]) -> None:
+    """Add a file of rows to the folder that a stream of a table watches."""
+    (landing_dir / name).mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), landing_dir / name / f"{uuid.uuid4().hex}.parquet")
+
+
 def run_sql(tables_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of tables."""
     with duckdb.connect() as database:
