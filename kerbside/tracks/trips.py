@@ -30,12 +30,14 @@ from kerbside.tracks.pings import placed_pings
 PLACEHOLDER_ROUTE = "R-UNASSIGNED"
 
 _FIX = ["ts", "lat", "lon"]
-# Each round's block: its days, its width in km, and its shift as a share of both.
-_BLOCKS = ((2, 500, 0.0), (8, 2_000, 1 / 3), (32, 8_000, 1 / 5))
-# Minutes between a piece and its continuation: first the trackers' intervals, then gaps from lost pings.
+# The blocks of the first round; each later round's are four times as long and as wide.
+_BLOCK_DAYS = 2
+_BLOCK_KM = 500
+_MIN_ROUNDS = 3
+
 _TRACKER_MINUTES = (1, 5, 10)
-_GAP_MINUTES = (*_TRACKER_MINUTES, *(gap for gap in range(1, 61) if gap not in _TRACKER_MINUTES))
 _JITTER_SECONDS = 3
+_MAX_SILENCE_MINUTES = 120
 _MIN_TRIP_POINTS = 3
 
 
@@ -60,22 +62,30 @@ def split_into_trips(pings: DataFrame, route_id: str = PLACEHOLDER_ROUTE) -> Tri
         "pings",
         F.lit(1).cast("long").alias("points"),
         F.lit(0.0).alias("km"),
+        F.lit(0).alias("beat"),
     )
     rounds = []
-    for block in _BLOCKS:
-        rounds.append(checkpoint(_link_within_blocks(pieces, *block)))
-        pieces = _merge_linked(rounds[-1])
-    return Trips(_describe(pieces), _trip_of_pings(shared, rounds))
-
-
-def _link_within_blocks(pieces: DataFrame, days: int, width_km: int, shift: float) -> DataFrame:
-    place = (axis * (EARTH_RADIUS_KM / width_km) for axis in unit_vector("start_lat", "start_lon"))
-    period = epoch_seconds("start_ts") / (days * 24 * 3600)
-    blocked = pieces.withColumn("block", F.xxhash64(*(F.floor(axis + shift) for axis in (period, *place))))
-    by_latitude = Ordering.fit(blocked, ["block"], [F.floor(F.col("start_lat") * 10), "start_ts", "piece_id"])
-    sliced = by_latitude.sliced(blocked).withColumn("trip_id", F.col("piece_id"))
-    spread = sliced.repartition(shuffle_partitions(pieces.sparkSession), *by_latitude.slice_keys)
-    return spread.groupBy(*by_latitude.slice_keys).applyInPandas(_link_block, sliced.schema)
+    while True:
+        linked, was_sliced = _link_within_blocks(pieces, len(rounds))
+        rounds.append(linked)
+        pieces = _merge_linked(linked)
+        # Slices cut trips anew, so rounds go on for as long as they still mend many.
+        if len(rounds) >= _MIN_ROUNDS and not (was_sliced and pieces.count() < 0.98 * linked.count()):
+            return Trips(_describe(pieces), _trip_of_pings(shared, rounds))
+
+
+def _link_within_blocks(pieces: DataFrame, round_no: int) -> tuple[DataFrame, bool]:
+    """The pieces with the ``trip_id`` of their chain, and whether any block had to be sliced."""
+    growth, shift = 4**round_no, 1 / (round_no + 3)
+    place = (axis * (EARTH_RADIUS_KM / _BLOCK_KM) for axis in unit_vector("start_lat", "start_lon"))
+    period = epoch_seconds("start_ts") / (_BLOCK_DAYS * 24 * 3600)
+    blocked = pieces.withColumn("block", F.xxhash64(*(F.floor(axis / growth + shift) for axis in (period, *place))))
+    latitude_band = F.floor(F.col("start_lat") * 10 / growth + shift)
+    order = Ordering.fit(blocked, ["block"], [latitude_band, "start_ts", "piece_id"])
+    sliced = order.sliced(blocked).withColumn("trip_id", F.col("piece_id"))
+    blocks = sliced.repartition(shuffle_partitions(pieces.sparkSession), *order.slice_keys).groupBy(*order.slice_keys)
+    linked = blocks.applyInPandas(_bridge_gaps if round_no else _follow_beats, sliced.schema)
+    return checkpoint(linked), bool(order.crowded)
 
 
 def _merge_linked(linked: DataFrame) -> DataFrame:
@@ -83,6 +93,7 @@ def _merge_linked(linked: DataFrame) -> DataFrame:
         *(F.min_by(f"start_{name}", "start_ts").alias(f"start_{name}") for name in _FIX),
         *(F.max_by(f"end_{name}", "end_ts").alias(f"end_{name}") for name in _FIX),
         *(F.sum(name).alias(name) for name in ("pings", "points", "km")),
+        F.max("beat").alias("beat"),
     )
 
 
@@ -110,57 +121,94 @@ def _trip_of_pings(shared: DataFrame, rounds: list[DataFrame]) -> DataFrame:
     return salted_join(shared, fixes, _FIX).select("seq", "trip_id")
 
 
-def _link_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Give each piece the id of the first piece of its chain, and add the leg that leads to it."""
-    pieces = block.sort_values(["start_ts", "piece_id"], ignore_index=True)
-    chains = _Chains(pieces)
-    for minutes in _GAP_MINUTES:
-        chains.link(minutes * 60 - _JITTER_SECONDS, minutes * 60 + _JITTER_SECONDS)
+def _follow_beats(block: pd.DataFrame) -> pd.DataFrame:
+    """Chain single pings that are exactly one tracker interval apart. A chain that stays short is chance."""
+    chains = _Chains(block)
+    for minutes in _TRACKER_MINUTES:
+        is_free = chains.beat == 0
+        chains.link(is_free, *_on_beat(minutes))
+        is_track = chains.points() >= _MIN_TRIP_POINTS
+        chains.beat[is_free & is_track] = minutes
+        chains.unlink(~is_track)
+    return chains.labelled_pieces()
+
+
+def _bridge_gaps(block: pd.DataFrame) -> pd.DataFrame:
+    """Chain pieces across lost pings, shortest gap first."""
+    chains = _Chains(block)
+    for minutes in range(1, _MAX_SILENCE_MINUTES + 1):
+        is_due = minutes % np.maximum(chains.beat, 1) == 0
+        chains.link(is_due, *_on_beat(minutes))
+        if minutes <= 2 * max(_TRACKER_MINUTES):
+            # A tracker that repeats a time stamp ends one chain at the very moment that it starts the next.
+            chains.link(chains.points() > 1, 0, 0)
     # Pings that found no beat at all may be from a tracker without one: range alone links those.
-    beatless = (pieces["points"].to_numpy() == 1) & ~chains.has_previous & ~chains.has_next
-    for minutes in range(max(_TRACKER_MINUTES) + 1):
-        chains.link(minutes * 60 + 1, minutes * 60 + 61, among=beatless)
-    return pieces.assign(km=pieces["km"] + chains.link_km, trip_id=pieces["piece_id"].to_numpy()[chains.heads()])
+    is_beatless = chains.beat == 0
+    for seconds in range(1, max(_TRACKER_MINUTES) * 60, 20):
+        chains.link(is_beatless, seconds, seconds + 20)
+    return chains.labelled_pieces()
+
+
+def _on_beat(minutes: int) -> tuple[int, int]:
+    return minutes * 60 - _JITTER_SECONDS, minutes * 60 + _JITTER_SECONDS
 
 
 class _Chains:
-    """Links between the pieces of one block, which are sorted by start time."""
+    """Links between the pieces of one block. A piece that continues no other is its own ``previous``."""
 
-    def __init__(self, pieces: pd.DataFrame):
+    def __init__(self, block: pd.DataFrame):
+        pieces = self._pieces = block.sort_values(["start_ts", "piece_id"], ignore_index=True)
         self._start_time, self._end_time = (
-            (pieces[name] - pieces["start_ts"].iloc[0]).dt.total_seconds().to_numpy() for name in ("start_ts", "end_ts")
+            (pieces[name] - pieces["start_ts"][0]).dt.total_seconds().to_numpy() for name in ("start_ts", "end_ts")
         )
         self._start = unit_vectors(pieces["start_lat"].to_numpy(), pieces["start_lon"].to_numpy())
         self._end = unit_vectors(pieces["end_lat"].to_numpy(), pieces["end_lon"].to_numpy())
-        self._previous = np.arange(len(pieces))
-        self.has_previous = np.zeros(len(pieces), bool)
-        self.has_next = np.zeros(len(pieces), bool)
-        self.link_km = np.zeros(len(pieces))
+        self._own = np.arange(len(pieces))
+        self._previous = self._own.copy()
+        self.beat = pieces["beat"].to_numpy().copy()
 
-    def link(self, min_seconds: float, max_seconds: float, among: np.ndarray | bool = True) -> None:
-        """Link loose ends to loose starts that follow within a range of seconds, nearest first."""
+    def link(self, among: np.ndarray, min_seconds: int, max_seconds: int) -> None:
+        """Link loose ends to loose starts of no other beat that follow within a range of time, nearest first."""
         while True:
-            ends, starts = np.flatnonzero(~self.has_next & among), np.flatnonzero(~self.has_previous & among)
+            continues = self._previous != self._own
+            ends = np.setdiff1d(self._own[among], self._previous[continues], assume_unique=True)
+            starts = self._own[among & ~continues]
             first = np.searchsorted(self._start_time[starts], self._end_time[ends] + min_seconds)
             stop = np.searchsorted(self._start_time[starts], self._end_time[ends] + max_seconds, side="right")
-            best, best_km = np.full(len(ends), -1), np.full(len(ends), MAX_SPEED_KMH * max_seconds / 3600)
+
+            best, best_km = np.full(len(ends), -1), np.full(len(ends), MAX_SPEED_KMH * max(max_seconds, 60) / 3600)
             for offset in range((stop - first).max(initial=0)):
                 seeking = np.flatnonzero(first + offset < stop)
-                candidate = starts[first[seeking] + offset]
-                km = arc_km(self._end[ends[seeking]], self._start[candidate])
-                nearer = km < best_km[seeking]
-                best[seeking[nearer]], best_km[seeking[nearer]] = candidate[nearer], km[nearer]
+                end, start = ends[seeking], starts[first[seeking] + offset]
+                km = arc_km(self._end[end], self._start[start])
+                beats_agree = (self.beat[end] == self.beat[start]) | (self.beat[end] * self.beat[start] == 0)
+                better = beats_agree & (km < best_km[seeking])
+                best[seeking[better]], best_km[seeking[better]] = start[better], km[better]
+
             bids = np.flatnonzero(best >= 0)
             if not bids.size:
                 return
             bids = bids[np.argsort(best_km[bids], kind="stable")]
             won = bids[np.unique(best[bids], return_index=True)[1]]
-            self._previous[best[won]], self.link_km[best[won]] = ends[won], best_km[won]
-            self.has_previous[best[won]] = self.has_next[ends[won]] = True
-
-    def heads(self) -> np.ndarray:
-        """For each piece, the first piece of its chain."""
-        head = self._previous
-        while self.has_previous[head].any():
-            head = head[head]
-        return head
+            self._previous[best[won]] = ends[won]
+
+    def unlink(self, among: np.ndarray) -> None:
+        """Let these pieces continue no other."""
+        self._previous[among] = self._own[among]
+
+    def points(self) -> np.ndarray:
+        """For each piece, the number of points in its chain."""
+        heads = self._heads()
+        return np.bincount(heads, self._pieces["points"])[heads]
+
+    def labelled_pieces(self) -> pd.DataFrame:
+        """Each piece with the id of its chain's first piece, and with the leg that leads to it added to ``km``."""
+        legs = np.where(self._previous == self._own, 0.0, arc_km(self._end[self._previous], self._start))
+        ids = self._pieces["piece_id"].to_numpy()
+        return self._pieces.assign(km=self._pieces["km"] + legs, beat=self.beat, trip_id=ids[self._heads()])
+
+    def _heads(self) -> np.ndarray:
+        heads = self._previous
+        while not np.array_equal(heads, heads[heads]):
+            heads = heads[heads]
+        return heads

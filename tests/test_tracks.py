@@ -166,5 +166,5 @@ def test_known_routes_are_recovered_after_their_ids_are_hidden(spark, sample_dir
         return sum(largest.values()) / shared.total()
 
     assert trips.summary.agg(F.sum("pings")).first()[0] == shared.total()
-    assert share_with_main_partner(0) > 0.9
-    assert share_with_main_partner(1) > 0.9
+    assert share_with_main_partner(0) > 0.98
+    assert share_with_main_partner(1) > 0.98
