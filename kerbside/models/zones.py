@@ -48,9 +48,9 @@ def _points_near_station(positions: DataFrame, stations: DataFrame, radius_km: f
 
 
 def _mean_position() -> Column:
-    """The weighted mean on the sphere. Decimal sums make it independent of the order of rows."""
+    """The weighted mean on the sphere. Whole-number sums make it independent of the order of rows."""
     weight = F.col("deliveries").cast("decimal(13)")
-    x, y, z = (F.sum(axis.cast("decimal(13,12)") * weight).cast("double") for axis in unit_vector())
+    x, y, z = (F.sum(F.rint(axis * 1e12).cast("long") * weight).cast("double") for axis in unit_vector())
     return F.struct(F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"), F.degrees(F.atan2(y, x)).alias("lon"))
 
 

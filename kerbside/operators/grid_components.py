@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ _FORWARD_STEPS = [[0, 1], [1, -1], [1, 0], [1, 1]]
 _ORIGIN = 0xAAAAAAAA
 
 
-def label_components(cells: DataFrame, first_tile_bits: int = 8, bits_per_round: int = 3) -> DataFrame:
+def label_components(cells: DataFrame, first_tile_bits: int = 10, bits_per_round: int = 3) -> DataFrame:
     """Give distinct cells (``cell_y``, ``cell_x``) a ``component``: the least cell id that they connect to.
 
     Cells connect to their eight neighbours. Links inside each square tile are merged in one task, then
@@ -29,8 +31,8 @@ def label_components(cells: DataFrame, first_tile_bits: int = 8, bits_per_round:
     while not links.isEmpty():
         tile, other_tile = ([F.shiftright(f"{axis}{end}", tile_bits) for axis in "yx"] for end in "ab")
         is_inner = (tile[0] == other_tile[0]) & (tile[1] == other_tile[1])
-        inner = links.where(is_inner).select(cell_id(*tile).alias("tile"), "a", "b")
-        merges = checkpoint(inner.groupBy("tile").applyInPandas(_merge_linked, "old long, new long"))
+        inner = links.where(is_inner).repartition(*tile).select("a", "b")
+        merges = checkpoint(inner.mapInArrow(_merge_linked, "old long, new long"))
         labels = _renamed(labels, "component", merges)
         outer = _renamed(_renamed(links.where(~is_inner), "a", merges), "b", merges)
         links = checkpoint(outer.where(F.col("a") != F.col("b")))
@@ -55,8 +57,8 @@ def _renamed(rows: DataFrame, label: str, merges: DataFrame) -> DataFrame:
     return matched.withColumn(label, F.coalesce("new", label)).drop("new")
 
 
-def _merge_linked(links: pd.DataFrame) -> pd.DataFrame:
-    """Union-find over one tile's links: each label that gives way, and the least label it is joined to."""
+def _merge_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over the links of whole tiles: each label that gives way, and the least label it is joined to."""
     parents: dict[int, int] = {}
 
     def root(label: int) -> int:
@@ -67,9 +69,11 @@ def _merge_linked(links: pd.DataFrame) -> pd.DataFrame:
         parents.update(dict.fromkeys(path, label))
         return label
 
-    for a, b in zip(links["a"].tolist(), links["b"].tolist()):
-        low, high = sorted((root(a), root(b)))
-        if low != high:
-            parents[high] = low
+    for links in batches:
+        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+            low, high = sorted((root(a), root(b)))
+            if low != high:
+                parents[high] = low
     merged = list(parents)
-    return pd.DataFrame({"old": merged, "new": [root(label) for label in merged]})
+    if merged:
+        yield pa.record_batch({"old": merged, "new": [root(label) for label in merged]})

@@ -35,7 +35,8 @@ class Ordering:
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
     crowded: CrowdedGroups | None = None
-    slice_number: Column | None = None
+    cuts: Column | None = None
+    cut_count: int = 0
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Ordering:
@@ -49,18 +50,14 @@ class Ordering:
         sample = size_sample(rows.select(*keys, _position(keys, order).alias("position"))).persist()
         try:
             crowded = CrowdedGroups.in_sample(sample, keys)
-            if not crowded:
-                return cls(keys, order)
-            cuts, cut_count = _cut_points(sample, crowded)
+            return cls(keys, order, crowded, *_cut_points(sample, crowded)) if crowded else cls(keys, order)
         finally:
             sample.unpersist()
-        cuts_passed = _count_up_to(cuts, cut_count, _position(keys, order))
-        return cls(keys, order, crowded, F.when(crowded.contain_row(), cuts_passed).otherwise(0))
 
     @property
     def slice_keys(self) -> list[str]:
         """The columns that identify a slice after :meth:`sliced`; each slice fits in one task."""
-        return [*self.keys, SLICE] if self.crowded else list(self.keys)
+        return [SLICE, *self.keys] if self.crowded else list(self.keys)
 
     @property
     def window(self) -> WindowSpec:
@@ -71,7 +68,16 @@ class Ordering:
         """Add the slice number, which rises along each group, if any group needs it."""
         if not self.crowded or SLICE in rows.columns:
             return rows
-        return rows.withColumn(SLICE, self.slice_number)
+        position, passed = F.col("_position"), F.col(SLICE)
+        rows = rows.withColumns(
+            {"_position": F.when(self.crowded.contain_row(), _position(self.keys, self.order)), SLICE: F.lit(0)}
+        )
+        # A binary search of the cut points, one projection per step so that it all compiles.
+        for stride in (2**power for power in reversed(range(self.cut_count.bit_length()))):
+            is_past_cut = position >= F.get(self.cuts, passed + (stride - 1))
+            rows = rows.withColumn(SLICE, passed + F.when(is_past_cut, stride).otherwise(0))
+        # Any constant would do for an ordinary group, and its hash sorts faster than its keys.
+        return rows.withColumn(SLICE, F.when(position.isNull(), group_hash(self.keys)).otherwise(passed)).drop(position)
 
     def neighbours(
         self, rows: DataFrame, value: ColumnOrName, before: str | None = None, after: str | None = None
@@ -159,13 +165,3 @@ def _cut_points(sample: DataFrame, crowded: CrowdedGroups) -> tuple[Column, int]
     cuts = candidates.agg(F.filter(ascending, lambda _, index: index % step == step - 1).alias("cuts"))
     text, count = cuts.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).first()
     return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _JSON_OPTIONS), count
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = [2**power for power in reversed(range(max(length, 1).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, passed + stride) <= value, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

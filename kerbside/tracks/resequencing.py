@@ -45,7 +45,10 @@ def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         proposals = []
         for tour in tours.itertuples():
             stops = unit_vectors(tour.lat, tour.lon)
-            order = _two_opt(stops)
+            starts = [np.arange(len(stops))]
+            if len(stops) > _LONGEST_LEGS:
+                starts.append(_z_order(tour.lat, tour.lon))
+            order = _two_opt(stops, min(starts, key=lambda start: _legs_km(stops[start]).sum()))
             driven_km, proposed_km = _legs_km(stops).sum(), _legs_km(stops[order]).sum()
             proposals.append((tour.route_id, tour.day, len(order), driven_km, tour.ping_seq[order], proposed_km))
         yield pd.DataFrame(proposals)
@@ -55,13 +58,19 @@ def _legs_km(path: np.ndarray) -> np.ndarray:
     return arc_km(path[:-1], path[1:])
 
 
-def _two_opt(stops: np.ndarray) -> np.ndarray:
+def _z_order(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """The first stop, then the others along a space-filling curve: a quick, fair start for a long tour."""
+    north, east = (((degrees + 180) * 2**16).astype(np.int64) for degrees in (lat, lon))
+    interleaved = sum((2 * (north >> bit & 1) + (east >> bit & 1)) << 2 * bit for bit in range(25))
+    return np.append(0, 1 + np.argsort(interleaved[1:], kind="stable"))
+
+
+def _two_opt(stops: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Reverse the stretch that saves most, until no reversal saves ``_MIN_GAIN_SHARE`` of the path.
 
     A reversal saves at most twice the shorter leg that it cuts. To save 1% it must cut legs of over
     0.5% each, so trying the 200 longest finds every such move, and a step is linear in the stops.
     """
-    order = np.arange(len(stops))
     while len(order) > 2:
         path = stops[order]
         legs = _legs_km(path)

@@ -14,7 +14,7 @@ from kerbside.functions.vectors import km_from_arc, unit_vectors
 from kerbside.tracks.pings import first_per_time, placed_pings, time_order
 
 _POINT = ["seq", "route_id", "ts", "lat", "lon"]
-_FREE_SPLITS = 40
+_FREE_SPLITS = 20
 
 
 def simplify_traces(pings: DataFrame, tolerance_km: float = 0.05) -> DataFrame:
