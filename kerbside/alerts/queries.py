@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.alerts import routes, summaries, suppliers, tuning
+from kerbside.alerts import review, routes, summaries, suppliers, tuning
 from kerbside.kpis.queries import daily_kpis
 from kerbside.sources.tables import Deliveries, read_table
 
@@ -39,6 +39,12 @@ def route_kpi_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tuning.kpi_outliers(daily_kpis(spark, tables_dir))
 
 
+def gps_alert_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Idle and distance alerts sorted into confirmed, false and missed ones by measuring the GPS closely."""
+    inputs = Deliveries.read(spark, tables_dir)
+    return review.review_gps_alerts(inputs.orders, inputs.routes, inputs.pings)
+
+
 def carrier_monthly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carriers held to the supplier rules, with monthly rates computed from their orders."""
     inputs = Deliveries.read(spark, tables_dir)

@@ -1,6 +1,8 @@
 """The alerts and alert reports as plain DuckDB SQL, to check the Spark jobs against."""
 
-from kerbside.kpis.sql import CURRENT_SUPPLIER_MONTHS_SQL, FLAGGED_ORDERS_SQL, SCOREBOARD_SQL
+from kerbside.functions.sql import rounded
+from kerbside.kpis.sql import CURRENT_SUPPLIER_MONTHS_SQL, FLAGGED_ORDERS_SQL, PLANNED_ORDERS_SQL, SCOREBOARD_SQL
+from kerbside.tracks.sql import DESPIKED_DISTANCE_SQL, TIME_WEIGHTED_ACTUALS_SQL
 
 KEY = "route_date, station_id, region, carrier_id, route_id, route_type"
 
@@ -91,6 +93,31 @@ QUALIFY round(value * 100) < 4 * round(q1 * 100) - 3 * round(q3 * 100)
      OR round(value * 100) > 4 * round(q3 * 100) - 3 * round(q1 * 100)
 """
 
+GPS_ALERT_REVIEW_SQL = f"""
+WITH remeasured AS (
+    SELECT {KEY}, {rounded("max(idle_seconds / nullif(active_seconds, 0)) * 100", 1)} AS idle_ratio_pct,
+           {rounded("avg(clean_km - planned_km)", 2)} AS dist_variance_km
+    FROM ({PLANNED_ORDERS_SQL})
+    LEFT JOIN ({TIME_WEIGHTED_ACTUALS_SQL}) USING (route_id)
+    LEFT JOIN ({DESPIKED_DISTANCE_SQL}) USING (route_id)
+    GROUP BY {KEY}
+)
+SELECT * EXCLUDE (was_raised, holds),
+       CASE WHEN was_raised IS NOT TRUE THEN 'missed' WHEN holds THEN 'confirmed'
+            WHEN NOT holds THEN 'false_alarm' ELSE 'unverifiable' END AS verdict
+FROM (
+    SELECT {KEY}, kpi, max(value) AS reported_value, max(again) AS remeasured_value,
+           if(kpi = 'idle_ratio_pct', reported_value > 25, abs(reported_value) > 10) AS was_raised,
+           if(kpi = 'idle_ratio_pct', remeasured_value > 25, abs(remeasured_value) > 10) AS holds
+    FROM (
+        FROM ({KPI_VALUES_SQL}) WHERE kpi IN ('idle_ratio_pct', 'dist_variance_km')
+        UNION ALL BY NAME FROM remeasured UNPIVOT (again FOR kpi IN (idle_ratio_pct, dist_variance_km))
+    )
+    GROUP BY {KEY}, kpi
+)
+WHERE was_raised OR holds
+"""
+
 
 def supplier_alerts_sql(kpis: str, min_on_time: float = 0.95, max_defects: float = 0.02) -> str:
     """The supplier rules on a table or a subquery in brackets."""

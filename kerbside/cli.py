@@ -14,15 +14,15 @@ from kerbside.kpis import queries as kpis
 from kerbside.kpis.scoreboard import build_scoreboard
 from kerbside.models import queries as models
 from kerbside.plans import queries as plans
-from kerbside.plans.inbox import InboxTables
 from kerbside.plans.refresh import Feeds, Reports, publish, refresh
 from kerbside.plans.suppliers import report_supplier_alerts
 from kerbside.quality import queries as quality
 from kerbside.reports import queries as reports
 from kerbside.session import build_session
 from kerbside.sources.csv_files import export_feed
+from kerbside.sources.storage import replacing
 from kerbside.streaming import queries as streaming
-from kerbside.streaming.inbox import InboxLoader
+from kerbside.streaming.inbox import InboxFolderLoader
 from kerbside.streaming.job import StreamJob
 from kerbside.streaming.orders import DefectsWithOrders, HourlyOtd
 from kerbside.streaming.pings import IdleAlerts, LastPositions, LiveRouteActuals, PingDedup, TrackingSessions
@@ -38,7 +38,7 @@ STREAM_JOBS: dict[str, Callable[[SparkSession, str, Config], StreamJob]] = {
     "hourly-otd": lambda spark, folder, config: HourlyOtd(spark, folder, config.threshold("otd_pct")),
     "defects-with-orders": lambda spark, folder, config: DefectsWithOrders(spark, folder),
     "supplier-alerts": lambda spark, folder, config: LiveSupplierAlerts(spark, folder, config.supplier_rules),
-    "inbox": lambda spark, folder, config: InboxLoader(spark, folder),
+    "inbox": lambda spark, folder, config: InboxFolderLoader(spark, folder),
 }
 
 
@@ -73,9 +73,10 @@ def _suppliers(args: argparse.Namespace, config: Config) -> None:
 
 def _inbox(args: argparse.Namespace, config: Config) -> None:
     """Load the raw files that are new in an inbox, and refresh both reports from all that is loaded."""
-    tables = InboxTables(build_session(), f"{args.out}/tables")
-    tables.load_folder(args.folder)
-    publish(build_scoreboard(tables.deliveries(), config.kpis), Reports.under(args.out), config.route_rules, _announce)
+    loader = InboxFolderLoader(build_session(), f"{args.out}/inbox")
+    loader.watch(args.folder).awaitTermination()
+    scoreboard = build_scoreboard(loader.tables.deliveries(), config.kpis)
+    publish(scoreboard, Reports.under(args.out), config.route_rules, _announce)
 
 
 def _report(args: argparse.Namespace, config: Config) -> None:
@@ -85,12 +86,12 @@ def _report(args: argparse.Namespace, config: Config) -> None:
     if args.format == "csv":
         export_feed(rows, location)
     else:
-        rows.write.mode("overwrite").parquet(location)
+        replacing(rows, location).parquet(location)
     _announce(location)
 
 
 def _stream(args: argparse.Namespace, config: Config) -> None:
-    """Run a streaming job on the Parquet files that land in a folder."""
+    """Run a streaming job on the files that land in a folder."""
     job = STREAM_JOBS[args.name](build_session(), args.store, config)
     job.watch(args.landing, args.every, args.max_files).awaitTermination()
 
@@ -128,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("inbox", _inbox)
     options.add_argument("--folder", required=True, help="holds the files as <feed>/<name>")
-    options.add_argument("--out", required=True, help="folder for tables/, scoreboard/ and alerts/")
+    options.add_argument("--out", required=True, help="folder for inbox/, scoreboard/ and alerts/")
 
     options = command("report", _report, configurable=False)
     options.add_argument("name", choices=available_reports(), metavar="name", help="see the list command")
@@ -138,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("stream", _stream)
     options.add_argument("name", choices=STREAM_JOBS)
-    options.add_argument("--landing", required=True, help="files arrive in <landing>/<table>/")
+    options.add_argument("--landing", required=True, help="Parquet files arrive in <table>/, inbox files in <feed>/")
     options.add_argument("--store", required=True, help="folder for the job's checkpoint and tables")
     options.add_argument("--every", help="batch interval, such as '1 minute'; without it, catch up and end")
     options.add_argument("--max-files", type=int, help="most files in one batch")

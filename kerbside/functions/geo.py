@@ -28,10 +28,7 @@ def great_circle_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName,
     Near antipodes, and for latitudes beyond the poles, rounding can push the haversine just outside
     0 to 1. Absolute values keep the roots real; unlike ``least`` they also pass nulls on.
     """
-    north1, north2 = F.radians(lat1), F.radians(lat2)
-    along_meridian = F.pow(F.sin((north2 - north1) / 2), 2)
-    along_parallel = F.pow(F.sin((F.radians(lon2) - F.radians(lon1)) / 2), 2)
-    haversine = along_meridian + F.cos(north1) * F.cos(north2) * along_parallel
+    haversine = _haversine(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * _haversine(lon1, lon2)
     return F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine))) * (2 * EARTH_RADIUS_KM)
 
 
@@ -52,3 +49,8 @@ def grid_cell(cells_per_degree: int) -> dict[str, Column]:
 def cell_id(cell_y: ColumnOrName = "cell_y", cell_x: ColumnOrName = "cell_x") -> Column:
     """One number per grid cell, ordered by ``cell_y`` and then by ``cell_x``."""
     return as_column(cell_y).cast("long") * 2**32 + as_column(cell_x)
+
+
+def _haversine(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Of the angle between two values in degrees. Halving them first keeps absurd values from overflowing."""
+    return F.pow(F.sin(F.radians(as_column(end) / 2 - as_column(start) / 2)), 2)

@@ -24,6 +24,14 @@ def arc_km(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(dot(chord, chord)) / 2, 1.0))
 
 
+def pairwise_km(places: np.ndarray) -> np.ndarray:
+    """The distance matrix of a few unit vectors, by one matrix product of their offsets from the first."""
+    offsets = places - places[0]
+    products = offsets @ offsets.T
+    squared_chords = products.diagonal()[:, None] + products.diagonal() - 2 * products
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(squared_chords.clip(0, 4)) / 2)
+
+
 def km_from_arc(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The distance of each point from the shortest arc between its start and its end."""
     normal = np.cross(starts, ends - starts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import great_circle_km, has_coordinates
 from kerbside.functions.numbers import sums, total
+from kerbside.kpis.current import distinct_pings
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
 from kerbside.operators.ordering import SLICE, Ordering
 from kerbside.sources.schemas import TIME
@@ -35,20 +36,21 @@ ACTUALS_COLUMNS = {
 }
 
 
-def route_actuals(pings: DataFrame, settings: KpiSettings = DEFAULT_SETTINGS) -> DataFrame:
+def route_actuals(pings: DataFrame, settings: KpiSettings = DEFAULT_SETTINGS, count_resent: bool = True) -> DataFrame:
     """One row per route with its first and last ping, idle and engine-on seconds, and path length.
 
-    Every ping stands for ``settings.ping_seconds``, and repeated pings all count. A ping without a
-    position still counts for times and flags, and the path bridges it.
+    Every ping stands for ``settings.ping_seconds``, a re-sent one too unless ``count_resent`` is off.
+    A ping without a position still counts for times and flags, and the path bridges it.
     """
     routed = pings.where(F.col("route_id").isNotNull())
-    return actuals_of_stretches(summarise_stretches(routed, ["route_id"]), settings)
+    counted = routed if count_resent else distinct_pings(routed)
+    return actuals_of_stretches(summarise_stretches(counted, path_order(routed, ["route_id"])), settings)
 
 
 def gps_legs(pings: DataFrame) -> DataFrame:
     """One row per step between consecutive positions of a route, with its great-circle length."""
     located = pings.where(F.col("route_id").isNotNull() & has_coordinates())
-    path = _path_order(located, ["route_id"])
+    path = path_order(located, ["route_id"])
     steps = path.neighbours(located, F.struct("seq", "lat", "lon"), before="previous")
     return steps.where(F.col("previous").isNotNull()).select(
         "seq",
@@ -59,13 +61,12 @@ def gps_legs(pings: DataFrame) -> DataFrame:
     )
 
 
-def summarise_stretches(pings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One stretch per group of pings, from a single shuffle of the pings.
+def summarise_stretches(pings: DataFrame, path: Ordering) -> DataFrame:
+    """One stretch per group of a :func:`path_order`, from a single shuffle of the pings.
 
     A crowded group, such as the placeholder id of unplanned trips, is summed up slice by slice, and
     only the summaries meet in one task.
     """
-    path = _path_order(pings, keys)
     located = has_coordinates()
     masked = path.sliced(pings).withColumns({axis: F.when(located, F.col(axis)) for axis in ("lat", "lon")})
     walked = masked.withColumns(
@@ -86,7 +87,7 @@ def summarise_stretches(pings: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max_by("lat", "place").alias("last_lat"),
         F.max_by("lon", "place").alias("last_lon"),
     )
-    return join_stretches(stretches, keys, SLICE) if path.crowded else stretches
+    return join_stretches(stretches, path.keys, SLICE) if path.crowded else stretches
 
 
 def join_stretches(stretches: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -119,6 +120,6 @@ def actuals_of_stretches(routes: DataFrame, settings: KpiSettings = DEFAULT_SETT
     return routes.withColumns(seconds).select(*ACTUALS_COLUMNS)
 
 
-def _path_order(pings: DataFrame, keys: Sequence[str]) -> Ordering:
+def path_order(pings: DataFrame, keys: Sequence[str]) -> Ordering:
     """By time, pings without one last; pings of the same time keep their order in the log."""
     return Ordering.fit(pings, keys, [F.col("ts").isNull(), "ts", "seq"])

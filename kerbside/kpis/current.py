@@ -10,7 +10,6 @@ from kerbside.functions.times import month_start
 from kerbside.operators.latest import greatest_per_key, latest_per_key
 from kerbside.operators.ordering import Ordering
 from kerbside.sources.schemas import GPS, ORDERS, ROUTES, SUPPLIER_RATES, TIME
-from kerbside.sources.tables import Deliveries
 
 _PLAN_FIELDS = {name: kind for name, kind in ROUTES.columns.items() if name != "route_id"}
 PLAN_VERSION_COLUMNS = {"route_id": "string", "version": "int", **_PLAN_FIELDS, "valid_from": TIME, "valid_to": TIME}
@@ -39,15 +38,8 @@ def current_supplier_months(supplier_kpis: DataFrame) -> DataFrame:
 
 
 def distinct_pings(pings: DataFrame) -> DataFrame:
-    """Each ping once, however often it was sent, under its first ``seq`` and first arrival."""
-    return pings.groupBy(*GPS.columns).agg(F.min("seq").alias("seq"), F.min("received_at").alias("received_at"))
-
-
-def without_resent_rows(inputs: Deliveries) -> Deliveries:
-    """Scoreboard inputs in which each order, plan and ping counts once."""
-    return inputs._replace(
-        orders=current_orders(inputs.orders), routes=current_plans(inputs.routes), pings=distinct_pings(inputs.pings)
-    )
+    """Each ping once, however often it was sent, under its first ``seq``."""
+    return pings.groupBy(*GPS.columns).agg(F.min("seq").alias("seq"))
 
 
 def plan_versions(routes: DataFrame) -> DataFrame:

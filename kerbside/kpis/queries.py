@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.kpis import actuals, scoreboard
-from kerbside.kpis.current import without_resent_rows
 from kerbside.kpis.orders import FLAG_COUNTS, with_order_flags
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
 from kerbside.sources.tables import Deliveries, read_table
@@ -52,4 +51,4 @@ def refresh_custom_settings(
 
 def deduplicated_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scoreboard without the inflation that re-sent orders, plans and pings cause."""
-    return scoreboard.build_scoreboard(without_resent_rows(Deliveries.read(spark, tables_dir)))
+    return scoreboard.deduplicated_scoreboard(Deliveries.read(spark, tables_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import nan_to_null, round_half_even, share
 from kerbside.functions.times import hours_between
 from kerbside.kpis.actuals import route_actuals
+from kerbside.kpis.current import current_orders, current_plans
 from kerbside.kpis.orders import ORDER_COUNTS, count_outcomes, with_order_flags
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
 from kerbside.operators.joins import join_on, salted_join
@@ -44,9 +45,19 @@ def build_scoreboard(inputs: Deliveries, settings: KpiSettings = DEFAULT_SETTING
     Orders and pings are each reduced to route level before they meet, so the joins here see a few
     rows per route however many orders or pings it has. Orders without a plan get a row with no date.
     """
-    counts = count_outcomes(with_order_flags(inputs.orders, inputs.defects), PLAN_LINK)
-    planned = attach_plans(counts, inputs.routes)
-    tracked = join_on(planned, route_actuals(inputs.pings, settings), ["route_id"], "left")
+    counts = route_counts(with_order_flags(inputs.orders, inputs.defects), inputs.routes)
+    return score_routes(counts, route_actuals(inputs.pings, settings), settings)
+
+
+def deduplicated_scoreboard(inputs: Deliveries, settings: KpiSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The scoreboard from each order's last report, each route's last plan and each ping once."""
+    counts = route_counts(with_order_flags(current_orders(inputs.orders), inputs.defects), current_plans(inputs.routes))
+    return score_routes(counts, route_actuals(inputs.pings, settings, count_resent=False), settings)
+
+
+def score_routes(counts: DataFrame, actuals: DataFrame, settings: KpiSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The rounded KPIs from :func:`route_counts` and route actuals, which are matched by route id alone."""
+    tracked = join_on(counts, actuals, ["route_id"], "left")
     working_hours = F.greatest("active_hours", F.lit(settings.min_active_hours))
     kpis = {
         "otd_pct": rounded_otd_pct(),
@@ -65,12 +76,13 @@ def rounded_otd_pct() -> Column:
     return round_half_even(share("on_time", "delivered") * 100, 1)
 
 
-def attach_plans(counts: DataFrame, routes: DataFrame) -> DataFrame:
-    """Turn order counts by ``PLAN_LINK`` into counts by ``SCOREBOARD_KEY``, with the mean ``planned_km``.
+def route_counts(flagged_orders: DataFrame, routes: DataFrame) -> DataFrame:
+    """Counts of the orders and their flags by ``SCOREBOARD_KEY``, with the mean ``planned_km``.
 
     An order counts once for every plan row that it matches. The counts are multiplied instead of the
     rows, so a plan that was sent a million times still joins as one row.
     """
+    counts = count_outcomes(flagged_orders, PLAN_LINK)
     km = nan_to_null("planned_km")
     # The mean of equal values can drift in the last bit, which is enough to flip a rounding tie.
     mean_km = F.when(F.min(km) == F.max(km), F.max(km)).otherwise(F.avg(km))

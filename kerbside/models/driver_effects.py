@@ -9,8 +9,7 @@ from kerbside.functions.numbers import percent
 from kerbside.kpis.current import current_plans
 from kerbside.kpis.orders import count_outcomes, with_delivery_flags
 from kerbside.operators.conjugate_gradient import solve
-from kerbside.operators.joins import salted_join
-from kerbside.operators.skew import CrowdedGroups
+from kerbside.operators.joins import prepared_join, salted_join
 from kerbside.sources.storage import checkpoint
 
 _DRIVER = ["driver_id"]
@@ -33,13 +32,13 @@ def adjusted_otd(orders: DataFrame, routes: DataFrame, penalty: float = 2.0) ->
         )
     )
     mean = links.agg(F.try_divide(F.sum("rate_sum"), F.sum("routes"))).first()[0] or 0.0
-    busy_drivers, busy_shifts = CrowdedGroups.find(links, _DRIVER), CrowdedGroups.find(links, _SHIFT)
 
     routes_linked, excess = F.col("routes"), F.col("rate_sum") - mean * F.col("routes")
     shifts = links.groupBy(*_SHIFT).agg(
         (F.sum(routes_linked) + penalty).alias("shift_weight"), F.sum(excess).alias("shift_excess")
     )
-    links = checkpoint(salted_join(links, shifts, _SHIFT, crowded=busy_shifts))
+    links = checkpoint(salted_join(links, shifts, _SHIFT))
+    by_driver, by_shift = prepared_join(links, _DRIVER), prepared_join(links, _SHIFT)
     part_of_shift = routes_linked / F.col("shift_weight")
     equations = links.groupBy(*_DRIVER).agg(
         (F.sum(routes_linked) + penalty).alias("diagonal"),
@@ -47,10 +46,8 @@ def adjusted_otd(orders: DataFrame, routes: DataFrame, penalty: float = 2.0) ->
     )
 
     def through_shared_shifts(vector: DataFrame) -> DataFrame:
-        spread = salted_join(links, vector, _DRIVER, crowded=busy_drivers)
-        per_shift = spread.groupBy(*_SHIFT).agg(F.sum(routes_linked * F.col("value")).alias("value"))
-        back = salted_join(links, per_shift, _SHIFT, crowded=busy_shifts)
-        return back.select(*_DRIVER, (-part_of_shift * F.col("value")).alias("value"))
+        per_shift = by_driver(vector).groupBy(*_SHIFT).agg(F.sum(routes_linked * F.col("value")).alias("value"))
+        return by_shift(per_shift).select(*_DRIVER, (-part_of_shift * F.col("value")).alias("value"))
 
     effects = solve(equations, _DRIVER, through_shared_shifts)
     raw = links.groupBy(*_DRIVER).agg(

@@ -21,6 +21,7 @@ from kerbside.sources.storage import checkpoint
 # for categories seldom to collide, up to a size that executors can sum cheaply.
 _SLOTS_PER_CATEGORY = 32
 _MAX_SLOT_BITS = 22
+_MAX_PASSES = 30
 
 
 def bounded(value: ColumnOrName, low: float, high: float) -> Column:
@@ -45,16 +46,19 @@ class LinearModel:
     penalty: float
 
     def train(self, examples: DataFrame, path: str) -> None:
-        """Fit on all examples and replace the model stored at ``path``."""
-        columns = [*self.categories, *self.numbers, F.col("label").cast("double")]
-        labelled = examples.select(*columns).unionByName(self._prior(examples), allowMissingColumns=True)
-        training = checkpoint(labelled)
-        size, *distinct = training.agg(F.count("*"), *map(F.approx_count_distinct, self.categories)).first()
+        """Fit on all examples and store the model at ``path``, which must be new."""
+        features = [*self.categories, *self.numbers]
+        labelled = examples.select(*features, F.col("label").cast("double"))
+        smoothed = labelled.unionByName(self._prior(examples), allowMissingColumns=True)
+        # The fit makes a few dozen passes, so equal examples are first merged into one with a weight.
+        training = checkpoint(smoothed.groupBy(*smoothed.columns).count())
+
+        size, *distinct = training.agg(F.sum("count"), *map(F.approx_count_distinct, self.categories)).first()
         slot_bits = min(((sum(distinct) + len(self.numbers)) * _SLOTS_PER_CATEGORY).bit_length(), _MAX_SLOT_BITS)
-        hasher = FeatureHasher(inputCols=[*self.categories, *self.numbers], outputCol="features", numFeatures=2**slot_bits)
-        fitting = {"regParam": self.penalty / size, "standardization": False, "maxIter": 60, "tol": 1e-5}
-        learner = LogisticRegression(**fitting) if self.is_binary else LinearRegression(**fitting, solver="l-bfgs")
-        Pipeline(stages=[hasher, learner]).fit(training).write().overwrite().save(path)
+        hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=2**slot_bits)
+        learner = LogisticRegression() if self.is_binary else LinearRegression(solver="l-bfgs")
+        learner.setParams(weightCol="count", regParam=self.penalty / size, standardization=False, maxIter=_MAX_PASSES)
+        Pipeline(stages=[hasher, learner]).fit(training).save(path)
 
     def predict(self, rows: DataFrame, path: str) -> DataFrame:
         """Add ``prediction`` from the model stored at ``path``."""

@@ -19,9 +19,7 @@ from kerbside.models.linear import LinearModel, bounded
 from kerbside.operators.joins import salted_join
 from kerbside.sources.storage import checkpoint
 
-RISK_MODEL = LinearModel(
-    categories=(*PLAN_CATEGORIES, "stage"), numbers=("load", "lateness_of_promise"), is_binary=True, penalty=20.0
-)
+RISK_MODEL = LinearModel(categories=(*PLAN_CATEGORIES, "stage"), numbers=("load", "depth"), is_binary=True, penalty=20)
 
 _KNOWN_IN_ADVANCE = ("order_id", "route_id", "station_id", "carrier_id", "promised_at")
 
@@ -59,12 +57,12 @@ def _risk(history: DataFrame, orders: DataFrame, routes: DataFrame, cutoff: date
 
 
 def _with_features(orders: DataFrame, route_facts: DataFrame) -> DataFrame:
-    """Delays build up along a route, so it matters how far into the planned span a promise falls."""
-    into_route = bounded(hours_between("planned_start", "promised_at") / F.col("planned_hours"), 0, 1.5)
+    """Delays build up along a route, so it matters in which fifth of the planned span a promise falls."""
+    fifth = F.floor(bounded(hours_between("planned_start", "promised_at") / F.col("planned_hours"), 0, 1.5) * 5)
     return salted_join(orders, route_facts, ["route_id"], "left").withColumns(
         {
             **{name: F.coalesce(f"plan.{name}", fold_spelling(name)) for name in ("station_id", "carrier_id")},
-            "stage": F.concat_ws("/", "route_type", F.floor(into_route * 5)),
-            "lateness_of_promise": into_route - 0.5,
+            "stage": F.concat_ws("/", "route_type", fifth),
+            "depth": (fifth - 2) / 5,
         }
     )

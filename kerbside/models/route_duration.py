@@ -74,7 +74,8 @@ def _planned_routes(orders: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _tracked_spans(pings: DataFrame) -> DataFrame:
-    return timed_pings(pings).groupBy("route_id").agg(F.min("ts").alias("actual_start"), F.max("ts").alias("actual_end"))
+    per_route = timed_pings(pings).groupBy("route_id")
+    return per_route.agg(F.min("ts").alias("actual_start"), F.max("ts").alias("actual_end"))
 
 
 def _progress(orders: DataFrame, under_way: DataFrame) -> DataFrame:
@@ -100,4 +101,5 @@ def _train(model: LinearModel, tracked: DataFrame, cutoff: date, model_path: str
 
 def _predict_hours(model: LinearModel, planned: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     scored = model.predict(planned.where(F.col("route_date") >= cutoff), model_path)
-    return scored.withColumn("predicted_hours", bounded(F.col("planned_hours") * F.exp("prediction"), *_PLAUSIBLE_HOURS))
+    hours = F.col("planned_hours") * F.exp("prediction")
+    return scored.withColumn("predicted_hours", bounded(hours, *_PLAUSIBLE_HOURS))

@@ -14,7 +14,7 @@ from kerbside.functions.vectors import arc_km, unit_vectors
 from kerbside.operators.joins import lookup_join
 from kerbside.sources.storage import checkpoint
 
-_CELLS_PER_RADIUS = 200
+_CELLS_PER_RADIUS = 400
 _MAX_DRIFT_KM = 0.1
 _MAX_SEED_STEPS = 100
 
@@ -82,8 +82,9 @@ def _k_means(cells: pd.DataFrame) -> pd.DataFrame:
             break
         totals = np.array([weights[nearest == zone] @ places[nearest == zone] for zone in np.unique(nearest)])
         centres = totals / np.linalg.norm(totals, axis=1, keepdims=True)
-    found = [{"lat": np.degrees(np.arctan2(z, np.hypot(x, y))), "lon": np.degrees(np.arctan2(y, x))} for x, y, z in centres]
-    return pd.DataFrame({"station_id": [cells["station_id"].iloc[0]], "centres": [found]})
+    x, y, z = centres.T
+    found = pd.DataFrame({"lat": np.degrees(np.arctan2(z, np.hypot(x, y))), "lon": np.degrees(np.arctan2(y, x))})
+    return pd.DataFrame({"station_id": [cells["station_id"].iloc[0]], "centres": [found.to_dict("records")]})
 
 
 def _lloyd_step(points: DataFrame, centres: DataFrame, zones: int) -> DataFrame:

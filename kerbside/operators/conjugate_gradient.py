@@ -33,12 +33,13 @@ def solve(
     state = equations.withColumnRenamed("target", "residual").withColumns(
         dict.fromkeys(("solution", "direction", "direction_image"), F.lit(0.0))
     )
+    vector_sums, dot_products = sums(*_VECTORS), (total(residual * guess), total(image * guess))
     first_error = last_error = step = None
     for _ in range(max_steps):
         terms = coupling(state.select(*keys, guess.alias("value"))).withColumnRenamed("value", "image")
         with_terms = state.withColumn("image", residual).unionByName(terms, allowMissingColumns=True)
-        state = checkpoint(with_terms.groupBy(*keys).agg(*sums(*_VECTORS)))
-        error, curvature = state.agg(total(residual * guess), total(image * guess)).first()
+        state = checkpoint(with_terms.groupBy(*keys).agg(*vector_sums))
+        error, curvature = state.agg(*dot_products).first()
         first_error = error if first_error is None else first_error
         if error <= first_error * tolerance**2:
             return state.select(*keys, "solution")

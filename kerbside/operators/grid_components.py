@@ -18,12 +18,12 @@ _FORWARD_STEPS = [[0, 1], [1, -1], [1, 0], [1, 1]]
 _ORIGIN = 0xAAAAAAAA
 
 
-def label_components(cells: DataFrame, first_tile_bits: int = 10, bits_per_round: int = 3) -> DataFrame:
+def label_components(cells: DataFrame, first_tile_bits: int = 10, bits_per_level: int = 3) -> DataFrame:
     """Give distinct cells (``cell_y``, ``cell_x``) a ``component``: the least cell id that they connect to.
 
     Cells connect to their eight neighbours. Links inside each square tile are merged in one task, then
     the links between tiles within larger tiles, and so on. The size of a tile, not of a component,
-    bounds a task, and the size of the grid, not the length of a chain, bounds the rounds.
+    bounds a task, and the size of the grid, not the length of a chain, bounds the levels.
     """
     labels = cells.select("cell_y", "cell_x", cell_id().alias("component"))
     links = checkpoint(_links(labels))
@@ -36,7 +36,7 @@ def label_components(cells: DataFrame, first_tile_bits: int = 10, bits_per_round
         labels = _renamed(labels, "component", merges)
         outer = _renamed(_renamed(links.where(~is_inner), "a", merges), "b", merges)
         links = checkpoint(outer.where(F.col("a") != F.col("b")))
-        tile_bits += bits_per_round
+        tile_bits += bits_per_level
     return labels
 
 

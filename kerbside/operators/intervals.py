@@ -41,7 +41,8 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], identity: str,
         numbered.where(F.col("last_partner") > F.col("number"))
         .withColumn("block_start", F.explode(block_starts))
         .repartition(identity, "block_start")
-        .select(*keys, F.struct(*fields).alias("earlier"), F.explode(F.sequence("block_start", block_end)).alias("number"))
+        .withColumn("number", F.explode(F.sequence("block_start", block_end)))
+        .select(*keys, "number", F.struct(*fields).alias("earlier"))
     )
     later = numbered.select(*keys, "number", F.struct(*fields).alias("later"))
     return join_on(earlier, later, [*keys, "number"]).drop("number")

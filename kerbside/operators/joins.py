@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,14 @@ def lookup_join(facts: DataFrame, details: DataFrame, keys: Sequence[str], how:
     return salted_join(facts, details, keys, how)
 
 
+def prepared_join(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Decide once how ``facts`` is joined to many narrow tables that have one row for each of its keys."""
+    if facts.select(*keys).distinct().count() <= max_group_rows(facts.sparkSession):
+        return lambda details: join_on(facts, F.broadcast(details), keys)
+    crowded = CrowdedGroups.find(facts, keys)
+    return lambda details: salted_join(facts, details, keys, crowded=crowded)
+
+
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's own size check, in which case the other side is not shuffled at all."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

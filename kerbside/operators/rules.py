@@ -30,9 +30,9 @@ class Rule:
         if math.isnan(self.threshold):
             raise ValueError(f"The threshold of {self.kpi} is not a number")
 
-    def fires(self) -> Column:
-        """Whether a row breaches the rule."""
-        return is_breach(F.col(self.kpi), F.lit(self.comparison), F.lit(self.threshold))
+    def fires(self, value: Column | None = None) -> Column:
+        """Whether a row's KPI, or another ``value``, breaches the rule."""
+        return is_breach(F.col(self.kpi) if value is None else value, F.lit(self.comparison), F.lit(self.threshold))
 
 
 AnyRule = TypeVar("AnyRule", bound=Rule)

@@ -17,6 +17,8 @@ from kerbside.operators.ordering import Ordering
 from kerbside.operators.skew import CrowdedGroups
 from kerbside.sources.storage import checkpoint
 
+_SETS_PER_BLOCK = 500
+
 
 def similar_pairs(members: DataFrame, keys: Sequence[str], threshold: Fraction, min_size: int = 1) -> DataFrame:
     """Pair the sets of at least ``min_size`` elements that have the same ``keys`` and are similar enough.
@@ -62,16 +64,18 @@ def _candidates(common: DataFrame, keys: Sequence[str], threshold: Fraction) ->
     ranked = commonest_first.running_sum(common, F.lit(1), "left")
     left, size = F.col("left"), F.col("size")
 
-    def side(name: str, could_pair: Column) -> DataFrame:
+    def side(name: str, could_pair: Column, block: Column) -> DataFrame:
         described = [F.col("set_id").alias(name), size.alias(f"{name}_size"), left.alias(f"{name}_left")]
-        return ranked.where(could_pair).select(*keys, "element", *described)
+        return ranked.where(could_pair).select(*keys, "element", block.alias("block"), *described)
 
-    large = side("large", _reaches(left, size, threshold))
-    small = side("small", _reaches(left, 2 * size - left, threshold))
+    # Where even the rare elements are shared widely, an element's sets are dealt into blocks for separate tasks.
+    blocks = F.ceil(F.col("frequency") / _SETS_PER_BLOCK)
+    large = side("large", _reaches(left, size, threshold), F.pmod(F.xxhash64("set_id"), blocks))
+    small = side("small", _reaches(left, 2 * size - left, threshold), F.explode(F.sequence(F.lit(0), blocks - 1)))
     most_shared = F.least("small_left", "large_left")
     least_union = F.col("small_size") + F.col("large_size") - most_shared
     return (
-        salted_join(large, small, [*keys, "element"], crowded=CrowdedGroups.find(common, [*keys, "element"]))
+        join_on(large, small, [*keys, "element", "block"])
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(_reaches(most_shared, least_union, threshold))
         .select(*keys, "small", "large", "small_size", "large_size")

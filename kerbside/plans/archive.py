@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.kpis.current import distinct_pings
-from kerbside.operators.joins import join_on
 from kerbside.sources.schemas import GPS, TABLES, ddl
 from kerbside.sources.storage import empty_table, exists
 from kerbside.sources.stored import AppendTable, on_days_of
@@ -31,10 +29,15 @@ class PingArchive:
         is_placed = F.col("route_id").isNotNull() & F.col("ts").isNotNull()
         self.quarantine.append(pings.where(~is_placed), batch_id)
         placed = pings.where(is_placed).withColumn("log_date", F.to_date("ts"))
-        held = on_days_of(self.read(), placed, "log_date").select(*GPS.columns)
-        fresh = join_on(distinct_pings(placed), held, list(GPS.columns), "anti")
-        dated = fresh.withColumn("log_date", F.to_date("ts")).select(*_ARCHIVE_COLUMNS)
-        dated.hint("rebalance", "log_date").write.partitionBy("log_date").mode("append").parquet(self._path)
+        held = on_days_of(self.read(), placed, "log_date").withColumn("is_held", F.lit(True))
+        fresh = (
+            placed.unionByName(held, allowMissingColumns=True)
+            .groupBy(*GPS.columns, "log_date")
+            .agg(*(F.min(name).alias(name) for name in ("seq", "received_at", "is_held")))
+            .where(F.col("is_held").isNull())
+            .select(*_ARCHIVE_COLUMNS)
+        )
+        fresh.hint("rebalance", "log_date").write.partitionBy("log_date").mode("append").parquet(self._path)
 
     def read(self) -> DataFrame:
         """All stored pings."""

@@ -32,7 +32,6 @@ class InboxTables:
             spark, f"{folder}/quarantine", {**inbox.QUARANTINE_COLUMNS, _FEED_FOLDER: "string"}, [_FEED_FOLDER]
         )
         self._audit = AppendTable(spark, f"{folder}/audit", inbox.AUDIT_COLUMNS)
-        self.paths = AppendTable(spark, f"{folder}/paths", {"file_id": "bigint", "path": "string"})
 
     def load(self, files: DataFrame, batch_id: int = 0, only: Sequence[Feed] | None = None) -> None:
         """Check the files once and write the typed rows, the rejected lines and the audit.
@@ -46,19 +45,6 @@ class InboxTables:
             writes += [partial(self.add_quarantine, lines, batch_id), partial(self.add_audit, lines, batch_id)]
             run_together(self._spark, writes)
 
-    def load_folder(self, inbox_dir: str) -> None:
-        """Load the files in ``<inbox_dir>/<feed>/`` that no earlier call has loaded.
-
-        A batch's paths are written down first, so a load that was stopped is finished with the same files.
-        """
-        files = inbox.read_inbox_folder(self._spark, inbox_dir)
-        last_batch = self.paths.batches()[-1:]
-        for batch_id in last_batch:
-            self._load_listed(files, batch_id)
-        next_batch = last_batch[0] + 1 if last_batch else 0
-        self.paths.append(files.join(self.paths.read(), "path", "anti"), next_batch)
-        self._load_listed(files, next_batch)
-
     def add_rows(self, lines: DataFrame, feed: Feed, batch_id: int = 0) -> None:
         """Write the accepted ones among checked lines to the typed table of a feed."""
         self._typed[feed.name].append(inbox.accepted_rows(lines, feed), batch_id)
@@ -89,6 +75,3 @@ class InboxTables:
         """The typed tables as scoreboard inputs. Pings of equal time keep their file order."""
         loaded = Deliveries(*map(self.rows, DELIVERY_FEEDS))
         return loaded._replace(pings=loaded.pings.withColumn("seq", F.struct(*inbox.LINE_KEY)))
-
-    def _load_listed(self, files: DataFrame, batch_id: int) -> None:
-        self.load(files.join(self.paths.read_batches([batch_id]), "path", "semi"), batch_id)

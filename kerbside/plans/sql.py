@@ -57,7 +57,9 @@ raw_lines AS (
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header
     FROM (
         SELECT file_id, feed, generate_subscripts(parts, 1)::INT AS line_no, unnest(parts) AS line
-        FROM (SELECT *, regexp_split_to_array(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n') AS parts FROM inbox_files)
+        FROM (
+            SELECT *, regexp_split_to_array(regexp_replace(body, '^\x{{FEFF}}', ''), '\r?\n') AS parts FROM inbox_files
+        )
     )
     WHERE line <> ''
 ),
@@ -92,7 +94,8 @@ cells AS (
                         AND try_cast(trunc(try_cast(text AS DOUBLE)) AS INT) IS NOT NULL
         WHEN '{TIME}' THEN regexp_full_match(text, '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
                         AND text >= '0001' AND try_cast(text AS TIMESTAMP) IS NOT NULL
-        ELSE (regexp_full_match(text, '\d{{4}}-\d\d-\d\d') OR kind = 'month' AND regexp_full_match(text, '\d{{4}}-\d\d'))
+        ELSE (regexp_full_match(text, '\d{{4}}-\d\d-\d\d')
+              OR kind = 'month' AND regexp_full_match(text, '\d{{4}}-\d\d'))
              AND text >= '0001' AND try_cast((text || '-01')[:10] AS DATE) IS NOT NULL
         END AS is_valid
     FROM fields JOIN headers USING (file_id, feed, place) JOIN feed_columns USING (feed, name)

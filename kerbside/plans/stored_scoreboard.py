@@ -11,7 +11,7 @@ from kerbside.kpis.scoreboard import SCOREBOARD_COLUMNS, build_scoreboard
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
 from kerbside.operators.joins import lookup_join
 from kerbside.sources.schemas import ddl
-from kerbside.sources.storage import checkpoint, matching_paths
+from kerbside.sources.storage import checkpoint, matching_paths, replacing
 from kerbside.sources.stored import KeyedTable
 from kerbside.sources.tables import Deliveries
 
@@ -65,10 +65,10 @@ class DatedScoreboard:
             day = folder.rpartition("=")[2]
             if str(first_day) <= day <= str(last_day) and day not in filled:
                 # A dynamic overwrite passes over a day that no longer has any row.
-                restated.drop("route_date").limit(0).write.mode("overwrite").parquet(folder)
+                replacing(restated.drop("route_date").limit(0), folder).parquet(folder)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.hint("rebalance", "route_date").write.partitionBy("route_date").mode("overwrite")
+        writer = replacing(rows.hint("rebalance", "route_date"), self._path).partitionBy("route_date")
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._path)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import total
 from kerbside.functions.times import seconds_between
 from kerbside.kpis.settings import DEFAULT_SETTINGS
-from kerbside.operators.joins import join_on
+from kerbside.operators.joins import lookup_join
+from kerbside.sources.storage import checkpoint
 from kerbside.tracks.pings import time_order, timed_pings
 
 _LONG_GAP_MEDIANS = 3
@@ -56,7 +57,8 @@ def flooding_routes(pings: DataFrame, min_percent: float = 2) -> DataFrame:
 
     Counting by day and route is exact, and shrinks the log to a row per route before anything is shuffled.
     """
-    counts = timed_pings(pings).groupBy(F.to_date("ts").alias("day"), "route_id").agg(F.count("*").alias("pings"))
+    route_days = timed_pings(pings).groupBy(F.to_date("ts").alias("day"), "route_id")
+    counts = checkpoint(route_days.agg(F.count("*").alias("pings")))
     day_totals = counts.groupBy("day").agg(F.sum("pings").alias("day_pings"))
-    compared = join_on(counts, day_totals, ["day"]).select("day", "route_id", "day_pings", "pings")
+    compared = lookup_join(counts, day_totals, ["day"]).select("day", "route_id", "day_pings", "pings")
     return compared.where(F.col("pings") * 100 >= F.col("day_pings") * min_percent)

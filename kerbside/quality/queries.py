@@ -15,6 +15,12 @@ def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation.unmatched_orders(inputs.orders, inputs.routes)
 
 
+def order_link_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corrections that would link orders without a plan to the plan they were meant for."""
+    inputs = Deliveries.read(spark, tables_dir)
+    return reconciliation.link_repairs(inputs.orders, inputs.routes)
+
+
 def route_feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plans, orders and pings of each route, to find routes that are missing from a feed."""
     inputs = Deliveries.read(spark, tables_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import has_coordinates
 from kerbside.functions.text import fold_spelling
+from kerbside.kpis.current import current_plans
 from kerbside.kpis.orders import is_on_time
 from kerbside.kpis.scoreboard import PLAN_LINK
 from kerbside.operators.joins import join_on, salted_join
@@ -21,8 +22,7 @@ def unmatched_orders(orders: DataFrame, routes: DataFrame) -> DataFrame:
     spellings = links.withColumns(folded).select(*folded).distinct().withColumn("is_misspelt", F.lit(True))
     route_ids = links.select("route_id").distinct().withColumn("is_planned", F.lit(True))
 
-    unmatched = join_on(orders.groupBy(*PLAN_LINK).agg(F.count("*").alias("orders")), links, PLAN_LINK, "anti")
-    respelt = join_on(unmatched.withColumns(folded), spellings, list(folded), "left")
+    respelt = join_on(_unmatched(orders, routes).withColumns(folded), spellings, list(folded), "left")
     reason = (
         F.when(F.col("route_id").isNull(), "no_route_id")
         .when(F.col("is_misspelt"), "spelling")
@@ -32,6 +32,25 @@ def unmatched_orders(orders: DataFrame, routes: DataFrame) -> DataFrame:
     return join_on(respelt, route_ids, ["route_id"], "left").select(*PLAN_LINK, reason.alias("reason"), "orders")
 
 
+def link_repairs(orders: DataFrame, routes: DataFrame) -> DataFrame:
+    """For orders that find no plan, the four values that would link them to the plan they were meant for.
+
+    That is the current plan with their route id, or else the only one whose id differs just in spelling.
+    Orders for which there is no such plan get no row.
+    """
+    plans = current_plans(routes).select("route_id", F.struct(*PLAN_LINK).alias("exact"))
+    spellings = (
+        plans.groupBy(fold_spelling("route_id").alias("folded_id"))
+        .agg(F.count("*").alias("plans"), F.max("exact").alias("respelt"))
+        .where(F.col("plans") == 1)
+    )
+    unmatched = _unmatched(orders, routes).withColumn("folded_id", fold_spelling("route_id"))
+    offered = join_on(join_on(unmatched, plans, ["route_id"], "left"), spellings, ["folded_id"], "left")
+    meant = F.coalesce("exact", "respelt")
+    corrections = (meant[name].alias(f"plan_{name}") for name in PLAN_LINK)
+    return offered.where(meant.isNotNull()).select(*PLAN_LINK, "orders", *corrections)
+
+
 def route_feed_coverage(orders: DataFrame, routes: DataFrame, pings: DataFrame) -> DataFrame:
     """Each route's rows in the three feeds. It is complete with one plan, an order and two positions."""
     mentions = (
@@ -98,3 +117,8 @@ def morning_restatements(orders: DataFrame, defects: DataFrame, report_hour: int
             F.count("defect_received_at").alias("defective_final"),
         )
     )
+
+
+def _unmatched(orders: DataFrame, routes: DataFrame) -> DataFrame:
+    counts = orders.groupBy(*PLAN_LINK).agg(F.count("*").alias("orders"))
+    return join_on(counts, routes.select(*PLAN_LINK).distinct(), PLAN_LINK, "anti")

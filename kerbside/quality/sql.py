@@ -1,7 +1,7 @@
 """The data quality reports as plain DuckDB SQL, to check the Spark jobs against."""
 
 from kerbside.functions.sql import folded, number, seconds
-from kerbside.kpis.sql import SAME_PLAN
+from kerbside.kpis.sql import CURRENT_PLANS_SQL, SAME_PLAN
 
 _SAME_SPELLING = " AND ".join(
     f"{folded(f'o.{name}')} IS NOT DISTINCT FROM {folded(f'r.{name}')}"
@@ -19,6 +19,15 @@ FROM (SELECT route_id, station_id, region, carrier_id, count(*) AS orders FROM d
 WHERE NOT EXISTS (FROM routes r WHERE {SAME_PLAN})
 """
 
+LINK_REPAIRS_SQL = f"""
+SELECT o.* EXCLUDE (reason), r.route_id AS plan_route_id, r.station_id AS plan_station_id, r.region AS plan_region,
+       r.carrier_id AS plan_carrier_id
+FROM ({UNMATCHED_ORDERS_SQL}) o
+JOIN (SELECT *, count(*) OVER (PARTITION BY {folded("route_id")}) AS alike FROM ({CURRENT_PLANS_SQL})) r
+  ON {folded("o.route_id")} = {folded("r.route_id")}
+WHERE o.route_id = r.route_id OR alike = 1
+"""
+
 ROUTE_FEED_COVERAGE_SQL = """
 SELECT route_id, coalesce(p, 0) AS plan_rows, coalesce(o, 0) AS order_rows, coalesce(g, 0) AS ping_rows,
        coalesce(located, 0) AS located_pings, plan_rows = 1 AND order_rows >= 1 AND located_pings >= 2 AS complete

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import nan_to_null
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
 from kerbside.sources.schemas import SUPPLIER_RATES
-from kerbside.sources.storage import run_together
+from kerbside.sources.storage import replacing, run_together
 
 # By table and check name, the condition under which a row fails.
 Checks = Mapping[str, Mapping[str, Column]]
@@ -58,7 +58,7 @@ def _check_table(rows: DataFrame, conditions: Mapping[str, Column], failures_pat
     """Failures are counted from the written rows, so the columns of the table are read only once."""
     failed_checks = F.array_compact(F.array(*(F.when(fails, name) for name, fails in conditions.items())))
     failing = rows.where(reduce(operator.or_, conditions.values())).withColumn("failed_checks", failed_checks)
-    failing.write.mode("overwrite").parquet(failures_path)
+    replacing(failing, failures_path).parquet(failures_path)
     written = rows.sparkSession.read.schema("failed_checks array<string>").parquet(failures_path)
     counts = rows.select(F.lit(1).alias("checked")).unionByName(written, allowMissingColumns=True)
     return counts.agg(

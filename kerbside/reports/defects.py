@@ -33,14 +33,13 @@ def distinct_defects(defects: DataFrame) -> DataFrame:
 
 def defect_mix(orders: DataFrame, defects: DataFrame) -> DataFrame:
     """Each carrier's distinct orders with a defect of each type, as a rate and as a share of its mix."""
-    types = defects.groupBy("order_id").agg(F.collect_set(defect_type()).alias("types"))
+    types = defects.groupBy("order_id").agg(F.sort_array(F.collect_set(defect_type())).alias("types"))
     carried = orders.where(F.col("order_id").isNotNull()).select("carrier_id", "order_id").distinct()
     # A carrier has at most one row per combination of the five types.
-    combinations = join_on(carried, types, ["order_id"], "left").groupBy("carrier_id", F.sort_array("types").alias("types"))
+    combinations = join_on(carried, types, ["order_id"], "left").groupBy("carrier_id", "types").count()
     per_carrier = Window.partitionBy("carrier_id")
     affected = (
-        combinations.count()
-        .withColumn("carrier_orders", F.sum("count").over(per_carrier))
+        combinations.withColumn("carrier_orders", F.sum("count").over(per_carrier))
         .withColumn("type", F.explode("types"))
         .groupBy("carrier_id", "carrier_orders", "type")
         .agg(F.sum("count").alias("affected_orders"))
@@ -72,9 +71,8 @@ def defect_backlog(defects: DataFrame) -> DataFrame:
         .select(F.explode("types").alias("type"), "days")
         .select("type", F.explode("days").alias("day"))
     )
-    daily = (
-        busy_days.unionByName(calendar, allowMissingColumns=True).groupBy("type", "day").agg(*sums("opened", "resolved"))
-    )
+    all_days = busy_days.unionByName(calendar, allowMissingColumns=True)
+    daily = all_days.groupBy("type", "day").agg(*sums("opened", "resolved"))
     balance = F.sum(F.col("opened") - F.col("resolved")).over(Window.partitionBy("type").orderBy("day"))
     return daily.withColumn("open_at_end", balance)
 

@@ -57,7 +57,8 @@ QUALIFY "position" <= 3
 """
 
 DRIVER_SCORECARD_SQL = f"""
-SELECT driver_id, count(*) AS routes, coalesce(sum(n), 0)::BIGINT AS orders, coalesce(sum(done), 0)::BIGINT AS delivered,
+SELECT driver_id, count(*) AS routes,
+       coalesce(sum(n), 0)::BIGINT AS orders, coalesce(sum(done), 0)::BIGINT AS delivered,
        100 * coalesce(sum(on_time), 0) / greatest(1, sum(done)) AS otd_pct,
        100 * coalesce(sum(defective), 0) / greatest(1, sum(n)) AS defect_rate_pct,
        100 * sum(idle_seconds) / nullif(sum(active_seconds), 0) AS idle_ratio_pct,
@@ -134,9 +135,13 @@ DEFECT_BACKLOG_SQL = f"""
 WITH cases AS ({_DISTINCT_DEFECTS}),
      days AS (
          SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day
-         FROM (SELECT min(created_at)::DATE AS first_day, max(coalesce(resolution, created_at))::DATE AS last_day FROM cases)
+         FROM (
+             SELECT min(created_at)::DATE AS first_day, max(coalesce(resolution, created_at))::DATE AS last_day
+             FROM cases
+         )
      )
-SELECT type, day, count(*) FILTER (created_at::DATE = day) AS opened, count(*) FILTER (resolution::DATE = day) AS resolved,
+SELECT type, day, count(*) FILTER (created_at::DATE = day) AS opened,
+       count(*) FILTER (resolution::DATE = day) AS resolved,
        count(*) FILTER (created_at::DATE <= day AND (resolution IS NULL OR resolution::DATE > day)) AS open_at_end
 FROM (SELECT *, unnest((SELECT list(day) FROM days)) AS day FROM cases)
 GROUP BY type, day

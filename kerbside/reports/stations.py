@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import percent, share, sums, total
 from kerbside.functions.times import week_start
-from kerbside.kpis.orders import count_outcomes, with_delivery_flags, with_order_flags
-from kerbside.kpis.scoreboard import PLAN_LINK, SCOREBOARD_KEY, attach_plans, rounded_otd_pct
+from kerbside.kpis.orders import with_delivery_flags, with_order_flags
+from kerbside.kpis.scoreboard import SCOREBOARD_KEY, rounded_otd_pct, route_counts
 from kerbside.operators.joins import join_on
 
 
 def station_daily_kpis(orders: DataFrame, routes: DataFrame, defects: DataFrame) -> DataFrame:
     """Each station's routes, orders and rates per day. Orders without a plan fall under a null date."""
     return (
-        _route_counts(with_order_flags(orders, defects), routes)
+        route_counts(with_order_flags(orders, defects), routes)
         .groupBy("route_date", "station_id")
         .agg(F.count_distinct("route_id").alias("routes"), *_pooled_rates())
     )
@@ -27,7 +27,7 @@ def network_kpi_cube(orders: DataFrame, routes: DataFrame, defects: DataFrame) -
     ``level`` adds 4 where region is summed over, 2 for carrier and 1 for route type, which tells a
     subtotal from a value that is really null.
     """
-    cube = _route_counts(with_order_flags(orders, defects), routes).cube("region", "carrier_id", "route_type")
+    cube = route_counts(with_order_flags(orders, defects), routes).cube("region", "carrier_id", "route_type")
     totals = cube.agg(*_pooled_rates(), F.grouping_id().cast("int").alias("level"))
     return totals.select("level", *totals.columns[:-1])
 
@@ -70,12 +70,8 @@ def worst_routes(orders: DataFrame, routes: DataFrame, places: int = 3) -> DataF
     return worst.select("week_start", F.col("position").cast("int"), *SCOREBOARD_KEY, "orders", "otd_pct")
 
 
-def _route_counts(flagged: DataFrame, routes: DataFrame) -> DataFrame:
-    return attach_plans(count_outcomes(flagged, PLAN_LINK), routes)
-
-
 def _dated_route_counts(orders: DataFrame, routes: DataFrame) -> DataFrame:
-    return _route_counts(with_delivery_flags(orders), routes).where(F.col("route_date").isNotNull())
+    return route_counts(with_delivery_flags(orders), routes).where(F.col("route_date").isNotNull())
 
 
 def _pooled_rates() -> list[Column]:

@@ -17,6 +17,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 
 def build_session(app_name: str = "kerbside", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,5 +33,4 @@ def build_session(app_name: str = "kerbside", settings: Mapping[str, str] | None
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session that runs on this machine alone."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
-    return build_session(settings={**local, **(settings or {})})
+    return build_session(settings={"spark.master": f"local[{cores}]", **_LOCAL_SETTINGS, **(settings or {})})

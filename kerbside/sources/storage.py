@@ -12,10 +12,12 @@ from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OUTPUT_ENTRY = re.compile(r"\.?part-|\.?_|\.spark-staging-|\w+=")
+
 Result = TypeVar("Result")
 
 
@@ -70,6 +72,25 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a location that holds anything but an earlier output, since replacing it would wipe that.
+
+    Raises:
+        FileExistsError: The location is a file, or has entries other than part files, partitions and markers.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        for entry in file_system.listStatus(location):
+            if not _OUTPUT_ENTRY.match(entry.getPath().getName()):
+                raise FileExistsError(f"{path} will not be replaced: {entry.getPath()} is not an earlier output")
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier output at ``path``, and nothing else."""
+    check_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite")
+
+
 def write_marker(spark: SparkSession, marker: str) -> None:
     """Create an empty file."""
     file_system, path = _locate(spark, marker)

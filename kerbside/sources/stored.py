@@ -92,9 +92,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, clear: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``, and remove the keys in ``clear`` that get no new row."""
-        if self.has_applied(batch_id):
-            return
         snapshot, changes = self._current_batches()
+        if snapshot and batch_id <= max(snapshot + changes):
+            return
         if not snapshot:
             self._snapshots.append(rows, batch_id)
             return

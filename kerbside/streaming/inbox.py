@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.joins import join_on
 from kerbside.plans.inbox import InboxTables
 from kerbside.sources.schemas import FEEDS
 from kerbside.sources.stored import AppendTable
-from kerbside.streaming.job import StreamJob
+from kerbside.streaming.job import StreamJob, file_stream
 
 
 class InboxLoader(StreamJob):
@@ -29,7 +30,7 @@ class InboxLoader(StreamJob):
         self.tables = InboxTables(spark, f"{folder}/tables")
 
     def transform(self, files: DataFrame) -> DataFrame:
-        return files.select("file_id", "feed", "body", F.sha2("body", 256).alias("digest"))
+        return files.withColumn("digest", F.sha2("body", 256))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.groupBy(*self._DELIVERY).agg(F.count("*").alias("files"), F.min("file_id").alias("file_id"))
@@ -54,3 +55,28 @@ class InboxLoader(StreamJob):
             F.count_if("is_accepted").alias("accepted"),
             F.count_if(~F.col("is_accepted")).alias("rejected"),
         )
+
+
+class InboxFolderLoader(InboxLoader):
+    """An :class:`InboxLoader` for the CSV files themselves. ``paths`` tells which file has which ``file_id``."""
+
+    _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.paths = AppendTable(spark, f"{folder}/paths", {"file_id": "bigint", "path": "string"})
+
+    def watch(self, landing_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        """Start on the files that appear as ``<landing_dir>/<feed>/<name>``."""
+        reader = file_stream(self.spark, self._FILE_SCHEMA, max_files).format("binaryFile")
+        files = reader.load(f"{landing_dir}/*").select(
+            F.xxhash64("path").alias("file_id"),
+            F.split_part("path", F.lit("/"), F.lit(-2)).alias("feed"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+            "path",
+        )
+        return self.start(files, every=every)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.paths.append(batch, batch_id)
+        super().store(batch, batch_id)

@@ -9,7 +9,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from kerbside.functions.times import to_instant
 from kerbside.sources.arrivals import DEFAULT_BATCHES, arrival_periods
@@ -18,12 +18,10 @@ from kerbside.sources.storage import cached, new_workspace
 from kerbside.sources.tables import read_table, received
 
 
-def read_stream(spark: SparkSession, landing_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that appear in ``<landing_dir>/<table>``, as a stream with the table's schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{landing_dir}/{table}")
+def file_stream(spark: SparkSession, schema: str, max_files: int | None = None) -> DataStreamReader:
+    """A reader of arriving files with a declared schema, taking at most ``max_files`` per batch."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def with_event_time(stream: DataFrame, time: str, delay: timedelta, name: str) -> DataFrame:
@@ -70,8 +68,11 @@ class StreamJob(ABC):
         )
 
     def watch(self, landing_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """:meth:`start` on the files that land in ``<landing_dir>/<table>``."""
-        streams = (read_stream(self.spark, landing_dir, table, max_files) for table in self.sources)
+        """:meth:`start` on the Parquet files that land in ``<landing_dir>/<table>``."""
+        streams = (
+            file_stream(self.spark, ddl(TABLES[table]), max_files).parquet(f"{landing_dir}/{table}")
+            for table in self.sources
+        )
         return self.start(*streams, every=every)
 
     @classmethod

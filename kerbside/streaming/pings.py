@@ -15,6 +15,7 @@ from kerbside.kpis.actuals import (
     STRETCH_COLUMNS,
     actuals_of_stretches,
     join_stretches,
+    path_order,
     summarise_stretches,
 )
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
@@ -53,7 +54,7 @@ class LiveRouteActuals(StreamJob):
         touched = batch.select(*self._ROUTE_DAY).distinct()
         logged = on_days_of(self._log.read(before=batch_id), batch, "day")
         pings = lookup_join(logged, touched, self._ROUTE_DAY, "semi").unionByName(batch)
-        self._days.upsert(summarise_stretches(pings, self._ROUTE_DAY), batch_id)
+        self._days.upsert(summarise_stretches(pings, path_order(pings, self._ROUTE_DAY)), batch_id)
         days = join_on(self._days.read(), touched.select("route_id").distinct(), ["route_id"], "semi")
         self._actuals.upsert(actuals_of_stretches(join_stretches(days, ["route_id"], "day"), self._settings), batch_id)
 

@@ -19,7 +19,8 @@ HAVING engine_pings >= 5 AND 4 * idle_pings > engine_pings
 """
 
 TRACKING_SESSIONS_SQL = f"""
-SELECT route_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS pings, count(*) FILTER (engine_on = 1) AS engine_pings
+SELECT route_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS pings,
+       count(*) FILTER (engine_on = 1) AS engine_pings
 FROM (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY route_id ORDER BY ts) AS session
     FROM (

@@ -12,7 +12,7 @@ from kerbside.functions.numbers import is_finite, percent
 from kerbside.kpis.current import current_plans
 from kerbside.operators.grid_components import label_components
 from kerbside.operators.joins import salted_join
-from kerbside.sources.storage import checkpoint
+from kerbside.sources.storage import checkpoint, replacing
 from kerbside.tracks.pings import is_engine_on, is_idling, placed_pings
 
 # Cells per degree: a coarse cell is about 1 km across, a fine one about 100 m.
@@ -81,7 +81,7 @@ class AreaCoverage:
         summaries = carried.groupBy("carrier_id", "day").agg(
             F.count("*").alias("pings"), F.hll_sketch_agg("cell", _SKETCH_BITS).alias("cells")
         )
-        summaries.write.mode("overwrite").parquet(self._path)
+        replacing(summaries, self._path).parquet(self._path)
 
     def between(self, first_day: date, last_day: date) -> DataFrame:
         """Each carrier's pings and estimated distinct cells over a range of days, both ends included."""

@@ -22,7 +22,9 @@ MAX_STEP_SECONDS = 15 * 60
 MAX_SPEED_KMH = 130.0
 
 
-def idle_episodes(pings: DataFrame, min_seconds: float = 5 * 60, max_step_seconds: float = MAX_STEP_SECONDS) -> DataFrame:
+def idle_episodes(
+    pings: DataFrame, min_seconds: float = 5 * 60, max_step_seconds: float = MAX_STEP_SECONDS
+) -> DataFrame:
     """Unbroken stretches of at least ``min_seconds`` in which a van stood with its engine running."""
     timed = timed_pings(pings).withColumn("idles", F.when(is_idling(), True))
     episodes = runs_of(timed, time_order(timed), "idles", max_step_seconds).select(

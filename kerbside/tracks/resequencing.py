@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.vectors import arc_km, unit_vectors
+from kerbside.functions.vectors import arc_km, pairwise_km, unit_vectors
 from kerbside.operators.skew import shuffle_partitions
 
 _RESULT_SCHEMA = (
@@ -45,9 +45,7 @@ def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         proposals = []
         for tour in tours.itertuples():
             stops = unit_vectors(tour.lat, tour.lon)
-            starts = [np.arange(len(stops))]
-            if len(stops) > _LONGEST_LEGS:
-                starts.append(_z_order(tour.lat, tour.lon))
+            starts = (np.arange(len(stops)), _z_order(tour.lat, tour.lon))
             order = _two_opt(stops, min(starts, key=lambda start: _legs_km(stops[start]).sum()))
             driven_km, proposed_km = _legs_km(stops).sum(), _legs_km(stops[order]).sum()
             proposals.append((tour.route_id, tour.day, len(order), driven_km, tour.ping_seq[order], proposed_km))
@@ -59,9 +57,10 @@ def _legs_km(path: np.ndarray) -> np.ndarray:
 
 
 def _z_order(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """The first stop, then the others along a space-filling curve: a quick, fair start for a long tour."""
-    north, east = (((degrees + 180) * 2**16).astype(np.int64) for degrees in (lat, lon))
-    interleaved = sum((2 * (north >> bit & 1) + (east >> bit & 1)) << 2 * bit for bit in range(25))
+    """The first stop, then the others along a space-filling curve: a quick, fair start."""
+    bits = np.arange(25)
+    north, east = (((degrees[:, None] + 180) * 2**16).astype(np.int64) >> bits & 1 for degrees in (lat, lon))
+    interleaved = (2 * north + east) @ 4**bits
     return np.append(0, 1 + np.argsort(interleaved[1:], kind="stable"))
 
 
@@ -76,7 +75,7 @@ def _two_opt(stops: np.ndarray, order: np.ndarray) -> np.ndarray:
         legs = _legs_km(path)
         cut = np.sort(np.argpartition(-legs, min(_LONGEST_LEGS, len(legs)) - 1)[:_LONGEST_LEGS])
         starts, ends, lengths = path[cut], path[cut + 1], legs[cut]
-        between = lengths[:, None] + lengths - arc_km(starts[:, None], starts) - arc_km(ends[:, None], ends)
+        between = lengths[:, None] + lengths - pairwise_km(starts) - pairwise_km(ends)
         to_the_end = lengths - arc_km(starts, path[-1])
         gains = np.column_stack([np.triu(between, 1), to_the_end])
         first, last = np.unravel_index(gains.argmax(), gains.shape)

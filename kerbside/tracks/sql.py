@@ -9,7 +9,8 @@ TRACK_POINTS = f"(FROM {PLACED_PINGS} QUALIFY seq = min(seq) OVER (PARTITION BY
 _PATH = "WINDOW path AS (PARTITION BY route_id ORDER BY ts, seq)"
 
 IDLE_EPISODES_SQL = f"""
-SELECT route_id, min(ts) AS started_at, max(ts) AS ended_at, {seconds("min(ts)", "max(ts)")} AS seconds, count(*) AS pings
+SELECT route_id, min(ts) AS started_at, max(ts) AS ended_at,
+       {seconds("min(ts)", "max(ts)")} AS seconds, count(*) AS pings
 FROM (
     SELECT *, count(*) FILTER (NOT idles OR step > 900) OVER path AS run
     FROM (
@@ -111,7 +112,10 @@ GROUP BY hotspot
 OVERLAPPING_ROUTES_SQL = f"""
 WITH footprints AS (
     SELECT *, count(*) OVER (PARTITION BY day, route_id) AS size
-    FROM (SELECT DISTINCT ts::DATE AS day, route_id, floor(lat * 100)::INT AS y, floor(lon * 100)::INT AS x FROM {PLACED_PINGS})
+    FROM (
+        SELECT DISTINCT ts::DATE AS day, route_id, floor(lat * 100)::INT AS y, floor(lon * 100)::INT AS x
+        FROM {PLACED_PINGS}
+    )
     QUALIFY size >= 10
 )
 SELECT day, a.route_id AS route_a, b.route_id AS route_b, count(*) AS shared_cells,

@@ -30,7 +30,7 @@ from kerbside.tracks.pings import placed_pings
 PLACEHOLDER_ROUTE = "R-UNASSIGNED"
 
 _FIX = ["ts", "lat", "lon"]
-# The blocks of the first round; each later round's are four times as long and as wide.
+# The blocks of the first level; each later level's are four times as long and as wide.
 _BLOCK_DAYS = 2
 _BLOCK_KM = 500
 _MIN_ROUNDS = 3
@@ -64,19 +64,19 @@ def split_into_trips(pings: DataFrame, route_id: str = PLACEHOLDER_ROUTE) -> Tri
         F.lit(0.0).alias("km"),
         F.lit(0).alias("beat"),
     )
-    rounds = []
+    levels = []
     while True:
-        linked, was_sliced = _link_within_blocks(pieces, len(rounds))
-        rounds.append(linked)
+        linked, was_sliced = _link_within_blocks(pieces, len(levels))
+        levels.append(linked)
         pieces = _merge_linked(linked)
-        # Slices cut trips anew, so rounds go on for as long as they still mend many.
-        if len(rounds) >= _MIN_ROUNDS and not (was_sliced and pieces.count() < 0.98 * linked.count()):
-            return Trips(_describe(pieces), _trip_of_pings(shared, rounds))
+        # Slices cut trips anew, so levels go on for as long as they still mend many.
+        if len(levels) >= _MIN_ROUNDS and not (was_sliced and pieces.count() < 0.98 * linked.count()):
+            return Trips(_describe(pieces), _trip_of_pings(shared, levels))
 
 
-def _link_within_blocks(pieces: DataFrame, round_no: int) -> tuple[DataFrame, bool]:
+def _link_within_blocks(pieces: DataFrame, level: int) -> tuple[DataFrame, bool]:
     """The pieces with the ``trip_id`` of their chain, and whether any block had to be sliced."""
-    growth, shift = 4**round_no, 1 / (round_no + 3)
+    growth, shift = 4**level, 1 / (level + 3)
     place = (axis * (EARTH_RADIUS_KM / _BLOCK_KM) for axis in unit_vector("start_lat", "start_lon"))
     period = epoch_seconds("start_ts") / (_BLOCK_DAYS * 24 * 3600)
     blocked = pieces.withColumn("block", F.xxhash64(*(F.floor(axis / growth + shift) for axis in (period, *place))))
@@ -84,7 +84,7 @@ def _link_within_blocks(pieces: DataFrame, round_no: int) -> tuple[DataFrame, bo
     order = Ordering.fit(blocked, ["block"], [latitude_band, "start_ts", "piece_id"])
     sliced = order.sliced(blocked).withColumn("trip_id", F.col("piece_id"))
     blocks = sliced.repartition(shuffle_partitions(pieces.sparkSession), *order.slice_keys).groupBy(*order.slice_keys)
-    linked = blocks.applyInPandas(_bridge_gaps if round_no else _follow_beats, sliced.schema)
+    linked = blocks.applyInPandas(_bridge_gaps if level else _follow_beats, sliced.schema)
     return checkpoint(linked), bool(order.crowded)
 
 
@@ -113,9 +113,9 @@ def _describe(trips: DataFrame) -> DataFrame:
     )
 
 
-def _trip_of_pings(shared: DataFrame, rounds: list[DataFrame]) -> DataFrame:
-    fixes = rounds[0].select(*(F.col(f"start_{name}").alias(name) for name in _FIX), "trip_id")
-    for linked in rounds[1:]:
+def _trip_of_pings(shared: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    fixes = levels[0].select(*(F.col(f"start_{name}").alias(name) for name in _FIX), "trip_id")
+    for linked in levels[1:]:
         as_pieces = fixes.withColumnRenamed("trip_id", "piece_id")
         fixes = join_on(as_pieces, linked.select("piece_id", "trip_id"), ["piece_id"]).drop("piece_id")
     return salted_join(shared, fixes, _FIX).select("seq", "trip_id")

@@ -90,7 +90,8 @@ class _Network:
             ts += self._minutes(0, 0.0041, 1, 1, 1, 2, 5, 5, 10, 15, 15.01, 25)
             idles ^= self.rng.random() < 0.25
             if not idles:
-                lat, lon = lat - self.rng.choice([0, 0.001, 0.004]), (lon + self.rng.choice([0, 0.004]) + 180) % 360 - 180
+                lat -= self.rng.choice([0, 0.001, 0.004])
+                lon = (lon + self.rng.choice([0, 0.004]) + 180) % 360 - 180
             position = self.rng.choice(_ODD_POSITIONS) if self.rng.random() < 0.04 else (lat, lon)
             pings.append(
                 {
@@ -163,12 +164,12 @@ class _Network:
         return {"feed": feed.name, "body": body, "received_at": self._moment()}
 
     def _line(self, header: list[str], row: dict) -> str:
-        odd = _BAD_FIELDS + _GOOD_FIELDS
-        return ",".join(self.rng.choice(odd) if self.rng.random() < 0.06 else str(row.get(name))[:19] for name in header)
+        fields, odd = [str(row.get(name))[:19] for name in header], _BAD_FIELDS + _GOOD_FIELDS
+        return ",".join(self.rng.choice(odd) if self.rng.random() < 0.06 else field for field in fields)
 
     def _stations(self) -> list[dict]:
-        fences = {**_YARDS, "S0": _YARDS["S2"], "S5": (0.0, 0.0), "S6": (None, 1.0)}
-        stations = [{"station_id": name, "lat": lat, "lon": lon, "fence_km": 0.9} for name, (lat, lon) in fences.items()]
+        yards = {**_YARDS, "S0": _YARDS["S2"], "S5": (0.0, 0.0), "S6": (None, 1.0)}
+        stations = [{"station_id": name, "lat": lat, "lon": lon, "fence_km": 0.9} for name, (lat, lon) in yards.items()]
         return stations + [{**stations[0], "station_id": f"F{km}", "fence_km": km} for km in (None, math.nan, math.inf)]
 
     def _rules(self) -> list[dict]:

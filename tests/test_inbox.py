@@ -2,11 +2,11 @@
 
 from datetime import date, datetime
 
-import pytest
-
-from kerbside.plans.inbox import InboxTables
+from kerbside.cli import main
+from kerbside.plans.refresh import Reports
 from kerbside.sources.inbox import accepted_rows, check_lines, file_audit, rejected_lines
-from kerbside.sources.schemas import DEFECTS, GPS, SUPPLIERS
+from kerbside.sources.schemas import DEFECTS, GPS, ORDERS, SUPPLIERS
+from kerbside.streaming.inbox import InboxFolderLoader
 from tests.support import assert_same_rows, table
 
 
@@ -64,26 +64,25 @@ def test_every_file_is_audited(spark):
 def test_long_files_and_long_fields_are_read_whole(spark):
     essay = 'crushed, "badly" 破損 ' * 20_000
     quoted = '"' + essay.replace('"', '""') + '"'
-    body = "\n".join(["order_id,defect_type,created_at,resolved_at", *(f"{n},,," for n in range(2, 5000)), f"x,{quoted},,"])
+    body = "\n".join([",".join(DEFECTS.columns), *(f"{n},,," for n in range(2, 5000)), f"x,{quoted},,"])
     rows = accepted_rows(lines_of(spark, ("defects", body)), DEFECTS).select("line_no", "order_id", "defect_type")
     assert_same_rows(rows, [(number, str(number), None) for number in range(2, 5000)] + [(5000, "x", essay)])
 
 
-def test_a_folder_is_loaded_once_even_after_a_stop(spark, tmp_path, monkeypatch):
-    inbox = tmp_path / "inbox"
-    (inbox / "suppliers").mkdir(parents=True)
-    tables = InboxTables(spark, str(tmp_path / "tables"))
-
-    def stop(*args):
-        raise InterruptedError
+def test_the_inbox_command_loads_new_files_and_refreshes_the_reports(spark, tmp_path):
+    orders, out = tmp_path / "inbox/orders", str(tmp_path / "out")
+    orders.mkdir(parents=True)
+    header = ",".join(ORDERS.columns)
+    command = ["inbox", "--folder", str(orders.parent), "--out", out]
 
-    (inbox / "suppliers/first.csv").write_text("supplier,month\nA,2024-01\nB,soon\n")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(tables, "add_quarantine", stop)
-        tables.load_folder(str(inbox))
-    (inbox / "suppliers/second.csv").write_text("month,supplier\n2024-02,C\n")
-    tables.load_folder(str(inbox))
+    (orders / "monday.csv").write_text(f"{header}\no1,A,,,,,,1\no2,A,,,,soon,,1\n")
+    main(command)
+    (orders / "monday-again.csv").write_text((orders / "monday.csv").read_text())
+    (orders / "tuesday.csv").write_bytes(f"{header}\no3,B,,Sáo,,,,1\n".encode("latin-1"))
+    main(command)
 
-    assert_same_rows(tables.rows(SUPPLIERS).select("supplier"), [("A",), ("C",)])
-    rejected = tables.quarantine().join(tables.paths.read(), "file_id").select("line", "path")
-    assert_same_rows(rejected, [("B,soon", f"file:{inbox}/suppliers/first.csv")])
+    scoreboard = Reports.under(out).read_scoreboard(spark).select("route_id", "region", "orders")
+    assert_same_rows(scoreboard, [("A", None, 1), ("B", "S\N{REPLACEMENT CHARACTER}o", 1)])
+    loader = InboxFolderLoader(spark, f"{out}/inbox")
+    rejected = loader.tables.quarantine().join(loader.paths.read(), "file_id").select("path", "line_no", "bad_column")
+    assert_same_rows(rejected, [(f"file:{orders}/monday.csv", 3, "promised_at")])

@@ -88,12 +88,14 @@ def assert_same_predictions(first, second):
 
 def test_risks_cover_odd_orders_and_ignore_their_outcomes(messy, tmp_path):
     is_scored = F.col("promised_at") >= wall_clock(DEFAULT_CUTOFF)
-    blind = messy.orders.withColumns({name: F.when(~is_scored, F.col(name)) for name in ("delivered_at", "first_attempt")})
+    outcomes = ("delivered_at", "first_attempt")
+    blind = messy.orders.withColumns({name: F.when(~is_scored, F.col(name)) for name in outcomes})
     risks, blind_risks = (
         order_risk.late_delivery_risk(orders, messy.routes, DEFAULT_CUTOFF, str(tmp_path / name))
         for name, orders in {"seeing": messy.orders, "blind": blind}.items()
     )
-    assert_same_rows(risks.where("risk BETWEEN 0 AND 1").drop("risk"), messy.orders.where(is_scored).select(risks.columns[:3]))
+    scored = messy.orders.where(is_scored).select("order_id", "route_id", "promised_at")
+    assert_same_rows(risks.where("risk BETWEEN 0 AND 1").drop("risk"), scored)
     assert_same_predictions(risks, blind_risks)
 
 
@@ -106,7 +108,8 @@ def test_finish_times_cover_odd_routes_and_ignore_what_came_later(messy, tmp_pat
         return rows.join(etas, "route_id", "left").withColumn(time, F.col(time) + delay).select(rows.columns)
 
     orders, pings = postponed(messy.orders, "delivered_at"), postponed(messy.pings, "ts")
-    assert_same_rows(route_duration.predict_finish(orders, messy.routes, pings, DEFAULT_CUTOFF, str(tmp_path / "b")), etas)
+    again = route_duration.predict_finish(orders, messy.routes, pings, DEFAULT_CUTOFF, str(tmp_path / "b"))
+    assert_same_rows(again, etas)
 
 
 def test_models_without_any_history_fall_back_on_the_plan(messy, tmp_path):
@@ -145,7 +148,8 @@ def test_driver_effects_are_the_exact_ridge_solution(request, session, network):
     mean = routes["rate"].mean()
     effects = np.linalg.solve(design.T @ design + 2 * np.eye(design.shape[1]), design.T @ (routes["rate"] - mean))
 
-    expected = routes.groupby("driver_id")["rate"].agg(["size", "mean"]).assign(adjusted=mean + effects[: drivers.shape[1]])
+    expected = routes.groupby("driver_id")["rate"].agg(["size", "mean"])
+    expected["adjusted"] = mean + effects[: len(expected)]
     assert_same_rows(queries.driver_adjusted_otd(spark, tables_dir), list(expected.itertuples(name=None)))
 
 
@@ -160,7 +164,8 @@ def assert_sound_zones(zones, points):
         assert found["zone"].tolist() == list(range(1, min(5, distinct) + 1))
         assert found["deliveries"].tolist() == np.bincount(nearest).tolist()
         assert set(found["station_deliveries"]) == {len(own)}
-        assert all(arc_km(centre, spherical_mean(places[nearest == zone])) <= 0.1 for zone, centre in enumerate(centres))
+        for zone, centre in enumerate(centres):
+            assert arc_km(centre, spherical_mean(places[nearest == zone])) <= 0.1
         if distinct >= 100:
             assert (distances.min(axis=1) ** 2).sum() <= 0.4 * (arc_km(places, spherical_mean(places)) ** 2).sum()
 
@@ -180,7 +185,8 @@ def test_zones_are_a_settled_clustering(request, session, network):
 
 def test_points_within_a_few_metres_still_get_all_their_zones_and_always_the_same(spark):
     offsets = np.random.default_rng(0).random((150, 2)) / 1e4
-    rows = [("tight", 10 + north, 20 + east) for north, east in offsets.tolist()] + [("two", 10.0, 20.1)] * 3 + [("two", 10.0, 20.0)]
+    rows = [("tight", 10 + north, 20 + east) for north, east in offsets.tolist()]
+    rows += [("two", 10.0, 20.1)] * 3 + [("two", 10.0, 20.0)]
     points = pd.DataFrame(rows, columns=["station_id", "lat", "lon"])
     stations = table(spark, "stations", [{"station_id": name, "lat": 10.0, "lon": 20.0} for name in ("tight", "two")])
     zones = delivery_zones(spark.createDataFrame(points), stations)
@@ -199,5 +205,6 @@ def test_a_route_that_is_odd_within_all_thresholds_ranks_first(spark, sample_dir
 
     plainest = ranked[-1].route_id
     crawling = F.when(F.col("route_id") == plainest, F.col("speed_kmh") / 5).otherwise(F.col("speed_kmh"))
-    oddest = rank_anomalies(scoreboard, inputs.pings.withColumn("speed_kmh", crawling)).where("anomaly_rank = 1").first()
+    reranked = rank_anomalies(scoreboard, inputs.pings.withColumn("speed_kmh", crawling))
+    oddest = reranked.where("anomaly_rank = 1").first()
     assert (oddest.route_id, oddest.main_factor) == (plainest, "mean_speed_kmh") and oddest.factor_surprise < -3

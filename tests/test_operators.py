@@ -49,7 +49,8 @@ def test_ordering_matches_a_walk_along_each_group(either_spark, readings):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_joins_match_null_with_null(splitting_spark, readings, join, how):
     details = [("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("unused", 5)]
-    joined = join(frame(splitting_spark, readings), splitting_spark.createDataFrame(details, ["key", "tag"]), ["key"], how)
+    right = splitting_spark.createDataFrame(details, ["key", "tag"])
+    joined = join(frame(splitting_spark, readings), right, ["key"], how)
 
     partners = {reading: [(tag,) for key, tag in details if key == reading[0]] for reading in readings}
     expected = {
@@ -69,7 +70,8 @@ def test_exact_quantiles(splitting_spark, readings):
 
 
 def test_one_long_interval_meets_thousands_that_only_touch_each_other(spark):
-    intervals = [("k", number, number, number + 1) for number in range(2500)] + [("k", -1, 3, 2400), ("other", -2, 0, 9)]
+    intervals = [("k", number, number, number + 1) for number in range(2500)]
+    intervals += [("k", -1, 3, 2400), ("other", -2, 0, 9)]
     rows = spark.createDataFrame(intervals, "key string, id int, start int, end int")
     pairs = overlapping_pairs(rows, ["key"], "id", "start", "end").select("earlier.id", "later.start")
     assert_same_rows(pairs, [(-1, number) for number in range(3, 2400)])

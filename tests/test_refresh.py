@@ -152,6 +152,14 @@ def test_files_of_one_feed_with_different_headers_are_not_mixed_up(spark, feeds,
         refresh(spark, replace(feeds, gps=str(tmp_path / "gps*.csv")), reports)
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, feeds, reports, tmp_path):
+    Path(reports.alerts).mkdir(parents=True)
+    notes = Path(saved(Path(reports.alerts, "notes.txt"), "keep"))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        refresh(spark, feeds, reports)
+    assert notes.exists() and not Path(reports.scoreboard).exists()
+
+
 def test_a_rerun_mends_a_stop_between_the_two_writes(spark, feeds, reports, tmp_path):
     header, *orders = ORDERS.splitlines(keepends=True)
     refresh(spark, replace(feeds, orders=saved(tmp_path / "early.csv", header + orders[5])), reports)

@@ -40,7 +40,8 @@ class Run:
 
 
 def ping(ts, received_at=None, **values):
-    return {"route_id": "R", "ts": ts, "received_at": received_at or ts, "lat": 1.0, "lon": 1.0, "engine_on": 1, **values}
+    usual = {"route_id": "R", "lat": 1.0, "lon": 1.0, "engine_on": 1}
+    return {**usual, "ts": ts, "received_at": received_at or ts, **values}
 
 
 def test_a_late_ping_splits_a_leg_even_between_days(spark, tmp_path):
@@ -54,7 +55,8 @@ def test_a_late_ping_splits_a_leg_even_between_days(spark, tmp_path):
 def test_copies_are_dropped_although_state_is_forgotten(spark, tmp_path):
     run = Run(PingDedup, spark, tmp_path)
     run.feed([ping(at(1)), ping(at(days=40), at(1)), ping(None, at(1)), ping(None, at(1))])
-    run.feed([ping(at(1), at(1, days=3)), ping(at(1), at(1, days=3, seconds=1), seq=9), ping(at(days=30))], stop_once=True)
+    just_in_time, too_late = ping(at(1), at(1, days=3)), ping(at(1), at(1, days=3, seconds=1), seq=9)
+    run.feed([just_in_time, too_late, ping(at(days=30))], stop_once=True)
     assert run.state_rows == 1
     pings = run.feed([ping(at(days=40))])
     assert_same_rows(pings.select("ts"), [(at(1),), (at(days=30),), (at(days=40),)])
@@ -82,7 +84,8 @@ def test_a_late_ping_joins_two_sessions(spark, tmp_path):
 def test_an_older_ping_never_replaces_the_last_position(spark, tmp_path):
     run = Run(LastPositions, spark, tmp_path)
     run.feed([ping(at(10), seq=5, lat=2.0)])
-    positions = run.feed([ping(at(9), at(11), seq=6), ping(at(10), at(11), seq=4), ping(at(11), lat=91.0)], stop_once=True)
+    losers = [ping(at(9), at(11), seq=6), ping(at(10), at(11), seq=4), ping(at(11), lat=91.0)]
+    positions = run.feed(losers, stop_once=True)
     assert_same_rows(positions.select("seq", "lat"), [(5, 2.0)])
 
 
@@ -109,7 +112,8 @@ def test_a_restatement_withdraws_a_supplier_alert(spark, tmp_path):
     january = {"month": date(2025, 1, 1), "on_time_rate": 0.5}
     assert run.feed([{**january, "supplier": name} for name in "AB"]).count() == 2
     restated = {"month": date(2025, 1, 20), "received_at": at(days=1)}
-    alerts = run.feed([{**restated, "supplier": "A"}, {**restated, "supplier": "B", "defect_rate": 0.1}], stop_once=True)
+    restatements = [{**restated, "supplier": "A"}, {**restated, "supplier": "B", "defect_rate": 0.1}]
+    alerts = run.feed(restatements, stop_once=True)
     assert_same_rows(alerts, [("B", date(2025, 1, 1), "defect_rate", 0.1, 0.02, "CRITICAL")])
 
 

@@ -134,24 +134,29 @@ def test_coverage_estimates_are_close_to_exact_counts(spark, sample_dir, tmp_pat
     assert found.keys() == expected.keys()
     assert all(found[key] == pytest.approx(cells, rel=0.03, abs=1) for key, cells in expected.items())
 
-    week = {row[0]: row[2] for row in AreaCoverage(spark, str(tmp_path)).between(date(2025, 3, 4), date(2025, 3, 10)).collect()}
-    assert all(week[key[0]] == pytest.approx(cells[1], rel=0.03) for key, cells in expected.items() if key[1] == date(2025, 3, 10))
+    week = AreaCoverage(spark, str(tmp_path)).between(date(2025, 3, 4), date(2025, 3, 10))
+    week_cells = dict(as_tuples(week.select("carrier_id", "cells")))
+    for (carrier, day, _), (_, cells_7d) in expected.items():
+        if day == date(2025, 3, 10):
+            assert week_cells[carrier] == pytest.approx(cells_7d, rel=0.03)
 
 
 def test_vans_on_the_same_road_are_told_apart_across_midnight_and_the_date_line(either_spark):
     def van(first_ping, step_seconds, lat):
-        times = (first_ping + step * step_seconds + step % 3 for step in range(100))
+        times = (at(47, seconds=first_ping + step * step_seconds + step % 3) for step in range(100))
         lons = ((179.9 + step * 0.002 + 180) % 360 - 180 for step in range(100))
-        return [{"route_id": PLACEHOLDER_ROUTE, "ts": at(47, seconds=t), "lat": lat, "lon": x} for t, x in zip(times, lons)]
+        return [{"route_id": PLACEHOLDER_ROUTE, "ts": ts, "lat": lat, "lon": lon} for ts, lon in zip(times, lons)]
 
     vans = [van(0, 60, -17.0), van(20, 60, -17.0), van(0, 300, -17.5)]
     vans[0][50]["lat"] = -18.5
     odd = [vans[1][0], {"route_id": PLACEHOLDER_ROUTE, "ts": at(47)}, {**vans[2][0], "route_id": "other"}]
     trips = split_into_trips(table(either_spark, "gps_logs", [*vans[0], *vans[1], *vans[2], *odd])).summary
 
-    assert_same_rows(trips.select("trip_id", "pings", "is_stray"), [(1, 99, False), (51, 1, True), (101, 101, False), (201, 100, False)])
+    expected = [(1, 99, False), (51, 1, True), (101, 101, False), (201, 100, False)]
+    assert_same_rows(trips.select("trip_id", "pings", "is_stray"), expected)
     first = trips.where("trip_id = 1").first()
-    assert (first.duration_hours, first.distance_km) == pytest.approx((99 / 60, haversine_km(-17, 0, -17, 0.198)), rel=1e-4)
+    assert first.duration_hours == 99 / 60
+    assert first.distance_km == pytest.approx(haversine_km(-17, 0, -17, 0.198), rel=1e-4)
 
 
 def test_known_routes_are_recovered_after_their_ids_are_hidden(spark, sample_dir):
