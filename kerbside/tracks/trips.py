@@ -10,6 +10,7 @@ larger, shifted blocks, which mends the trips that a block border cut. A crowded
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ _FIX = ["ts", "lat", "lon"]
 # The blocks of the first level; each later level's are four times as long and as wide.
 _BLOCK_DAYS = 2
 _BLOCK_KM = 500
-_MIN_ROUNDS = 3
+_BRIDGING_LEVELS = 2
 
 _TRACKER_MINUTES = (1, 5, 10)
 _JITTER_SECONDS = 3
@@ -64,28 +65,37 @@ def split_into_trips(pings: DataFrame, route_id: str = PLACEHOLDER_ROUTE) -> Tri
         F.lit(0.0).alias("km"),
         F.lit(0).alias("beat"),
     )
-    levels = []
+    levels: list[DataFrame] = []
     while True:
-        linked, was_sliced = _link_within_blocks(pieces, len(levels))
+        linked, was_sliced = _link_within_blocks(pieces, _follow_beats, len(levels))
         levels.append(linked)
         pieces = _merge_linked(linked)
-        # Slices cut trips anew, so levels go on for as long as they still mend many.
-        if len(levels) >= _MIN_ROUNDS and not (was_sliced and pieces.count() < 0.98 * linked.count()):
-            return Trips(_describe(pieces), _trip_of_pings(shared, levels))
+        # What slices have cut is mended before any gap is bridged, for as long as that still joins many pieces.
+        if not was_sliced or pieces.count() > 0.9 * linked.count():
+            break
+    for _ in range(_BRIDGING_LEVELS):
+        linked, _ = _link_within_blocks(pieces, _bridge_gaps, len(levels))
+        levels.append(linked)
+        pieces = _merge_linked(linked)
+    return Trips(_describe(pieces), _trip_of_pings(shared, levels))
 
 
-def _link_within_blocks(pieces: DataFrame, level: int) -> tuple[DataFrame, bool]:
+def _link_within_blocks(
+    pieces: DataFrame, link: Callable[[pd.DataFrame], pd.DataFrame], level: int
+) -> tuple[DataFrame, bool]:
     """The pieces with the ``trip_id`` of their chain, and whether any block had to be sliced."""
     growth, shift = 4**level, 1 / (level + 3)
     place = (axis * (EARTH_RADIUS_KM / _BLOCK_KM) for axis in unit_vector("start_lat", "start_lon"))
     period = epoch_seconds("start_ts") / (_BLOCK_DAYS * 24 * 3600)
     blocked = pieces.withColumn("block", F.xxhash64(*(F.floor(axis / growth + shift) for axis in (period, *place))))
-    latitude_band = F.floor(F.col("start_lat") * 10 / growth + shift)
-    order = Ordering.fit(blocked, ["block"], [latitude_band, "start_ts", "piece_id"])
+
+    # Slices follow district and second of the minute, which keeps most pieces of one van together.
+    district = (F.floor(F.col(axis) * 4 / growth + shift) for axis in ("start_lat", "start_lon"))
+    phase = F.floor(F.second("start_ts") / 20 + shift) % 3
+    order = Ordering.fit(blocked, ["block"], [*district, phase, "start_ts", "piece_id"])
     sliced = order.sliced(blocked).withColumn("trip_id", F.col("piece_id"))
     blocks = sliced.repartition(shuffle_partitions(pieces.sparkSession), *order.slice_keys).groupBy(*order.slice_keys)
-    linked = blocks.applyInPandas(_bridge_gaps if level else _follow_beats, sliced.schema)
-    return checkpoint(linked), bool(order.crowded)
+    return checkpoint(blocks.applyInPandas(link, sliced.schema)), bool(order.crowded)
 
 
 def _merge_linked(linked: DataFrame) -> DataFrame:
@@ -122,10 +132,10 @@ def _trip_of_pings(shared: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 
 def _follow_beats(block: pd.DataFrame) -> pd.DataFrame:
-    """Chain single pings that are exactly one tracker interval apart. A chain that stays short is chance."""
+    """Chain pieces that are exactly one tracker interval apart. A chain that stays short is chance."""
     chains = _Chains(block)
     for minutes in _TRACKER_MINUTES:
-        is_free = chains.beat == 0
+        is_free = np.isin(chains.beat, (0, minutes))
         chains.link(is_free, *_on_beat(minutes))
         is_track = chains.points() >= _MIN_TRIP_POINTS
         chains.beat[is_free & is_track] = minutes
