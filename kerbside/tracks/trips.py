@@ -6,6 +6,7 @@ a whole number of minutes after it ends, within driving range.
 
 Every ping starts as a piece. Pieces are linked inside blocks of time and space, then again inside
 larger, shifted blocks, which mends the trips that a block border cut. A crowded block is sliced.
+The links are a best guess, and a few of them can depend on where blocks and slices were cut.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _FIX = ["ts", "lat", "lon"]
 # The blocks of the first level; each later level's are four times as long and as wide.
 _BLOCK_DAYS = 2
 _BLOCK_KM = 500
-_BRIDGING_LEVELS = 2
+_DISTRICT_KM = 50
 
 _TRACKER_MINUTES = (1, 5, 10)
 _JITTER_SECONDS = 3
@@ -66,17 +67,14 @@ def split_into_trips(pings: DataFrame, route_id: str = PLACEHOLDER_ROUTE) -> Tri
         F.lit(0).alias("beat"),
     )
     levels: list[DataFrame] = []
-    while True:
-        linked, was_sliced = _link_within_blocks(pieces, _follow_beats, len(levels))
-        levels.append(linked)
-        pieces = _merge_linked(linked)
-        # What slices have cut is mended before any gap is bridged, for as long as that still joins many pieces.
-        if not was_sliced or pieces.count() > 0.9 * linked.count():
-            break
-    for _ in range(_BRIDGING_LEVELS):
-        linked, _ = _link_within_blocks(pieces, _bridge_gaps, len(levels))
-        levels.append(linked)
-        pieces = _merge_linked(linked)
+    for link in (_follow_beats, _bridge_short_gaps, _bridge_long_gaps):
+        # Slices cut tracks too, so a step that needed them is repeated for as long as it joins pieces.
+        is_mending = True
+        while is_mending:
+            linked, was_sliced = _link_within_blocks(pieces, link, len(levels))
+            levels.append(linked)
+            pieces = _merge_linked(linked)
+            is_mending = was_sliced and pieces.count() < 0.99 * linked.count()
     return Trips(_describe(pieces), _trip_of_pings(shared, levels))
 
 
@@ -84,13 +82,14 @@ def _link_within_blocks(
     pieces: DataFrame, link: Callable[[pd.DataFrame], pd.DataFrame], level: int
 ) -> tuple[DataFrame, bool]:
     """The pieces with the ``trip_id`` of their chain, and whether any block had to be sliced."""
-    growth, shift = 4**level, 1 / (level + 3)
-    place = (axis * (EARTH_RADIUS_KM / _BLOCK_KM) for axis in unit_vector("start_lat", "start_lon"))
-    period = epoch_seconds("start_ts") / (_BLOCK_DAYS * 24 * 3600)
-    blocked = pieces.withColumn("block", F.xxhash64(*(F.floor(axis / growth + shift) for axis in (period, *place))))
+    # Steps of the golden ratio keep each level's borders well away from those of the levels before.
+    growth, shift = 4**level, 0.618 * (level + 1) % 1
+    place_km = [axis * EARTH_RADIUS_KM for axis in unit_vector("start_lat", "start_lon")]
+    in_blocks = [epoch_seconds("start_ts") / (_BLOCK_DAYS * 24 * 3600), *(km / _BLOCK_KM for km in place_km)]
+    blocked = pieces.withColumn("block", F.xxhash64(*(F.floor(axis / growth + shift) for axis in in_blocks)))
 
     # Slices follow district and second of the minute, which keeps most pieces of one van together.
-    district = (F.floor(F.col(axis) * 4 / growth + shift) for axis in ("start_lat", "start_lon"))
+    district = (F.floor(km / _DISTRICT_KM + shift) for km in place_km)
     phase = F.floor(F.second("start_ts") / 20 + shift) % 3
     order = Ordering.fit(blocked, ["block"], [*district, phase, "start_ts", "piece_id"])
     sliced = order.sliced(blocked).withColumn("trip_id", F.col("piece_id"))
@@ -143,15 +142,21 @@ def _follow_beats(block: pd.DataFrame) -> pd.DataFrame:
     return chains.labelled_pieces()
 
 
-def _bridge_gaps(block: pd.DataFrame) -> pd.DataFrame:
-    """Chain pieces across lost pings, shortest gap first."""
+def _bridge_short_gaps(block: pd.DataFrame) -> pd.DataFrame:
+    """Chain pieces across a few lost or faulty pings, shortest gap first."""
+    chains = _Chains(block)
+    for minutes in range(1, 2 * max(_TRACKER_MINUTES) + 1):
+        chains.link(chains.is_due_after(minutes), *_on_beat(minutes))
+        # A tracker that repeats a time stamp ends one chain at the very moment that it starts the next.
+        chains.link(chains.points() > 1, 0, 0)
+    return chains.labelled_pieces()
+
+
+def _bridge_long_gaps(block: pd.DataFrame) -> pd.DataFrame:
+    """Chain pieces across a lost signal. This comes last, lest it jump over a piece that lies in another block."""
     chains = _Chains(block)
     for minutes in range(1, _MAX_SILENCE_MINUTES + 1):
-        is_due = minutes % np.maximum(chains.beat, 1) == 0
-        chains.link(is_due, *_on_beat(minutes))
-        if minutes <= 2 * max(_TRACKER_MINUTES):
-            # A tracker that repeats a time stamp ends one chain at the very moment that it starts the next.
-            chains.link(chains.points() > 1, 0, 0)
+        chains.link(chains.is_due_after(minutes), *_on_beat(minutes))
     # Pings that found no beat at all may be from a tracker without one: range alone links those.
     is_beatless = chains.beat == 0
     for seconds in range(1, max(_TRACKER_MINUTES) * 60, 20):
@@ -202,6 +207,10 @@ class _Chains:
             won = bids[np.unique(best[bids], return_index=True)[1]]
             self._previous[best[won]] = ends[won]
 
+    def is_due_after(self, minutes: int) -> np.ndarray:
+        """Which pieces' trackers would ping again after exactly that long."""
+        return minutes % np.maximum(self.beat, 1) == 0
+
     def unlink(self, among: np.ndarray) -> None:
         """Let these pieces continue no other."""
         self._previous[among] = self._own[among]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.kpis.sql import CURRENT_PLANS_SQL
+from kerbside.operators.skew import DEFAULT_GROUP_ROWS, GROUP_ROWS_SETTING
 from kerbside.sources.tables import read_table
 from kerbside.tracks import queries
 from kerbside.tracks.maps import AreaCoverage
@@ -159,9 +160,11 @@ def test_vans_on_the_same_road_are_told_apart_across_midnight_and_the_date_line(
     assert first.distance_km == pytest.approx(haversine_km(-17, 0, -17, 0.198), rel=1e-4)
 
 
-def test_known_routes_are_recovered_after_their_ids_are_hidden(spark, sample_dir):
+@pytest.mark.parametrize("group_rows", [DEFAULT_GROUP_ROWS, 500], ids=["plain", "split"])
+def test_known_routes_are_recovered_after_their_ids_are_hidden(spark, sample_dir, group_rows):
     pings = read_table(spark, sample_dir, "gps_logs").where(F.col("route_id") != PLACEHOLDER_ROUTE)
-    trips = split_into_trips(pings.withColumn("route_id", F.lit(PLACEHOLDER_ROUTE)))
+    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+        trips = split_into_trips(pings.withColumn("route_id", F.lit(PLACEHOLDER_ROUTE)))
     shared = Counter(as_tuples(trips.pings.join(pings, "seq").select("route_id", "trip_id")))
 
     def share_with_main_partner(side):
