@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 GROUP_ROWS_SETTING = "spark.kerbside.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
@@ -20,6 +21,8 @@ _SAMPLED_ROWS_AT_LIMIT = 200
 _PIECES_AT_LIMIT = 4
 _PIECES_PER_PARTITION = 4
 _STORED_BYTES_PER_ROW = 16
+_MIN_TASK_BYTES = 64 * 2**10
+_MAX_TASK_BYTES = 16 * 2**20
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -29,7 +32,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,6 +45,16 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max_group_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
+def partitions_for(*tables: DataFrame) -> int:
+    """Partitions for a shuffle that Spark cannot resize at run time, or whose rows are costly to process.
+
+    Enough to keep all cores busy and each task small, but no more than the session's setting.
+    """
+    spark, size = tables[0].sparkSession, sum(map(estimated_bytes, tables))
+    busy_cores = min(size // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return min(max(busy_cores, size // _MAX_TASK_BYTES, 2), shuffle_partitions(spark))
+
+
 def group_hash(keys: Sequence[str]) -> Column:
     """One number per group. Two groups that share it are merely split alike."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")

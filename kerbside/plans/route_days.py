@@ -1,0 +1,43 @@
+"""Route actuals that follow late pings without walking a route's whole history again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbside.kpis.actuals import STRETCH_COLUMNS, actuals_of_stretches, join_stretches, path_order, summarise_stretches
+from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
+from kerbside.operators.joins import lookup_join
+from kerbside.sources.stored import KeyedTable
+
+_ROUTE_DAY = ("route_id", "day")
+
+
+def with_route_day(pings: DataFrame) -> DataFrame:
+    """The pings that have a route, with the ``day`` of their time."""
+    return pings.where(F.col("route_id").isNotNull()).withColumn("day", F.to_date("ts"))
+
+
+class RouteDays:
+    """A stored summary of each route's pings per day.
+
+    A late ping splits a leg, so totals alone cannot be updated. With these summaries it costs only its
+    own route-day, even on a placeholder route that gets new pings in every batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, {"route_id": "string", "day": "date", **STRETCH_COLUMNS}, _ROUTE_DAY)
+
+    def update(self, arrived: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        """Redo the route-days of the ``arrived`` pings; ``earlier`` must hold their other pings.
+
+        Both tables come from :func:`with_route_day`.
+        """
+        touched = arrived.select(*_ROUTE_DAY).distinct()
+        pings = lookup_join(earlier, touched, _ROUTE_DAY, "semi").unionByName(arrived)
+        self._table.upsert(summarise_stretches(pings, path_order(pings, _ROUTE_DAY)), batch_id)
+
+    def actuals(self, route_ids: DataFrame, settings: KpiSettings = DEFAULT_SETTINGS) -> DataFrame:
+        """The actuals of some routes, by chaining their days."""
+        days = lookup_join(self._table.read(), route_ids, ["route_id"], "semi")
+        return actuals_of_stretches(join_stretches(days, ["route_id"], "day"), settings)

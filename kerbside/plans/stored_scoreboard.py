@@ -7,20 +7,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.kpis.scoreboard import SCOREBOARD_COLUMNS, build_scoreboard
+from kerbside.kpis.orders import with_order_flags
+from kerbside.kpis.scoreboard import SCOREBOARD_COLUMNS, build_scoreboard, route_counts, score_routes
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
 from kerbside.operators.joins import lookup_join
+from kerbside.plans.route_days import RouteDays, with_route_day
 from kerbside.sources.schemas import ddl
 from kerbside.sources.storage import checkpoint, matching_paths, replacing
 from kerbside.sources.stored import KeyedTable
-from kerbside.sources.tables import Deliveries
+from kerbside.sources.tables import Deliveries, received
 
 
 class IncrementalScoreboard:
     """A scoreboard in which each batch of arrivals replaces the rows of the routes that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT_SETTINGS):
-        self.table = KeyedTable(spark, folder, SCOREBOARD_COLUMNS, ["route_id"])
+        self.table = KeyedTable(spark, f"{folder}/scoreboard", SCOREBOARD_COLUMNS, ["route_id"])
+        self._route_days = RouteDays(spark, f"{folder}/route_days")
         self._settings = settings
 
     def advance(self, history: Deliveries, since: datetime | None, before: datetime | None, batch_id: int) -> None:
@@ -30,10 +33,15 @@ class IncrementalScoreboard:
         """
         if self.table.has_applied(batch_id):
             return
-        known = history.received(before=before)
-        if since is not None:
-            known = of_routes(known, touched_routes(known, history.received(since, before)))
-        self.table.upsert(build_scoreboard(known, self._settings), batch_id)
+        known, arrivals = history.received(before=before), history.received(since, before)
+        earlier_pings = history.pings.limit(0) if since is None else received(history.pings, before=since)
+        self._route_days.update(with_route_day(arrivals.pings), with_route_day(earlier_pings), batch_id)
+
+        touched = checkpoint(touched_routes(known, arrivals))
+        inputs = of_routes(known, touched)
+        counts = route_counts(with_order_flags(inputs.orders, inputs.defects), inputs.routes)
+        actuals = self._route_days.actuals(touched, self._settings)
+        self.table.upsert(score_routes(counts, actuals, self._settings), batch_id)
 
 
 class DatedScoreboard:
@@ -57,7 +65,7 @@ class DatedScoreboard:
         All orders, pings and defects of the routes planned on those days count, whatever their own dates.
         """
         in_range = F.col("route_date").between(first_day, last_day)
-        planned = history.routes.where(in_range).select("route_id").distinct()
+        planned = checkpoint(history.routes.where(in_range).select("route_id").distinct())
         restated = checkpoint(build_scoreboard(of_routes(history, planned), settings).where(in_range))
         self._write(restated, "dynamic")
         filled = {str(row.route_date) for row in restated.select("route_date").distinct().collect()}
@@ -83,8 +91,7 @@ def touched_routes(known: Deliveries, arrivals: Deliveries) -> DataFrame:
 
 def of_routes(inputs: Deliveries, route_ids: DataFrame) -> Deliveries:
     """The orders, plans and pings of some routes, with all defects."""
-    wanted = checkpoint(route_ids)
     orders, routes, pings = (
-        lookup_join(rows, wanted, ["route_id"], "semi") for rows in (inputs.orders, inputs.routes, inputs.pings)
+        lookup_join(rows, route_ids, ["route_id"], "semi") for rows in (inputs.orders, inputs.routes, inputs.pings)
     )
     return Deliveries(orders, routes, pings, inputs.defects)

@@ -17,11 +17,15 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
 _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
 }
 
 

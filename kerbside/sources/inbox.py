@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.skew import partitions_for
 from kerbside.sources.schemas import FEEDS, TIME, Columns, Feed
 
 # Fields that mean null, even when quoted.
@@ -43,7 +44,7 @@ def check_lines(files: DataFrame) -> DataFrame:
     A file without lines keeps one row. Files are dealt out in blocks of lines before they are
     checked, so one huge file does not hold up a task.
     """
-    blocks = _blocks(_with_headers(files)).repartition("file_id", "offset")
+    blocks = _blocks(_with_headers(files)).repartition(partitions_for(files), "file_id", "offset")
     lines = blocks.select("*", F.posexplode_outer("block").alias("index", "line")).withColumn(
         "line_no", F.col("offset") + F.col("index") + 1
     )

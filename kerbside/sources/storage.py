@@ -51,9 +51,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while several outputs are written from them."""
-    rows.persist()
+    """Compute the rows, and keep them on the executors while several outputs are written from them."""
     try:
+        rows.persist().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

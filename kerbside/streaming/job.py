@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import ClassVar
 
@@ -12,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from kerbside.functions.times import to_instant
+from kerbside.operators.skew import PARTITIONS_SETTING, partitions_for
 from kerbside.sources.arrivals import DEFAULT_BATCHES, arrival_periods
 from kerbside.sources.schemas import TABLES, ddl
 from kerbside.sources.storage import cached, new_workspace
 from kerbside.sources.tables import read_table, received
 
+_STARTING = threading.Lock()
+
 
 def file_stream(spark: SparkSession, schema: str, max_files: int | None = None) -> DataStreamReader:
     """A reader of arriving files with a declared schema, taking at most ``max_files`` per batch."""
@@ -84,12 +89,41 @@ class StreamJob(ABC):
         for period in arrival_periods(list(history.values()), batches):
             for table, rows in history.items():
                 received(rows, *period).write.mode("append").parquet(f"{folder}/landing/{table}")
-            job.watch(f"{folder}/landing").awaitTermination()
+            with _sized_for(*history.values()):
+                query = job.watch(f"{folder}/landing")
+            query.awaitTermination()
         return job.read()
 
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+
+
+class StatefulStreamJob(StreamJob):
+    """A job whose ``transform`` keeps state in Spark, such as an aggregation or a join of two streams.
+
+    Spark updates that state as a batch's rows are read. So they are read exactly once, into a cache,
+    whether ``store`` then uses them several times or, on a replay, not at all.
+    """
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # The extra column hides the sort order of an aggregated batch, which Spark 4.1 fails to cache.
         with cached(batch.withColumn("_batch_id", F.lit(batch_id))) as rows:
-            # Spark saves a batch's state only as its rows are read, so all are read even on a replay.
-            if rows.count():
+            if not rows.isEmpty():
                 self.store(rows.drop("_batch_id"), batch_id)
+
+
+@contextmanager
+def _sized_for(*tables: DataFrame) -> Iterator[None]:
+    """Give a query that starts in this block only as many partitions as the tables need.
+
+    Every state partition writes its own files in every batch, and a query takes their number from
+    the session at the moment it starts.
+    """
+    conf = tables[0].sparkSession.conf
+    with _STARTING:
+        usual = conf.get(PARTITIONS_SETTING)
+        conf.set(PARTITIONS_SETTING, partitions_for(*tables))
+        try:
+            yield
+        finally:
+            conf.set(PARTITIONS_SETTING, usual)

@@ -13,10 +13,10 @@ from kerbside.kpis.orders import is_on_time
 from kerbside.operators.skew import scatter
 from kerbside.sources.schemas import TIME
 from kerbside.sources.stored import AppendTable, KeyedTable
-from kerbside.streaming.job import StreamJob, with_event_time
+from kerbside.streaming.job import StatefulStreamJob, with_event_time
 
 
-class HourlyOtd(StreamJob):
+class HourlyOtd(StatefulStreamJob):
     """Each station's on-time rate by hour of delivery.
 
     No report is too late, so there is no watermark; the state is two counts per station and hour.
@@ -54,7 +54,7 @@ class HourlyOtd(StreamJob):
         return self._hours.read()
 
 
-class DefectsWithOrders(StreamJob):
+class DefectsWithOrders(StatefulStreamJob):
     """Each defect report with every report of its order that arrives within ``max_wait``, before or after.
 
     Order rows are dealt over ``lanes`` parts of the join state, and the far fewer defects go to all of

@@ -10,59 +10,47 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import flag, percent, sums
 from kerbside.functions.times import epoch_seconds, from_instant
-from kerbside.kpis.actuals import (
-    ACTUALS_COLUMNS,
-    STRETCH_COLUMNS,
-    actuals_of_stretches,
-    join_stretches,
-    path_order,
-    summarise_stretches,
-)
+from kerbside.kpis.actuals import ACTUALS_COLUMNS
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
 from kerbside.operators.joins import join_on, lookup_join
 from kerbside.operators.latest import greatest_per_key
+from kerbside.plans.route_days import RouteDays, with_route_day
 from kerbside.sources.schemas import GPS, TABLES, TIME
-from kerbside.sources.storage import run_together
+from kerbside.sources.storage import cached, run_together
 from kerbside.sources.stored import AppendTable, KeyedTable, on_days_of
-from kerbside.streaming.job import StreamJob, with_event_time
+from kerbside.streaming.job import StatefulStreamJob, StreamJob, with_event_time
 from kerbside.tracks.pings import is_engine_on, is_idling, placed_pings, timed_pings
 
 
 class LiveRouteActuals(StreamJob):
     """Each route's times, idle time and distance, however late and out of order its pings come.
 
-    A late ping splits a leg, so totals alone cannot be updated. Pings are logged by day and summed up
-    per route and day. A batch redoes only the route-days that it touches, and chains their summaries.
+    Pings are logged by day. A batch reads back only the days that it has pings for.
     """
 
     sources = ("gps_logs",)
-    _ROUTE_DAY = ("route_id", "day")
 
     def __init__(self, spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT_SETTINGS):
         super().__init__(spark, folder)
         self._settings = settings
         self._log = AppendTable(spark, f"{folder}/pings", {**TABLES["gps_logs"], "day": "date"}, ["day"])
-        day_columns = {"route_id": "string", "day": "date", **STRETCH_COLUMNS}
-        self._days = KeyedTable(spark, f"{folder}/route_days", day_columns, self._ROUTE_DAY)
+        self._route_days = RouteDays(spark, f"{folder}/route_days")
         self._actuals = KeyedTable(spark, f"{folder}/actuals", ACTUALS_COLUMNS, ["route_id"])
 
     def transform(self, pings: DataFrame) -> DataFrame:
-        return pings.where(F.col("route_id").isNotNull()).withColumn("day", F.to_date("ts"))
+        return with_route_day(pings)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._log.append(batch, batch_id)
-        touched = batch.select(*self._ROUTE_DAY).distinct()
-        logged = on_days_of(self._log.read(before=batch_id), batch, "day")
-        pings = lookup_join(logged, touched, self._ROUTE_DAY, "semi").unionByName(batch)
-        self._days.upsert(summarise_stretches(pings, path_order(pings, self._ROUTE_DAY)), batch_id)
-        days = join_on(self._days.read(), touched.select("route_id").distinct(), ["route_id"], "semi")
-        self._actuals.upsert(actuals_of_stretches(join_stretches(days, ["route_id"], "day"), self._settings), batch_id)
+        arrived = self._log.read_batches([batch_id]).select(*batch.columns)
+        self._route_days.update(arrived, on_days_of(self._log.read(before=batch_id), arrived, "day"), batch_id)
+        self._actuals.upsert(self._route_days.actuals(arrived.select("route_id").distinct(), self._settings), batch_id)
 
     def read(self) -> DataFrame:
         return self._actuals.read()
 
 
-class PingDedup(StreamJob):
+class PingDedup(StatefulStreamJob):
     """Each ping once, however often it is re-sent. Pings without a time, or that come too late, are set aside.
 
     Spark's state forgets a ping once no copy of it can be accepted any more. That does not hold for a
@@ -87,7 +75,7 @@ class PingDedup(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         accepted = batch.where(F.col("aside_seq").isNull())
-        fresh = join_on(accepted, self._postdated.read(before=batch_id), list(GPS.columns), "anti")
+        fresh = lookup_join(accepted, self._postdated.read(before=batch_id), list(GPS.columns), "anti")
         additions = (
             (self._pings, fresh),
             (self._postdated, fresh.where(F.col("ts") > F.col("received_at") + F.lit(self._CLOCK_SLACK))),
@@ -99,7 +87,7 @@ class PingDedup(StreamJob):
         return self._pings.read()
 
 
-class IdleAlerts(StreamJob):
+class IdleAlerts(StatefulStreamJob):
     """Sliding hours in which a route idled too much. An alert is withdrawn if later pings of its hour clear it."""
 
     sources = ("gps_logs",)
@@ -193,12 +181,13 @@ class TrackingSessions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Pings within one gap-long slot always share a session. Merging those first leaves a route
         # a few rows per hour, however many pings it has.
-        slots = self._merged(batch, F.floor(epoch_seconds("first_ts") / self._max_gap.total_seconds()))
-        known = join_on(self._sessions.read(), batch.select("route_id").distinct(), ["route_id"], "semi")
+        slot = F.floor(epoch_seconds("first_ts") / self._max_gap.total_seconds())
         in_time = Window.partitionBy("route_id").orderBy("first_ts")
         reach = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(self._max_gap)
-        spans = known.unionByName(slots).withColumn("opens", flag(F.col("first_ts") > reach))
-        self._sessions.upsert(self._merged(spans, F.sum("opens").over(in_time)), batch_id)
+        with cached(self._merged(batch, slot)) as slots:
+            known = join_on(self._sessions.read(), slots.select("route_id").distinct(), ["route_id"], "semi")
+            spans = known.unionByName(slots).withColumn("opens", flag(F.col("first_ts") > reach))
+            self._sessions.upsert(self._merged(spans, F.sum("opens").over(in_time)), batch_id)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -212,7 +201,7 @@ class TrackingSessions(StreamJob):
         )
 
 
-class LastPositions(StreamJob):
+class LastPositions(StatefulStreamJob):
     """Every route's last known position. A ping that arrives later but is older never replaces a newer one."""
 
     sources = ("gps_logs",)

@@ -10,10 +10,10 @@ from kerbside.alerts.suppliers import SUPPLIER_ALERT_COLUMNS, SUPPLIER_MONTH, SU
 from kerbside.kpis.current import current_supplier_months
 from kerbside.operators.rules import Rule
 from kerbside.sources.stored import KeyedTable
-from kerbside.streaming.job import StreamJob
+from kerbside.streaming.job import StatefulStreamJob
 
 
-class LiveSupplierAlerts(StreamJob):
+class LiveSupplierAlerts(StatefulStreamJob):
     """Alerts on the latest statement of each supplier and month, withdrawn when a restatement clears them.
 
     A month may be restated at any time, so the state keeps one row per supplier and month.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.vectors import arc_km, pairwise_km, unit_vectors
-from kerbside.operators.skew import shuffle_partitions
+from kerbside.operators.skew import partitions_for
 
 _RESULT_SCHEMA = (
     "route_id string, day date, stops bigint, driven_km double, visit_order array<bigint>, proposed_km double"
@@ -25,13 +25,12 @@ def resequence_stops(positions: DataFrame, min_stops: int = 3) -> DataFrame:
     ``positions`` are delivery positions. Deliveries at the same ping are one stop, so a tour has at
     most one stop per ping time of its day, however many orders carry its route id.
     """
-    spark = positions.sparkSession
     stop = F.struct("ping_ts", "ping_seq", "lat", "lon")
     tours = (
         positions.where(F.col("ping_seq").isNotNull())
         .select("route_id", F.to_date("delivered_at").alias("day"), stop.alias("stop"))
         .distinct()
-        .repartition(shuffle_partitions(spark), "route_id", "day")
+        .repartition(partitions_for(positions), "route_id", "day")
         .groupBy("route_id", "day")
         .agg(F.sort_array(F.collect_list("stop")).alias("stops"))
         .where(F.size("stops") >= min_stops)

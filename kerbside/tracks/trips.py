@@ -24,7 +24,7 @@ from kerbside.functions.times import epoch_seconds, hours_between
 from kerbside.functions.vectors import arc_km, unit_vectors
 from kerbside.operators.joins import join_on, salted_join
 from kerbside.operators.ordering import Ordering
-from kerbside.operators.skew import shuffle_partitions
+from kerbside.operators.skew import partitions_for
 from kerbside.sources.storage import checkpoint
 from kerbside.tracks.movement import MAX_SPEED_KMH
 from kerbside.tracks.pings import placed_pings
@@ -93,7 +93,7 @@ def _link_within_blocks(
     phase = F.floor(F.second("start_ts") / 20 + shift) % 3
     order = Ordering.fit(blocked, ["block"], [*district, phase, "start_ts", "piece_id"])
     sliced = order.sliced(blocked).withColumn("trip_id", F.col("piece_id"))
-    blocks = sliced.repartition(shuffle_partitions(pieces.sparkSession), *order.slice_keys).groupBy(*order.slice_keys)
+    blocks = sliced.repartition(partitions_for(pieces), *order.slice_keys).groupBy(*order.slice_keys)
     return checkpoint(blocks.applyInPandas(link, sliced.schema)), bool(order.crowded)
 
 

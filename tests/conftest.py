@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbside.operators.skew import GROUP_ROWS_SETTING
-from kerbside.session import local_session
+from kerbside.session import LOCAL_JVM_OPTIONS, local_session
 from tests.messy import messy_tables
 from tests.support import write_tables
 
 # Many short jobs run faster without the optimising compiler.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_JVM = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1"
 
 
 @pytest.fixture(scope="session")

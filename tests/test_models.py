@@ -1,6 +1,7 @@
 """The models: accuracy on held-out days, no use of the future, exact solutions, and odd input."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import numpy as np
@@ -36,6 +37,18 @@ def messy(spark, messy_dir):
     return Deliveries.read(spark, messy_dir)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, splitting_spark, large_sample_dir, messy_dir):
+    """The result of a model on a network. They are fitted side by side, as each is a long chain of small jobs."""
+    iterative = [queries.driver_adjusted_otd, queries.delivery_zones]
+    trained = [queries.late_delivery_risk, queries.defect_risk, queries.route_duration_model, queries.route_finish_eta]
+    runs = [(query, spark, large_sample_dir) for query in trained + iterative]
+    runs += [(query, splitting_spark, messy_dir) for query in iterative]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        started = {(query, tables_dir): pool.submit(query, session, tables_dir) for query, session, tables_dir in runs}
+        yield lambda query, tables_dir=large_sample_dir: started[query, tables_dir].result()
+
+
 def area_under_roc(labels, scores):
     positives = labels.sum()
     return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
@@ -48,24 +61,24 @@ def area_under_roc(labels, scores):
         (queries.defect_risk, "defect_flag", 0.66),
     ],
 )
-def test_risks_rank_later_orders_well(spark, large_sample_dir, large, query, label, least_area):
+def test_risks_rank_later_orders_well(result_of, large, query, label, least_area):
     key = ["order_id", "route_id", "promised_at"]
-    risks = query(spark, large_sample_dir).groupBy(key).agg(F.avg("risk").alias("risk"))
+    risks = result_of(query).groupBy(key).agg(F.avg("risk").alias("risk"))
     outcomes = with_order_flags(large.orders, large.defects).join(risks, key).selectExpr(f"{label} AS label", "risk")
     scored = outcomes.dropna().toPandas()
     assert area_under_roc(scored["label"], scored["risk"]) >= least_area
     assert scored["risk"].mean() == pytest.approx(scored["label"].mean(), abs=0.01)
 
 
-def test_durations_beat_the_plan(spark, large_sample_dir, large):
-    routes = queries.route_duration_model(spark, large_sample_dir).join(route_actuals(large.pings), "route_id")
+def test_durations_beat_the_plan(result_of, large):
+    routes = result_of(queries.route_duration_model).join(route_actuals(large.pings), "route_id")
     known = routes.withColumn("hours", hours_between("actual_start", "actual_end")).where("hours BETWEEN 1 AND 16")
     model, plan = known.selectExpr("avg(abs(predicted_hours - hours))", "avg(abs(planned_hours - hours))").first()
     assert model <= 0.6 * plan
 
 
-def test_finish_times_beat_the_plan(spark, large_sample_dir, large):
-    routes = queries.route_finish_eta(spark, large_sample_dir).join(route_actuals(large.pings), "route_id")
+def test_finish_times_beat_the_plan(result_of, large):
+    routes = result_of(queries.route_finish_eta).join(route_actuals(large.pings), "route_id")
     known = routes.join(current_plans(large.routes), "route_id").where(hours_between("as_of", "actual_end") <= 12)
     errors = (F.avg(F.abs(hours_between(guess, "actual_end"))) for guess in ("predicted_end", "planned_end"))
     model, plan = known.agg(*errors).first()
@@ -135,9 +148,9 @@ def test_a_station_seen_once_gets_a_forecast(spark):
     assert len(forecasts) == 7 and all(0 <= orders < math.inf for orders in forecasts)
 
 
-@pytest.mark.parametrize(("session", "network"), [("spark", "large_sample_dir"), ("splitting_spark", "messy_dir")])
-def test_driver_effects_are_the_exact_ridge_solution(request, session, network):
-    spark, tables_dir = map(request.getfixturevalue, (session, network))
+@pytest.mark.parametrize("network", ["large_sample_dir", "messy_dir"])
+def test_driver_effects_are_the_exact_ridge_solution(request, result_of, network):
+    tables_dir = request.getfixturevalue(network)
     rated = f"""SELECT driver_id, p.station_id || route_date AS shift,
                        100 * count(*) FILTER (delivered_at <= promised_at) / count(*) AS rate
                 FROM ({CURRENT_PLANS_SQL}) p JOIN delivery_orders USING (route_id)
@@ -150,7 +163,7 @@ def test_driver_effects_are_the_exact_ridge_solution(request, session, network):
 
     expected = routes.groupby("driver_id")["rate"].agg(["size", "mean"])
     expected["adjusted"] = mean + effects[: len(expected)]
-    assert_same_rows(queries.driver_adjusted_otd(spark, tables_dir), list(expected.itertuples(name=None)))
+    assert_same_rows(result_of(queries.driver_adjusted_otd, tables_dir), list(expected.itertuples(name=None)))
 
 
 def assert_sound_zones(zones, points):
@@ -174,13 +187,14 @@ def spherical_mean(places):
     return places.sum(axis=0) / np.linalg.norm(places.sum(axis=0))
 
 
-@pytest.mark.parametrize(("session", "network"), [("spark", "large_sample_dir"), ("splitting_spark", "messy_dir")])
-def test_zones_are_a_settled_clustering(request, session, network):
-    spark, tables_dir = map(request.getfixturevalue, (session, network))
+@pytest.mark.parametrize("network", ["large_sample_dir", "messy_dir"])
+def test_zones_are_a_settled_clustering(request, result_of, network):
+    tables_dir = request.getfixturevalue(network)
     points = f"""SELECT station_id, p.lat, p.lon
                  FROM ({DELIVERY_POSITIONS_SQL}) p JOIN (FROM stations WHERE {VALID_POSITION}) s USING (station_id)
                  WHERE {km("p.lat", "p.lon", "s.lat", "s.lon")} <= 50"""
-    assert_sound_zones(queries.delivery_zones(spark, tables_dir).toPandas(), run_sql(tables_dir, points).to_pandas())
+    zones = result_of(queries.delivery_zones, tables_dir)
+    assert_sound_zones(zones.toPandas(), run_sql(tables_dir, points).to_pandas())
 
 
 def test_points_within_a_few_metres_still_get_all_their_zones_and_always_the_same(spark):
