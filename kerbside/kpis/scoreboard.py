@@ -11,7 +11,7 @@ from kerbside.kpis.actuals import route_actuals
 from kerbside.kpis.current import current_orders, current_plans
 from kerbside.kpis.orders import ORDER_COUNTS, count_outcomes, with_order_flags
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
-from kerbside.operators.joins import join_on, salted_join
+from kerbside.operators.joins import join_on, many_to_many_left_join, salted_join
 from kerbside.operators.skew import CrowdedGroups
 from kerbside.sources.tables import Deliveries
 
@@ -96,12 +96,12 @@ def order_route_metrics(
     orders: DataFrame, routes: DataFrame, pings: DataFrame, settings: KpiSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every order with each plan that it matches, and its route's unrounded gaps against SLA and plan."""
-    linked = orders.select("order_id", *PLAN_LINK)
-    tracked = salted_join(linked, route_actuals(pings, settings), ["route_id"], "left")
     plans = routes.select(*SCOREBOARD_KEY, "planned_km")
-    planned = salted_join(tracked, plans, PLAN_LINK, "left", CrowdedGroups.find(linked, PLAN_LINK))
+    planned = many_to_many_left_join(orders.select("order_id", *PLAN_LINK), plans, PLAN_LINK)
+    busy_routes = CrowdedGroups.find(orders.select("route_id").union(plans.select("route_id")), ["route_id"])
+    tracked = salted_join(planned, route_actuals(pings, settings), ["route_id"], "left", busy_routes)
     metrics = _route_metrics(settings)
-    return planned.withColumns(metrics).select("order_id", "route_id", "route_date", "route_type", *metrics)
+    return tracked.withColumns(metrics).select("order_id", "route_id", "route_date", "route_type", *metrics)
 
 
 def _route_metrics(settings: KpiSettings) -> dict[str, Column]:

@@ -7,9 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.skew import CrowdedGroups, estimated_bytes, max_group_rows, scatter
+from kerbside.functions.numbers import total
+from kerbside.operators.skew import CrowdedGroups, estimated_bytes, scatter
+
+BROADCAST_BYTES_SETTING = "spark.kerbside.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-_SALT = "_salt"
 _KEEP_LEFT_KEYS = ("inner", "left", "semi", "anti")
 
 
@@ -42,30 +45,55 @@ def salted_join(
         crowded = CrowdedGroups.find(facts, keys)
     if not crowded:
         return join_on(facts, details, keys, how)
-    pieces = crowded.pieces_of_row()
-    dealt = facts.withColumn(_SALT, F.pmod(scatter(*facts.columns), pieces).cast("int"))
-    repeated = details.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_on(dealt, repeated, [*keys, _SALT], how).drop(_SALT)
+    dealt, repeated = _salted(facts, details, crowded, "_salt")
+    return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`salted_join` in which a key may be crowded on either side, or on both."""
+    crowded_right = CrowdedGroups.find(right, keys)
+    if not crowded_right:
+        return salted_join(left, right, keys, "left")
+    crowded_left = CrowdedGroups.find(left, keys)
+    dealt, repeated = _salted(right, left, crowded_right, "_piece")
+    matched = salted_join(repeated, dealt, [*keys, "_piece"], crowded=crowded_left).drop("_piece")
+    unmatched = salted_join(left, right.select(*keys).distinct(), keys, "anti", crowded_left)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def lookup_join(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """:func:`join_on` for narrow ``details`` that are cheap to count and usually few.
+    """:func:`join_on` for ``details`` that are cheap to measure and usually small.
 
-    They are broadcast if the count allows it, and otherwise joined by :func:`salted_join`.
+    They are broadcast if their measured size allows it, and otherwise joined by :func:`salted_join`.
     """
-    if not _will_be_broadcast(details) and details.count() <= max_group_rows(facts.sparkSession):
+    if not _will_be_broadcast(details) and _is_small(details):
         return join_on(facts, F.broadcast(details), keys, how)
     return salted_join(facts, details, keys, how)
 
 
 def prepared_join(facts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Decide once how ``facts`` is joined to many narrow tables that have one row for each of its keys."""
-    if facts.select(*keys).distinct().count() <= max_group_rows(facts.sparkSession):
+    if _is_small(facts.select(*keys).distinct()):
         return lambda details: join_on(facts, F.broadcast(details), keys)
     crowded = CrowdedGroups.find(facts, keys)
     return lambda details: salted_join(facts, details, keys, crowded=crowded)
 
 
+def _salted(heavy: DataFrame, light: DataFrame, crowded: CrowdedGroups, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Each row of ``heavy`` under one piece number of its key, and each row of ``light`` under all of them."""
+    pieces = crowded.pieces_of_row()
+    return (
+        heavy.withColumn(salt, F.pmod(scatter(*heavy.columns), pieces).cast("int")),
+        light.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
+
+
 def _will_be_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's own size check, in which case the other side is not shuffled at all."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Measure the rows as JSON, which counts long text in full. Spark's estimate of a derived table is far too high."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return rows.agg(total(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0] <= limit

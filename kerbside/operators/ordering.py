@@ -158,7 +158,10 @@ def _nearest(step: str, column: str) -> Column:
 
 
 def _cut_points(sample: DataFrame, crowded: CrowdedGroups) -> tuple[Column, int]:
-    """Evenly spaced positions of the crowded rows as an ascending array literal, and their number."""
+    """Evenly spaced positions of the crowded rows as an ascending array literal, and their number.
+
+    Only a few candidates per piece are gathered, so their number does not grow with the table.
+    """
     step = min(_CANDIDATES_PER_CUT, crowded.sampled_rows_per_piece)
     candidates = sample.where(crowded.contain_row()).sample(step / crowded.sampled_rows_per_piece, seed=1)
     ascending = F.sort_array(F.collect_list("position"))

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import nan_to_null
 
-COMPARISONS = ("below", "above", "beyond")
+COMPARISONS: Mapping[str, Callable[[Column, Column], Column]] = {
+    "below": lambda value, threshold: value < threshold,
+    "above": lambda value, threshold: value > threshold,
+    "beyond": lambda value, threshold: F.abs(value) > threshold,
+}
 
 
 @dataclass(frozen=True)
@@ -26,26 +30,22 @@ class Rule:
 
     def __post_init__(self) -> None:
         if self.comparison not in COMPARISONS:
-            raise ValueError(f"comparison must be one of {COMPARISONS}, not {self.comparison!r}")
+            raise ValueError(f"comparison must be one of {list(COMPARISONS)}, not {self.comparison!r}")
         if math.isnan(self.threshold):
             raise ValueError(f"The threshold of {self.kpi} is not a number")
 
     def fires(self, value: Column | None = None) -> Column:
-        """Whether a row's KPI, or another ``value``, breaches the rule."""
-        return is_breach(F.col(self.kpi) if value is None else value, F.lit(self.comparison), F.lit(self.threshold))
+        """Whether a row's KPI, or another ``value``, breaches the rule; null if it is null or NaN."""
+        return COMPARISONS[self.comparison](nan_to_null(self.kpi if value is None else value), F.lit(self.threshold))
 
 
 AnyRule = TypeVar("AnyRule", bound=Rule)
 
 
 def is_breach(value: Column, comparison: Column, threshold: Column) -> Column:
-    """Test a value strictly. Null, NaN and unknown comparisons give null, and so never fire."""
+    """Test a value against a rule held in columns. Null, NaN and unknown comparisons give null, and so never fire."""
     value, threshold = nan_to_null(value), nan_to_null(threshold)
-    return (
-        F.when(comparison == "below", value < threshold)
-        .when(comparison == "above", value > threshold)
-        .when(comparison == "beyond", F.abs(value) > threshold)
-    )
+    return F.coalesce(*(F.when(comparison == name, test(value, threshold)) for name, test in COMPARISONS.items()))
 
 
 def with_thresholds(rules: Sequence[AnyRule], thresholds: Mapping[str, float]) -> tuple[AnyRule, ...]:

@@ -17,9 +17,12 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 GROUP_ROWS_SETTING = "spark.kerbside.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
+# A group at the size limit has this many rows in the sample, which tells its size to within about 7%.
 _SAMPLED_ROWS_AT_LIMIT = 200
+# Pieces are a quarter of the limit, or larger where that would give more than four per shuffle partition.
 _PIECES_AT_LIMIT = 4
 _PIECES_PER_PARTITION = 4
+# Sizes in compressed Parquet: of a typical row, and the least and most that one task should get.
 _STORED_BYTES_PER_ROW = 16
 _MIN_TASK_BYTES = 64 * 2**10
 _MAX_TASK_BYTES = 16 * 2**20

@@ -9,7 +9,7 @@ from kerbside.sources.schemas import GPS, TABLES, ddl
 from kerbside.sources.storage import empty_table, exists
 from kerbside.sources.stored import AppendTable, on_days_of
 
-_ARCHIVE_COLUMNS = {**TABLES["gps_logs"], "log_date": "date"}
+_ARCHIVE_COLUMNS = {**TABLES["gps_logs"], "log_date": "date", "batch": "bigint"}
 
 
 class PingArchive:
@@ -23,21 +23,25 @@ class PingArchive:
     def load(self, pings: DataFrame, batch_id: int) -> None:
         """Add the pings that the archive does not hold yet.
 
-        Only the days that occur in the batch are read, and stored files are never rewritten. As the
-        test is by content, a replay adds exactly what a stopped load left out.
+        Only the days that occur in the batch are read. Within each day the batch writes a folder of its
+        own, so a load that was stopped just writes those again. The quarantine comes last and marks the
+        batch as done.
         """
+        if batch_id in self.quarantine.batches():
+            return
         is_placed = F.col("route_id").isNotNull() & F.col("ts").isNotNull()
-        self.quarantine.append(pings.where(~is_placed), batch_id)
         placed = pings.where(is_placed).withColumn("log_date", F.to_date("ts"))
-        held = on_days_of(self.read(), placed, "log_date").withColumn("is_held", F.lit(True))
+        held = on_days_of(self.read(), placed, "log_date").where(F.col("batch") != batch_id)
         fresh = (
             placed.unionByName(held, allowMissingColumns=True)
             .groupBy(*GPS.columns, "log_date")
-            .agg(*(F.min(name).alias(name) for name in ("seq", "received_at", "is_held")))
-            .where(F.col("is_held").isNull())
-            .select(*_ARCHIVE_COLUMNS)
+            .agg(*(F.min(name).alias(name) for name in ("seq", "received_at", "batch")))
+            .where(F.col("batch").isNull())
+            .withColumn("batch", F.lit(batch_id))
         )
-        fresh.hint("rebalance", "log_date").write.partitionBy("log_date").mode("append").parquet(self._path)
+        writer = fresh.select(*_ARCHIVE_COLUMNS).hint("rebalance", "log_date").write.partitionBy("log_date", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        self.quarantine.append(pings.where(~is_placed), batch_id)
 
     def read(self) -> DataFrame:
         """All stored pings."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.kpis.actuals import STRETCH_COLUMNS, actuals_of_stretches, join_stretches, path_order, summarise_stretches
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
 from kerbside.operators.joins import lookup_join
-from kerbside.sources.stored import KeyedTable
+from kerbside.sources.stored import KeyedTable, on_days_of
 
 _ROUTE_DAY = ("route_id", "day")
 
@@ -29,12 +29,12 @@ class RouteDays:
         self._table = KeyedTable(spark, path, {"route_id": "string", "day": "date", **STRETCH_COLUMNS}, _ROUTE_DAY)
 
     def update(self, arrived: DataFrame, earlier: DataFrame, batch_id: int) -> None:
-        """Redo the route-days of the ``arrived`` pings; ``earlier`` must hold their other pings.
+        """Redo the route-days of the ``arrived`` pings, together with their pings among the ``earlier`` ones.
 
         Both tables come from :func:`with_route_day`.
         """
         touched = arrived.select(*_ROUTE_DAY).distinct()
-        pings = lookup_join(earlier, touched, _ROUTE_DAY, "semi").unionByName(arrived)
+        pings = lookup_join(on_days_of(earlier, arrived, "day"), touched, _ROUTE_DAY, "semi").unionByName(arrived)
         self._table.upsert(summarise_stretches(pings, path_order(pings, _ROUTE_DAY)), batch_id)
 
     def actuals(self, route_ids: DataFrame, settings: KpiSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -34,12 +34,13 @@ class IncrementalScoreboard:
         if self.table.has_applied(batch_id):
             return
         known, arrivals = history.received(before=before), history.received(since, before)
-        earlier_pings = history.pings.limit(0) if since is None else received(history.pings, before=since)
-        self._route_days.update(with_route_day(arrivals.pings), with_route_day(earlier_pings), batch_id)
+        new_pings = with_route_day(arrivals.pings)
+        old_pings = new_pings.limit(0) if since is None else with_route_day(received(history.pings, before=since))
+        self._route_days.update(new_pings, old_pings, batch_id)
 
         touched = checkpoint(touched_routes(known, arrivals))
-        inputs = of_routes(known, touched)
-        counts = route_counts(with_order_flags(inputs.orders, inputs.defects), inputs.routes)
+        orders, routes = _of_routes(touched, known.orders, known.routes)
+        counts = route_counts(with_order_flags(orders, known.defects), routes)
         actuals = self._route_days.actuals(touched, self._settings)
         self.table.upsert(score_routes(counts, actuals, self._settings), batch_id)
 
@@ -66,7 +67,8 @@ class DatedScoreboard:
         """
         in_range = F.col("route_date").between(first_day, last_day)
         planned = checkpoint(history.routes.where(in_range).select("route_id").distinct())
-        restated = checkpoint(build_scoreboard(of_routes(history, planned), settings).where(in_range))
+        inputs = Deliveries(*_of_routes(planned, history.orders, history.routes, history.pings), history.defects)
+        restated = checkpoint(build_scoreboard(inputs, settings).where(in_range))
         self._write(restated, "dynamic")
         filled = {str(row.route_date) for row in restated.select("route_date").distinct().collect()}
         for folder in matching_paths(self._spark, f"{self._path}/route_date=*"):
@@ -89,9 +91,5 @@ def touched_routes(known: Deliveries, arrivals: Deliveries) -> DataFrame:
     return touched.distinct()
 
 
-def of_routes(inputs: Deliveries, route_ids: DataFrame) -> Deliveries:
-    """The orders, plans and pings of some routes, with all defects."""
-    orders, routes, pings = (
-        lookup_join(rows, route_ids, ["route_id"], "semi") for rows in (inputs.orders, inputs.routes, inputs.pings)
-    )
-    return Deliveries(orders, routes, pings, inputs.defects)
+def _of_routes(route_ids: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    return [lookup_join(rows, route_ids, ["route_id"], "semi") for rows in tables]

@@ -19,6 +19,8 @@ from kerbside.sources.storage import empty_table, exists, matching_paths
 
 _BATCH = "batch"
 _REMOVED = "removed"
+# Whatever the session prefers: clear what a stopped attempt left in the folder, and mark the commit.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class AppendTable:
         """Add the rows, unless this batch was added before."""
         if not exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS"):
             writer = rows.select(*self.columns).write.partitionBy(*self.partition_by).mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch_id))
+            writer.options(**_WRITE_OPTIONS).parquet(self._folder(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches numbered below ``before``."""
@@ -112,9 +114,9 @@ class KeyedTable:
 
 
 def on_days_of(stored: DataFrame, batch: DataFrame, day: str) -> DataFrame:
-    """Narrow a table partitioned by the date column ``day`` to the days, null included, of a batch.
+    """Narrow a table to the values of the date column ``day``, null included, that occur in a batch.
 
-    The days are few, and naming them lets Spark skip all other partitions.
+    The days are few, and naming them lets Spark skip the other partitions and shuffle none of their rows.
     """
     days = [row[day] for row in batch.select(day).distinct().collect()]
     wanted = F.col(day).cast("string").isin(*(known.isoformat() for known in days if known))

@@ -17,7 +17,7 @@ from kerbside.operators.latest import greatest_per_key
 from kerbside.plans.route_days import RouteDays, with_route_day
 from kerbside.sources.schemas import GPS, TABLES, TIME
 from kerbside.sources.storage import cached, run_together
-from kerbside.sources.stored import AppendTable, KeyedTable, on_days_of
+from kerbside.sources.stored import AppendTable, KeyedTable
 from kerbside.streaming.job import StatefulStreamJob, StreamJob, with_event_time
 from kerbside.tracks.pings import is_engine_on, is_idling, placed_pings, timed_pings
 
@@ -43,7 +43,7 @@ class LiveRouteActuals(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._log.append(batch, batch_id)
         arrived = self._log.read_batches([batch_id]).select(*batch.columns)
-        self._route_days.update(arrived, on_days_of(self._log.read(before=batch_id), arrived, "day"), batch_id)
+        self._route_days.update(arrived, self._log.read(before=batch_id), batch_id)
         self._actuals.upsert(self._route_days.actuals(arrived.select("route_id").distinct(), self._settings), batch_id)
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from kerbside.operators.joins import BROADCAST_BYTES_SETTING
 from kerbside.operators.skew import GROUP_ROWS_SETTING
 from kerbside.session import LOCAL_JVM_OPTIONS, local_session
 from tests.messy import messy_tables
@@ -37,6 +38,7 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
     """A session that treats small data as huge: groups of a few rows are split and nothing is broadcast unasked."""
     session = spark.newSession()
     session.conf.set(GROUP_ROWS_SETTING, 8)
+    session.conf.set(BROADCAST_BYTES_SETTING, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 

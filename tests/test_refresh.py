@@ -15,7 +15,7 @@ from kerbside.plans.suppliers import report_supplier_alerts
 ROUTES = """\
 route_id,route_date,planned_km,route_type,station_id,region,carrier_id
 A,2024-01-01,10.0,Prime,S1,N,C1
-B,2024-01-01,50.0,Same-Day,S1,N,C1
+B,1/1/2024,50.0,Same-Day,S1,N,C1
 C,2024-01-01,20.0,Cargo,S1,N,C1
 D,2024-01-01,30.0,Standard,S1,N,C1
 E,2024-01-02,1.117,Standard,S2,N,NA
@@ -50,7 +50,7 @@ E,2024-01-02 12:00:00,0.0,-0.02,0,1
 E,2024-01-02 12:00:00,0.0,-0.03,0,1
 E,2024-01-02 13:00:00,0.0,-0.04,0,1
 E,2024-01-02 14:00:00,0.0,-0.05,0,1
-E,2024-01-02 19:00:00,0.0,-0.06,0,1
+E,1/2/2024 19:00,0.0,-0.06,0,1
 F,2024-01-02 10:00:00,NaN,,,1
 ,2024-01-02 10:00:00,1.0,1.0,0,1
 """

@@ -9,7 +9,7 @@ from kerbside.alerts import queries as alerts
 from kerbside.alerts.suppliers import supplier_alerts
 from kerbside.kpis import queries as kpis
 from kerbside.kpis.actuals import path_order
-from kerbside.operators.joins import lookup_join, salted_join
+from kerbside.operators.joins import BROADCAST_BYTES_SETTING, lookup_join, many_to_many_left_join, salted_join
 from kerbside.operators.skew import GROUP_ROWS_SETTING
 from kerbside.reports import queries as reports
 from kerbside.sources.tables import read_table
@@ -19,6 +19,7 @@ from tests.support import settings
 ROWS = 300_000
 LARGE_DATA = {
     GROUP_ROWS_SETTING: 10_000,
+    BROADCAST_BYTES_SETTING: 100_000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.enabled": False,
     "spark.sql.shuffle.partitions": 16,
@@ -83,7 +84,11 @@ def test_a_route_with_a_third_of_the_pings_is_cut_into_small_slices(spark, hot_t
     assert sizes.where("route_id <> 'hot'").count() == 1000
 
 
-@pytest.mark.parametrize("join", [salted_join, lookup_join])
+def with_copies_on_the_right(facts, details, keys):
+    return many_to_many_left_join(details, facts.withColumn("is_fact", F.lit(True)), keys).where("is_fact")
+
+
+@pytest.mark.parametrize("join", [salted_join, lookup_join, many_to_many_left_join, with_copies_on_the_right])
 def test_a_third_of_the_rows_being_copies_overloads_no_join_task(spark, plan_of, join):
     facts = spark.range(ROWS, numPartitions=48).selectExpr("if(id % 3 = 0, 0, id) AS key")
     with settings(spark, LARGE_DATA):
@@ -92,3 +97,10 @@ def test_a_third_of_the_rows_being_copies_overloads_no_join_task(spark, plan_of,
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == ROWS
     assert max(per_task) <= 2 * ROWS / 16
+
+
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (20_000, False)])
+def test_a_few_rows_are_broadcast_only_if_they_are_small_too(spark, plan_of, text_length, is_broadcast):
+    details = spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length))
+    with settings(spark, LARGE_DATA):
+        assert ("Broadcast" in plan_of(lookup_join(spark.range(ROWS), details, ["id"]))) == is_broadcast

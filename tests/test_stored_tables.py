@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from kerbside.plans.sql import PLAN_VERSIONS_SQL
 from kerbside.plans.stored_scoreboard import DatedScoreboard, IncrementalScoreboard, touched_routes
 from kerbside.sources.schemas import ddl
 from kerbside.sources.storage import new_workspace, shared_folder
-from kerbside.sources.stored import KeyedTable
+from kerbside.sources.stored import AppendTable, KeyedTable
 from kerbside.sources.tables import Deliveries, read_table
 from tests.support import assert_matches_sql, assert_same_rows, at, table, write_tables
 
@@ -60,19 +61,22 @@ def test_batches_may_be_cut_anyhow_and_repeated(spark, messy_dir, tmp_path, stor
     assert_matches_sql(state.table.read(), messy_dir, sql)
 
 
-def test_the_archive_adds_each_ping_once_to_its_own_day(spark, tmp_path):
+def test_the_archive_adds_each_ping_once_to_its_own_day(spark, tmp_path, monkeypatch):
     archive = PingArchive(spark, str(tmp_path))
     monday, tuesday = ({"route_id": "R", "ts": at(9, days=day), "lat": float("nan")} for day in (0, 1))
     archive.load(table(spark, "gps_logs", [monday, tuesday, {"route_id": "R"}]), 0)
     before = files_in(tmp_path / "pings")
 
     late = table(spark, "gps_logs", [monday, {**monday, "lat": None}, {"ts": at(9)}])
-    archive.load(late, 1)
-    archive.load(late, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendTable, "append", Mock(side_effect=InterruptedError))
+        archive.load(late, 1)
+    for batch_id in (1, 1, 2):
+        archive.load(late, batch_id)
 
-    assert [file.parent.name for file in files_in(tmp_path / "pings") ^ before] == ["log_date=2025-03-03"]
+    assert [file.parents[1].name for file in files_in(tmp_path / "pings") ^ before] == ["log_date=2025-03-03"]
     assert_same_rows(archive.daily_totals().select("log_date", "pings"), [(date(2025, 3, 3), 2), (date(2025, 3, 4), 1)])
-    assert archive.quarantine.read().count() == 2
+    assert archive.quarantine.read(before=2).count() == 2
 
 
 def test_late_plans_and_defects_touch_only_their_routes(spark, tmp_path):
