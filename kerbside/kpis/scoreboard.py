@@ -96,12 +96,12 @@ def order_route_metrics(
     orders: DataFrame, routes: DataFrame, pings: DataFrame, settings: KpiSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every order with each plan that it matches, and its route's unrounded gaps against SLA and plan."""
-    plans = routes.select(*SCOREBOARD_KEY, "planned_km")
-    planned = many_to_many_left_join(orders.select("order_id", *PLAN_LINK), plans, PLAN_LINK)
-    busy_routes = CrowdedGroups.find(orders.select("route_id").union(plans.select("route_id")), ["route_id"])
-    tracked = salted_join(planned, route_actuals(pings, settings), ["route_id"], "left", busy_routes)
+    linked, plans = orders.select("order_id", *PLAN_LINK), routes.select(*SCOREBOARD_KEY, "planned_km")
+    # Plans come last, because repeated ones multiply the rows.
+    tracked = salted_join(linked, route_actuals(pings, settings), ["route_id"], "left")
+    planned = many_to_many_left_join(tracked, plans, PLAN_LINK, CrowdedGroups.find(linked, PLAN_LINK))
     metrics = _route_metrics(settings)
-    return tracked.withColumns(metrics).select("order_id", "route_id", "route_date", "route_type", *metrics)
+    return planned.withColumns(metrics).select("order_id", "route_id", "route_date", "route_type", *metrics)
 
 
 def _route_metrics(settings: KpiSettings) -> dict[str, Column]:

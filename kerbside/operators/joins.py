@@ -49,12 +49,13 @@ def salted_join(
     return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def many_to_many_left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded_left: CrowdedGroups | None = None
+) -> DataFrame:
     """A left :func:`salted_join` in which a key may be crowded on either side, or on both."""
     crowded_right = CrowdedGroups.find(right, keys)
     if not crowded_right:
-        return salted_join(left, right, keys, "left")
-    crowded_left = CrowdedGroups.find(left, keys)
+        return salted_join(left, right, keys, "left", crowded_left)
     dealt, repeated = _salted(right, left, crowded_right, "_piece")
     matched = salted_join(repeated, dealt, [*keys, "_piece"], crowded=crowded_left).drop("_piece")
     unmatched = salted_join(left, right.select(*keys).distinct(), keys, "anti", crowded_left)
