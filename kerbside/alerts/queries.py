@@ -5,53 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.alerts import review, routes, summaries, suppliers, tuning
+from kerbside.config import DEFAULT_CONFIG, Config
 from kerbside.kpis.queries import daily_kpis
 from kerbside.sources.tables import Deliveries, read_table
 
 
-def route_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A plain-English alert for every route that breaches one of the five standard rules."""
-    return routes.as_report(routes.route_alerts(daily_kpis(spark, tables_dir)))
+def route_alerts(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """A plain-English alert for every route that breaches one of the five route rules."""
+    return routes.as_report(_route_alerts(spark, tables_dir, config))
 
 
-def rule_table_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rule_table_alerts(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Route alerts from the table of rules that managers edit."""
-    return routes.rule_table_alerts(daily_kpis(spark, tables_dir), read_table(spark, tables_dir, "alert_rules"))
+    return routes.rule_table_alerts(daily_kpis(spark, tables_dir, config), read_table(spark, tables_dir, "alert_rules"))
 
 
-def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_digest(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The route alerts condensed to one line per station and day."""
-    return summaries.alert_digest(routes.route_alerts(daily_kpis(spark, tables_dir)))
+    return summaries.alert_digest(_route_alerts(spark, tables_dir, config))
 
 
-def alert_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_streaks(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The same alert at the same station on three or more days running."""
-    return summaries.alert_streaks(routes.route_alerts(daily_kpis(spark, tables_dir)))
+    return summaries.alert_streaks(_route_alerts(spark, tables_dir, config))
 
 
-def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """How many alerts each candidate threshold of the route rules would raise."""
-    return tuning.threshold_sweep(daily_kpis(spark, tables_dir))
+    return tuning.threshold_sweep(daily_kpis(spark, tables_dir, config))
 
 
-def route_kpi_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_kpi_outliers(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Routes far outside the norm of their route type."""
-    return tuning.kpi_outliers(daily_kpis(spark, tables_dir))
+    return tuning.kpi_outliers(daily_kpis(spark, tables_dir, config))
 
 
-def gps_alert_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gps_alert_review(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Idle and distance alerts sorted into confirmed, false and missed ones by measuring the GPS closely."""
     inputs = Deliveries.read(spark, tables_dir)
-    return review.review_gps_alerts(inputs.orders, inputs.routes, inputs.pings)
+    return review.review_gps_alerts(inputs.orders, inputs.routes, inputs.pings, config.route_rules)
 
 
-def carrier_monthly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def carrier_monthly_alerts(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Carriers held to the supplier rules, with monthly rates computed from their orders."""
     inputs = Deliveries.read(spark, tables_dir)
-    alerts = suppliers.supplier_alerts(suppliers.carrier_monthly_kpis(inputs.orders, inputs.defects))
-    return alerts.select(*suppliers.SUPPLIER_ALERT_COLUMNS)
+    kpis = suppliers.carrier_monthly_kpis(inputs.orders, inputs.defects)
+    return suppliers.supplier_alerts(kpis, config.supplier_rules).select(*suppliers.SUPPLIER_ALERT_COLUMNS)
 
 
-def supplier_breach_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def supplier_breach_streaks(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Suppliers that break the same rule for three or more months running."""
-    return suppliers.breach_streaks(read_table(spark, tables_dir, "supplier_kpis"))
+    return suppliers.breach_streaks(read_table(spark, tables_dir, "supplier_kpis"), config.supplier_rules)
+
+
+def _route_alerts(spark: SparkSession, tables_dir: str, config: Config) -> DataFrame:
+    return routes.route_alerts(daily_kpis(spark, tables_dir, config), config.route_rules)

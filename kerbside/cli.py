@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.alerts import queries as alerts
-from kerbside.config import Config
+from kerbside.config import DEFAULT_CONFIG, Config
 from kerbside.kpis import queries as kpis
 from kerbside.kpis.scoreboard import build_scoreboard
 from kerbside.models import queries as models
@@ -41,6 +42,12 @@ STREAM_JOBS: dict[str, Callable[[SparkSession, str, Config], StreamJob]] = {
     "inbox": lambda spark, folder, config: InboxFolderLoader(spark, folder),
 }
 
+_DAY_OPTIONS = {
+    "cutoff": "a model learns from the days before and scores from this one on",
+    "first_day": "start of a forecast or backfill",
+    "last_day": "end of a backfill",
+}
+
 
 def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the ``queries`` modules, by name."""
@@ -55,7 +62,7 @@ def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    args.run(args, Config.from_file(args.config) if args.config else Config())
+    args.run(args, Config.from_file(args.config) if args.config else DEFAULT_CONFIG)
 
 
 def _refresh(args: argparse.Namespace, config: Config) -> None:
@@ -81,7 +88,15 @@ def _inbox(args: argparse.Namespace, config: Config) -> None:
 
 def _report(args: argparse.Namespace, config: Config) -> None:
     """Compute one report from a folder of Parquet tables."""
-    rows = available_reports()[args.name](build_session(), args.tables)
+    report = available_reports()[args.name]
+    chosen = {name: getattr(args, name) for name in _DAY_OPTIONS if getattr(args, name)}
+    if args.config:
+        chosen["config"] = config
+    unused = sorted(chosen.keys() - inspect.signature(report).parameters.keys())
+    if unused:
+        raise SystemExit(f"{args.name} takes no {' or '.join(unused)}")
+
+    rows = report(build_session(), args.tables, **chosen)
     location = f"{args.out}/{args.name}"
     if args.format == "csv":
         export_feed(rows, location)
@@ -131,11 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--folder", required=True, help="holds the files as <feed>/<name>")
     options.add_argument("--out", required=True, help="folder for inbox/, scoreboard/ and alerts/")
 
-    options = command("report", _report, configurable=False)
+    options = command("report", _report)
     options.add_argument("name", choices=available_reports(), metavar="name", help="see the list command")
     options.add_argument("--tables", required=True, help="holds the tables as <name>.parquet")
     options.add_argument("--out", required=True, help="folder in which <name>/ is replaced")
     options.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    for name, meaning in _DAY_OPTIONS.items():
+        options.add_argument(f"--{name.replace('_', '-')}", type=date.fromisoformat, metavar="DAY", help=meaning)
 
     options = command("stream", _stream)
     options.add_argument("name", choices=STREAM_JOBS)

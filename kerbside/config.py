@@ -39,3 +39,6 @@ class Config:
     def threshold(self, kpi: str) -> float:
         """The threshold of the route rule on a KPI."""
         return next(rule.threshold for rule in self.route_rules if rule.kpi == kpi)
+
+
+DEFAULT_CONFIG = Config()

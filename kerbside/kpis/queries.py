@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.config import DEFAULT_CONFIG, Config
 from kerbside.kpis import actuals, scoreboard
 from kerbside.kpis.orders import FLAG_COUNTS, with_order_flags
-from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
+from kerbside.kpis.settings import KpiSettings
 from kerbside.sources.tables import Deliveries, read_table
 
 # A fleet with its own service levels, a Bulky tier and trackers that ping every five minutes.
-FIVE_MINUTE_FLEET = KpiSettings(
-    sla_hours={"Same-Day": 6.0, "Prime": 7.5, "Standard": 9.5, "Bulky": 7.0}, default_sla_hours=8.5, ping_seconds=300
+FIVE_MINUTE_FLEET = Config(
+    KpiSettings(
+        sla_hours={"Same-Day": 6.0, "Prime": 7.5, "Standard": 9.5, "Bulky": 7.0},
+        default_sla_hours=8.5,
+        ping_seconds=300,
+    )
 )
 
 
@@ -37,16 +42,14 @@ def order_route_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoreboard.order_route_metrics(inputs.orders, inputs.routes, inputs.pings)
 
 
-def daily_kpis(spark: SparkSession, tables_dir: str, settings: KpiSettings = DEFAULT_SETTINGS) -> DataFrame:
+def daily_kpis(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The route-day scoreboard."""
-    return scoreboard.build_scoreboard(Deliveries.read(spark, tables_dir), settings)
+    return scoreboard.build_scoreboard(Deliveries.read(spark, tables_dir), config.kpis)
 
 
-def refresh_custom_settings(
-    spark: SparkSession, tables_dir: str, settings: KpiSettings = FIVE_MINUTE_FLEET
-) -> DataFrame:
+def refresh_custom_settings(spark: SparkSession, tables_dir: str, config: Config = FIVE_MINUTE_FLEET) -> DataFrame:
     """The scoreboard under a fleet's own SLA hours and ping interval."""
-    return daily_kpis(spark, tables_dir, settings)
+    return daily_kpis(spark, tables_dir, config)
 
 
 def deduplicated_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:

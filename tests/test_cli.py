@@ -1,3 +1,6 @@
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from kerbside.cli import available_reports, main
@@ -15,6 +18,11 @@ def test_every_report_is_listed_with_its_purpose(capsys):
     assert "daily_kpis: The route-day scoreboard." in lines
 
 
+def test_every_report_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "docs/reports.md").read_text(encoding="utf-8")
+    assert [name for name in available_reports() if f"| `{name}` |" not in catalogue] == []
+
+
 def test_a_report_is_written_and_can_be_replaced(spark, sample_dir, tmp_path):
     command = ["report", "lateness_profile", "--tables", sample_dir, "--out", str(tmp_path)]
     main([*command, "--format", "csv"])
@@ -22,6 +30,24 @@ def test_a_report_is_written_and_can_be_replaced(spark, sample_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "lateness_profile")), sample_dir, LATENESS_PROFILE_SQL)
 
 
+def test_a_report_takes_the_options_that_it_has(spark, tmp_path):
+    tables_dir = write_tables(tmp_path, delivery_orders=[{"station_id": "S", "promised_at": at(9)}])
+    options = ["--tables", tables_dir, "--out", str(tmp_path), "--first-day", "2025-03-10"]
+    main(["report", "station_volume_forecast", *options])
+    forecast = spark.read.parquet(str(tmp_path / "station_volume_forecast"))
+    assert_same_rows(forecast.where("last_week_orders = 1").select("day"), [(date(2025, 3, 10),)])
+    with pytest.raises(SystemExit, match="defect_mix takes no first_day"):
+        main(["report", "defect_mix", *options])
+
+
+def test_route_alerts_follow_own_thresholds(spark, tmp_path):
+    tables_dir = write_tables(tmp_path, delivery_orders=[{"route_id": "R", "first_attempt": 1}])
+    (tmp_path / "fleet.json").write_text('{"route_thresholds": {"otd_pct": 7}}')
+    main(["report", "route_alerts", f"--tables={tables_dir}", f"--out={tmp_path}", f"--config={tmp_path}/fleet.json"])
+    alerts = spark.read.parquet(str(tmp_path / "route_alerts"))
+    assert_same_rows(alerts.select("Details"), [("OTD was 0.0% vs target 7.0%",)])
+
+
 def test_a_stream_catches_up_under_own_thresholds(spark, tmp_path):
     land(tmp_path, "delivery_orders", [{"delivered_at": at(9), "promised_at": at(hour)} for hour in (8, 10)])
     (tmp_path / "fleet.json").write_text('{"route_thresholds": {"otd_pct": 50}}')
