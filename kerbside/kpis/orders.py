@@ -45,7 +45,7 @@ def with_defect_flag(orders: DataFrame, defects: DataFrame) -> DataFrame:
 
 def with_order_flags(orders: DataFrame, defects: DataFrame) -> DataFrame:
     """Mark every order row as delivered, on time, first attempt and defective."""
-    return with_delivery_flags(with_defect_flag(orders, defects))
+    return with_defect_flag(with_delivery_flags(orders), defects)
 
 
 def count_outcomes(flagged: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:

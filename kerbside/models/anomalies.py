@@ -15,7 +15,7 @@ from kerbside.alerts.routes import ROUTE_RULES
 from kerbside.functions.numbers import is_finite
 from kerbside.kpis.scoreboard import SCOREBOARD_KEY
 from kerbside.operators.joins import join_on
-from kerbside.operators.ordering import Ordering
+from kerbside.operators.ranking import rank_highest_first
 from kerbside.operators.rules import Rule
 from kerbside.sources.storage import checkpoint
 from kerbside.tracks.movement import despiked_distance, time_weighted_actuals
@@ -113,8 +113,7 @@ def rank_anomalies(scoreboard: DataFrame, pings: DataFrame, rules: Sequence[Rule
         F.element_at(F.lit(list(features)), main).alias("main_factor"),
         F.round(F.element_at("surprises", main), 2).alias("factor_surprise"),
     )
-    oddest_first = Ordering.fit(explained, [], [-F.col("anomaly_score"), *SCOREBOARD_KEY])
-    return oddest_first.rank(explained, "anomaly_rank").select(*explained.columns, "anomaly_rank")
+    return rank_highest_first(checkpoint(explained), F.col("anomaly_score"), (0.0, 3.0), SCOREBOARD_KEY, "anomaly_rank")
 
 
 def _dot(first: Column, second: Column) -> Column:

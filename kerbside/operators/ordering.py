@@ -47,7 +47,7 @@ class Ordering:
         """
         if fits_one_task(rows):
             return cls(keys, order)
-        sample = size_sample(rows.select(*keys, _position(keys, order).alias("position"))).persist()
+        sample = size_sample(rows.select(*keys, _position(group_hash(keys), *order).alias("position"))).persist()
         try:
             crowded = CrowdedGroups.in_sample(sample, keys)
             return cls(keys, order, crowded, *_cut_points(sample, crowded)) if crowded else cls(keys, order)
@@ -69,9 +69,8 @@ class Ordering:
         if not self.crowded or SLICE in rows.columns:
             return rows
         position, passed = F.col("_position"), F.col(SLICE)
-        rows = rows.withColumns(
-            {"_position": F.when(self.crowded.contain_row(), _position(self.keys, self.order)), SLICE: F.lit(0)}
-        )
+        in_crowd = F.when(self.crowded.contain_row(), _position(group_hash(self.keys), *self.order))
+        rows = rows.withColumns({"_position": in_crowd, SLICE: F.lit(0)})
         # A binary search of the cut points, one projection per step so that it all compiles.
         for stride in (2**power for power in reversed(range(self.cut_count.bit_length()))):
             is_past_cut = position >= F.get(self.cuts, passed + (stride - 1))
@@ -86,7 +85,7 @@ class Ordering:
         sides = [(before, "lag", F.max_by), (after, "lead", F.min_by)]
         sides = [side for side in sides if side[0]]
         rows = self.sliced(rows).withColumn("_value", as_column(value))
-        position = F.when(F.col("_value").isNotNull(), _position([], self.order))
+        position = F.when(F.col("_value").isNotNull(), _position(*self.order))
         return self._scan(
             rows,
             within={name: _nearest(step, "_value").over(self.window) for name, step, _ in sides},
@@ -148,9 +147,8 @@ class Ordering:
         return joined.withColumns(combined).select(*scanned.columns)
 
 
-def _position(keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
-    fields = [group_hash(keys), *map(as_column, order)]
-    return F.struct(*(field.alias(f"field{index}") for index, field in enumerate(fields)))
+def _position(*fields: ColumnOrName) -> Column:
+    return F.struct(*(as_column(field).alias(f"field{index}") for index, field in enumerate(fields)))
 
 
 def _nearest(step: str, column: str) -> Column:

@@ -60,7 +60,7 @@ def partitions_for(*tables: DataFrame) -> int:
 
 def group_hash(keys: Sequence[str]) -> Column:
     """One number per group. Two groups that share it are merely split alike."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    return F.xxhash64(*keys)
 
 
 def size_sample(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from kerbside.kpis.actuals import route_actuals
 from kerbside.kpis.current import current_plans
 from kerbside.kpis.orders import count_outcomes, with_order_flags
 from kerbside.operators.intervals import overlapping_pairs
-from kerbside.operators.ordering import Ordering
+from kerbside.operators.ranking import rank_highest_first
 from kerbside.sources.storage import checkpoint
 from kerbside.sources.tables import Deliveries
 
@@ -30,8 +30,7 @@ def driver_scorecard(inputs: Deliveries) -> DataFrame:
             *sums("orders", "delivered", "on_time", "defective", "idle_seconds", "active_seconds"),
         )
     )
-    best_first = Ordering.fit(totals, [], [-share("on_time", "delivered"), "driver_id"])
-    return best_first.rank(totals, "otd_rank").select(
+    return rank_highest_first(totals, share("on_time", "delivered"), (0.5, 1.0), ["driver_id"], "otd_rank").select(
         "driver_id",
         "routes",
         "orders",

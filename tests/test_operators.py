@@ -12,6 +12,7 @@ from kerbside.operators.intervals import overlapping_pairs
 from kerbside.operators.joins import join_on, lookup_join, salted_join
 from kerbside.operators.ordering import Ordering
 from kerbside.operators.quantiles import exact_quantiles
+from kerbside.operators.ranking import rank_highest_first
 from kerbside.operators.rules import Rule, with_thresholds
 from kerbside.operators.similar_sets import similar_pairs
 from tests.support import as_tuples, assert_same_rows
@@ -62,6 +63,12 @@ def test_joins_match_null_with_null(splitting_spark, readings, join, how):
     assert_same_rows(joined, expected[how])
 
 
+def test_overall_ranks_hold_with_ties_and_outside_the_usual_range(either_spark, readings):
+    ranked = rank_highest_first(frame(either_spark, readings), F.col("time"), (3.0, 8.0), ["id"], "rank")
+    expected = [(*reading, 1 + sum(other[1] > reading[1] for other in readings)) for reading in readings]
+    assert_same_rows(ranked, expected)
+
+
 def test_exact_quantiles(splitting_spark, readings):
     found = exact_quantiles(frame(splitting_spark, readings), ["key"], "id", {"low": 0.25, "high": 0.75})
     groups = {key: [reading[2] for reading in readings if reading[0] == key] for key, *_ in readings}
