@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from kerbside.functions import ColumnOrName, as_column
 from kerbside.operators.joins import join_on
 from kerbside.operators.skew import CrowdedGroups, fits_one_task, group_hash, size_sample
+from kerbside.sources.storage import checkpoint
 
 SLICE = "_slice"
 
 _CANDIDATES_PER_CUT = 20
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -156,13 +156,13 @@ def _nearest(step: str, column: str) -> Column:
 
 
 def _cut_points(sample: DataFrame, crowded: CrowdedGroups) -> tuple[Column, int]:
-    """Evenly spaced positions of the crowded rows as an ascending array literal, and their number.
+    """Evenly spaced positions of the crowded rows as an ascending array, and their number.
 
-    Only a few candidates per piece are gathered, so their number does not grow with the table.
+    Only a few candidates per piece are gathered, so their number does not grow with the table. The
+    checkpoint fixes the cuts for all tasks and retries, and keeps them out of the text of the plan.
     """
     step = min(_CANDIDATES_PER_CUT, crowded.sampled_rows_per_piece)
     candidates = sample.where(crowded.contain_row()).sample(step / crowded.sampled_rows_per_piece, seed=1)
     ascending = F.sort_array(F.collect_list("position"))
-    cuts = candidates.agg(F.filter(ascending, lambda _, index: index % step == step - 1).alias("cuts"))
-    text, count = cuts.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _JSON_OPTIONS), count
+    cuts = checkpoint(candidates.agg(F.filter(ascending, lambda _, index: index % step == step - 1).alias("cuts")))
+    return cuts.scalar(), cuts.select(F.size("cuts")).first()[0]

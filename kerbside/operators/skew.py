@@ -85,16 +85,17 @@ class CrowdedGroups:
     def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> CrowdedGroups:
         """Find them in a :func:`size_sample`.
 
-        Only the largest few per shuffle partition are listed. Any other group is then smaller than
-        an average partition, and gains nothing from being split.
+        A group below half of an average shuffle partition gains nothing from being split, whatever its
+        size. So there are at most two crowded groups per partition.
         """
-        spark = sample.sparkSession
-        limit = min(_SAMPLED_ROWS_AT_LIMIT, max_group_rows(spark))
-        most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-        sizes = sample.groupBy(group_hash(keys).alias("group")).count().where(F.col("count") > limit)
-        largest = dict(sizes.orderBy(F.desc("count"), "group").limit(most_pieces).collect())
-        per_piece = math.ceil(max(limit / _PIECES_AT_LIMIT, sum(largest.values()) / most_pieces))
-        return cls(keys, {group: size for group, size in largest.items() if size > per_piece}, per_piece)
+        limit = min(_SAMPLED_ROWS_AT_LIMIT, max_group_rows(sample.sparkSession))
+        partitions = shuffle_partitions(sample.sparkSession)
+        sizes = sample.select(group_hash(keys).alias("group")).rollup("group").count().where(F.col("count") > limit)
+        largest = dict(sizes.orderBy(F.desc("count")).take(2 * partitions + 1))
+        half_partition = largest.pop(None, 0) / partitions / 2
+        crowded = {group: size for group, size in largest.items() if size > half_partition}
+        per_piece = max(limit / _PIECES_AT_LIMIT, sum(crowded.values()) / partitions / _PIECES_PER_PARTITION)
+        return cls(keys, crowded, math.ceil(per_piece))
 
     def __bool__(self) -> bool:
         return bool(self.sampled_rows)
