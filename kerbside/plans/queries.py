@@ -24,7 +24,7 @@ from kerbside.sources.arrivals import DEFAULT_BATCHES, arrival_batches, periods_
 from kerbside.sources.csv_files import EXACT, export_feed
 from kerbside.sources.inbox import check_lines
 from kerbside.sources.schemas import DEFECTS, GPS, ORDERS, ROUTES, SUPPLIERS, Feed
-from kerbside.sources.storage import new_workspace
+from kerbside.sources.storage import new_workspace, temporary_workspace
 from kerbside.sources.tables import Deliveries, read_table
 
 SHORTER_SAME_DAY = KpiSettings(sla_hours={**STANDARD_SLA_HOURS, "Same-Day": 6.0})
@@ -47,9 +47,9 @@ def refresh_without_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplier_alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the supplier KPI file to the supplier alert file; returns the alerts as written."""
-    folder = new_workspace(spark, "supplier-alerts")
-    export_feed(read_table(spark, tables_dir, "supplier_kpis"), f"{folder}/kpis")
-    return report_supplier_alerts(spark, f"{folder}/kpis", f"{folder}/alerts", dialect=EXACT)
+    with temporary_workspace(spark, "supplier-kpis") as feed:
+        export_feed(read_table(spark, tables_dir, "supplier_kpis"), feed)
+        return report_supplier_alerts(spark, feed, new_workspace(spark, "supplier-alerts"), dialect=EXACT)
 
 
 def inbox_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,9 +162,9 @@ def alert_log_merge(
 
 
 def _refresh(spark: SparkSession, tables_dir: str, with_defects: bool = True) -> Reports:
-    folder = new_workspace(spark, "refresh")
-    reports = Reports.under(folder)
-    refresh(spark, Feeds.export(Deliveries.read(spark, tables_dir), f"{folder}/feeds", with_defects), reports)
+    reports = Reports.under(new_workspace(spark, "reports"))
+    with temporary_workspace(spark, "feeds") as folder:
+        refresh(spark, Feeds.export(Deliveries.read(spark, tables_dir), folder, with_defects), reports)
     return reports
 
 

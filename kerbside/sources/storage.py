@@ -43,6 +43,18 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a :func:`new_workspace` for the length of a block, then remove it with what the block wrote there."""
+    folder = new_workspace(spark, purpose)
+    file_system, made = _locate(spark, folder)
+    file_system.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, so that they survive lost executors."""
     shared_folder(rows.sparkSession)
@@ -98,8 +110,9 @@ def write_marker(spark: SparkSession, marker: str) -> None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at a path."""
-    return bool(matching_paths(spark, path))
+    """Whether anything is stored at a path or glob pattern."""
+    file_system, pattern = _locate(spark, path)
+    return bool(file_system.globStatus(pattern))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

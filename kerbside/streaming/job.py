@@ -17,7 +17,7 @@ from kerbside.functions.times import to_instant
 from kerbside.operators.skew import PARTITIONS_SETTING, partitions_for
 from kerbside.sources.arrivals import DEFAULT_BATCHES, arrival_periods
 from kerbside.sources.schemas import TABLES, ddl
-from kerbside.sources.storage import cached, new_workspace
+from kerbside.sources.storage import cached, new_workspace, temporary_workspace
 from kerbside.sources.tables import read_table, received
 
 _STARTING = threading.Lock()
@@ -83,15 +83,15 @@ class StreamJob(ABC):
     @classmethod
     def replay(cls, spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Land the history in a folder of tables in order of arrival, resuming a new job for each batch."""
-        folder = new_workspace(spark, cls.__name__)
-        job = cls(spark, f"{folder}/job")
+        job = cls(spark, new_workspace(spark, cls.__name__))
         history = {table: read_table(spark, tables_dir, table) for table in cls.sources}
-        for period in arrival_periods(list(history.values()), batches):
-            for table, rows in history.items():
-                received(rows, *period).write.mode("append").parquet(f"{folder}/landing/{table}")
-            with _sized_for(*history.values()):
-                query = job.watch(f"{folder}/landing")
-            query.awaitTermination()
+        with temporary_workspace(spark, "landing") as landing_dir:
+            for period in arrival_periods(list(history.values()), batches):
+                for table, rows in history.items():
+                    received(rows, *period).write.mode("append").parquet(f"{landing_dir}/{table}")
+                with _sized_for(*history.values()):
+                    query = job.watch(landing_dir)
+                query.awaitTermination()
         return job.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,7 @@ from kerbside.plans.history import OrderState, PlanHistory
 from kerbside.plans.sql import PLAN_VERSIONS_SQL
 from kerbside.plans.stored_scoreboard import DatedScoreboard, IncrementalScoreboard, touched_routes
 from kerbside.sources.schemas import ddl
-from kerbside.sources.storage import new_workspace, shared_folder
+from kerbside.sources.storage import new_workspace, shared_folder, temporary_workspace, write_marker
 from kerbside.sources.stored import AppendTable, KeyedTable
 from kerbside.sources.tables import Deliveries, read_table
 from tests.support import assert_matches_sql, assert_same_rows, at, table, write_tables
@@ -126,8 +126,13 @@ def test_alerts_are_logged_as_new_standing_and_cleared(spark, tmp_path):
     )
 
 
-def test_scratch_files_go_to_the_shared_folder(spark):
-    assert new_workspace(spark, "anything").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_files_go_to_the_shared_folder_and_only_temporary_ones_are_removed(spark):
+    kept = new_workspace(spark, "anything")
+    with temporary_workspace(spark, "anything") as temporary:
+        for folder in (kept, temporary):
+            assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
+            write_marker(spark, f"{folder}/file")
+    assert Path(kept, "file").exists() and not Path(temporary).exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
