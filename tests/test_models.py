@@ -15,13 +15,14 @@ from kerbside.functions.vectors import arc_km, unit_vectors
 from kerbside.kpis.actuals import route_actuals
 from kerbside.kpis.current import current_plans
 from kerbside.kpis.orders import with_order_flags
-from kerbside.kpis.scoreboard import build_scoreboard
+from kerbside.kpis.scoreboard import SCOREBOARD_COLUMNS, build_scoreboard
 from kerbside.kpis.sql import CURRENT_PLANS_SQL
 from kerbside.models import order_risk, queries, route_duration
 from kerbside.models.anomalies import rank_anomalies
 from kerbside.models.queries import DEFAULT_CUTOFF, DEFAULT_FORECAST_START
 from kerbside.models.volume import forecast_volumes
 from kerbside.models.zones import delivery_zones
+from kerbside.sources.schemas import ddl
 from kerbside.sources.tables import Deliveries
 from kerbside.tracks.sql import DELIVERY_POSITIONS_SQL
 from tests.support import assert_same_rows, at, run_sql, table
@@ -222,3 +223,24 @@ def test_a_route_that_is_odd_within_all_thresholds_ranks_first(spark, sample_dir
     reranked = rank_anomalies(scoreboard, inputs.pings.withColumn("speed_kmh", crawling))
     oddest = reranked.where("anomaly_rank = 1").first()
     assert (oddest.route_id, oddest.main_factor) == (plainest, "mean_speed_kmh") and oddest.factor_surprise < -3
+
+
+def test_a_rare_mix_of_common_values_is_the_top_anomaly(either_spark):
+    def route(route_id, orders, overrun, **others):
+        usual = {"route_date": date(2025, 3, 3), "delivered": orders}
+        return {**usual, "route_id": route_id, "orders": orders, "duration_vs_sla_hr": overrun, **others}
+
+    # Routes take longer the more orders they have, except for one that is small and yet slow.
+    ranked = [route(f"R{orders}", orders, math.log(orders / 30)) for orders in range(10, 90)]
+    ranked += [route("small and slow", 15, 0.8), route("unknown", 40, None), route("endless", 40, math.inf)]
+    left_out = [route("alerted", 15, 0.8, otd_pct=50.0), route("undated", 15, 0.8, route_date=None)]
+    pings = table(either_spark, "gps_logs", [{"route_id": row["route_id"], "ts": at(9)} for row in ranked + left_out])
+    untracked = [route("untracked", 15, 0.8), route(None, 15, 0.8)]
+    scoreboard = either_spark.createDataFrame(ranked + left_out + untracked, ddl(SCOREBOARD_COLUMNS))
+
+    found = rank_anomalies(scoreboard, pings).orderBy("anomaly_rank").collect()
+    assert sorted(row.route_id for row in found) == sorted(row["route_id"] for row in ranked)
+    assert found[0].route_id == "small and slow" and found[0].main_factor in ("orders", "duration_vs_sla_hr")
+    for row in found:
+        assert math.isfinite(row.anomaly_score)
+        assert row.anomaly_rank == 1 + sum(other.anomaly_score > row.anomaly_score for other in found)

@@ -121,7 +121,9 @@ def test_a_tour_of_many_hundred_stops_is_shortened_too(spark):
     assert_no_reversal_saves_one_percent([places[seq] for seq in tour.visit_order])
 
 
-def test_coverage_estimates_are_close_to_exact_counts(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("network", ["sample_dir", "messy_dir"])
+def test_coverage_estimates_are_close_to_exact_counts(spark, request, network, tmp_path):
+    tables_dir = request.getfixturevalue(network)
     visits = f"""(SELECT carrier_id, ts::DATE AS day, [floor(lat * 1000), floor(lon * 1000)] AS cell
                   FROM {PLACED_PINGS} JOIN ({CURRENT_PLANS_SQL}) USING (route_id))"""
     exact = f"""
@@ -130,8 +132,8 @@ def test_coverage_estimates_are_close_to_exact_counts(spark, sample_dir, tmp_pat
         FROM (SELECT DISTINCT carrier_id, day FROM {visits}) d
         JOIN {visits} v ON v.carrier_id IS NOT DISTINCT FROM d.carrier_id AND v.day BETWEEN d.day - 6 AND d.day
         GROUP BY ALL"""
-    expected = {row[:3]: row[3:] for row in as_tuples(run_sql(sample_dir, exact))}
-    found = {row[:3]: row[3:] for row in as_tuples(queries.area_coverage_estimates(spark, sample_dir, str(tmp_path)))}
+    expected = {row[:3]: row[3:] for row in as_tuples(run_sql(tables_dir, exact))}
+    found = {row[:3]: row[3:] for row in as_tuples(queries.area_coverage_estimates(spark, tables_dir, str(tmp_path)))}
     assert found.keys() == expected.keys()
     assert all(found[key] == pytest.approx(cells, rel=0.03, abs=1) for key, cells in expected.items())
 
