@@ -61,6 +61,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table: columns can be read alone, and Spark knows its real size.
+
+    A checkpoint inherits Spark's estimate, which in a loop of joins grows beyond all bounds.
+    """
+    folder = new_workspace(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows, and keep them on the executors while several outputs are written from them."""
