@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import lookup_join
-from kerbside.sources.storage import checkpoint
+from kerbside.operators.skew import partitions_for
+from kerbside.sources.storage import checkpoint, staged
 
 _BATCHES_AT_ONCE = 100
 
@@ -23,10 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     their smallest neighbours, until only disjoint stars are left. The links never grow in number, the
     rounds grow with the logarithm of a component's size, and no component has to fit in one task.
     """
-    links = links.toDF("node", "component")
+    links = staged(links.toDF("node", "component"), "links")
+    tasks = partitions_for(links)
     while True:
-        links = links.where(F.col("node") != F.col("component")).distinct()
-        links = checkpoint(links.mapInArrow(_local_stars, "node long, component long"))
+        links = links.where(F.col("node") != F.col("component")).distinct().coalesce(tasks)
+        links = staged(links.mapInArrow(_local_stars, "node long, component long"), "links")
         moves = checkpoint(_pending_moves(links))
         if not moves.count():
             return links.distinct()
