@@ -7,6 +7,7 @@ training itself works out which sentences are to blame, and the model can then p
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,10 +28,14 @@ THRESHOLD = 0.3
 _STEM_LETTERS = range(3, 11)
 # A cue is this many times as frequent in toxic documents as in the others.
 _MIN_LIFT = 3
+_STANDARD_ERRORS = 3
 # The log odds of a sentence without cues: so low that length alone cannot make a document toxic.
 _BLANK_LOGIT = -12.0
-# The L1 penalty per unit of weight. A cue has to explain about three documents that nothing else explains.
+# A cue whose log likelihood ratio is beyond what chance gives among some 100,000 words needs no further proof.
+# Any other pays an L1 penalty per unit of weight, and so has to explain documents that nothing else explains.
+_PROVEN = 10.0
 _PENALTY = 0.5
+_FAMILY_SHINGLE_WORDS = 3
 _TOLERANCE = 1e-6
 _PATIENCE = 25
 
@@ -63,10 +68,11 @@ class ToxicityModel:
         """
         labels = labels.select("doc_id", F.col("toxic").cast("boolean"))
         examples = labelled_texts(documents, labels, "toxic", max_documents)
-        cues = _candidate_cues(examples, max_cues)
-        bag = over_texts(lambda texts: _bags(texts, cues), "array<array<int>>").alias("bag")
-        bags = examples.select("toxic", "label_rows", F.xxhash64("text").alias("order"), bag).toArrow()
-        weights, leak = _maximise_likelihood(_Bags.of(bags.sort_by([("order", "ascending"), ("toxic", "ascending")])), len(cues))
+        surprises = _candidate_cues(examples, max_cues)
+        cues = list(surprises)
+        bag = over_texts(lambda texts: _bags(texts, cues), "family long, sentences array<array<int>>").alias("bag")
+        rows = examples.select("toxic", "label_rows", F.xxhash64("text", "toxic").alias("order"), bag).toArrow()
+        weights, leak = _maximise_likelihood(_Bags.of(rows.sort_by("order")), np.array([*surprises.values()]))
         return cls({cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0}, leak)
 
     def assess(self, text: ColumnOrName = "text", threshold: float = THRESHOLD) -> Column:
@@ -127,22 +133,26 @@ def _spellings(terms: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
 
 
 def _cues_in(sentences: pa.Array, cues: Sequence[str]) -> Ragged:
-    """The numbers of the distinct cues in each sentence."""
+    """The numbers of the cues in each sentence, once for every distinct term that has them."""
     terms, known = Words.terms_of(sentences), pa.array(cues, pa.string())
     found = np.full((len(terms.distinct), 1 + len(_STEM_LETTERS)), -1, np.int32)
     for kind, (having, spelt) in enumerate(_spellings(terms.distinct)):
         found[having, kind] = pc.index_in(spelt, known).fill_null(-1).to_numpy()
-    held = terms.codes.flat_map(Ragged.of(found[found >= 0], (found >= 0).sum(axis=1)))
-    sentence, cue = np.divmod(np.unique(held.rows * len(cues) + held.values), max(len(cues), 1))
-    return Ragged.of(cue.astype(np.int32), np.bincount(sentence, minlength=len(sentences)))
+    of_terms = Ragged.of(found[found >= 0], (found >= 0).sum(axis=1))
+    telling = terms.codes.where(of_terms.lengths[terms.codes.values] > 0)
+    sentence, term = np.divmod(np.unique(telling.rows * len(of_terms) + telling.values), max(len(of_terms), 1))
+    return Ragged.of(term, np.bincount(sentence, minlength=len(sentences))).flat_map(of_terms)
 
 
 def _bags(texts: pa.Array, cues: Sequence[str]) -> pa.Array:
-    """For each text, the cues of those sentences that have any."""
+    """For each text, a minhash that most of its near copies share, and the cues of the sentences that have any."""
     sentences, offsets = _sentences(texts)
     held = _cues_in(sentences, cues)
     telling = Ragged(np.arange(len(held)), offsets).where(held.lengths > 0)
-    return pa.ListArray.from_arrays(telling.offsets, held.to_lists().take(telling.values))
+    return struct_array(
+        family=Words.of(texts).shingles(_FAMILY_SHINGLE_WORDS).reduce(np.minimum).view(np.int64),
+        sentences=pa.ListArray.from_arrays(telling.offsets, held.to_lists().take(telling.values)),
+    )
 
 
 def _cue_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,19 +168,32 @@ def _cue_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from totals.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"}).to_batches()
 
 
-def _candidate_cues(examples: DataFrame, limit: int) -> list[str]:
-    """The cues that lean most clearly towards toxic documents, by a likelihood-ratio test."""
+def _candidate_cues(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The cues that lean most clearly towards toxic documents, each with the log likelihood ratio of that test."""
     text_bytes = dict(examples.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
     if not (text_bytes.get(True) and text_bytes.get(False)):
-        return []
+        return {}
     share = text_bytes[True] / sum(text_bytes.values())
     toxic, clean = F.sum("toxic"), F.sum("clean")
     surprise = toxic * F.log(toxic / (toxic + clean) / share)
     surprise += clean * F.log(F.greatest(clean, F.lit(1)) / (toxic + clean) / (1 - share))
     leans = (toxic >= 2) & (toxic / share >= _MIN_LIFT * clean / (1 - share))
     counts = examples.mapInArrow(_cue_counts, "cue string, toxic long, clean long")
-    ranked = counts.groupBy("cue").agg(F.when(leans, surprise).alias("surprise")).dropna()
-    return [row.cue for row in ranked.orderBy(F.desc("surprise"), "cue").take(limit)]
+    ranked = counts.groupBy("cue").agg(toxic, clean, F.when(leans, surprise).alias("surprise")).dropna()
+    return _without_redundant(ranked.orderBy(F.desc("surprise"), F.length("cue").desc(), "cue").take(limit))
+
+
+def _without_redundant(ranked: Sequence[tuple[str, int, int, float]]) -> dict[str, float]:
+    """Skip a stem that adds no toxic use to a better cue, and a cue that is hardly purer than a better stem of it."""
+    surprises, purities, covered = {}, {}, {}
+    for cue, toxic, clean, surprise in ranked:
+        stems = [f"{cue[:size]}*" for size in range(len(cue), 0, -1)]
+        purity, expected = toxic / (toxic + clean), next((purities[stem] for stem in stems if stem in purities), 0)
+        chance = _STANDARD_ERRORS * math.sqrt(expected * (1 - expected) / (toxic + clean))
+        if toxic > covered.get(cue, 0) and purity > expected + chance:
+            surprises[cue], purities[cue] = surprise, purity
+            covered |= {stem: max(toxic, covered.get(stem, 0)) for stem in stems}
+    return surprises
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
@@ -179,47 +202,59 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 class _Bags(NamedTuple):
-    """The sample: the cues of each sentence, the sentences of each document, and each document's label and weight."""
+    """The sample: the cues of each sentence, the sentences of each document, and three facts about each document."""
 
     cues: Ragged
     offsets: np.ndarray
     toxic: np.ndarray
     weight: np.ndarray
+    family: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Bags:
-        documents = rows["bag"].combine_chunks()
+        family, documents = rows["bag"].combine_chunks().flatten()
         sentences, toxic = documents.values, rows["toxic"].to_numpy().astype(bool)
         stands_for = rows["label_rows"].to_numpy() / np.where(toxic, toxic.sum(), (~toxic).sum())
         cues = Ragged(sentences.values.to_numpy(), sentences.offsets.to_numpy())
-        return cls(cues, documents.offsets.to_numpy(), toxic, stands_for / stands_for.min(initial=np.inf))
-
-    def loss_and_slope(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weight = stands_for / stands_for.min(initial=np.inf)
+        return cls(cues, documents.offsets.to_numpy(), toxic, weight, np.unique(family, return_inverse=True)[1])
+
+    def independent_share(self, cue_count: int) -> np.ndarray:
+        """For each cue, its effective number of toxic families per use: near 0 if it recurs only in near copies."""
+        document = np.repeat(np.arange(len(self.toxic)), np.diff(self.offsets))[self.cues.rows]
+        pairs = (self.family[document] * cue_count + self.cues.values)[self.toxic[document]]
+        pairs, uses = np.unique(pairs, return_counts=True)
+        cue = pairs % max(cue_count, 1)
+        return np.bincount(cue, uses, cue_count) / np.maximum(np.bincount(cue, uses**2, cue_count), 1)
+
+    def loss_and_slope(self, parameters: np.ndarray, penalties: np.ndarray) -> tuple[float, np.ndarray]:
         """The penalised negative log likelihood of the cues' weights followed by the leak's log hazard."""
         weights, leak = parameters[:-1], np.exp(parameters[-1])
         evidence = self.cues.map(weights).reduce()
         hazard = leak + Ragged(_hazard(evidence), self.offsets).reduce()
         score = -np.expm1(-hazard)
-        loss = self.weight @ np.where(self.toxic, -np.log(score), hazard) + _PENALTY * weights.sum() + leak
+        loss = self.weight @ np.where(self.toxic, -np.log(score), hazard) + penalties @ weights + leak
         by_document = self.weight * (1 - self.toxic / score)
         by_sentence = np.repeat(by_document, np.diff(self.offsets)) / (1 + np.exp(-_BLANK_LOGIT - evidence))
         by_cue = np.bincount(self.cues.values, np.repeat(by_sentence, self.cues.lengths), len(weights))
-        return loss, np.append(by_cue + _PENALTY, leak * (by_document.sum() + 1))
+        return loss, np.append(by_cue + penalties, leak * (by_document.sum() + 1))
 
 
-def _maximise_likelihood(bags: _Bags, cue_count: int) -> tuple[np.ndarray, float]:
+def _maximise_likelihood(bags: _Bags, surprises: np.ndarray) -> tuple[np.ndarray, float]:
     """The cues' weights, none negative, and the leak; by resilient propagation until the loss stops falling."""
+    cue_count = len(surprises)
+    penalties = _PENALTY * (surprises * bags.independent_share(cue_count) < _PROVEN)
     floor = np.append(np.zeros(cue_count), _BLANK_LOGIT)
     parameters = np.append(np.full(cue_count, -_BLANK_LOGIT / 2), _BLANK_LOGIT / 2)
     step, last_slope = np.full(cue_count + 1, 0.1), np.zeros(cue_count + 1)
     best, least, idle = parameters, np.inf, 0
     while idle < _PATIENCE:
-        loss, slope = bags.loss_and_slope(parameters)
+        loss, slope = bags.loss_and_slope(parameters, penalties)
         idle = 0 if loss < least - _TOLERANCE * (1 + loss) else idle + 1
         if loss < least:
             best, least = parameters, loss
         overshot = slope * last_slope < 0
         step = np.minimum(step * np.where(overshot, 0.5, 1.2), 1.0)
         last_slope = np.where(overshot, 0, slope)
-        parameters = np.maximum(parameters - step * np.sign(last_slope), floor)
+        parameters = np.clip(parameters - step * np.sign(last_slope), floor, -2 * _BLANK_LOGIT)
     return best[:-1], float(-np.expm1(-np.exp(best[-1])))
