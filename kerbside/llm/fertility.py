@@ -37,25 +37,33 @@ OTHER_SCRIPT = "Other"
 
 # Entropy levels off in long texts, so evenness compares it with that of this many distinct tokens at most.
 _EVEN_TOKENS = 256
-# At this many tokens, chance moves a text's measures as much as they differ between long texts.
-_NOISY_TOKENS = 100
 _QUARTILES_PER_DEVIATION = 1.349
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 class _Rule(NamedTuple):
-    """A measure, the sides on which it rejects, and the least deviation assumed, however alike a corpus is."""
+    """A measure and the sides on which it rejects.
+
+    Attributes:
+        least_deviation: The spread between long texts that is assumed however alike a corpus is.
+        noisy_tokens: The length at which chance moves the measure as much as long texts differ.
+    """
 
     measure: str
     rejects_low: bool
     rejects_high: bool
     least_deviation: float
+    noisy_tokens: int
+
+    def widening(self, tokens: Column) -> Column:
+        """How much more the measure varies in a text of this many tokens than in a long one."""
+        return F.sqrt(1 + F.try_divide(F.lit(self.noisy_tokens), tokens))
 
 
 _RULES = (
-    _Rule("chars_per_token", True, True, 0.06),
-    _Rule("fallback_share", False, True, 0.02),
-    _Rule("evenness", True, False, 0.03),
+    _Rule("chars_per_token", True, True, 0.02, 1_000),
+    _Rule("fallback_share", False, True, 0.02, 100),
+    _Rule("evenness", True, False, 0.03, 100),
 )
 
 
@@ -106,14 +114,17 @@ def fit_bands(measured: DataFrame, names: Sequence[str], deviations: float = 5.0
     They come from the quartiles of all texts that pass the base rules; texts with equal measures, such as
     copies, count once. A language with fewer than ``min_texts`` gets no band of its own.
     """
-    rules = {f"{name}_{rule.measure}": rule for name in names for rule in _RULES}
-    texts = measured.where(~F.col("base_failed")).select("lang", "script", *rules).distinct()
+    rules = {f"{name}_{rule.measure}": (rule, f"{name}_tokens") for name in names for rule in _RULES}
+    lengths = (f"{name}_tokens" for name in names)
+    texts = measured.where(~F.col("base_failed")).select("lang", "script", *lengths, *rules).distinct()
     limits = []
-    for column, rule in rules.items():
+    for column, (rule, tokens) in rules.items():
         # Rounding bounds the distinct values, and with them the memory, of an exact percentile.
         quartiles = F.percentile(F.round(column, 3), [0.25, 0.5, 0.75])
-        deviation = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_PER_DEVIATION, F.lit(rule.least_deviation))
-        limits.append(F.struct(quartiles[1].alias("centre"), (deviations * deviation).alias("reach")).alias(column))
+        at_usual_length = (quartiles[2] - quartiles[0]) / _QUARTILES_PER_DEVIATION
+        deviation = at_usual_length / rule.widening(F.exp(F.median(F.round(F.log(tokens), 1))))
+        reach = deviations * F.greatest(deviation, F.lit(rule.least_deviation))
+        limits.append(F.struct(quartiles[1].alias("centre"), reach.alias("reach")).alias(column))
     bands = texts.withColumn("band", F.explode(F.array_compact(F.array(_band("lang"), _band("script")))))
     bands = bands.groupBy("band").agg(F.count("*").alias("texts"), F.struct(*limits).alias("limits"))
     return bands.where(F.col("band").startswith("script:") | (F.col("texts") >= min_texts))
@@ -135,7 +146,7 @@ def apply_bands(measured: DataFrame, bands: DataFrame, names: Sequence[str]) ->
     def breach(name: str, rule: _Rule) -> Column:
         column = f"{name}_{rule.measure}"
         limits = chosen["limits"][column]
-        reach = limits["reach"] * F.sqrt(1 + F.try_divide(F.lit(_NOISY_TOKENS), f"{name}_tokens"))
+        reach = limits["reach"] * rule.widening(F.col(f"{name}_tokens"))
         gap = F.col(column) - limits["centre"]
         return F.when((gap < -reach) & rule.rejects_low | (gap > reach) & rule.rejects_high, column)
 
