@@ -25,7 +25,7 @@ from kerbside.llm.ragged import Ragged
 from kerbside.llm.texts import in_steps, whole_text
 from kerbside.llm.vocabularies import share_vocabulary
 from kerbside.operators.joins import lookup_join
-from kerbside.sources.storage import new_workspace
+from kerbside.sources.storage import staged
 
 SEQUENCE_TOKENS = 1024
 ID_TYPE = np.dtype("<u4")
@@ -156,8 +156,7 @@ def _tokenised(documents: DataFrame, vocabulary: str | Path, end_id: int) -> Dat
 
     ``place`` counts the tokens of the same source earlier in the same ``block``, an input partition.
     """
-    spark = documents.sparkSession
-    tokenizer = share_vocabulary(spark, vocabulary)
+    tokenizer = share_vocabulary(documents.sparkSession, vocabulary)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored_type = "<u2" if max(len(tokenizer.get().pieces) - 1, end_id) < 2**16 else ID_TYPE
@@ -174,9 +173,7 @@ def _tokenised(documents: DataFrame, vocabulary: str | Path, end_id: int) -> Dat
 
     block = F.spark_partition_id().alias("block")
     rows = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), block, whole_text())
-    folder = new_workspace(spark, "tokens")
-    rows.mapInArrow(tokenise, _TOKENISED).write.parquet(folder)
-    return spark.read.schema(_TOKENISED).parquet(folder)
+    return staged(rows.mapInArrow(tokenise, _TOKENISED), "tokens")
 
 
 def _rows_by_source(batch: pa.RecordBatch) -> Iterator[tuple[str | None, np.ndarray]]:
