@@ -1,8 +1,6 @@
 import random
 from itertools import combinations
 
-import pytest
-
 from kerbside.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicates
 from kerbside.llm.queries import text_duplicates
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_linked
