@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from kerbside.alerts.routes import ROUTE_RULES
 from kerbside.functions.numbers import round_half_even
-from kerbside.kpis.actuals import route_actuals
 from kerbside.kpis.scoreboard import SCOREBOARD_KEY, route_counts
 from kerbside.operators.joins import join_on
 from kerbside.operators.rules import Rule
-from kerbside.tracks.movement import despiked_distance, time_weighted_actuals
+from kerbside.tracks.movement import route_movement
 
 
 def review_gps_alerts(
@@ -31,13 +30,8 @@ def review_gps_alerts(
         "idle_ratio_pct": [round_half_even(name, 1) for name in ("ping_idle_pct", "idle_ratio_pct")],
         "dist_variance_km": [round_half_even(F.col(km) - F.col("planned_km"), 2) for km in ("actual_km", "clean_km")],
     }
-    ping_idle_pct = F.try_divide("idle_seconds", "active_seconds") * 100
-    measures = (
-        route_actuals(pings)
-        .select("route_id", "actual_km", ping_idle_pct.alias("ping_idle_pct"))
-        .join(time_weighted_actuals(pings).select("route_id", "idle_ratio_pct"), "route_id", "left")
-        .join(despiked_distance(pings).select("route_id", "clean_km"), "route_id", "left")
-    )
+    measures = route_movement(pings).withColumn("ping_idle_pct", F.try_divide("idle_pings", "engine_pings") * 100)
+    measures = measures.withColumn("clean_km", F.when(F.col("points") > 0, F.col("clean_km")))
     reviews = F.array(*(_review(rule, *values[rule.kpi]) for rule in rules if rule.kpi in values))
     measured = join_on(route_counts(orders, routes), measures, ["route_id"])
     return measured.select(*SCOREBOARD_KEY, F.inline(reviews)).where(F.col("verdict").isNotNull())

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 Columns = Mapping[str, str]
 
+# The route id under which trackers and orders report unplanned trips of all stations.
+PLACEHOLDER_ROUTE = "R-UNASSIGNED"
+
 TIME = "timestamp_ntz"
 
 

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import great_circle_km
-from kerbside.functions.numbers import is_finite, percent, total
+from kerbside.functions.geo import great_circle_km, has_coordinates, is_valid_position
+from kerbside.functions.numbers import flag, is_finite, percent, sums
 from kerbside.functions.times import hours_between, seconds_between
-from kerbside.tracks.pings import (
-    first_per_time,
-    is_engine_on,
-    is_idling,
-    placed_pings,
-    runs_of,
-    time_order,
-    timed_pings,
-)
+from kerbside.kpis.actuals import path_order
+from kerbside.tracks.pings import is_engine_on, is_idling, placed_pings, runs_of, time_order, timed_pings
 
 MAX_STEP_SECONDS = 15 * 60
 MAX_SPEED_KMH = 130.0
 
+_PING = ("ts", "lat", "lon", "speed_kmh", "idle_flag", "engine_on")
+_STEPS = ("lasts", "leg", "is_point", "raw_leg", "too_fast_in", "too_fast_out", "clean_leg")
+
 
 def idle_episodes(
     pings: DataFrame, min_seconds: float = 5 * 60, max_step_seconds: float = MAX_STEP_SECONDS
@@ -42,49 +38,111 @@ def time_weighted_actuals(pings: DataFrame, max_step_seconds: float = MAX_STEP_S
 
     No ping lasts longer than ``max_step_seconds``: beyond that the signal was lost.
     """
-    timed = timed_pings(pings)
-    stepped = time_order(timed).neighbours(timed, "ts", after="next_ts")
-    lasts = F.least(F.coalesce(seconds_between("ts", "next_ts"), F.lit(0.0)), F.lit(max_step_seconds))
-    weight, speed = F.col("weight"), F.col("speed_kmh")
-    speed_weight = F.when(is_engine_on() & is_finite(speed) & (speed >= 0), weight)
-    active, idle = total(F.when(is_engine_on(), weight)), total(F.when(is_idling(), weight))
-    return (
-        stepped.withColumn("weight", lasts)
-        .groupBy("route_id")
-        .agg(
-            total(weight).alias("tracked_seconds"),
-            active.alias("active_seconds"),
-            idle.alias("idle_seconds"),
-            percent(idle, active).alias("idle_ratio_pct"),
-            F.try_divide(F.sum(speed * speed_weight), F.sum(speed_weight)).alias("mean_speed_kmh"),
-        )
-    )
+    measured = route_movement(timed_pings(pings), max_step_seconds=max_step_seconds)
+    seconds = ("tracked_seconds", "active_seconds", "idle_seconds")
+    return measured.select("route_id", *seconds, "idle_ratio_pct", "mean_speed_kmh")
 
 
 def despiked_distance(pings: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
     """Each route's path length with and without spikes: points that no van could both reach and leave."""
-    placed = placed_pings(pings)
-    order = time_order(placed)
-    point = F.struct("ts", "lat", "lon")
-
-    def km_to(other: str) -> Column:
-        return great_circle_km("lat", "lon", f"{other}.lat", f"{other}.lon")
-
-    too_fast_in = F.col("raw_leg") / hours_between("previous.ts", "ts") > max_speed_kmh
-    too_fast_out = km_to("next") / hours_between("ts", "next.ts") > max_speed_kmh
-    judged = (
-        order.neighbours(first_per_time(placed, order), point, before="previous", after="next")
-        .withColumn("raw_leg", km_to("previous"))
-        .withColumn("is_spike", F.coalesce(too_fast_in & too_fast_out, F.lit(False)))
-    )
-    is_sound = ~F.col("is_spike")
-    return (
-        order.neighbours(judged, F.when(is_sound, point), before="last_sound")
-        .groupBy("route_id")
-        .agg(
-            F.count("*").alias("points"),
-            F.count_if("is_spike").alias("spikes"),
-            total("raw_leg").alias("raw_km"),
-            total(F.when(is_sound, km_to("last_sound"))).alias("clean_km"),
-        )
-    )
+    measured = route_movement(placed_pings(pings), max_speed_kmh=max_speed_kmh)
+    return measured.select("route_id", "points", "spikes", "raw_km", "clean_km")
+
+
+def route_movement(
+    pings: DataFrame, max_step_seconds: float = MAX_STEP_SECONDS, max_speed_kmh: float = MAX_SPEED_KMH
+) -> DataFrame:
+    """Per route, the scoreboard's GPS totals, :func:`time_weighted_actuals` and :func:`despiked_distance`.
+
+    The pings are scanned, shuffled and sorted once. A crowded route is measured slice by slice, and only
+    the few pings at the ends of each slice, whose neighbours lie elsewhere, are measured again together.
+    """
+    routed = pings.where(F.col("route_id").isNotNull()).select("route_id", "seq", *_PING)
+    path, shares = path_order(routed, ["route_id"]), _shares()
+    stepped = _with_steps(path.sliced(routed), path.window, not path.crowded, max_step_seconds, max_speed_kmh)
+    stepped = stepped.withColumns({"actual_start": F.col("ts"), "actual_end": F.col("ts"), **shares})
+    times = F.min("actual_start").alias("actual_start"), F.max("actual_end").alias("actual_end")
+    if path.crowded:
+        # Each inner ping adds its shares to one row per slice, which has no values of its own.
+        of_edges = (F.when(F.col("is_edge"), F.col(name)).alias(name) for name in ("seq", *_PING, *_STEPS))
+        edges = stepped.groupBy(*path.slice_keys, *of_edges).agg(*times, *sums(*shares))
+        whole_route = Window.partitionBy("route_id").orderBy(*path.order)
+        settled = {name: F.when(F.col("seq").isNull(), F.col(name)).otherwise(share) for name, share in shares.items()}
+        stepped = _with_steps(edges, whole_route, True, max_step_seconds, max_speed_kmh).withColumns(settled)
+    ratios = {
+        "idle_ratio_pct": percent("idle_seconds", "active_seconds"),
+        "mean_speed_kmh": F.try_divide("speed_sum", "speed_seconds"),
+    }
+    return stepped.groupBy("route_id").agg(*times, *sums(*shares)).withColumns(ratios).drop("speed_sum", "speed_seconds")
+
+
+def _shares() -> dict[str, Column]:
+    """What one ping adds to each total of its route."""
+    lasts, speed = F.col("lasts"), F.col("speed_kmh")
+    has_speed = is_engine_on() & is_finite(speed) & (speed >= 0)
+    return {
+        "idle_pings": F.col("idle_flag"),
+        "engine_pings": F.col("engine_on"),
+        "actual_km": F.col("leg"),
+        "tracked_seconds": lasts,
+        "active_seconds": F.when(is_engine_on(), lasts),
+        "idle_seconds": F.when(is_idling(), lasts),
+        "speed_seconds": F.when(has_speed, lasts),
+        "speed_sum": F.when(has_speed, speed * lasts),
+        "points": flag(F.col("is_point")),
+        "spikes": flag(F.col("is_point") & F.col("too_fast_in") & F.col("too_fast_out")),
+        "raw_km": F.col("raw_leg"),
+        "clean_km": F.col("clean_leg"),
+    }
+
+
+def _with_steps(
+    pings: DataFrame, along: WindowSpec, is_whole: bool, max_step_seconds: float, max_speed_kmh: float
+) -> DataFrame:
+    """Fill in the ``_STEPS`` that are still null, from each ping's neighbours in the window.
+
+    A point is the first validly placed ping of its time. Unless the window ``is_whole`` route, a step that
+    depends on a ping outside stays null, and ``is_edge`` marks the pings needed to settle it later.
+    """
+
+    def look(name: str, direction: str, value: Column) -> Column:
+        nonlocal pings
+        pings = pings.withColumn(name, value).withColumn(name, F.expr(f"{direction}({name}) IGNORE NULLS").over(along))
+        return F.col(name)
+
+    def settle(name: str, applies: Column, value: Column, default: object) -> Column:
+        nonlocal pings
+        known = [F.col(name)] if name in pings.columns else []
+        fallback = F.lit(default) if is_whole else F.when(~applies, default)
+        pings = pings.withColumn(name, F.coalesce(*known, F.when(applies, value), fallback))
+        return F.col(name)
+
+    def km_to(other: Column) -> Column:
+        return great_circle_km(other["lat"], other["lon"], "lat", "lon")
+
+    is_timed, is_located = F.col("ts").isNotNull(), F.coalesce(has_coordinates(), F.lit(False))
+    is_placed = is_timed & F.coalesce(is_valid_position(), F.lit(False))
+    fix = F.struct("ts", "lat", "lon")
+
+    wait = seconds_between("ts", look("next_ts", "lead", F.col("ts")))
+    settle("lasts", is_timed, F.when(wait > max_step_seconds, max_step_seconds).otherwise(wait), 0.0)
+    settle("leg", is_located, km_to(look("last_located", "lag", F.when(is_located, fix))), 0.0)
+    is_new_time = look("last_placed_ts", "lag", F.when(is_placed, F.col("ts"))) != F.col("ts")
+    is_point = settle("is_point", is_placed, F.coalesce(is_new_time, F.lit(is_whole or None)), False)
+
+    # A neighbour that is itself in doubt hides the ones beyond it, and has no values.
+    as_point = F.when(~is_point.eqNullSafe(False), F.struct(F.when(is_point, fix).alias("fix")))
+    before, after = look("last_point", "lag", as_point)["fix"], look("next_point", "lead", as_point)["fix"]
+    raw_leg = settle("raw_leg", is_point, km_to(before), 0.0)
+    fast_in = settle("too_fast_in", is_point, F.try_divide(raw_leg, hours_between(before["ts"], "ts")) > max_speed_kmh, False)
+    speed_out = F.try_divide(km_to(after), hours_between("ts", after["ts"]))
+    is_sound = is_point & ~(fast_in & settle("too_fast_out", is_point, speed_out > max_speed_kmh, False))
+    as_sound = F.when(~is_sound.eqNullSafe(False), F.struct(F.when(is_sound, fix).alias("fix")))
+    settle("clean_leg", is_sound, km_to(look("last_sound", "lag", as_sound)["fix"]), 0.0)
+    if is_whole:
+        return pings
+
+    is_edge = F.greatest(*(F.col(name).isNull() for name in _STEPS))
+    for number, (direction, kind) in enumerate((("lag", is_timed), ("lead", is_located), ("lead", is_sound))):
+        is_edge |= kind & look(f"another_{number}", direction, F.when(kind, True)).isNull()
+    return pings.withColumn("is_edge", is_edge)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import is_valid_position
 from kerbside.functions.times import seconds_between
-from kerbside.operators.ordering import Ordering
+from kerbside.operators.ordering import SLICE, Ordering
 
 
 def is_engine_on() -> Column:
@@ -35,25 +35,46 @@ def time_order(pings: DataFrame) -> Ordering:
     return Ordering.fit(pings, ["route_id"], ["ts", "seq"])
 
 
-def first_per_time(pings: DataFrame, order: Ordering) -> DataFrame:
-    """Of a route's pings with the same time, keep the one that was logged first."""
-    compared = order.neighbours(pings, "ts", before="previous_ts")
-    return compared.where(~F.col("ts").eqNullSafe(F.col("previous_ts"))).drop("previous_ts")
-
-
 def runs_of(pings: DataFrame, order: Ordering, state: str, max_step_seconds: float | None = None) -> DataFrame:
     """One row per maximal run of a route's consecutive pings with the same non-null ``state``.
 
     A step longer than ``max_step_seconds`` also ends a run. A run has ``route_id``, the state,
-    ``first_seq``, ``first_ts``, ``last_ts`` and ``pings``.
+    ``first_seq``, ``first_ts``, ``last_ts`` and ``pings``. The pings are shuffled once: runs are found
+    within slices, and only those that touch the end of a slice are compared with each other.
     """
-    stepped = order.neighbours(pings, F.struct("ts", state), before="previous")
-    continues = F.col(state) == F.col(f"previous.{state}")
-    if max_step_seconds is not None:
-        continues &= seconds_between("previous.ts", "ts") <= max_step_seconds
-    in_runs = stepped.where(F.col(state).isNotNull())
+
+    def continues(earlier: Column, first_ts: str) -> Column:
+        is_soon = max_step_seconds is None or seconds_between(earlier["ts"], first_ts) <= max_step_seconds
+        return (F.col(state) == earlier[state]) & is_soon
+
+    def named(opens: Column, seq: str) -> Column:
+        return F.last(F.when(opens, F.col(seq)), ignorenulls=True)
+
+    previous = F.col("previous")
+    stepped = order.sliced(pings).withColumn("previous", F.lag(F.struct("ts", state)).over(order.window))
+    at_edge = previous.isNull() | F.lead("seq").over(order.window).isNull() if order.crowded else F.lit(False)
+    runs = (
+        stepped.withColumn("at_edge", at_edge)
+        .where(F.col(state).isNotNull() | F.col("at_edge"))
+        .withColumn("first_seq", named(~continues(previous, "ts").eqNullSafe(True), "seq").over(order.window))
+        .groupBy(*order.slice_keys, state, "first_seq")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("pings"),
+            F.max("at_edge").alias("at_edge"),
+        )
+    )
+    if not order.crowded:
+        return runs.drop("at_edge")
+    along = Window.partitionBy("route_id", "apart").orderBy("first_ts", "first_seq")
+    joins = continues(previous, "first_ts") & (previous[SLICE] != F.col(SLICE))
     return (
-        order.fill_forward(in_runs, F.when(continues, None).otherwise(F.col("seq")), "first_seq")
-        .groupBy("route_id", state, "first_seq")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("pings"))
+        runs.withColumn("apart", F.when(~F.col("at_edge"), F.col("first_seq")))
+        .withColumn("previous", F.lag(F.struct(F.col("last_ts").alias("ts"), state, SLICE)).over(along))
+        .withColumn("first_seq", named(~joins.eqNullSafe(True), "first_seq").over(along))
+        .where(F.col(state).isNotNull())
+        .groupBy("route_id", "apart", state, "first_seq")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("pings").alias("pings"))
+        .drop("apart")
     )

@@ -14,7 +14,8 @@ from kerbside.operators.joins import lookup_join
 from kerbside.operators.nearest import nearest_in_time
 from kerbside.tracks.pings import placed_pings, runs_of, time_order
 
-_MIN_CUBE_KM = 1.0
+# Cubes are from 2^0 km wide up to 2^14 km, which is more than the earth.
+_LEVELS = (0, 14)
 
 
 def delivery_positions(orders: DataFrame, pings: DataFrame, max_seconds: float = 10 * 60) -> DataFrame:
@@ -49,24 +50,28 @@ def fence_visits(pings: DataFrame, stations: DataFrame) -> DataFrame:
 def with_enclosing_station(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the ``station_id`` whose fence holds each valid position; of several, the nearest station's.
 
-    Space is cut into cubes at least as wide as the largest fence radius, and each station is listed
-    under the cubes around it. A position then only meets the few stations listed under its own cube,
-    at the date line and the poles as anywhere else.
+    Fences are classed by the power of two above their radius. For each class, space is cut into cubes that
+    wide, and a station is listed under the cubes around it. A position only meets the stations listed under
+    its own cubes, at the date line and the poles as anywhere else, so a wide fence costs no other one anything.
     """
-    fences = stations.where(is_valid_position() & is_finite("fence_km"))
-    cube_km = max(fences.agg(F.max("fence_km")).first()[0] or 0.0, _MIN_CUBE_KM)
-    corner = [F.floor(axis * (EARTH_RADIUS_KM / cube_km)) for axis in unit_vector()]
+    level = F.least(F.greatest(F.ceil(F.log2("fence_km")), F.lit(_LEVELS[0])), F.lit(_LEVELS[1])).cast("int")
+    fences = stations.where(is_valid_position() & is_finite("fence_km")).withColumn("level", level)
     steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3)])
-    listed = (
-        fences.withColumn("step", F.explode(steps))
-        .groupBy(F.xxhash64(*(axis + F.col("step")[i] for i, axis in enumerate(corner))).alias("cube"))
-        .agg(F.collect_list(F.struct("station_id", "lat", "lon", "fence_km")).alias("fences"))
-    )
 
     def if_inside(fence: Column) -> Column:
         km = great_circle_km("lat", "lon", fence["lat"], fence["lon"])
         return F.when(km <= fence["fence_km"], F.struct(km.alias("km"), fence["station_id"].alias("station_id")))
 
-    nearest = F.array_min(F.transform("fences", if_inside))
-    near = lookup_join(positions.withColumn("cube", F.xxhash64(*corner)), listed, ["cube"], "left")
-    return near.select(*positions.columns, nearest["station_id"].alias("station_id"))
+    near = positions.withColumn("nearest", F.lit(None).cast("struct<km: double, station_id: string>"))
+    for (level,) in fences.select("level").distinct().collect():
+        corner = [F.floor(axis * (EARTH_RADIUS_KM / 2**level)) for axis in unit_vector()]
+        listed = (
+            fences.where(F.col("level") == level)
+            .withColumn("step", F.explode(steps))
+            .groupBy(F.xxhash64(*(axis + F.col("step")[i] for i, axis in enumerate(corner))).alias("cube"))
+            .agg(F.collect_list(F.struct("station_id", "lat", "lon", "fence_km")).alias("fences"))
+        )
+        near = lookup_join(near.withColumn("cube", F.xxhash64(*corner)), listed, ["cube"], "left")
+        nearest = F.least("nearest", F.array_min(F.transform("fences", if_inside)))
+        near = near.select(*positions.columns, nearest.alias("nearest"))
+    return near.select(*positions.columns, "nearest.station_id")

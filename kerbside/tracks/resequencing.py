@@ -6,37 +6,51 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.vectors import arc_km, pairwise_km, unit_vectors
 from kerbside.operators.skew import partitions_for
 
+_TOUR = ["route_id", "day"]
 _RESULT_SCHEMA = (
     "route_id string, day date, stops bigint, driven_km double, visit_order array<bigint>, proposed_km double"
 )
-_MIN_GAIN_SHARE = 0.001
-_LONGEST_LEGS = 200
+MIN_GAIN_SHARE = 0.001
+_FIRST_LEGS_TRIED = 50
+# The masks that spread 32 bits over the even places of 64, after shifts by 16, 8, 4, 2 and 1.
+_SPREAD_MASKS = (0x0000FFFF0000FFFF, 0x00FF00FF00FF00FF, 0x0F0F0F0F0F0F0F0F, 0x3333333333333333, 0x5555555555555555)
 
 
 def resequence_stops(positions: DataFrame, min_stops: int = 3) -> DataFrame:
     """For each route and day, the driven length from stop to stop and a shorter order from the same first stop.
 
-    ``positions`` are delivery positions. Deliveries at the same ping are one stop, so a tour has at
-    most one stop per ping time of its day, however many orders carry its route id.
+    ``positions`` are delivery positions; deliveries at the same ping are one stop. The search starts from
+    the driven order or a space-filling curve, whichever is shorter. For a tour of any size it ends when no
+    reversal of a stretch saves more than ``MIN_GAIN_SHARE`` of the length.
     """
-    stop = F.struct("ping_ts", "ping_seq", "lat", "lon")
-    tours = (
-        positions.where(F.col("ping_seq").isNotNull())
-        .select("route_id", F.to_date("delivered_at").alias("day"), stop.alias("stop"))
+    visited = positions.where(F.col("ping_seq").isNotNull()).withColumn("day", F.to_date("delivered_at"))
+    return (
+        visited.select(*_TOUR, "ping_ts", "ping_seq", "lat", "lon", _z_order().alias("curve"))
         .distinct()
-        .repartition(partitions_for(positions), "route_id", "day")
-        .groupBy("route_id", "day")
-        .agg(F.sort_array(F.collect_list("stop")).alias("stops"))
+        .repartition(partitions_for(positions), *_TOUR)
+        .groupBy(*_TOUR)
+        .agg(F.sort_array(F.collect_list(F.struct("ping_ts", "ping_seq", "lat", "lon", "curve"))).alias("stops"))
         .where(F.size("stops") >= min_stops)
-        .select("route_id", "day", "stops.ping_seq", "stops.lat", "stops.lon")
+        .select(*_TOUR, "stops.ping_seq", "stops.lat", "stops.lon", "stops.curve")
+        .mapInPandas(_propose, _RESULT_SCHEMA)
     )
-    return tours.mapInPandas(_propose, _RESULT_SCHEMA)
+
+
+def _z_order() -> Column:
+    """A position's place along a space-filling curve."""
+    steps = F.lit([[16 >> step, mask] for step, mask in enumerate(_SPREAD_MASKS)])
+
+    def spread(bits: Column, step: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", bits, step[0].cast("int"))).bitwiseAND(step[1])
+
+    north, east = (F.aggregate(steps, F.floor((F.col(axis) + 180) * 2**16), spread) for axis in ("lat", "lon"))
+    return 2 * north + east
 
 
 def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -44,42 +58,40 @@ def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         proposals = []
         for tour in tours.itertuples():
             stops = unit_vectors(tour.lat, tour.lon)
-            starts = (np.arange(len(stops)), _z_order(tour.lat, tour.lon))
-            order = _two_opt(stops, min(starts, key=lambda start: _legs_km(stops[start]).sum()))
-            driven_km, proposed_km = _legs_km(stops).sum(), _legs_km(stops[order]).sum()
-            proposals.append((tour.route_id, tour.day, len(order), driven_km, tour.ping_seq[order], proposed_km))
+            starts = (np.arange(len(stops)), np.append(0, 1 + np.argsort(tour.curve[1:], kind="stable")))
+            start = min(starts, key=lambda order: _length_km(stops[order]))
+            order = start[_two_opt(stops[start])]
+            lengths = _length_km(stops), _length_km(stops[order])
+            proposals.append((tour.route_id, tour.day, len(order), lengths[0], tour.ping_seq[order], lengths[1]))
         yield pd.DataFrame(proposals)
 
 
-def _legs_km(path: np.ndarray) -> np.ndarray:
-    return arc_km(path[:-1], path[1:])
-
-
-def _z_order(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """The first stop, then the others along a space-filling curve: a quick, fair start."""
-    bits = np.arange(25)
-    north, east = (((degrees[:, None] + 180) * 2**16).astype(np.int64) >> bits & 1 for degrees in (lat, lon))
-    interleaved = (2 * north + east) @ 4**bits
-    return np.append(0, 1 + np.argsort(interleaved[1:], kind="stable"))
+def _length_km(path: np.ndarray) -> float:
+    return arc_km(path[:-1], path[1:]).sum()
 
 
-def _two_opt(stops: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Reverse the stretch that saves most, until no reversal saves ``_MIN_GAIN_SHARE`` of the path.
+def _two_opt(stops: np.ndarray) -> np.ndarray:
+    """Reverse the stretch that saves most, until no reversal saves enough.
 
-    A reversal saves at most twice the shorter leg that it cuts. To save 1% it must cut legs of over
-    0.5% each, so trying the 200 longest finds every such move, and a step is linear in the stops.
+    A reversal saves at most twice the shorter leg that it cuts, which rules out the short legs. The longest
+    are tried first, and all that are not ruled out before the search ends.
     """
-    while len(order) > 2:
-        path = stops[order]
-        legs = _legs_km(path)
-        cut = np.sort(np.argpartition(-legs, min(_LONGEST_LEGS, len(legs)) - 1)[:_LONGEST_LEGS])
-        starts, ends, lengths = path[cut], path[cut + 1], legs[cut]
-        between = lengths[:, None] + lengths - pairwise_km(starts) - pairwise_km(ends)
-        to_the_end = lengths - arc_km(starts, path[-1])
-        gains = np.column_stack([np.triu(between, 1), to_the_end])
+    order, tried = np.arange(len(stops)), _FIRST_LEGS_TRIED
+    while True:
+        exits, entries = stops[order[:-1]], stops[order[1:]]
+        legs = arc_km(exits, entries)
+        least_gain = MIN_GAIN_SHARE * legs.sum()
+        candidates = np.count_nonzero(legs > least_gain / 2)
+        if not candidates:
+            return order
+        cut = np.sort(np.argsort(-legs, kind="stable")[: min(tried, candidates)])
+        between = legs[cut, None] + legs[cut] - pairwise_km(exits[cut]) - pairwise_km(entries[cut])
+        gains = np.column_stack([np.triu(between, 1), legs[cut] - arc_km(exits[cut], stops[order[-1]])])
         first, last = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[first, last] <= _MIN_GAIN_SHARE * legs.sum():
-            break
-        stretch = slice(cut[first] + 1, cut[last] + 1 if last < len(cut) else None)
-        order[stretch] = order[stretch][::-1]
-    return order
+        if gains[first, last] > least_gain:
+            stretch = slice(cut[first] + 1, cut[last] + 1 if last < len(cut) else None)
+            order[stretch], tried = order[stretch][::-1], _FIRST_LEGS_TRIED
+        elif tried < candidates:
+            tried *= 3
+        else:
+            return order

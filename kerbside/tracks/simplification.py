@@ -1,52 +1,103 @@
-"""Thin GPS traces for maps and storage while keeping their shape."""
+"""Thin GPS traces for maps and storage while keeping their shape.
+
+The method is Douglas-Peucker: a span with a point too far from its chord is split at its worst point.
+Here the worst point is the farthest, slightly discounted towards the span's ends in time. That keeps
+about as few points, and stops a zigzag from shedding one point per pass, which would take quadratic work.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.vectors import km_from_arc, unit_vectors
-from kerbside.tracks.pings import first_per_time, placed_pings, time_order
+from kerbside.operators.joins import lookup_join
+from kerbside.operators.skew import CrowdedGroups, max_group_rows
+from kerbside.sources.storage import checkpoint, staged
+from kerbside.tracks.pings import placed_pings
 
+_FIX = ["seq", "ts", "lat", "lon"]
 _POINT = ["seq", "route_id", "ts", "lat", "lon"]
-_FREE_SPLITS = 20
+_SPAN = ["route_id", "span"]
+_MIDWAY_POWER = 0.05
 
 
 def simplify_traces(pings: DataFrame, tolerance_km: float = 0.05) -> DataFrame:
     """The points of each route and day that keep every other point within ``tolerance_km`` of the line.
 
-    Spark brings each trace together in time order, and tasks run Douglas-Peucker on whole batches of
-    traces at once. A crowded route is thinned slice by slice, which keeps two more points per slice.
+    Tasks thin whole batches of traces at once. For a trace that is too long for one task, Spark makes the
+    first splits by the same rule, so the result does not depend on which traces count as too long.
     """
     placed = placed_pings(pings).select(*_POINT)
-    order = time_order(placed)
-    points = first_per_time(order.sliced(placed).repartition(*order.slice_keys), order)
-    day = F.to_date("ts")
-    traces = (
-        points.withColumn("opens_trace", ~day.eqNullSafe(F.lag(day).over(order.window)))
-        .sortWithinPartitions(*order.slice_keys, *order.order)
-        .select(*_POINT, "opens_trace")
+    spans = placed.withColumns({"span": F.to_date("ts").cast("timestamp_ntz"), "is_shared_end": F.lit(False)})
+    if crowded := CrowdedGroups.find(spans, _SPAN):
+        parts = _spans_that_fit(spans.where(crowded.contain_row()), tolerance_km)
+        spans = reduce(DataFrame.unionByName, parts, spans.where(~crowded.contain_row()))
+    previous = F.lag("ts").over(Window.partitionBy(*_SPAN).orderBy("ts", "seq"))
+    points = (
+        spans.withColumn("previous", previous)
+        .where(~F.col("ts").eqNullSafe(F.col("previous")))
+        .sortWithinPartitions(*_SPAN, "ts", "seq")
+        .select(*_POINT, "is_shared_end", F.col("previous").isNull().alias("opens_span"))
     )
-    return traces.mapInArrow(partial(_simplify_batches, tolerance_km), placed.schema)
+    return points.mapInArrow(partial(_simplify_batches, tolerance_km), placed.schema)
+
+
+def _spans_that_fit(traces: DataFrame, tolerance_km: float) -> Iterator[DataFrame]:
+    """Split traces by one aggregate per pass, and yield the spans, with both ends, that are tight or fit a task."""
+
+    @F.arrow_udf("km double, badness double")
+    def judge(point: pa.Array, start: pa.Array, end: pa.Array) -> pa.Array:
+        places, times = zip(*(_places_and_times(pa.Table.from_struct_array(fix)) for fix in (point, start, end)))
+        return pa.StructArray.from_arrays(_offsets(places, times), ["km", "badness"])
+
+    points = traces.groupBy(*_SPAN, "ts").agg(F.min_by(F.struct(*_FIX), "seq").alias("point"))
+    points = checkpoint(points)
+    ends = points.groupBy(*_SPAN).agg(F.min_by("point", "ts").alias("start"), F.max_by("point", "ts").alias("end"))
+    ends = checkpoint(ends)
+    # A span holds its start but not its end, so the last point of a trace makes a span of its own.
+    yield ends.select("route_id", "end.*", F.col("end.ts").alias("span"), F.lit(False).alias("is_shared_end"))
+    points = lookup_join(points, ends, _SPAN).where(F.col("ts") < F.col("end.ts"))
+    while True:
+        points = points.select("route_id", F.col("start.ts").alias("span"), "ts", "point", "start", "end")
+        points = staged(points, "spans")
+        verdicts = points.withColumn("offset", judge("point", "start", "end")).groupBy(*_SPAN)
+        verdicts = verdicts.agg(
+            (F.max("offset.km") > tolerance_km).alias("is_loose"),
+            (F.count("*") <= max_group_rows(traces.sparkSession)).alias("fits"),
+            F.min_by("point", F.struct(-F.col("offset.badness"), "ts")).alias("worst"),
+        )
+        verdicts = staged(verdicts, "spans")
+        points = lookup_join(points, verdicts, _SPAN)
+
+        is_open, is_start = F.col("is_loose") & ~F.col("fits"), F.col("ts") == F.col("span")
+        fixes = F.posexplode(F.array_compact(F.array("point", F.when(is_start, F.col("end")))))
+        settled = points.where(~is_open & (F.col("is_loose") | is_start)).select(*_SPAN, fixes)
+        yield settled.select(*_SPAN, "col.*", (F.col("pos") == 1).alias("is_shared_end"))
+        if verdicts.where(is_open).isEmpty():
+            return
+        is_before = F.col("ts") < F.col("worst.ts")
+        start = F.when(is_before, F.col("start")).otherwise(F.col("worst"))
+        end = F.when(is_before, F.col("worst")).otherwise(F.col("end"))
+        points = points.where(is_open).withColumns({"start": start, "end": end})
 
 
 def _simplify_batches(tolerance_km: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for traces in _whole_traces(batches):
-        points = unit_vectors(traces["lat"].to_numpy(), traces["lon"].to_numpy())
-        kept = _douglas_peucker(points, traces["opens_trace"].to_numpy(), tolerance_km)
-        yield from traces.select(_POINT).filter(kept).to_batches()
+    for spans in _whole_spans(batches):
+        kept = _douglas_peucker(*_places_and_times(spans), spans["opens_span"].to_numpy(), tolerance_km)
+        yield from spans.select(_POINT).filter(kept & ~spans["is_shared_end"].to_numpy()).to_batches()
 
 
-def _whole_traces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches so that no trace is cut."""
+def _whole_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches so that no span is cut."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        openings = np.flatnonzero(batch["opens_trace"].to_numpy(zero_copy_only=False))
+        openings = np.flatnonzero(batch["opens_span"].to_numpy(zero_copy_only=False))
         if openings.size and openings[-1] > 0:
             yield pa.Table.from_batches([*held, batch[: openings[-1]]])
             held = [batch[openings[-1] :]]
@@ -56,28 +107,30 @@ def _whole_traces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _douglas_peucker(points: np.ndarray, opens_trace: np.ndarray, tolerance_km: float) -> np.ndarray:
-    """Which points to keep. Each pass splits every span that is still too loose at its farthest point.
+def _places_and_times(fixes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return unit_vectors(fixes["lat"].to_numpy(), fixes["lon"].to_numpy()), fixes["ts"].cast(pa.int64()).to_numpy()
 
-    After ``_FREE_SPLITS`` passes a span is split within its middle half, so that a zigzag which sheds
-    one point per pass cannot make the work quadratic.
-    """
-    kept = opens_trace | np.roll(opens_trace, -1)
+
+def _offsets(places: tuple[np.ndarray, ...], times: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """From points and the starts and ends of their spans: the distance from the chord, plain and discounted."""
+    km, (time, start, end) = km_from_arc(*places), times
+    return km, km * (np.minimum(time - start, end - time) / (end - start)) ** _MIDWAY_POWER
+
+
+def _douglas_peucker(places: np.ndarray, times: np.ndarray, opens_span: np.ndarray, tolerance_km: float) -> np.ndarray:
+    """Which points to keep. Each pass splits every span that is still too loose; of equals, at the earliest."""
+    kept = opens_span | np.roll(opens_span, -1)
     undecided = np.flatnonzero(~kept)
-    passes = 0
     while undecided.size:
         anchors = np.flatnonzero(kept)
         slot = np.searchsorted(anchors, undecided)
-        start, end = anchors[slot - 1], anchors[slot]
-        km = km_from_arc(points[undecided], points[start], points[end])
+        rows = (undecided, anchors[slot - 1], anchors[slot])
+        km, badness = _offsets(tuple(places[row] for row in rows), tuple(times[row] for row in rows))
 
-        opens_span = np.diff(slot, prepend=-1) > 0
-        span, span_firsts = np.cumsum(opens_span) - 1, np.flatnonzero(opens_span)
+        is_first = np.diff(slot, prepend=-1) > 0
+        span, span_firsts = np.cumsum(is_first) - 1, np.flatnonzero(is_first)
         is_loose = np.maximum.reduceat(km, span_firsts)[span] > tolerance_km
-        if passes >= _FREE_SPLITS:
-            km = np.where(np.minimum(undecided - start, end - undecided) >= (end - start) // 4, km, -1.0)
-        farthest = np.flatnonzero(is_loose & (km == np.maximum.reduceat(km, span_firsts)[span]))
-        kept[undecided[farthest[np.diff(span[farthest], prepend=-1) > 0]]] = True
+        worst = np.flatnonzero(is_loose & (badness == np.maximum.reduceat(badness, span_firsts)[span]))
+        kept[undecided[worst[np.diff(span[worst], prepend=-1) > 0]]] = True
         undecided = undecided[is_loose & ~kept[undecided]]
-        passes += 1
     return kept

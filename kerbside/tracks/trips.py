@@ -1,45 +1,51 @@
 """Split pings that many vans logged under one route id into the trips of single vans.
 
-Two things tell vans apart: a van cannot jump, and its tracker keeps a beat, pinging at the same
-second of the minute all day. A piece of track is therefore continued by the nearest piece that starts
-a whole number of minutes after it ends, within driving range.
+A ping is followed by the nearest one, in time and place, that its van could have reached. Where vans
+share a road that is not enough, so a tracker's beat breaks the tie: a run of evenly spaced pings that is
+too long to be chance belongs to one van. Beats are learnt from the pings, and none is assumed.
 
-Every ping starts as a piece. Pieces are linked inside blocks of time and space, then again inside
-larger, shifted blocks, which mends the trips that a block border cut. A crowded block is sliced.
-The links are a best guess, and a few of them can depend on where blocks and slices were cut.
+Time and space are cut into fixed blocks, whatever the size of the input. A block also sees a margin of
+its neighbours, and a link across a border stands if the blocks on both sides make it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import EARTH_RADIUS_KM, unit_vector
+from kerbside.functions.geo import EARTH_RADIUS_KM, is_valid_position, unit_vector
+from kerbside.functions.numbers import total
 from kerbside.functions.times import epoch_seconds, hours_between
 from kerbside.functions.vectors import arc_km, unit_vectors
-from kerbside.operators.joins import join_on, salted_join
-from kerbside.operators.ordering import Ordering
+from kerbside.operators.joins import salted_join
 from kerbside.operators.skew import partitions_for
-from kerbside.sources.storage import checkpoint
+from kerbside.sources.schemas import PLACEHOLDER_ROUTE
+from kerbside.sources.storage import staged
 from kerbside.tracks.movement import MAX_SPEED_KMH
-from kerbside.tracks.pings import placed_pings
-
-PLACEHOLDER_ROUTE = "R-UNASSIGNED"
 
 _FIX = ["ts", "lat", "lon"]
-# The blocks of the first level; each later level's are four times as long and as wide.
-_BLOCK_DAYS = 2
-_BLOCK_KM = 500
-_DISTRICT_KM = 50
+_LINKED = (
+    "fix long, ts timestamp_ntz, lat double, lon double, pings long, piece long, previous long, next long, km double"
+)
 
-_TRACKER_MINUTES = (1, 5, 10)
+_KM_PER_SECOND = MAX_SPEED_KMH / 3600
+_NOISE_KM = 0.2
 _JITTER_SECONDS = 3
-_MAX_SILENCE_MINUTES = 120
+_MAX_INTERVAL_SECONDS = 20 * 60
+_MAX_SILENCE_SECONDS = 2 * 3600
+_MAX_LEG_KM = 25
+# The size and the margin of a block.
+_BLOCK_SECONDS = (12 * 3600, 2.5 * 3600)
+_BLOCK_KM = (200, 30)
+
+_MIN_TRACK_POINTS = 6
+_CHANCE_OF_A_TRACK = 1e-6
 _MIN_TRIP_POINTS = 3
 
 
@@ -51,183 +57,179 @@ class Trips(NamedTuple):
 
 
 def split_into_trips(pings: DataFrame, route_id: str = PLACEHOLDER_ROUTE) -> Trips:
-    """Assign every ping of a shared route id that has a time and a valid position to one trip.
+    """Account for every ping of a shared route id.
 
-    A trip is named by the ``seq`` of its first ping. Pings that fit no track, such as GPS spikes,
-    stay as tiny trips marked ``is_stray``.
+    A trip is named by the ``seq`` of its first ping. Pings that fit no track, such as GPS spikes, stay as
+    tiny trips marked ``is_stray``. Those without a time or a valid position share a stray row without an id.
     """
-    shared = placed_pings(pings).where(F.col("route_id") == route_id).select("seq", *_FIX)
-    pieces = shared.groupBy(*_FIX).agg(F.min("seq").alias("piece_id"), F.count("*").alias("pings"))
-    pieces = pieces.select(
-        "piece_id",
-        *(F.col(name).alias(f"{end}_{name}") for end in ("start", "end") for name in _FIX),
-        "pings",
-        F.lit(1).cast("long").alias("points"),
-        F.lit(0.0).alias("km"),
-        F.lit(0).alias("beat"),
-    )
-    levels: list[DataFrame] = []
-    for link in (_follow_beats, _bridge_short_gaps, _bridge_long_gaps):
-        # Slices cut tracks too, so a step that needed them is repeated for as long as it joins pieces.
-        is_mending = True
-        while is_mending:
-            linked, was_sliced = _link_within_blocks(pieces, link, len(levels))
-            levels.append(linked)
-            pieces = _merge_linked(linked)
-            is_mending = was_sliced and pieces.count() < 0.99 * linked.count()
-    return Trips(_describe(pieces), _trip_of_pings(shared, levels))
-
-
-def _link_within_blocks(
-    pieces: DataFrame, link: Callable[[pd.DataFrame], pd.DataFrame], level: int
-) -> tuple[DataFrame, bool]:
-    """The pieces with the ``trip_id`` of their chain, and whether any block had to be sliced."""
-    # Steps of the golden ratio keep each level's borders well away from those of the levels before.
-    growth, shift = 4**level, 0.618 * (level + 1) % 1
-    place_km = [axis * EARTH_RADIUS_KM for axis in unit_vector("start_lat", "start_lon")]
-    in_blocks = [epoch_seconds("start_ts") / (_BLOCK_DAYS * 24 * 3600), *(km / _BLOCK_KM for km in place_km)]
-    blocked = pieces.withColumn("block", F.xxhash64(*(F.floor(axis / growth + shift) for axis in in_blocks)))
-
-    # Slices follow district and second of the minute, which keeps most pieces of one van together.
-    district = (F.floor(km / _DISTRICT_KM + shift) for km in place_km)
-    phase = F.floor(F.second("start_ts") / 20 + shift) % 3
-    order = Ordering.fit(blocked, ["block"], [*district, phase, "start_ts", "piece_id"])
-    sliced = order.sliced(blocked).withColumn("trip_id", F.col("piece_id"))
-    blocks = sliced.repartition(partitions_for(pieces), *order.slice_keys).groupBy(*order.slice_keys)
-    return checkpoint(blocks.applyInPandas(link, sliced.schema)), bool(order.crowded)
-
-
-def _merge_linked(linked: DataFrame) -> DataFrame:
-    return linked.groupBy(F.col("trip_id").alias("piece_id")).agg(
-        *(F.min_by(f"start_{name}", "start_ts").alias(f"start_{name}") for name in _FIX),
-        *(F.max_by(f"end_{name}", "end_ts").alias(f"end_{name}") for name in _FIX),
-        *(F.sum(name).alias(name) for name in ("pings", "points", "km")),
-        F.max("beat").alias("beat"),
+    shared = pings.where(F.col("route_id") == route_id).select("seq", *_FIX)
+    is_placed = F.coalesce(F.col("ts").isNotNull() & is_valid_position(), F.lit(False))
+    fixes = shared.where(is_placed).groupBy(*_FIX).agg(F.min("seq").alias("fix"), F.count("*").alias("pings"))
+    blocks = _in_blocks(fixes).repartition(partitions_for(pings), "block").groupBy("block")
+    fixes = _with_trips(staged(blocks.applyInArrow(_link_block, _LINKED), "trip-links"))
+    unplaced = shared.where(~is_placed).select(F.lit(1).cast("long").alias("pings"))
+    summary = _describe(fixes.unionByName(unplaced, allowMissingColumns=True))
+    return Trips(summary, salted_join(shared, fixes.select(*_FIX, "trip_id"), _FIX, "left").select("seq", "trip_id"))
+
+
+def _in_blocks(fixes: DataFrame) -> DataFrame:
+    """Each fix under its own ``block``, where it ``is_home``, and under those in whose margin it lies."""
+    axes = [(F.col("seconds"), *_BLOCK_SECONDS), *((axis * EARTH_RADIUS_KM, *_BLOCK_KM) for axis in unit_vector())]
+    fixes = fixes.withColumns({"seconds": epoch_seconds("ts"), "block": F.lit(0), "is_home": F.lit(True)})
+    for value, size, margin in axes:
+        cells = F.sequence(F.floor((value - margin) / size), F.floor((value + margin) / size))
+        is_home = F.col("is_home") & (F.col("cell") == F.floor(value / size))
+        fixes = fixes.withColumn("cell", F.explode(cells))
+        fixes = fixes.withColumns({"block": F.xxhash64("block", "cell"), "is_home": is_home})
+    return fixes
+
+
+def _with_trips(linked: DataFrame) -> DataFrame:
+    """Add ``trip_id`` by following the links between pieces, twice as far in each round."""
+    entries = linked.where(F.col("fix") == F.col("piece")).select("previous", "piece").dropna()
+    exits = linked.select(F.col("fix").alias("previous"), F.col("piece").alias("trip_id"), F.col("next").alias("piece"))
+    earlier = staged(entries.join(exits, ["previous", "piece"]).select("piece", "trip_id"), "trip-pieces")
+    while True:
+        hopped = earlier.join(earlier.toDF("trip_id", "further"), "trip_id", "left")
+        if hopped.where(F.col("further").isNotNull()).isEmpty():
+            return linked.join(earlier, "piece", "left").withColumn("trip_id", F.coalesce("trip_id", "piece"))
+        earlier = staged(hopped.select("piece", F.coalesce("further", "trip_id").alias("trip_id")), "trip-pieces")
+
+
+def _describe(fixes: DataFrame) -> DataFrame:
+    in_time = F.struct("ts", "fix")
+    return fixes.groupBy("trip_id").agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        hours_between(F.min("ts"), F.max("ts")).alias("duration_hours"),
+        total(F.when(F.col("fix") != F.col("trip_id"), F.col("km"))).alias("distance_km"),
+        F.sum("pings").alias("pings"),
+        *(F.min_by(axis, in_time).alias(f"start_{axis}") for axis in ("lat", "lon")),
+        *(F.max_by(axis, in_time).alias(f"end_{axis}") for axis in ("lat", "lon")),
+        (F.count("fix") < _MIN_TRIP_POINTS).alias("is_stray"),
     )
 
 
-def _describe(trips: DataFrame) -> DataFrame:
-    return trips.select(
-        F.col("piece_id").alias("trip_id"),
-        F.col("start_ts").alias("started_at"),
-        F.col("end_ts").alias("ended_at"),
-        hours_between("start_ts", "end_ts").alias("duration_hours"),
-        F.col("km").alias("distance_km"),
-        "pings",
-        "start_lat",
-        "start_lon",
-        "end_lat",
-        "end_lon",
-        (F.col("points") < _MIN_TRIP_POINTS).alias("is_stray"),
-    )
-
-
-def _trip_of_pings(shared: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    fixes = levels[0].select(*(F.col(f"start_{name}").alias(name) for name in _FIX), "trip_id")
-    for linked in levels[1:]:
-        as_pieces = fixes.withColumnRenamed("trip_id", "piece_id")
-        fixes = join_on(as_pieces, linked.select("piece_id", "trip_id"), ["piece_id"]).drop("piece_id")
-    return salted_join(shared, fixes, _FIX).select("seq", "trip_id")
-
-
-def _follow_beats(block: pd.DataFrame) -> pd.DataFrame:
-    """Chain pieces that are exactly one tracker interval apart. A chain that stays short is chance."""
-    chains = _Chains(block)
-    for minutes in _TRACKER_MINUTES:
-        is_free = np.isin(chains.beat, (0, minutes))
-        chains.link(is_free, *_on_beat(minutes))
-        is_track = chains.points() >= _MIN_TRIP_POINTS
-        chains.beat[is_free & is_track] = minutes
-        chains.unlink(~is_track)
-    return chains.labelled_pieces()
+def _link_block(block: pa.Table) -> pa.Table:
+    """The home fixes with the first fix of their ``piece``, their leg, and their links to other blocks' fixes."""
+    block = block.sort_by([("seconds", "ascending"), ("fix", "ascending")])
+    ids, is_home = block["fix"].to_numpy(), block["is_home"].to_numpy()
+    chains = _Chains(block["seconds"].to_numpy(), unit_vectors(block["lat"].to_numpy(), block["lon"].to_numpy()))
+    if is_home.any():
+        chains.link_all()
+    own, previous, following = chains.own, chains.previous, chains.following()
+    columns = {
+        "piece": ids[_heads(np.where(is_home[previous], previous, own))],
+        "previous": pa.array(ids[previous], mask=is_home[previous]),
+        "next": pa.array(ids[following], mask=is_home[following]),
+        "km": chains.km(previous, own),
+    }
+    return pa.table({**{name: block[name] for name in ("fix", *_FIX, "pings")}, **columns}).filter(is_home)
 
 
-def _bridge_short_gaps(block: pd.DataFrame) -> pd.DataFrame:
-    """Chain pieces across a few lost or faulty pings, shortest gap first."""
-    chains = _Chains(block)
-    for minutes in range(1, 2 * max(_TRACKER_MINUTES) + 1):
-        chains.link(chains.is_due_after(minutes), *_on_beat(minutes))
-        # A tracker that repeats a time stamp ends one chain at the very moment that it starts the next.
-        chains.link(chains.points() > 1, 0, 0)
-    return chains.labelled_pieces()
-
-
-def _bridge_long_gaps(block: pd.DataFrame) -> pd.DataFrame:
-    """Chain pieces across a lost signal. This comes last, lest it jump over a piece that lies in another block."""
-    chains = _Chains(block)
-    for minutes in range(1, _MAX_SILENCE_MINUTES + 1):
-        chains.link(chains.is_due_after(minutes), *_on_beat(minutes))
-    # Pings that found no beat at all may be from a tracker without one: range alone links those.
-    is_beatless = chains.beat == 0
-    for seconds in range(1, max(_TRACKER_MINUTES) * 60, 20):
-        chains.link(is_beatless, seconds, seconds + 20)
-    return chains.labelled_pieces()
-
-
-def _on_beat(minutes: int) -> tuple[int, int]:
-    return minutes * 60 - _JITTER_SECONDS, minutes * 60 + _JITTER_SECONDS
+def _heads(previous: np.ndarray) -> np.ndarray:
+    while not np.array_equal(previous, previous[previous]):
+        previous = previous[previous]
+    return previous
 
 
 class _Chains:
-    """Links between the pieces of one block. A piece that continues no other is its own ``previous``."""
-
-    def __init__(self, block: pd.DataFrame):
-        pieces = self._pieces = block.sort_values(["start_ts", "piece_id"], ignore_index=True)
-        self._start_time, self._end_time = (
-            (pieces[name] - pieces["start_ts"][0]).dt.total_seconds().to_numpy() for name in ("start_ts", "end_ts")
-        )
-        self._start = unit_vectors(pieces["start_lat"].to_numpy(), pieces["start_lon"].to_numpy())
-        self._end = unit_vectors(pieces["end_lat"].to_numpy(), pieces["end_lon"].to_numpy())
-        self._own = np.arange(len(pieces))
-        self._previous = self._own.copy()
-        self.beat = pieces["beat"].to_numpy().copy()
-
-    def link(self, among: np.ndarray, min_seconds: int, max_seconds: int) -> None:
-        """Link loose ends to loose starts of no other beat that follow within a range of time, nearest first."""
+    """Links between a block's fixes, given in time order. A fix that follows no other is its own ``previous``."""
+
+    def __init__(self, seconds: np.ndarray, places: np.ndarray):
+        self._seconds, self._places = seconds, places
+        self.own = np.arange(len(seconds))
+        self.previous = self.own.copy()
+        self._beat, self._beats_seen = np.zeros(len(seconds)), np.zeros(len(seconds))
+
+    def km(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The distances between fixes."""
+        return arc_km(self._places[first], self._places[second])
+
+    def following(self) -> np.ndarray:
+        """The fix after each one, or itself."""
+        following, continues = self.own.copy(), self.previous != self.own
+        following[self.previous[continues]] = self.own[continues]
+        return following
+
+    def link_all(self) -> None:
+        """Find tracks, shortest beat first; continue them across lost pings; then link what is left by nearness."""
+        gap = _JITTER_SECONDS
+        while gap <= _MAX_INTERVAL_SECONDS:
+            self._find_tracks(gap)
+            loose = self._seconds[self._beat == 0]
+            next_gaps = np.append(loose, np.inf)[np.searchsorted(loose, loose + gap, side="right")] - loose
+            gap = max(gap + _JITTER_SECONDS, next_gaps.min(initial=np.inf))
+        for among in (np.flatnonzero(self._beat), self.own):
+            self._link(among, 0, _MAX_SILENCE_SECONDS, self._keeps_the_beat)
+            self._take_in_extra_pings()
+        self._link(self.own, 0, _MAX_INTERVAL_SECONDS)
+
+    def _find_tracks(self, gap: float) -> None:
+        """Keep the chains of one gap that are too long to be chance, given how many pings they pass over."""
+        loose = np.flatnonzero(self._beat == 0)
+        self._link(loose, gap - _JITTER_SECONDS, gap + _JITTER_SECONDS)
+        head = _heads(self.previous)[loose]
+        links = np.bincount(head)[head] - 1
+        is_track = links + 1 >= _MIN_TRACK_POINTS
+        if is_track.any():
+            passed = np.bincount(self._passed_on_the_way(loose[is_track])[0], minlength=len(self.own))
+            per_link = np.bincount(head, passed[loose])[head] / np.maximum(links, 1)
+            luck = np.minimum((per_link + 1) * (2 * _JITTER_SECONDS + 1) / gap, 1)
+            is_track &= links * np.log(luck) <= math.log(_CHANCE_OF_A_TRACK)
+            span = np.bincount(head, self._seconds[loose] - self._seconds[self.previous[loose]])[head]
+            self._beat[loose], self._beats_seen[loose] = is_track * span / np.maximum(links, 1), is_track * links
+        self.previous[self._beat == 0] = self.own[self._beat == 0]
+
+    def _keeps_the_beat(self, end: np.ndarray, start: np.ndarray) -> np.ndarray:
+        surer = np.where(self._beats_seen[end] >= self._beats_seen[start], end, start)
+        gap, beat = self._seconds[start] - self._seconds[end], self._beat[surer]
+        beats = np.rint(gap / np.maximum(beat, 1))
+        is_due = np.abs(gap - beats * beat) <= _JITTER_SECONDS * (1 + beats / np.maximum(self._beats_seen[surer], 1))
+        agree = np.abs(self._beat[end] - self._beat[start]) <= _JITTER_SECONDS
+        is_lone_ping = (self._beat[end] * self._beat[start] == 0) & (gap <= _MAX_INTERVAL_SECONDS)
+        return (beat > 0) & is_due & (agree | is_lone_ping)
+
+    def _take_in_extra_pings(self) -> None:
+        """Insert the lone fixes that lie on the way of a link, such as those a tracker sends off its beat."""
         while True:
-            continues = self._previous != self._own
-            ends = np.setdiff1d(self._own[among], self._previous[continues], assume_unique=True)
-            starts = self._own[among & ~continues]
-            first = np.searchsorted(self._start_time[starts], self._end_time[ends] + min_seconds)
-            stop = np.searchsorted(self._start_time[starts], self._end_time[ends] + max_seconds, side="right")
-
-            best, best_km = np.full(len(ends), -1), np.full(len(ends), MAX_SPEED_KMH * max(max_seconds, 60) / 3600)
-            for offset in range((stop - first).max(initial=0)):
-                seeking = np.flatnonzero(first + offset < stop)
-                end, start = ends[seeking], starts[first[seeking] + offset]
-                km = arc_km(self._end[end], self._start[start])
-                beats_agree = (self.beat[end] == self.beat[start]) | (self.beat[end] * self.beat[start] == 0)
-                better = beats_agree & (km < best_km[seeking])
-                best[seeking[better]], best_km[seeking[better]] = start[better], km[better]
-
-            bids = np.flatnonzero(best >= 0)
-            if not bids.size:
+            end, extra = self._passed_on_the_way(self.own)
+            is_lone = ((self.previous == self.own) & (self.following() == self.own))[extra]
+            extra, first = np.unique(extra[is_lone], return_index=True)
+            end, first = np.unique(end[is_lone][first], return_index=True)
+            if not end.size:
                 return
-            bids = bids[np.argsort(best_km[bids], kind="stable")]
+            self.previous[extra[first]], self.previous[end] = self.previous[end], extra[first]
+
+    def _passed_on_the_way(self, ends: np.ndarray) -> np.ndarray:
+        """Two rows: ends of links, and fixes that lie between such a link's ends in both time and place."""
+        found, between = [np.zeros((2, 0), int)], self.previous[ends] + 1
+        while (inside := between < ends).any():
+            ends, between = ends[inside], between[inside]
+            starts = self.previous[ends]
+            detour = self.km(starts, between) + self.km(between, ends) - 1.5 * self.km(starts, ends)
+            found.append(np.stack([ends, between])[:, detour <= _NOISE_KM])
+            between = between + 1
+        return np.concatenate(found, axis=1)
+
+    def _link(self, among: np.ndarray, min_seconds: float, max_seconds: float, allows: Callable | None = None) -> None:
+        """Link loose ends to the loose starts that they can reach within a range of time, nearest first."""
+        while True:
+            ends, starts = among[self.following()[among] == among], among[self.previous[among] == among]
+            first = np.searchsorted(self._seconds[starts], self._seconds[ends] + min_seconds)
+            first = np.maximum(first, np.searchsorted(starts, ends, side="right"))
+            best, least, seeking = np.full(len(ends), -1), np.full(len(ends), np.inf), np.arange(len(ends))
+            while (seeking := seeking[first[seeking] < len(starts)]).size:
+                end, start = ends[seeking], starts[first[seeking]]
+                gap, km = self._seconds[start] - self._seconds[end], self.km(end, start)
+                cost, in_range = gap + km / _KM_PER_SECOND, gap <= np.minimum(least[seeking], max_seconds)
+                better = in_range & (cost < least[seeking]) & (allows(end, start) if allows else True)
+                better &= km <= np.minimum(_NOISE_KM + gap * _KM_PER_SECOND, _MAX_LEG_KM)
+                best[seeking[better]], least[seeking[better]] = start[better], cost[better]
+                seeking = seeking[in_range]
+                first[seeking] += 1
+            bids = np.argsort(least, kind="stable")[: np.count_nonzero(best >= 0)]
             won = bids[np.unique(best[bids], return_index=True)[1]]
-            self._previous[best[won]] = ends[won]
-
-    def is_due_after(self, minutes: int) -> np.ndarray:
-        """Which pieces' trackers would ping again after exactly that long."""
-        return minutes % np.maximum(self.beat, 1) == 0
-
-    def unlink(self, among: np.ndarray) -> None:
-        """Let these pieces continue no other."""
-        self._previous[among] = self._own[among]
-
-    def points(self) -> np.ndarray:
-        """For each piece, the number of points in its chain."""
-        heads = self._heads()
-        return np.bincount(heads, self._pieces["points"])[heads]
-
-    def labelled_pieces(self) -> pd.DataFrame:
-        """Each piece with the id of its chain's first piece, and with the leg that leads to it added to ``km``."""
-        legs = np.where(self._previous == self._own, 0.0, arc_km(self._end[self._previous], self._start))
-        ids = self._pieces["piece_id"].to_numpy()
-        return self._pieces.assign(km=self._pieces["km"] + legs, beat=self.beat, trip_id=ids[self._heads()])
-
-    def _heads(self) -> np.ndarray:
-        heads = self._previous
-        while not np.array_equal(heads, heads[heads]):
-            heads = heads[heads]
-        return heads
+            self.previous[best[won]] = ends[won]
+            if len(won) == len(bids):
+                return

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from kerbside.alerts import queries as alerts
 from kerbside.alerts.suppliers import supplier_alerts
 from kerbside.kpis import queries as kpis
-from kerbside.kpis.actuals import path_order
+from kerbside.kpis.actuals import path_order, route_actuals
 from kerbside.operators.joins import BROADCAST_BYTES_SETTING, lookup_join, many_to_many_left_join, salted_join
 from kerbside.operators.skew import GROUP_ROWS_SETTING
 from kerbside.reports import queries as reports
 from kerbside.sources.tables import read_table
 from kerbside.tracks import queries as tracks
+from kerbside.tracks.movement import idle_episodes, route_movement
 from tests.support import settings
 
 ROWS = 300_000
@@ -52,6 +53,13 @@ def test_chained_windows_share_one_shuffle_and_sort(spark, sample_dir, plan_of,
     assert (found.count("Exchange"), found.count("Sort")) == (1, 1)
 
 
+@pytest.mark.parametrize("job", [route_movement, idle_episodes, route_actuals])
+def test_a_crowded_route_costs_no_further_scan_and_only_a_shuffle_of_summaries(either_spark, sample_dir, plan_of, job):
+    plan = plan_of(job(read_table(either_spark, sample_dir, "gps_logs")))
+    assert plan.count(") Scan parquet") == 1
+    assert operators(plan).count("Exchange") == operators(plan).count("Sort") == 1 + ("_slice" in plan)
+
+
 def test_rules_need_no_shuffle(spark, sample_dir, plan_of):
     found = operators(plan_of(supplier_alerts(read_table(spark, sample_dir, "supplier_kpis"))))
     assert (found.count("Scan"), found.count("Exchange")) == (1, 0)

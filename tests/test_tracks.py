@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.kpis.sql import CURRENT_PLANS_SQL
-from kerbside.operators.skew import DEFAULT_GROUP_ROWS, GROUP_ROWS_SETTING
+from kerbside.operators.skew import GROUP_ROWS_SETTING
+from kerbside.sources.schemas import PLACEHOLDER_ROUTE
 from kerbside.sources.tables import read_table
 from kerbside.tracks import queries
 from kerbside.tracks.maps import AreaCoverage
-from kerbside.tracks.resequencing import resequence_stops
+from kerbside.tracks.places import with_enclosing_station
+from kerbside.tracks.resequencing import MIN_GAIN_SHARE, resequence_stops
 from kerbside.tracks.simplification import simplify_traces
 from kerbside.tracks.sql import DELIVERY_POSITIONS_SQL, PLACED_PINGS, TRACK_POINTS
-from kerbside.tracks.trips import PLACEHOLDER_ROUTE, split_into_trips
+from kerbside.tracks.trips import split_into_trips
 from tests.support import as_tuples, assert_same_rows, at, haversine_km, run_sql, settings, table
 
 
@@ -66,25 +68,43 @@ def test_simplified_traces_keep_their_shape_with_few_points(spark, sample_dir):
     assert len(kept) <= 1.01 * sum(map(douglas_peucker_size, checked_traces(kept, sample_dir)))
 
 
-def test_messy_traces_keep_their_shape(either_spark, messy_dir):
-    checked_traces(as_tuples(queries.trace_simplification(either_spark, messy_dir)), messy_dir)
+def test_messy_traces_are_thinned_alike_whether_split_or_not(spark, splitting_spark, messy_dir):
+    kept = as_tuples(queries.trace_simplification(splitting_spark, messy_dir))
+    assert len(kept) <= 1.25 * sum(map(douglas_peucker_size, checked_traces(kept, messy_dir)))
+    assert_same_rows(queries.trace_simplification(spark, messy_dir), kept)
 
 
-def test_a_straight_line_needs_two_points_and_a_zigzag_all(spark):
-    steps = range(20_000)
-    line = [{"route_id": "line", "ts": at(seconds=step), "lat": 1 + step / 1e5, "lon": 7.0} for step in steps]
-    zigzag = [{"route_id": "zigzag", "ts": at(seconds=step), "lat": 1.0, "lon": 1.0 + step % 2} for step in steps]
-    kept = simplify_traces(table(spark, "gps_logs", line + zigzag))
-    assert kept.where("route_id = 'line'").count() == 2
-    assert kept.where("route_id = 'zigzag'").count() == 2
+def test_a_crowded_straight_line_needs_two_points_and_a_crowded_zigzag_all(spark):
+    def trace(route_id, points, lon):
+        ts = "TIMESTAMP_NTZ '2025-03-03' + id * INTERVAL 0.2 SECONDS AS ts"
+        return spark.range(points).selectExpr("id AS seq", f"'{route_id}' AS route_id", ts, "id / 1e4 + 1 AS lat", lon)
+
+    line, shuttle = trace("line", 400_000, "7e0 AS lon"), trace("shuttle", 20_000, "1e0 + id % 2 AS lon")
+    zigzag = trace("zigzag", 100_000, "1e0 + id % 2 / 100 AS lon").withColumn("lat", (F.col("lat") - 1) * 6)
+    with settings(spark, {GROUP_ROWS_SETTING: 30_000}):
+        kept = simplify_traces(line.union(zigzag).union(shuttle.withColumn("lat", F.lit(1.0))))
+    assert dict(kept.groupBy("route_id").count().collect()) == {"line": 2, "zigzag": 100_000, "shuttle": 2}
+
+
+def test_fences_of_every_width_equal_brute_force(spark):
+    random = np.random.default_rng(0)
+    radii = [0.3, 0.9, 2.0, 7.5, 0.0, -1.0] * 5 + [5_000.0, 1e300]
+    sites = random.normal([50, 179.8], 0.03, (len(radii), 2)).tolist()
+    fences = [(f"S{number}", *site, radius) for number, (site, radius) in enumerate(zip(sites, radii))]
+    places = np.vstack([random.normal([50, 179.8], 0.05, (300, 2)), random.uniform(-90, 90, (100, 2)), sites]).tolist()
+
+    stations = spark.createDataFrame(fences, "station_id string, lat double, lon double, fence_km double")
+    found = with_enclosing_station(spark.createDataFrame(places, "lat double, lon double"), stations)
+    reach = [[(haversine_km(*place, lat, lon), name, km) for name, lat, lon, km in fences] for place in places]
+    assert_same_rows(found, [(*place, min(r for r in own if r[0] <= r[2])[1]) for place, own in zip(places, reach)])
 
 
 def length_km(path):
     return sum(haversine_km(*start, *end) for start, end in pairwise(path))
 
 
-def assert_no_reversal_saves_one_percent(path):
-    limit = 0.01 * length_km(path) + 1e-9
+def assert_no_reversal_saves_enough(path):
+    limit = MIN_GAIN_SHARE * length_km(path) + 1e-9
     for first, last in combinations(range(1, len(path)), 2):
         before, after = path[first - 1], path[last + 1 : last + 2]
         now = length_km([before, path[first]]) + length_km([path[last], *after])
@@ -108,17 +128,17 @@ def test_proposed_stop_orders_are_complete_and_cannot_easily_be_bettered(spark,
         assert (row.stops, row.visit_order[0], sorted(row.visit_order)) == (len(driven), [*driven][0], sorted(driven))
         assert (row.driven_km, row.proposed_km) == pytest.approx((length_km(driven.values()), length_km(path)))
         assert row.proposed_km <= row.driven_km
-        assert_no_reversal_saves_one_percent(path)
+        assert_no_reversal_saves_enough(path)
 
 
-def test_a_tour_of_many_hundred_stops_is_shortened_too(spark):
+def test_a_tour_of_many_hundred_stops_meets_the_same_stopping_rule(either_spark):
     places = (np.random.default_rng(0).random((700, 2)) / 10 + 50).tolist()
     rows = [("R", at(12), seq, at(seconds=seq), *place) for seq, place in enumerate(places)]
     schema = "route_id string, delivered_at timestamp_ntz, ping_seq long, ping_ts timestamp_ntz, lat double, lon double"
-    (tour,) = resequence_stops(spark.createDataFrame(rows, schema)).collect()
+    (tour,) = resequence_stops(either_spark.createDataFrame(rows, schema)).collect()
     assert tour.visit_order[0] == 0 and sorted(tour.visit_order) == list(range(700))
     assert tour.proposed_km < tour.driven_km / 2
-    assert_no_reversal_saves_one_percent([places[seq] for seq in tour.visit_order])
+    assert_no_reversal_saves_enough([places[seq] for seq in tour.visit_order])
 
 
 @pytest.mark.parametrize("network", ["sample_dir", "messy_dir"])
@@ -155,19 +175,37 @@ def test_vans_on_the_same_road_are_told_apart_across_midnight_and_the_date_line(
     odd = [vans[1][0], {"route_id": PLACEHOLDER_ROUTE, "ts": at(47)}, {**vans[2][0], "route_id": "other"}]
     trips = split_into_trips(table(either_spark, "gps_logs", [*vans[0], *vans[1], *vans[2], *odd])).summary
 
-    expected = [(1, 99, False), (51, 1, True), (101, 101, False), (201, 100, False)]
+    expected = [(1, 99, False), (51, 1, True), (101, 101, False), (201, 100, False), (None, 1, True)]
     assert_same_rows(trips.select("trip_id", "pings", "is_stray"), expected)
     first = trips.where("trip_id = 1").first()
     assert first.duration_hours == 99 / 60
     assert first.distance_km == pytest.approx(haversine_km(-17, 0, -17, 0.198), rel=1e-4)
 
 
-@pytest.mark.parametrize("group_rows", [DEFAULT_GROUP_ROWS, 500], ids=["plain", "split"])
-def test_known_routes_are_recovered_after_their_ids_are_hidden(spark, sample_dir, group_rows):
-    pings = read_table(spark, sample_dir, "gps_logs").where(F.col("route_id") != PLACEHOLDER_ROUTE)
-    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
-        trips = split_into_trips(pings.withColumn("route_id", F.lit(PLACEHOLDER_ROUTE)))
-    shared = Counter(as_tuples(trips.pings.join(pings, "seq").select("route_id", "trip_id")))
+def test_one_van_is_one_trip_at_any_ping_rate(spark):
+    random = np.random.default_rng(0)
+    rates = [np.full(4_000, seconds) for seconds in (1, 10, 30, 45, 120, 900)]
+    rates += [random.integers(*limits, 4_000) for limits in ((2, 10), (5, 20), (10, 120), (30, 400))]
+    rates += [np.repeat([30, 120], [50, 999]), np.tile([60] * 19 + [25, 35], 50)]
+    pings, lengths = [], []
+    for van, gaps in enumerate(rates):
+        times = [seconds for seconds in [0, *np.cumsum(gaps).tolist()] if seconds <= 5 * 3600]
+        fixes = [{"ts": at(9, seconds=seconds), "lat": 40 + seconds / 7200, "lon": 5.0 + van} for seconds in times]
+        pings += [{"route_id": PLACEHOLDER_ROUTE, **fix} for fix in fixes]
+        lengths.append(haversine_km(40, 0, fixes[-1]["lat"], 0))
+    trips = split_into_trips(table(spark, "gps_logs", pings)).summary.orderBy("trip_id").collect()
+    assert [trip.start_lon for trip in trips] == [5.0 + van for van in range(len(rates))]
+    assert [trip.distance_km for trip in trips] == pytest.approx(lengths, rel=0.001)
+
+
+def test_known_routes_are_recovered_after_their_ids_are_hidden(spark, splitting_spark, sample_dir):
+    pings, same_pings = (
+        read_table(session, sample_dir, "gps_logs").where(F.col("route_id") != PLACEHOLDER_ROUTE)
+        for session in (spark, splitting_spark)
+    )
+    trips, split = (split_into_trips(p.withColumn("route_id", F.lit(PLACEHOLDER_ROUTE))) for p in (pings, same_pings))
+    assert_same_rows(split.summary, trips.summary)
+    shared = Counter(as_tuples(trips.pings.dropna().join(pings, "seq").select("route_id", "trip_id")))
 
     def share_with_main_partner(side):
         largest = defaultdict(int)
@@ -175,6 +213,6 @@ def test_known_routes_are_recovered_after_their_ids_are_hidden(spark, sample_dir
             largest[pair[side]] = max(largest[pair[side]], count)
         return sum(largest.values()) / shared.total()
 
-    assert trips.summary.agg(F.sum("pings")).first()[0] == shared.total()
+    assert trips.summary.agg(F.sum("pings")).first()[0] == trips.pings.count() == pings.count()
     assert share_with_main_partner(0) > 0.98
     assert share_with_main_partner(1) > 0.98
