@@ -18,7 +18,6 @@ from kerbside.operators.joins import join_on
 from kerbside.operators.ranking import rank_highest_first
 from kerbside.operators.rules import Rule
 from kerbside.sources.storage import checkpoint
-from kerbside.tracks.movement import despiked_distance, time_weighted_actuals
 
 # Added to the diagonal of the correlations, so that features which move together cannot blow up a score.
 _SHRINKAGE = 0.05
@@ -41,7 +40,7 @@ def _features() -> dict[str, Column]:
         "stops_per_engine_hour": F.log1p(F.try_divide("delivered", active_hours)),
         "engine_on_share": F.try_divide("active_seconds", "tracked_seconds"),
         "mean_speed_kmh": F.log1p("mean_speed_kmh"),
-        "km_per_order": F.log1p(F.col("clean_km") / F.col("orders")),
+        "km_per_order": F.when(F.col("points") > 0, F.log1p(F.col("clean_km") / F.col("orders"))),
     }
 
 
@@ -84,16 +83,17 @@ class _Norm:
         return pulled.withColumns({"anomaly_score": F.round(score, 6), "surprises": surprises})
 
 
-def rank_anomalies(scoreboard: DataFrame, pings: DataFrame, rules: Sequence[Rule] = ROUTE_RULES) -> DataFrame:
+def rank_anomalies(scoreboard: DataFrame, movement: DataFrame, rules: Sequence[Rule] = ROUTE_RULES) -> DataFrame:
     """Rank the planned, tracked routes that raise no alert by how unlike a normal route they are.
 
     ``anomaly_score`` is the Mahalanobis distance from normal routes, scaled so that about 1 is typical.
     It is high for a combination that seldom occurs, such as many stops on few kilometres, even if each
     value alone is common. ``main_factor`` is the feature that fits the others worst, and
     ``factor_surprise`` its signed distance, in standard deviations, from what they predict.
+    ``movement`` comes from :func:`kerbside.tracks.movement.route_movement`.
     """
     features = _features()
-    behaviour = time_weighted_actuals(pings).drop("idle_ratio_pct").join(despiked_distance(pings), "route_id", "left")
+    behaviour = movement.where(F.col("actual_start").isNotNull()).drop("idle_ratio_pct")
     routes = checkpoint(
         join_on(scoreboard.where(F.col("route_date").isNotNull()), behaviour, ["route_id"]).select(
             *SCOREBOARD_KEY,

@@ -1,4 +1,4 @@
-"""Ridge-penalised linear models over hashed categories, trained by Spark ML and stored for scoring."""
+"""Ridge-penalised linear models over categories and numbers, trained by Spark ML and stored for scoring."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import ColumnOrName, as_column
 from kerbside.functions.numbers import is_finite
-from kerbside.sources.storage import checkpoint
+from kerbside.sources.storage import checkpoint, exists
 
-# Hashing needs no vocabulary and takes null or unseen values in its stride. The vector is wide enough
-# for categories seldom to collide, up to a size that executors can sum cheaply.
-_SLOTS_PER_CATEGORY = 32
-_MAX_SLOT_BITS = 22
-_MAX_PASSES = 30
+# Training ends when a pass improves the loss by less than this share. Running out of passes first is an error.
+_TOLERANCE = 1e-6
 
 
 def bounded(value: ColumnOrName, low: float, high: float) -> Column:
@@ -36,36 +33,61 @@ class LinearModel:
     Attributes:
         categories: Text columns; each value gets an effect of its own.
         numbers: Numeric columns, scaled so that 0 is typical and 1 a large deviation. Null counts as 0.
-        is_binary: Whether the label is 0 or 1 and the prediction its probability.
+        is_binary: Whether the label is 0 or 1 and the prediction its probability. Other labels are
+            fitted under the Huber loss, so that a few wild ones cannot drag the fit.
         penalty: How strongly effects are pulled to 0. It is fixed in total, so rare values shrink most.
+        give_up_after: The number of passes after which a fit that has not converged fails.
     """
 
     categories: Sequence[str]
     numbers: Sequence[str]
     is_binary: bool
     penalty: float
+    give_up_after: int = 5_000
 
     def train(self, examples: DataFrame, path: str) -> None:
-        """Fit on all examples and store the model at ``path``, which must be new."""
-        features = [*self.categories, *self.numbers]
-        labelled = examples.select(*features, F.col("label").cast("double"))
+        """Fit on all examples until the loss settles, and store the model at ``path``, unless one is there already.
+
+        Raises:
+            ArithmeticError: The fit did not converge.
+        """
+        if exists(examples.sparkSession, path):
+            return
+        labelled = examples.select(*self.categories, *self.numbers, F.col("label").cast("double"))
         smoothed = labelled.unionByName(self._prior(examples), allowMissingColumns=True)
-        # The fit makes a few dozen passes, so equal examples are first merged into one with a weight.
-        training = checkpoint(smoothed.groupBy(*smoothed.columns).count())
+        # The fit makes many passes, so equal examples are first merged into one with a weight.
+        training = checkpoint(smoothed.withColumns(self._inputs()).groupBy(*self._inputs(), "label").count())
 
-        size, *distinct = training.agg(F.sum("count"), *map(F.approx_count_distinct, self.categories)).first()
-        slot_bits = min(((sum(distinct) + len(self.numbers)) * _SLOTS_PER_CATEGORY).bit_length(), _MAX_SLOT_BITS)
-        hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=2**slot_bits)
-        learner = LogisticRegression() if self.is_binary else LinearRegression(solver="l-bfgs")
-        learner.setParams(weightCol="count", regParam=self.penalty / size, standardization=False, maxIter=_MAX_PASSES)
-        Pipeline(stages=[hasher, learner]).fit(training).save(path)
+        given, numbered, flagged = ([f"{step}_{name}" for name in self.categories] for step in ("input", "no", "is"))
+        learner = LogisticRegression() if self.is_binary else LinearRegression(loss="huber")
+        penalty = self.penalty / training.agg(F.sum("count")).first()[0]
+        learner.setParams(
+            weightCol="count", regParam=penalty, standardization=False, tol=_TOLERANCE, maxIter=self.give_up_after
+        )
+        stages = [
+            StringIndexer(inputCols=given, outputCols=numbered, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=numbered, outputCols=flagged),
+            VectorAssembler(inputCols=[*flagged, *(f"input_{name}" for name in self.numbers)], outputCol="features"),
+            learner,
+        ]
+        model = Pipeline(stages=stages).fit(training)
+        if model.stages[-1].summary.totalIterations >= self.give_up_after:
+            raise ArithmeticError(f"The fit did not converge in {self.give_up_after} passes")
+        model.save(path)
 
     def predict(self, rows: DataFrame, path: str) -> DataFrame:
-        """Add ``prediction`` from the model stored at ``path``."""
-        scored = PipelineModel.load(path).transform(rows)
+        """Add ``prediction`` from the model stored at ``path``. A value that training did not see has no effect."""
+        scored = PipelineModel.load(path).transform(rows.withColumns(self._inputs()))
         prediction = vector_to_array("probability")[1] if self.is_binary else F.col("prediction")
         return scored.select(*rows.columns, prediction.alias("prediction"))
 
+    def _inputs(self) -> dict[str, Column]:
+        blanks = {**dict.fromkeys(self.categories, ""), **dict.fromkeys(self.numbers, 0.0)}
+        filled = {name: F.coalesce(name, F.lit(blank)) for name, blank in blanks.items()}
+        # Spark ML refuses an empty name for a category.
+        filled |= {name: F.concat(F.lit("="), filled[name]) for name in self.categories}
+        return {f"input_{name}": value for name, value in filled.items()}
+
     def _prior(self, examples: DataFrame) -> DataFrame:
         """Laplace smoothing: two opposite, featureless outcomes keep the fit defined for any history."""
         outcomes = [0.0, 1.0] if self.is_binary else [-0.1, 0.1]

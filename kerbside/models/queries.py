@@ -1,4 +1,7 @@
-"""Train and apply the models on a folder of Parquet tables."""
+"""Train and apply the models on a folder of Parquet tables.
+
+Given a ``store``, a query scores with the model that is there, and trains one into it only if there is none.
+"""
 
 from __future__ import annotations
 
@@ -6,43 +9,56 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.kpis.scoreboard import build_scoreboard
+from kerbside.config import DEFAULT_CONFIG, Config
+from kerbside.kpis.actuals import actuals_of_stretches
+from kerbside.kpis.orders import with_order_flags
+from kerbside.kpis.scoreboard import route_counts, score_routes
 from kerbside.models import order_risk, route_duration, zones
 from kerbside.models.anomalies import rank_anomalies
 from kerbside.models.driver_effects import adjusted_otd
 from kerbside.models.volume import forecast_volumes
-from kerbside.sources.storage import new_workspace
+from kerbside.sources.storage import checkpoint, new_workspace
 from kerbside.sources.tables import Deliveries, read_table
+from kerbside.tracks.movement import route_movement
 from kerbside.tracks.places import delivery_positions
 
 DEFAULT_CUTOFF = date(2025, 4, 1)
 DEFAULT_FORECAST_START = date(2025, 4, 7)
 
 
-def late_delivery_risk(spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def late_delivery_risk(
+    spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF, store: str | None = None
+) -> DataFrame:
     """The chance that each order promised from ``cutoff`` on will miss its promise."""
     inputs = Deliveries.read(spark, tables_dir)
-    return order_risk.late_delivery_risk(inputs.orders, inputs.routes, cutoff, new_workspace(spark, "late-model"))
+    model_path = store or new_workspace(spark, "late-model")
+    return order_risk.late_delivery_risk(inputs.orders, inputs.routes, cutoff, model_path)
 
 
-def defect_risk(spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def defect_risk(
+    spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF, store: str | None = None
+) -> DataFrame:
     """The chance that each order promised from ``cutoff`` on will draw a defect report."""
     inputs = Deliveries.read(spark, tables_dir)
-    model_path = new_workspace(spark, "defect-model")
+    model_path = store or new_workspace(spark, "defect-model")
     return order_risk.defect_risk(inputs.orders, inputs.routes, inputs.defects, cutoff, model_path)
 
 
-def route_duration_model(spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def route_duration_model(
+    spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF, store: str | None = None
+) -> DataFrame:
     """The predicted real duration of each route planned from ``cutoff`` on."""
     inputs = Deliveries.read(spark, tables_dir)
-    model_path = new_workspace(spark, "duration-model")
+    model_path = store or new_workspace(spark, "duration-model")
     return route_duration.predict_durations(inputs.orders, inputs.routes, inputs.pings, cutoff, model_path)
 
 
-def route_finish_eta(spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def route_finish_eta(
+    spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF, store: str | None = None
+) -> DataFrame:
     """When each route from ``cutoff`` on will finish, judged four hours after it started."""
     inputs = Deliveries.read(spark, tables_dir)
-    model_path = new_workspace(spark, "finish-model")
+    model_path = store or new_workspace(spark, "finish-model")
     return route_duration.predict_finish(inputs.orders, inputs.routes, inputs.pings, cutoff, model_path)
 
 
@@ -66,7 +82,10 @@ def delivery_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.delivery_zones(positions, read_table(spark, tables_dir, "stations"))
 
 
-def route_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_anomaly_model(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The routes that raise no alert, ranked by how odd their mix of KPIs and GPS behaviour is."""
     inputs = Deliveries.read(spark, tables_dir)
-    return rank_anomalies(build_scoreboard(inputs), inputs.pings)
+    movement = checkpoint(route_movement(inputs.pings))
+    counts = route_counts(with_order_flags(inputs.orders, inputs.defects), inputs.routes)
+    scoreboard = score_routes(counts, actuals_of_stretches(movement, config.kpis), config.kpis)
+    return rank_anomalies(scoreboard, movement, config.route_rules)

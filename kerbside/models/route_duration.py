@@ -19,13 +19,12 @@ from kerbside.operators.joins import salted_join
 from kerbside.sources.storage import checkpoint
 from kerbside.tracks.pings import timed_pings
 
-DISPATCH_MODEL = LinearModel(categories=PLAN_CATEGORIES, numbers=("load",), is_binary=False, penalty=0.3)
+DISPATCH_MODEL = LinearModel(categories=PLAN_CATEGORIES, numbers=("load",), is_binary=False, penalty=10)
 EN_ROUTE_MODEL = replace(DISPATCH_MODEL, numbers=("load", "start_delay", "lateness_so_far", "pace"))
 
 ETA_HOURS = 4
 # A route that seems shorter or longer than this has faulty GPS times, and teaches nothing.
 _PLAUSIBLE_HOURS = (1, 16)
-_MAX_LOG_RATIO = 0.5
 
 
 def predict_durations(
@@ -95,8 +94,7 @@ def _progress(orders: DataFrame, under_way: DataFrame) -> DataFrame:
 def _train(model: LinearModel, tracked: DataFrame, cutoff: date, model_path: str) -> None:
     hours = hours_between("actual_start", "actual_end")
     history = tracked.where((F.col("route_date") < cutoff) & hours.between(*_PLAUSIBLE_HOURS))
-    label = bounded(F.log(hours / F.col("planned_hours")), -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
-    model.train(history.withColumn("label", label), model_path)
+    model.train(history.withColumn("label", F.log(hours / F.col("planned_hours"))), model_path)
 
 
 def _predict_hours(model: LinearModel, planned: DataFrame, cutoff: date, model_path: str) -> DataFrame:

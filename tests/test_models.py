@@ -2,6 +2,7 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -19,11 +20,13 @@ from kerbside.kpis.scoreboard import SCOREBOARD_COLUMNS, build_scoreboard
 from kerbside.kpis.sql import CURRENT_PLANS_SQL
 from kerbside.models import order_risk, queries, route_duration
 from kerbside.models.anomalies import rank_anomalies
+from kerbside.models.linear import LinearModel
 from kerbside.models.queries import DEFAULT_CUTOFF, DEFAULT_FORECAST_START
 from kerbside.models.volume import forecast_volumes
 from kerbside.models.zones import delivery_zones
 from kerbside.sources.schemas import ddl
 from kerbside.sources.tables import Deliveries
+from kerbside.tracks.movement import route_movement
 from kerbside.tracks.sql import DELIVERY_POSITIONS_SQL
 from tests.support import assert_same_rows, at, run_sql, table
 
@@ -86,6 +89,18 @@ def test_finish_times_beat_the_plan(result_of, large):
     assert model <= 0.45 * plan
 
 
+def test_a_fit_converges_despite_wild_labels_or_fails_and_is_reused_once_stored(spark, tmp_path):
+    rows = [(kind, base + step / 1000) for kind, base in (("a", 1.0), (None, 2.0)) for step in range(-20, 21)]
+    examples = spark.createDataFrame([*rows, ("a", 500.0)], "kind string, label double").coalesce(1)
+    model, path = LinearModel(["kind"], [], is_binary=False, penalty=1), str(tmp_path / "model")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        replace(model, give_up_after=2).train(examples, path)
+    model.train(examples, path)
+    model.train(examples.limit(0), path)
+    predictions = dict(model.predict(examples, path).select("kind", "prediction").distinct().collect())
+    assert predictions == pytest.approx({"a": 1, None: 2}, abs=0.02)
+
+
 def test_volumes_beat_last_week(spark, large_sample_dir, large):
     actual = large.orders.groupBy("station_id", F.to_date("promised_at").alias("day")).count()
     compared = queries.station_volume_forecast(spark, large_sample_dir).join(actual, ["station_id", "day"], "left")
@@ -212,7 +227,7 @@ def test_points_within_a_few_metres_still_get_all_their_zones_and_always_the_sam
 def test_a_route_that_is_odd_within_all_thresholds_ranks_first(spark, sample_dir):
     inputs = Deliveries.read(spark, sample_dir)
     scoreboard = build_scoreboard(inputs).checkpoint()
-    ranked = rank_anomalies(scoreboard, inputs.pings).orderBy("anomaly_rank").collect()
+    ranked = rank_anomalies(scoreboard, route_movement(inputs.pings)).orderBy("anomaly_rank").collect()
     scores = [row.anomaly_score for row in ranked]
     assert scores == sorted(scores, reverse=True) and 0.5 < np.median(scores) < 1.5
     alerted = scoreboard.where("route_date IS NOT NULL AND (otd_pct < 95 OR defect_rate_pct > 2)")
@@ -220,7 +235,7 @@ def test_a_route_that_is_odd_within_all_thresholds_ranks_first(spark, sample_dir
 
     plainest = ranked[-1].route_id
     crawling = F.when(F.col("route_id") == plainest, F.col("speed_kmh") / 5).otherwise(F.col("speed_kmh"))
-    reranked = rank_anomalies(scoreboard, inputs.pings.withColumn("speed_kmh", crawling))
+    reranked = rank_anomalies(scoreboard, route_movement(inputs.pings.withColumn("speed_kmh", crawling)))
     oddest = reranked.where("anomaly_rank = 1").first()
     assert (oddest.route_id, oddest.main_factor) == (plainest, "mean_speed_kmh") and oddest.factor_surprise < -3
 
@@ -238,7 +253,7 @@ def test_a_rare_mix_of_common_values_is_the_top_anomaly(either_spark):
     untracked = [route("untracked", 15, 0.8), route(None, 15, 0.8)]
     scoreboard = either_spark.createDataFrame(ranked + left_out + untracked, ddl(SCOREBOARD_COLUMNS))
 
-    found = rank_anomalies(scoreboard, pings).orderBy("anomaly_rank").collect()
+    found = rank_anomalies(scoreboard, route_movement(pings)).orderBy("anomaly_rank").collect()
     assert sorted(row.route_id for row in found) == sorted(row["route_id"] for row in ranked)
     assert found[0].route_id == "small and slow" and found[0].main_factor in ("orders", "duration_vs_sla_hr")
     for row in found:
