@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from kerbside.kpis.current import current_plans
 from kerbside.kpis.orders import is_on_time
 from kerbside.kpis.scoreboard import PLAN_LINK
 from kerbside.operators.joins import join_on, salted_join
+from kerbside.sources.schemas import PLACEHOLDER_ROUTE
 
 
 def unmatched_orders(orders: DataFrame, routes: DataFrame) -> DataFrame:
@@ -32,23 +34,31 @@ def unmatched_orders(orders: DataFrame, routes: DataFrame) -> DataFrame:
     return join_on(respelt, route_ids, ["route_id"], "left").select(*PLAN_LINK, reason.alias("reason"), "orders")
 
 
-def link_repairs(orders: DataFrame, routes: DataFrame) -> DataFrame:
-    """For orders that find no plan, the four values that would link them to the plan they were meant for.
+def link_repairs(orders: DataFrame, routes: DataFrame, placeholders: Sequence[str] = (PLACEHOLDER_ROUTE,)) -> DataFrame:
+    """For all orders that find no plan, the kind of ``repair`` and the four values of the plan they were meant for.
 
-    That is the current plan with their route id, or else the only one whose id differs just in spelling.
-    Orders for which there is no such plan get no row.
+    Two kinds are ``repairable``: ``other_keys`` takes the current plan with the orders' route id, and
+    ``route_spelling`` the only one whose id differs just in spelling. The others name no plan:
+    ``no_route_id``, ``ambiguous``, ``unknown_route``, and ``placeholder`` for an id, however spelt, that stands
+    for the unplanned trips of all stations, whose plan therefore says nothing about an order.
     """
     plans = current_plans(routes).select("route_id", F.struct(*PLAN_LINK).alias("exact"))
-    spellings = (
-        plans.groupBy(fold_spelling("route_id").alias("folded_id"))
-        .agg(F.count("*").alias("plans"), F.max("exact").alias("respelt"))
-        .where(F.col("plans") == 1)
-    )
+    spellings = plans.groupBy(fold_spelling("route_id").alias("folded_id"))
+    spellings = spellings.agg(F.count("*").alias("alike"), F.max("exact").alias("respelt"))
     unmatched = _unmatched(orders, routes).withColumn("folded_id", fold_spelling("route_id"))
     offered = join_on(join_on(unmatched, plans, ["route_id"], "left"), spellings, ["folded_id"], "left")
-    meant = F.coalesce("exact", "respelt")
+    repair = (
+        F.when(F.col("route_id").isNull(), "no_route_id")
+        .when(F.col("folded_id").isin([fold_spelling(F.lit(name)) for name in placeholders]), "placeholder")
+        .when(F.col("exact").isNotNull(), "other_keys")
+        .when(F.col("alike") == 1, "route_spelling")
+        .when(F.col("alike") > 1, "ambiguous")
+        .otherwise("unknown_route")
+    )
+    repairable = repair.isin("other_keys", "route_spelling")
+    meant = F.when(repairable, F.coalesce("exact", "respelt"))
     corrections = (meant[name].alias(f"plan_{name}") for name in PLAN_LINK)
-    return offered.where(meant.isNotNull()).select(*PLAN_LINK, "orders", *corrections)
+    return offered.select(*PLAN_LINK, "orders", repair.alias("repair"), repairable.alias("repairable"), *corrections)
 
 
 def route_feed_coverage(orders: DataFrame, routes: DataFrame, pings: DataFrame) -> DataFrame:

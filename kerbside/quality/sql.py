@@ -20,12 +20,18 @@ WHERE NOT EXISTS (FROM routes r WHERE {SAME_PLAN})
 """
 
 LINK_REPAIRS_SQL = f"""
-SELECT o.* EXCLUDE (reason), r.route_id AS plan_route_id, r.station_id AS plan_station_id, r.region AS plan_region,
-       r.carrier_id AS plan_carrier_id
-FROM ({UNMATCHED_ORDERS_SQL}) o
-JOIN (SELECT *, count(*) OVER (PARTITION BY {folded("route_id")}) AS alike FROM ({CURRENT_PLANS_SQL})) r
-  ON {folded("o.route_id")} = {folded("r.route_id")}
-WHERE o.route_id = r.route_id OR alike = 1
+WITH plans AS ({CURRENT_PLANS_SQL}), judged AS (
+    SELECT o.* EXCLUDE (reason),
+           CASE WHEN route_id IS NULL THEN 'no_route_id' WHEN {folded("route_id")} = 'r-unassigned' THEN 'placeholder'
+                WHEN route_id IN (SELECT route_id FROM plans) THEN 'other_keys'
+                WHEN n = 1 THEN 'route_spelling' WHEN n > 1 THEN 'ambiguous' ELSE 'unknown_route' END AS repair
+    FROM ({UNMATCHED_ORDERS_SQL}) o
+    LEFT JOIN (SELECT {folded("route_id")} AS id, count(*) AS n FROM plans GROUP BY id) ON id = {folded("route_id")}
+)
+SELECT o.*, r.route_id IS NOT NULL AS repairable, r.route_id AS plan_route_id,
+       r.station_id AS plan_station_id, r.region AS plan_region, r.carrier_id AS plan_carrier_id
+FROM judged o LEFT JOIN plans r ON {folded("o.route_id")} = {folded("r.route_id")}
+ AND (repair = 'route_spelling' OR repair = 'other_keys' AND o.route_id = r.route_id)
 """
 
 ROUTE_FEED_COVERAGE_SQL = """
