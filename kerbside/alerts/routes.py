@@ -84,9 +84,9 @@ def route_alerts(scoreboard: DataFrame, rules: Sequence[RouteRule] = ROUTE_RULES
     return breaches(scoreboard, SCOREBOARD_KEY, rules, _describe)
 
 
-def as_report(alerts: DataFrame) -> DataFrame:
-    """Route alerts under the headings that managers read."""
-    return alerts.select(*(F.col(column).alias(heading) for heading, column in _HEADINGS.items()))
+def as_report(alerts: DataFrame, *extra: str) -> DataFrame:
+    """Route alerts under the headings that managers read, followed by any ``extra`` columns."""
+    return alerts.select(*(F.col(column).alias(heading) for heading, column in _HEADINGS.items()), *extra)
 
 
 def rule_table_alerts(scoreboard: DataFrame, rule_table: DataFrame) -> DataFrame:

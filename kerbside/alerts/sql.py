@@ -6,37 +6,57 @@ from kerbside.tracks.sql import DESPIKED_DISTANCE_SQL, TIME_WEIGHTED_ACTUALS_SQL
 
 KEY = "route_date, station_id, region, carrier_id, route_id, route_type"
 
-KPI_VALUES_SQL = f"""
-SELECT {KEY}, orders, kpi, value
-FROM ({SCOREBOARD_SQL}) UNPIVOT (value FOR kpi IN (
-    otd_pct, defect_rate_pct, first_attempt_pct, stops_per_hour, duration_vs_sla_hr, dist_variance_km, idle_ratio_pct
-))
-"""
 
-BREACHES_SQL = f"""
-SELECT * FROM ({KPI_VALUES_SQL})
-WHERE CASE kpi WHEN 'otd_pct' THEN value < 95 WHEN 'defect_rate_pct' THEN value > 2
-               WHEN 'first_attempt_pct' THEN value < 95 WHEN 'idle_ratio_pct' THEN value > 25
-               WHEN 'dist_variance_km' THEN abs(value) > 10 END
-"""
+def _kpi_values_sql(scoreboard: str) -> str:
+    return f"""
+    SELECT {KEY}, orders, kpi, value
+    FROM ({scoreboard}) UNPIVOT (value FOR kpi IN (
+        otd_pct, defect_rate_pct, first_attempt_pct, stops_per_hour,
+        duration_vs_sla_hr, dist_variance_km, idle_ratio_pct
+    ))
+    """
+
+
+def breaches_sql(scoreboard: str, limits: tuple[int, ...]) -> str:
+    """The KPI values beyond the limits for on-time rate, defects, first attempts, idling and distance."""
+    otd, defects, first, idle, km = limits
+    return f"""
+    SELECT * FROM ({_kpi_values_sql(scoreboard)})
+    WHERE CASE kpi WHEN 'otd_pct' THEN value < {otd} WHEN 'defect_rate_pct' THEN value > {defects}
+                   WHEN 'first_attempt_pct' THEN value < {first} WHEN 'idle_ratio_pct' THEN value > {idle}
+                   WHEN 'dist_variance_km' THEN abs(value) > {km} END
+    """
+
 
-ROUTE_ALERTS_SQL = f"""
-SELECT route_date AS "Date", station_id AS "Station", route_id AS "Route",
-       CASE kpi WHEN 'otd_pct' THEN 'On-Time Delivery below target'
+def route_alerts_sql(scoreboard: str, limits: tuple[int, ...]) -> str:
+    """The alert report for the same breaches."""
+    otd, defects, first, idle, km = limits
+    return f"""
+    SELECT route_date AS "Date", station_id AS "Station", route_id AS "Route",
+           CASE kpi WHEN 'otd_pct' THEN 'On-Time Delivery below target'
                 WHEN 'defect_rate_pct' THEN 'Defect Rate too high'
                 WHEN 'first_attempt_pct' THEN 'First-Attempt Delivery below target'
                 WHEN 'idle_ratio_pct' THEN 'Idle Time High'
                 ELSE printf('Distance %s plan', if(value > 0, 'over', 'under')) END AS "KPI Alert",
-       CASE kpi WHEN 'otd_pct' THEN printf('OTD was %.1f%% vs target 95.0%%', value)
-                WHEN 'defect_rate_pct' THEN printf('Defect Rate was %.1f%% vs target 2.0%%', value)
-                WHEN 'first_attempt_pct' THEN printf('First attempt success was %.1f%% vs target 95.0%%', value)
-                WHEN 'idle_ratio_pct' THEN printf('Idle time ratio was %.1f%% vs target 25.0%%', value)
-                ELSE printf('Actual distance was %.1f km %s plan (threshold 10.0 km)',
+           CASE kpi WHEN 'otd_pct' THEN printf('OTD was %.1f%% vs target {otd}.0%%', value)
+                WHEN 'defect_rate_pct' THEN printf('Defect Rate was %.1f%% vs target {defects}.0%%', value)
+                WHEN 'first_attempt_pct' THEN printf('First attempt success was %.1f%% vs target {first}.0%%', value)
+                WHEN 'idle_ratio_pct' THEN printf('Idle time ratio was %.1f%% vs target {idle}.0%%', value)
+                ELSE printf('Actual distance was %.1f km %s plan (threshold {km}.0 km)',
                             abs(value), if(value > 0, 'over', 'under')) END AS "Details",
-       CASE WHEN kpi = 'defect_rate_pct' THEN 'CRITICAL' WHEN kpi IN ('otd_pct', 'first_attempt_pct') THEN 'WARN'
-            ELSE 'INFO' END AS "Severity"
-FROM ({BREACHES_SQL})
-"""
+           CASE WHEN kpi = 'defect_rate_pct' THEN 'CRITICAL' WHEN kpi IN ('otd_pct', 'first_attempt_pct') THEN 'WARN'
+                ELSE 'INFO' END AS "Severity"
+    FROM ({breaches_sql(scoreboard, limits)})
+    """
+
+
+STANDARD_LIMITS = (95, 2, 95, 25, 10)
+
+KPI_VALUES_SQL = _kpi_values_sql(SCOREBOARD_SQL)
+
+BREACHES_SQL = breaches_sql(SCOREBOARD_SQL, STANDARD_LIMITS)
+
+ROUTE_ALERTS_SQL = route_alerts_sql(SCOREBOARD_SQL, STANDARD_LIMITS)
 
 RULE_TABLE_ALERTS_SQL = f"""
 SELECT route_date, station_id, region, carrier_id, route_id, v.route_type, rule_id, kpi, value, threshold, severity

@@ -15,14 +15,18 @@ from kerbside.kpis import queries as kpis
 from kerbside.kpis.scoreboard import build_scoreboard
 from kerbside.models import queries as models
 from kerbside.plans import queries as plans
+from kerbside.plans.fleet import FleetOutputs
 from kerbside.plans.refresh import Feeds, Reports, publish, refresh
+from kerbside.plans.station_files import StationFiles
 from kerbside.plans.suppliers import report_supplier_alerts
 from kerbside.quality import queries as quality
 from kerbside.reports import queries as reports
 from kerbside.session import build_session
-from kerbside.sources.csv_files import export_feed
+from kerbside.sources.csv_files import MISSING_TOKENS, Dialect, export_feed
 from kerbside.sources.storage import replacing
+from kerbside.sources.tables import Deliveries
 from kerbside.streaming import queries as streaming
+from kerbside.streaming.departures import MissedDepartures
 from kerbside.streaming.inbox import InboxFolderLoader
 from kerbside.streaming.job import StreamJob
 from kerbside.streaming.orders import DefectsWithOrders, HourlyOtd
@@ -38,6 +42,7 @@ STREAM_JOBS: dict[str, Callable[[SparkSession, str, Config], StreamJob]] = {
     "last-positions": lambda spark, folder, config: LastPositions(spark, folder),
     "hourly-otd": lambda spark, folder, config: HourlyOtd(spark, folder, config.threshold("otd_pct")),
     "defects-with-orders": lambda spark, folder, config: DefectsWithOrders(spark, folder),
+    "missed-departures": lambda spark, folder, config: MissedDepartures(spark, folder),
     "supplier-alerts": lambda spark, folder, config: LiveSupplierAlerts(spark, folder, config.supplier_rules),
     "inbox": lambda spark, folder, config: InboxFolderLoader(spark, folder),
 }
@@ -67,14 +72,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(args: argparse.Namespace, config: Config) -> None:
     """Recompute the scoreboard and the alert report from CSV feeds."""
-    feeds = Feeds(args.orders, args.routes, args.gps, args.defects)
+    feeds = Feeds(args.orders, args.routes, args.gps, args.defects, _dialect(args))
     refresh(build_session(), feeds, Reports.under(args.out), config.kpis, config.route_rules, _announce)
 
 
 def _suppliers(args: argparse.Namespace, config: Config) -> None:
     """Write the supplier alerts of a monthly KPI file."""
     location = f"{args.out}/supplier_alerts"
-    report_supplier_alerts(build_session(), args.kpis, location, config.supplier_rules)
+    report_supplier_alerts(build_session(), args.kpis, location, config.supplier_rules, _dialect(args))
     _announce(location)
 
 
@@ -86,10 +91,25 @@ def _inbox(args: argparse.Namespace, config: Config) -> None:
     publish(scoreboard, Reports.under(args.out), config.route_rules, _announce)
 
 
+def _fleet(args: argparse.Namespace, config: Config) -> None:
+    """Write a fleet's actuals, order metrics, scoreboards, alert report and alert log under one set of settings."""
+    spark = build_session()
+    FleetOutputs(spark, args.out, config).write(Deliveries.read(spark, args.tables))
+    _announce(args.out)
+
+
+def _publish(args: argparse.Namespace, config: Config) -> None:
+    """Bring each station's weekly CSV files up to date."""
+    spark = build_session()
+    scoreboard = build_scoreboard(Deliveries.read(spark, args.tables), config.kpis)
+    StationFiles(spark, args.out).publish(scoreboard, config.route_rules)
+    _announce(args.out)
+
+
 def _report(args: argparse.Namespace, config: Config) -> None:
     """Compute one report from a folder of Parquet tables."""
     report = available_reports()[args.name]
-    chosen = {name: getattr(args, name) for name in _DAY_OPTIONS if getattr(args, name)}
+    chosen = {name: getattr(args, name) for name in (*_DAY_OPTIONS, "store") if getattr(args, name)}
     if args.config:
         chosen["config"] = config
     unused = sorted(chosen.keys() - inspect.signature(report).parameters.keys())
@@ -108,7 +128,7 @@ def _report(args: argparse.Namespace, config: Config) -> None:
 def _stream(args: argparse.Namespace, config: Config) -> None:
     """Run a streaming job on the files that land in a folder."""
     job = STREAM_JOBS[args.name](build_session(), args.store, config)
-    job.watch(args.landing, args.every, args.max_files).awaitTermination()
+    job.wait_for(job.watch(args.landing, args.every, args.max_files))
 
 
 def _list(args: argparse.Namespace, config: Config) -> None:
@@ -117,6 +137,10 @@ def _list(args: argparse.Namespace, config: Config) -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(() if args.exact_text else MISSING_TOKENS, args.time_zone)
+
+
 def _announce(location: str) -> None:
     print(f"Written: {location}")
 
@@ -132,13 +156,18 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--config", help="JSON file with your own SLA hours, ping interval and thresholds")
         return options
 
-    options = command("refresh", _refresh)
+    def reading_csv(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--time-zone", default="UTC", help="zone of the times that name none; default UTC")
+        options.add_argument("--exact-text", action="store_true", help="in text columns, NA and null are plain text")
+        return options
+
+    options = reading_csv(command("refresh", _refresh))
     for feed in ("orders", "routes", "gps"):
         options.add_argument(f"--{feed}", required=True, help="CSV file, folder or glob pattern")
     options.add_argument("--defects", help="like the other feeds, but may be absent")
     options.add_argument("--out", required=True, help="folder in which scoreboard/ and alerts/ are replaced")
 
-    options = command("suppliers", _suppliers)
+    options = reading_csv(command("suppliers", _suppliers))
     options.add_argument("--kpis", required=True, help="CSV file, folder or glob pattern")
     options.add_argument("--out", required=True, help="folder in which supplier_alerts/ is replaced")
 
@@ -146,11 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--folder", required=True, help="holds the files as <feed>/<name>")
     options.add_argument("--out", required=True, help="folder for inbox/, scoreboard/ and alerts/")
 
+    for options in (command("fleet", _fleet), command("publish", _publish)):
+        options.add_argument("--tables", required=True, help="holds the tables as <name>.parquet")
+        options.add_argument("--out", required=True, help="lasting folder that each run brings up to date")
+
     options = command("report", _report)
     options.add_argument("name", choices=available_reports(), metavar="name", help="see the list command")
     options.add_argument("--tables", required=True, help="holds the tables as <name>.parquet")
     options.add_argument("--out", required=True, help="folder in which <name>/ is replaced")
     options.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    options.add_argument("--store", help="lasting folder of a stored table to continue, or of a model to score with")
     for name, meaning in _DAY_OPTIONS.items():
         options.add_argument(f"--{name.replace('_', '-')}", type=date.fromisoformat, metavar="DAY", help=meaning)
 
@@ -159,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--landing", required=True, help="Parquet files arrive in <table>/, inbox files in <feed>/")
     options.add_argument("--store", required=True, help="folder for the job's checkpoint and tables")
     options.add_argument("--every", help="batch interval, such as '1 minute'; without it, catch up and end")
-    options.add_argument("--max-files", type=int, help="most files in one batch")
+    options.add_argument("--max-files", type=int, help="most files in one batch; not for jobs with a watermark")
 
     command("list", _list, configurable=False)
     return parser

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from kerbside.alerts.routes import ROUTE_RULES, RouteRule
@@ -23,9 +25,9 @@ class Config:
     supplier_rules: tuple[Rule, ...] = SUPPLIER_RULES
 
     @classmethod
-    def from_file(cls, path: str) -> Config:
+    def from_file(cls, path: str | Traversable) -> Config:
         """Read overrides of the defaults. A name that is not known is an error, so that typos do not pass."""
-        sections = json.loads(Path(path).read_text(encoding="utf-8"))
+        sections = json.loads((Path(path) if isinstance(path, str) else path).read_text(encoding="utf-8"))
         unknown = sorted(set(sections) - set(_SECTIONS))
         if unknown:
             raise ValueError(f"{path} has unknown sections {unknown}; known are {list(_SECTIONS)}")
@@ -42,3 +44,5 @@ class Config:
 
 
 DEFAULT_CONFIG = Config()
+# A fleet with its own service levels and thresholds, a Bulky tier, and trackers that ping every five minutes.
+FIVE_MINUTE_FLEET = Config.from_file(files("kerbside") / "five_minute_fleet.json")

@@ -4,25 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.config import DEFAULT_CONFIG, Config
+from kerbside.config import DEFAULT_CONFIG, FIVE_MINUTE_FLEET, Config
 from kerbside.kpis import actuals, scoreboard
 from kerbside.kpis.orders import FLAG_COUNTS, with_order_flags
-from kerbside.kpis.settings import KpiSettings
 from kerbside.sources.tables import Deliveries, read_table
 
-# A fleet with its own service levels, a Bulky tier and trackers that ping every five minutes.
-FIVE_MINUTE_FLEET = Config(
-    KpiSettings(
-        sla_hours={"Same-Day": 6.0, "Prime": 7.5, "Standard": 9.5, "Bulky": 7.0},
-        default_sla_hours=8.5,
-        ping_seconds=300,
-    )
-)
 
-
-def route_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_actuals(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Each route's actual start, end, idle time, engine-on time and path length."""
-    return actuals.route_actuals(read_table(spark, tables_dir, "gps_logs"))
+    return actuals.route_actuals(read_table(spark, tables_dir, "gps_logs"), config.kpis)
 
 
 def gps_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,10 +26,10 @@ def order_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_order_flags(inputs.orders, inputs.defects).select("order_id", "route_id", *FLAG_COUNTS.values())
 
 
-def order_route_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_route_metrics(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Each order with its route's plan and the route's gaps against SLA and planned distance."""
     inputs = Deliveries.read(spark, tables_dir)
-    return scoreboard.order_route_metrics(inputs.orders, inputs.routes, inputs.pings)
+    return scoreboard.order_route_metrics(inputs.orders, inputs.routes, inputs.pings, config.kpis)
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -52,6 +42,6 @@ def refresh_custom_settings(spark: SparkSession, tables_dir: str, config: Config
     return daily_kpis(spark, tables_dir, config)
 
 
-def deduplicated_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deduplicated_scoreboard(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The scoreboard without the inflation that re-sent orders, plans and pings cause."""
-    return scoreboard.deduplicated_scoreboard(Deliveries.read(spark, tables_dir))
+    return scoreboard.deduplicated_scoreboard(Deliveries.read(spark, tables_dir), config.kpis)

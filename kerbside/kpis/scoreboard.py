@@ -77,12 +77,16 @@ def rounded_otd_pct() -> Column:
 
 
 def route_counts(flagged_orders: DataFrame, routes: DataFrame) -> DataFrame:
-    """Counts of the orders and their flags by ``SCOREBOARD_KEY``, with the mean ``planned_km``.
+    """Counts of the orders and their flags by ``SCOREBOARD_KEY``, with the mean ``planned_km``."""
+    return with_plans(count_outcomes(flagged_orders, PLAN_LINK), routes)
+
+
+def with_plans(counts: DataFrame, routes: DataFrame) -> DataFrame:
+    """:func:`route_counts` from counts by ``PLAN_LINK``.
 
     An order counts once for every plan row that it matches. The counts are multiplied instead of the
     rows, so a plan that was sent a million times still joins as one row.
     """
-    counts = count_outcomes(flagged_orders, PLAN_LINK)
     km = nan_to_null("planned_km")
     # The mean of equal values can drift in the last bit, which is enough to flip a rounding tie.
     mean_km = F.when(F.min(km) == F.max(km), F.max(km)).otherwise(F.avg(km))

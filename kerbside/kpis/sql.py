@@ -120,18 +120,25 @@ FROM ({_measured_orders_sql(STANDARD_TARGET_HOURS, 60)})
 
 SCOREBOARD_SQL = scoreboard_sql()
 
-FIVE_MINUTE_FLEET_SCOREBOARD_SQL = scoreboard_sql(
-    """CASE route_type WHEN 'Same-Day' THEN 6 WHEN 'Prime' THEN 7.5 WHEN 'Standard' THEN 9.5
-                       WHEN 'Bulky' THEN 7 ELSE 8.5 END::DOUBLE""",
-    ping_seconds=300,
-)
+_FIVE_MINUTE_FLEET_HOURS = """CASE route_type WHEN 'Same-Day' THEN 6 WHEN 'Prime' THEN 7.5 WHEN 'Standard' THEN 9.5
+                                              WHEN 'Bulky' THEN 7 ELSE 8.5 END::DOUBLE"""
 
-DEDUPLICATED_SCOREBOARD_SQL = f"""
-WITH clean_orders AS ({CURRENT_ORDERS_SQL}),
-     clean_routes AS ({CURRENT_PLANS_SQL}),
-     clean_pings AS (SELECT min(seq) AS seq, * EXCLUDE (seq, received_at) FROM gps_logs GROUP BY ALL)
-SELECT * FROM (
-    WITH delivery_orders AS (FROM clean_orders), routes AS (FROM clean_routes), gps_logs AS (FROM clean_pings)
-    {SCOREBOARD_SQL}
-)
-"""
+FIVE_MINUTE_FLEET_SCOREBOARD_SQL = scoreboard_sql(_FIVE_MINUTE_FLEET_HOURS, ping_seconds=300)
+
+FIVE_MINUTE_FLEET_ORDERS_SQL = _measured_orders_sql(_FIVE_MINUTE_FLEET_HOURS, ping_seconds=300)
+
+
+def deduplicated_sql(statement: str) -> str:
+    """A statement over each order's last report, each route's last plan and each ping once."""
+    return f"""
+    WITH clean_orders AS ({CURRENT_ORDERS_SQL}),
+         clean_routes AS ({CURRENT_PLANS_SQL}),
+         clean_pings AS (SELECT min(seq) AS seq, * EXCLUDE (seq, received_at) FROM gps_logs GROUP BY ALL)
+    SELECT * FROM (
+        WITH delivery_orders AS (FROM clean_orders), routes AS (FROM clean_routes), gps_logs AS (FROM clean_pings)
+        {statement}
+    )
+    """
+
+
+DEDUPLICATED_SCOREBOARD_SQL = deduplicated_sql(SCOREBOARD_SQL)

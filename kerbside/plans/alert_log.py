@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.alerts.routes import ROUTE_RULES, RouteRule, route_alerts
-from kerbside.kpis.scoreboard import KEY_COLUMNS
+from kerbside.kpis.scoreboard import KEY_COLUMNS, build_scoreboard
+from kerbside.kpis.settings import KpiSettings
 from kerbside.sources.stored import KeyedTable
+from kerbside.sources.tables import Deliveries
 
 ALERT_KEY = (*KEY_COLUMNS, "kpi")
 LOG_COLUMNS = {**KEY_COLUMNS, "kpi": "string", "status": "string", "old_value": "double", "new_value": "double"}
@@ -22,6 +25,12 @@ class AlertLog:
         self.table = KeyedTable(spark, folder, LOG_COLUMNS, ALERT_KEY)
         self._rules = rules
 
+    def catch_up(self, history: Deliveries, refresh_times: Sequence[datetime], settings: KpiSettings) -> None:
+        """Log a refresh over all of ``history``. A new log first gets the refreshes of the given earlier moments."""
+        logged = self.table.last_batch() + 1
+        for refresh_no, moment in enumerate([*refresh_times[logged:], None], logged):
+            self.merge(build_scoreboard(history.received(before=moment), settings), refresh_no)
+
     def merge(self, scoreboard: DataFrame, refresh_no: int) -> None:
         """Compare a refresh's alerts with the open ones. An alert cleared earlier stays as it was logged."""
         raised = route_alerts(scoreboard, self._rules).select(*ALERT_KEY, F.col("value").alias("new_value"))

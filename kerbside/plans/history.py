@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.kpis.current import PLAN_VERSION_COLUMNS, current_orders, plan_versions
-from kerbside.operators.joins import join_on, lookup_join
+from kerbside.operators.joins import lookup_join
+from kerbside.sources.ranges import near_keys
 from kerbside.sources.schemas import TABLES
 from kerbside.sources.storage import checkpoint
 from kerbside.sources.stored import AppendTable, KeyedTable
@@ -22,7 +23,7 @@ class OrderState:
     def merge(self, reports: DataFrame, batch_id: int) -> None:
         """Insert new orders, update those that have a later report, and quarantine rows without an id."""
         self.quarantine.append(reports.where(F.col("order_id").isNull()), batch_id)
-        known = join_on(self.table.read(), reports.select("order_id").distinct(), ["order_id"], "semi")
+        known = self.table.read_keys(reports.select("order_id").distinct())
         self.table.upsert(current_orders(known.unionByName(reports.select(*known.columns))), batch_id)
 
 
@@ -43,5 +44,5 @@ class PlanHistory:
             return
         self._sent.append(plans, batch_id)
         touched = plans.select("route_id").distinct()
-        concerned = checkpoint(lookup_join(self._sent.read(), touched, ["route_id"], "semi"))
-        self.table.upsert(plan_versions(concerned), batch_id)
+        concerned = lookup_join(near_keys(self._sent.read(), touched, "route_id"), touched, ["route_id"], "semi")
+        self.table.upsert(plan_versions(checkpoint(concerned)), batch_id)

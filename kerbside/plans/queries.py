@@ -1,7 +1,7 @@
 """Run a batch job over the history in a folder of Parquet tables, and return what it stored.
 
-Each run works in a new location in the shared folder. Jobs that read CSV get the tables exported
-unchanged; jobs that load batches get them in order of arrival.
+A run works in a new location in the shared folder, unless it is given a lasting ``store`` to continue in.
+Jobs that read CSV get the tables exported unchanged; jobs that load batches get them in order of arrival.
 """
 
 from __future__ import annotations
@@ -11,51 +11,57 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.config import DEFAULT_CONFIG, FIVE_MINUTE_FLEET, Config
 from kerbside.kpis.scoreboard import build_scoreboard
 from kerbside.kpis.settings import STANDARD_SLA_HOURS, KpiSettings
 from kerbside.plans.alert_log import AlertLog
 from kerbside.plans.archive import PingArchive
+from kerbside.plans.fleet import FleetOutputs
 from kerbside.plans.history import OrderState, PlanHistory
 from kerbside.plans.inbox import DELIVERY_FEEDS, InboxTables
 from kerbside.plans.refresh import Feeds, Reports, publish, refresh
+from kerbside.plans.station_files import StationFiles
 from kerbside.plans.stored_scoreboard import DatedScoreboard, IncrementalScoreboard
 from kerbside.plans.suppliers import report_supplier_alerts
-from kerbside.sources.arrivals import DEFAULT_BATCHES, arrival_batches, periods_between
+from kerbside.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from kerbside.sources.csv_files import EXACT, export_feed
 from kerbside.sources.inbox import check_lines
 from kerbside.sources.schemas import DEFECTS, GPS, ORDERS, ROUTES, SUPPLIERS, Feed
-from kerbside.sources.storage import new_workspace, temporary_workspace
+from kerbside.sources.storage import exists, new_workspace, temporary_workspace
 from kerbside.sources.tables import Deliveries, read_table
 
-SHORTER_SAME_DAY = KpiSettings(sla_hours={**STANDARD_SLA_HOURS, "Same-Day": 6.0})
+SHORTER_SAME_DAY = Config(KpiSettings(sla_hours={**STANDARD_SLA_HOURS, "Same-Day": 6.0}))
+UPDATE_TIMES = (datetime(2025, 3, 24), datetime(2025, 4, 7))
+REFRESH_TIMES = (datetime(2025, 3, 25, 6),)
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The full refresh from CSV feeds to both written reports; returns the scoreboard as written."""
-    return _refresh(spark, tables_dir).read_scoreboard(spark)
+    return _refresh(spark, tables_dir, config).read_scoreboard(spark)
 
 
-def route_alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_alert_report(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The full refresh from CSV feeds to both written reports; returns the alert report as written."""
-    return _refresh(spark, tables_dir).read_alerts(spark)
+    return _refresh(spark, tables_dir, config).read_alerts(spark)
 
 
-def refresh_without_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_without_defects(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The full refresh on a day when no defects file came; returns the scoreboard as written."""
-    return _refresh(spark, tables_dir, with_defects=False).read_scoreboard(spark)
+    return _refresh(spark, tables_dir, config, with_defects=False).read_scoreboard(spark)
 
 
-def supplier_alert_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def supplier_alert_report(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """From the supplier KPI file to the supplier alert file; returns the alerts as written."""
     with temporary_workspace(spark, "supplier-kpis") as feed:
         export_feed(read_table(spark, tables_dir, "supplier_kpis"), feed)
-        return report_supplier_alerts(spark, feed, new_workspace(spark, "supplier-alerts"), dialect=EXACT)
+        return report_supplier_alerts(spark, feed, new_workspace(spark, "alerts"), config.supplier_rules, EXACT)
 
 
-def inbox_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def inbox_refresh(spark: SparkSession, tables_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The full refresh straight from partners' raw files; returns the scoreboard as written."""
     reports = Reports.under(new_workspace(spark, "inbox-reports"))
-    publish(build_scoreboard(_ingest(spark, tables_dir, DELIVERY_FEEDS).deliveries()), reports)
+    scoreboard = build_scoreboard(_ingest(spark, tables_dir, DELIVERY_FEEDS).deliveries(), config.kpis)
+    publish(scoreboard, reports, config.route_rules)
     return reports.read_scoreboard(spark)
 
 
@@ -98,73 +104,108 @@ def ingest_supplier_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, [SUPPLIERS]).rows(SUPPLIERS)
 
 
-def gps_archive_load(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Load all pings into a new archive; returns what each of its days holds."""
-    archive = PingArchive(spark, new_workspace(spark, "ping-archive"))
-    for batch_id, pings in enumerate(arrival_batches(read_table(spark, tables_dir, "gps_logs"), batches)):
-        archive.load(pings, batch_id)
+def gps_archive_load(
+    spark: SparkSession, tables_dir: str, store: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Load all pings into the archive; returns what each of its days holds."""
+    archive = PingArchive(spark, store or new_workspace(spark, "ping-archive"))
+    pings = arrival_batches(read_table(spark, tables_dir, "gps_logs"), batches)
+    for batch_id, batch in enumerate(pings, max(archive.quarantine.batches(), default=-1) + 1):
+        archive.load(batch, batch_id)
     return archive.daily_totals()
 
 
-def order_state_upsert(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def order_state_upsert(
+    spark: SparkSession, tables_dir: str, store: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Merge all order reports into a table of each order's latest state."""
-    state = OrderState(spark, new_workspace(spark, "order-state"))
-    for batch_id, reports in enumerate(arrival_batches(read_table(spark, tables_dir, "delivery_orders"), batches)):
-        state.merge(reports, batch_id)
-    return state.table.read()
+    state = OrderState(spark, store or new_workspace(spark, "order-state"))
+    return _merged(state, read_table(spark, tables_dir, "delivery_orders"), batches)
 
 
-def route_plan_history(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
+def route_plan_history(spark: SparkSession, tables_dir: str, store: str | None = None, batches: int = 2) -> DataFrame:
     """Merge all route plans into a history of each route's versions."""
-    history = PlanHistory(spark, new_workspace(spark, "plan-history"))
-    for batch_id, plans in enumerate(arrival_batches(read_table(spark, tables_dir, "routes"), batches)):
-        history.merge(plans, batch_id)
-    return history.table.read()
+    history = PlanHistory(spark, store or new_workspace(spark, "plan-history"))
+    return _merged(history, read_table(spark, tables_dir, "routes"), batches)
 
 
 def scoreboard_incremental_merge(
     spark: SparkSession,
     tables_dir: str,
-    update_times: Sequence[datetime] = (datetime(2025, 3, 24), datetime(2025, 4, 7)),
+    config: Config = DEFAULT_CONFIG,
+    store: str | None = None,
+    update_times: Sequence[datetime] = UPDATE_TIMES,
 ) -> DataFrame:
     """Update a stored scoreboard at the given times and at the end, recomputing only touched routes."""
-    scoreboard = IncrementalScoreboard(spark, new_workspace(spark, "scoreboard"))
-    history = Deliveries.read(spark, tables_dir)
-    for batch_id, (since, before) in enumerate(periods_between(update_times)):
-        scoreboard.advance(history, since, before, batch_id)
+    scoreboard = IncrementalScoreboard(spark, store or new_workspace(spark, "scoreboard"), config.kpis)
+    scoreboard.catch_up(Deliveries.read(spark, tables_dir), update_times)
     return scoreboard.table.read()
 
 
 def scoreboard_backfill(
     spark: SparkSession,
     tables_dir: str,
+    config: Config = SHORTER_SAME_DAY,
+    store: str | None = None,
     first_day: date = date(2025, 3, 10),
     last_day: date = date(2025, 3, 16),
-    corrected: KpiSettings = SHORTER_SAME_DAY,
 ) -> DataFrame:
-    """Store the scoreboard by day, then restate a range of days under corrected SLA hours."""
-    scoreboard = DatedScoreboard(spark, new_workspace(spark, "scoreboard"))
-    history = Deliveries.read(spark, tables_dir)
-    scoreboard.rebuild(history)
-    scoreboard.backfill(history, first_day, last_day, corrected)
+    """Restate a range of days of the scoreboard stored by day under corrected SLA hours."""
+    store, history = store or new_workspace(spark, "scoreboard"), Deliveries.read(spark, tables_dir)
+    scoreboard = DatedScoreboard(spark, store)
+    if not exists(spark, f"{store}/_SUCCESS"):
+        scoreboard.rebuild(history)
+    scoreboard.backfill(history, first_day, last_day, config.kpis)
     return scoreboard.read()
 
 
 def alert_log_merge(
-    spark: SparkSession, tables_dir: str, refresh_times: Sequence[datetime] = (datetime(2025, 3, 25, 6),)
+    spark: SparkSession,
+    tables_dir: str,
+    config: Config = DEFAULT_CONFIG,
+    store: str | None = None,
+    refresh_times: Sequence[datetime] = REFRESH_TIMES,
 ) -> DataFrame:
     """Log the alerts of refreshes at the given times and at the end as new, standing or cleared."""
-    log = AlertLog(spark, new_workspace(spark, "alert-log"))
-    history = Deliveries.read(spark, tables_dir)
-    for refresh_no, moment in enumerate([*refresh_times, None]):
-        log.merge(build_scoreboard(history.received(before=moment)), refresh_no)
+    log = AlertLog(spark, store or new_workspace(spark, "alert-log"), config.route_rules)
+    log.catch_up(Deliveries.read(spark, tables_dir), refresh_times, config.kpis)
     return log.table.read()
 
 
-def _refresh(spark: SparkSession, tables_dir: str, with_defects: bool = True) -> Reports:
+def fleet_settings_run(
+    spark: SparkSession, tables_dir: str, config: Config = FIVE_MINUTE_FLEET, store: str | None = None
+) -> DataFrame:
+    """Write actuals, order metrics, scoreboards and alerts under one settings file; returns them side by side."""
+    outputs = FleetOutputs(spark, store or new_workspace(spark, "fleet"), config)
+    outputs.write(Deliveries.read(spark, tables_dir), UPDATE_TIMES, REFRESH_TIMES)
+    return outputs.side_by_side()
+
+
+def station_report_publish(
+    spark: SparkSession,
+    tables_dir: str,
+    config: Config = DEFAULT_CONFIG,
+    store: str | None = None,
+    refresh_times: Sequence[datetime] = REFRESH_TIMES,
+) -> DataFrame:
+    """Publish each station's weekly CSV files, replacing only those that changed; returns the last manifest."""
+    files, history = StationFiles(spark, store or new_workspace(spark, "stations")), Deliveries.read(spark, tables_dir)
+    for moment in refresh_times if files.is_empty() else ():
+        files.publish(build_scoreboard(history.received(before=moment), config.kpis), config.route_rules)
+    return files.publish(build_scoreboard(history, config.kpis), config.route_rules)
+
+
+def _merged(state: OrderState | PlanHistory, rows: DataFrame, batches: int) -> DataFrame:
+    for batch_id, batch in enumerate(arrival_batches(rows, batches), state.table.last_batch() + 1):
+        state.merge(batch, batch_id)
+    return state.table.read()
+
+
+def _refresh(spark: SparkSession, tables_dir: str, config: Config, with_defects: bool = True) -> Reports:
     reports = Reports.under(new_workspace(spark, "reports"))
     with temporary_workspace(spark, "feeds") as folder:
-        refresh(spark, Feeds.export(Deliveries.read(spark, tables_dir), folder, with_defects), reports)
+        feeds = Feeds.export(Deliveries.read(spark, tables_dir), folder, with_defects)
+        refresh(spark, feeds, reports, config.kpis, config.route_rules)
     return reports
 
 

@@ -1,7 +1,16 @@
 """What the batch jobs must leave in storage, as plain DuckDB SQL, to check them against."""
 
-from kerbside.alerts.sql import BREACHES_SQL, KEY
-from kerbside.kpis.sql import PLAN_SUBMISSIONS_SQL, SCOREBOARD_SQL, STANDARD_TARGET_HOURS, scoreboard_sql
+from kerbside.alerts.sql import BREACHES_SQL, KEY, ROUTE_ALERTS_SQL, breaches_sql, route_alerts_sql
+from kerbside.kpis.sql import (
+    FIVE_MINUTE_FLEET_ORDERS_SQL,
+    FIVE_MINUTE_FLEET_SCOREBOARD_SQL,
+    PLAN_SUBMISSIONS_SQL,
+    ROUTE_ACTUALS_SQL,
+    SCOREBOARD_SQL,
+    STANDARD_TARGET_HOURS,
+    deduplicated_sql,
+    scoreboard_sql,
+)
 from kerbside.sources.schemas import DEFECTS, FEEDS, GPS, ORDERS, ROUTES, SUPPLIERS, TIME, Feed
 
 SCOREBOARD_WITHOUT_DEFECTS_SQL = f"SELECT * REPLACE (0e0 AS defect_rate_pct) FROM ({SCOREBOARD_SQL})"
@@ -29,22 +38,72 @@ FROM (
 WINDOW arrivals AS (PARTITION BY route_id ORDER BY received_at)
 """
 
+
+def _at_first_refresh(statement: str) -> str:
+    return f"""
+    WITH early_orders AS (FROM delivery_orders WHERE received_at < '2025-03-25 06:00:00'),
+         early_routes AS (FROM routes WHERE received_at < '2025-03-25 06:00:00'),
+         early_pings AS (FROM gps_logs WHERE received_at < '2025-03-25 06:00:00'),
+         early_defects AS (FROM defects WHERE received_at < '2025-03-25 06:00:00')
+    FROM (
+        WITH delivery_orders AS (FROM early_orders), routes AS (FROM early_routes),
+             gps_logs AS (FROM early_pings), defects AS (FROM early_defects)
+        {statement}
+    )
+    """
+
+
+def _in_both_refreshes(statement: str) -> str:
+    return f"(SELECT *, 1 AS run FROM ({_at_first_refresh(statement)}) UNION ALL SELECT *, 2 FROM ({statement}))"
+
+
 ALERT_LOG_SQL = f"""
-WITH early_orders AS (FROM delivery_orders WHERE received_at < '2025-03-25 06:00:00'),
-     early_routes AS (FROM routes WHERE received_at < '2025-03-25 06:00:00'),
-     early_pings AS (FROM gps_logs WHERE received_at < '2025-03-25 06:00:00'),
-     early_defects AS (FROM defects WHERE received_at < '2025-03-25 06:00:00'),
-     first_refresh AS (
-         WITH delivery_orders AS (FROM early_orders), routes AS (FROM early_routes),
-              gps_logs AS (FROM early_pings), defects AS (FROM early_defects)
-         {BREACHES_SQL}
-     )
 SELECT {KEY}, kpi, CASE sum(run) WHEN 1 THEN 'cleared' WHEN 2 THEN 'new' ELSE 'standing' END AS status,
        max(value) FILTER (run = 1) AS old_value, max(value) FILTER (run = 2) AS new_value
-FROM (SELECT *, 1 AS run FROM first_refresh UNION ALL SELECT *, 2 FROM ({BREACHES_SQL}))
+FROM {_in_both_refreshes(BREACHES_SQL)}
 GROUP BY {KEY}, kpi
 """
 
+_FLEET_RULES = (FIVE_MINUTE_FLEET_SCOREBOARD_SQL, (90, 5, 85, 40, 20))
+
+FLEET_OUTPUTS_SQL = f"""
+SELECT route_id, max(active_seconds) * 5 AS active_seconds, max(idle_seconds) * 5 AS idle_seconds,
+       max(active_hours) AS active_hours, max(target_hours) AS target_hours, max(stops) AS dedup_stops_per_hour,
+       max(stops_per_hour) AS merged_stops_per_hour, max(duration_vs_sla_hr) AS merged_duration_vs_sla_hr,
+       min("Details") AS first_details, count("Details") AS alerts, count(kpi) AS logged_alerts
+FROM (
+    SELECT route_id, active_seconds, idle_seconds FROM ({ROUTE_ACTUALS_SQL})
+    UNION ALL BY NAME SELECT route_id, active_hours, target_hours FROM ({FIVE_MINUTE_FLEET_ORDERS_SQL})
+    UNION ALL BY NAME SELECT route_id, stops_per_hour AS stops FROM ({deduplicated_sql(_FLEET_RULES[0])})
+    UNION ALL BY NAME SELECT route_id, stops_per_hour, duration_vs_sla_hr FROM ({FIVE_MINUTE_FLEET_SCOREBOARD_SQL})
+    UNION ALL BY NAME SELECT "Route" AS route_id, "Details" FROM ({route_alerts_sql(*_FLEET_RULES)})
+    UNION ALL BY NAME SELECT DISTINCT {KEY}, kpi FROM {_in_both_refreshes(breaches_sql(*_FLEET_RULES))}
+)
+GROUP BY route_id
+"""
+
+_PUBLISHED_LINES = f"""
+SELECT 'scoreboard' AS report, station_id, route_date, line::VARCHAR AS line FROM ({SCOREBOARD_SQL}) line
+UNION ALL SELECT 'alerts', "Station", "Date", line::VARCHAR FROM ({ROUTE_ALERTS_SQL}) line
+"""
+
+STATION_MANIFEST_SQL = f"""
+SELECT report, station_id, week_start,
+       CASE WHEN sum(old) = 0 THEN 'new' WHEN sum(new) = 0 THEN 'removed'
+            WHEN bool_and(old = new) THEN 'unchanged' ELSE 'changed' END AS status,
+       sum(old)::BIGINT AS old_rows, sum(new)::BIGINT AS new_rows,
+       concat_ws('/', report, coalesce(week_start::VARCHAR, 'undated'), coalesce(
+           lower(regexp_replace(station_id, '[^A-Za-z0-9]', '-', 'g'))[:40] || '-' || sha256(station_id)[:24],
+           'no-station'
+       )) || '.csv' AS path
+FROM (
+    SELECT report, station_id, date_trunc('week', route_date)::DATE AS week_start, line,
+           count(*) FILTER (run = 1) AS old, count(*) FILTER (run = 2) AS new
+    FROM {_in_both_refreshes(_PUBLISHED_LINES)} GROUP BY ALL
+)
+GROUP BY report, station_id, week_start
+"""
+
 _FEED_COLUMNS = ", ".join(
     f"('{feed.name}', '{name}', '{'month' if name in feed.months else kind}', {name in feed.required})"
     for feed in FEEDS

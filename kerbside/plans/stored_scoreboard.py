@@ -2,29 +2,57 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.kpis.orders import with_order_flags
-from kerbside.kpis.scoreboard import SCOREBOARD_COLUMNS, build_scoreboard, route_counts, score_routes
+from kerbside.functions.numbers import sums
+from kerbside.kpis.orders import ORDER_COUNTS, count_outcomes, with_order_flags
+from kerbside.kpis.scoreboard import PLAN_LINK, SCOREBOARD_COLUMNS, build_scoreboard, score_routes, with_plans
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
-from kerbside.operators.joins import lookup_join
-from kerbside.plans.route_days import RouteDays, with_route_day
+from kerbside.operators.joins import join_on, lookup_join
+from kerbside.plans.route_hours import RouteHours
+from kerbside.sources.arrivals import arrival_span
+from kerbside.sources.ranges import near_keys
 from kerbside.sources.schemas import ddl
-from kerbside.sources.storage import checkpoint, matching_paths, replacing
+from kerbside.sources.storage import checkpoint, matching_paths, replacing, run_together
 from kerbside.sources.stored import KeyedTable
-from kerbside.sources.tables import Deliveries, received
+from kerbside.sources.tables import Deliveries
+
+_COUNT_COLUMNS = {**dict.fromkeys(PLAN_LINK, "string"), **dict.fromkeys(ORDER_COUNTS, "bigint")}
 
 
 class IncrementalScoreboard:
-    """A scoreboard in which each batch of arrivals replaces the rows of the routes that it touches."""
+    """A scoreboard in which each batch of arrivals replaces the rows of the routes that it touches.
+
+    Order counts and GPS totals are stored and added to. Older rows are read only for the ids of new
+    defects and orders, the plans of touched routes, and the hours that a late ping falls into.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT_SETTINGS):
         self.table = KeyedTable(spark, f"{folder}/scoreboard", SCOREBOARD_COLUMNS, ["route_id"])
-        self._route_days = RouteDays(spark, f"{folder}/route_days")
-        self._settings = settings
+        self._counts = KeyedTable(spark, f"{folder}/order_counts", _COUNT_COLUMNS, ["route_id"])
+        self._hours = RouteHours(spark, f"{folder}/route_hours")
+        self._spark, self._settings = spark, settings
+
+    def catch_up(self, history: Deliveries, update_times: Sequence[datetime] = ()) -> None:
+        """Apply all that has arrived since the last call, in batches that end at the given times and at the end.
+
+        A batch's number is its end in microseconds, so the tables themselves tell how far they have come.
+        A batch that was stopped halfway is finished first.
+        """
+        _, last_arrival = arrival_span(history)
+        if last_arrival is None:
+            return
+        *wanted, end = ((moment - datetime.min) // timedelta.resolution for moment in (*update_times, last_arrival))
+        done, begun = self.table.last_batch(), max(self._counts.last_batch(), self._hours.table.last_batch())
+        for cuts in pairwise(sorted({done, begun, *(cut for cut in (*wanted, end + 1) if begun < cut <= end + 1)})):
+            since, before = (datetime.min + cut * timedelta.resolution if cut >= 0 else None for cut in cuts)
+            self.advance(history, since, before, batch_id=cuts[1])
 
     def advance(self, history: Deliveries, since: datetime | None, before: datetime | None, batch_id: int) -> None:
         """Apply the rows of ``history`` received from ``since`` to ``before``; the first batch has no ``since``.
@@ -33,16 +61,22 @@ class IncrementalScoreboard:
         """
         if self.table.has_applied(batch_id):
             return
-        known, arrivals = history.received(before=before), history.received(since, before)
-        new_pings = with_route_day(arrivals.pings)
-        old_pings = new_pings.limit(0) if since is None else with_route_day(received(history.pings, before=since))
-        self._route_days.update(new_pings, old_pings, batch_id)
+        arrivals = history.received(since, before)
+        earlier = history.received(before=since) if since else Deliveries(*(rows.limit(0) for rows in history))
+
+        def add_pings() -> None:
+            self._hours.update(arrivals.pings, lambda times: earlier.pings.where(times.contain("ts")), batch_id)
+
+        def add_orders() -> DataFrame:
+            added = checkpoint(added_counts(earlier, arrivals))
+            stored = self._counts.read_keys(added.select("route_id").distinct())
+            self._counts.upsert(stored.unionByName(added).groupBy(*PLAN_LINK).agg(*sums(*ORDER_COUNTS)), batch_id)
+            return checkpoint(touched_routes(added, arrivals))
 
-        touched = checkpoint(touched_routes(known, arrivals))
-        orders, routes = _of_routes(touched, known.orders, known.routes)
-        counts = route_counts(with_order_flags(orders, known.defects), routes)
-        actuals = self._route_days.actuals(touched, self._settings)
-        self.table.upsert(score_routes(counts, actuals, self._settings), batch_id)
+        _, touched = run_together(self._spark, [add_pings, add_orders])
+        [routes] = _of_routes(touched, history.received(before=before).routes)
+        counts = with_plans(self._counts.read_keys(touched), routes)
+        self.table.upsert(score_routes(counts, self._hours.actuals(touched, self._settings), self._settings), batch_id)
 
 
 class DatedScoreboard:
@@ -82,14 +116,23 @@ class DatedScoreboard:
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._path)
 
 
-def touched_routes(known: Deliveries, arrivals: Deliveries) -> DataFrame:
-    """The route ids, null included, with a new order, plan or ping, or a new defect of any of their orders."""
-    blamed = lookup_join(known.orders, arrivals.defects.select("order_id").distinct(), ["order_id"], "semi")
-    touched = blamed.select("route_id")
-    for rows in (arrivals.orders, arrivals.routes, arrivals.pings):
-        touched = touched.union(rows.select("route_id"))
-    return touched.distinct()
+def added_counts(earlier: Deliveries, arrivals: Deliveries) -> DataFrame:
+    """What a batch adds to the order counts: its own orders, and earlier ones that now get their first defect."""
+    reported = arrivals.defects.select("order_id").distinct()
+    mentioned = arrivals.orders.select("order_id").union(reported)
+    known = near_keys(earlier.defects, mentioned, "order_id").select("order_id").distinct()
+    first_reported = checkpoint(join_on(reported, known, ["order_id"], "anti"))
+    blamed = lookup_join(near_keys(earlier.orders, first_reported, "order_id"), first_reported, ["order_id"], "semi")
+    return count_outcomes(with_order_flags(arrivals.orders, known.union(reported)), PLAN_LINK).unionByName(
+        blamed.groupBy(*PLAN_LINK).agg(F.count("*").alias("defective")), allowMissingColumns=True
+    )
+
+
+def touched_routes(added: DataFrame, arrivals: Deliveries) -> DataFrame:
+    """The route ids, null included, with :func:`added_counts` or a new plan or ping."""
+    mentions = (rows.select("route_id") for rows in (added, arrivals.routes, arrivals.pings))
+    return reduce(DataFrame.union, mentions).distinct()
 
 
 def _of_routes(route_ids: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    return [lookup_join(rows, route_ids, ["route_id"], "semi") for rows in tables]
+    return [lookup_join(near_keys(rows, route_ids, "route_id"), route_ids, ["route_id"], "semi") for rows in tables]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.reports import defects, drivers, lateness, stations, suppliers
+from kerbside.reports import defects, drivers, lateness, segments, stations, suppliers, undelivered
 from kerbside.sources.tables import Deliveries, read_table
 
 
@@ -83,3 +83,15 @@ def order_audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def supplier_kpi_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each supplier's monthly KPIs against the month before, the year before and its peers."""
     return suppliers.kpi_trends(read_table(spark, tables_dir, "supplier_kpis"))
+
+
+def late_delivery_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broadest combinations of station, carrier, route type, driver and day that miss promises twice as often."""
+    inputs = Deliveries.read(spark, tables_dir)
+    return segments.late_segments(inputs.orders, inputs.routes)
+
+
+def undelivered_order_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every order that was once reported undelivered."""
+    inputs = Deliveries.read(spark, tables_dir)
+    return undelivered.undelivered_followup(inputs.orders, inputs.defects)

@@ -2,6 +2,7 @@
 
 from kerbside.functions.sql import folded, seconds
 from kerbside.kpis.sql import (
+    CURRENT_ORDERS_SQL,
     CURRENT_PLANS_SQL,
     CURRENT_SUPPLIER_MONTHS_SQL,
     FLAGGED_ORDERS_SQL,
@@ -175,3 +176,40 @@ FROM stated s
 LEFT JOIN stated m ON m.supplier = s.supplier AND m.kpi = s.kpi AND m.month = s.month - INTERVAL 1 MONTH
 LEFT JOIN stated y ON y.supplier = s.supplier AND y.kpi = s.kpi AND y.month = s.month - INTERVAL 12 MONTH
 """
+
+_ATTRIBUTES = ("station_id", "carrier_id", "route_type", "driver_id", "route_date")
+
+LATE_SEGMENTS_SQL = f"""
+WITH deliveries AS (
+    SELECT o.station_id, o.carrier_id, route_type, driver_id, route_date,
+           (delivered_at <= promised_at) IS NOT TRUE AS is_missed
+    FROM delivery_orders o LEFT JOIN ({CURRENT_PLANS_SQL}) USING (route_id) WHERE delivered_at IS NOT NULL
+), striking AS (
+    SELECT * FROM (
+        SELECT mask, {", ".join(f"if(mask & {1 << bit} > 0, {name}, NULL) AS {name}" for bit, name in enumerate(_ATTRIBUTES))},
+               count(*) AS deliveries, count(*) FILTER (is_missed) AS missed
+        FROM deliveries, range(1, 32) masks(mask)
+        WHERE {" AND ".join(f"(mask & {1 << bit} = 0 OR {name} IS NOT NULL)" for bit, name in enumerate(_ATTRIBUTES))}
+        GROUP BY ALL
+    ), (SELECT count(*) AS all_deliveries, count(*) FILTER (is_missed) AS all_missed FROM deliveries)
+    WHERE missed >= 10 AND missed * all_deliveries >= 2 * all_missed * deliveries
+)
+SELECT * EXCLUDE (mask, all_deliveries, all_missed), missed / deliveries / (all_missed / all_deliveries) AS lift
+FROM striking s
+WHERE NOT EXISTS (
+    FROM striking b WHERE b.mask <> s.mask
+    AND {" AND ".join(f"(b.{name} IS NULL OR b.{name} = s.{name})" for name in _ATTRIBUTES)}
+)
+"""
+
+UNDELIVERED_FOLLOWUP_SQL = f"""
+SELECT order_id, station_id, carrier_id, failed_at, delivered_at,
+       CASE WHEN delivered_at IS NOT NULL THEN 'delivered'
+            WHEN order_id IN (SELECT order_id FROM defects WHERE {folded("defect_type")} = 'lost') THEN 'lost'
+            WHEN order_id IN (SELECT order_id FROM defects) THEN 'reported' ELSE 'unaccounted' END AS outcome,
+       {seconds("promised_at", "greatest(promised_at, coalesce(delivered_at, newest))")} / 3600 AS overdue_hours
+FROM ({CURRENT_ORDERS_SQL})
+JOIN (
+    SELECT order_id, min(received_at) AS failed_at FROM delivery_orders WHERE delivered_at IS NULL GROUP BY order_id
+) USING (order_id), (SELECT max(received_at) AS newest FROM delivery_orders)
+"""

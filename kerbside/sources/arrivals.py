@@ -22,10 +22,15 @@ def periods_between(cuts: Sequence[datetime]) -> list[Period]:
     return list(pairwise([None, *cuts, None]))
 
 
+def arrival_span(tables: Sequence[DataFrame]) -> Period:
+    """The first and the last ``received_at`` of the tables; None if they are empty."""
+    arrivals = reduce(DataFrame.union, (table.select("received_at") for table in tables))
+    return tuple(arrivals.agg(F.min("received_at"), F.max("received_at")).first())
+
+
 def arrival_periods(tables: Sequence[DataFrame], batches: int = DEFAULT_BATCHES) -> list[Period]:
     """Equally long periods that together cover every ``received_at`` of the tables."""
-    arrivals = reduce(DataFrame.union, (table.select("received_at") for table in tables))
-    first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
+    first, last = arrival_span(tables)
     if first is None:
         return periods_between([])
     return periods_between([first + (last - first) * step / batches for step in range(1, batches)])

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -38,15 +38,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder for the files of one run."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def new_workspace(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """An unused location for the files of one run, by default in the shared folder."""
+    return f"{(within or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+def temporary_workspace(spark: SparkSession, purpose: str, within: str | None = None) -> Iterator[str]:
     """Make a :func:`new_workspace` for the length of a block, then remove it with what the block wrote there."""
-    folder = new_workspace(spark, purpose)
+    folder = new_workspace(spark, purpose, within)
     file_system, made = _locate(spark, folder)
     file_system.mkdirs(made)
     try:
@@ -113,10 +113,22 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def write_marker(spark: SparkSession, marker: str) -> None:
-    """Create an empty file."""
-    file_system, path = _locate(spark, marker)
-    file_system.create(path).close()
+def write_file(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write a small file; without text it serves as a marker."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new name on its file system in one step, so that readers see the old content or the new."""
+    context = spark.sparkContext
+    hadoop, (file_system, new_path) = context._jvm.org.apache.hadoop.fs, _locate(spark, target)
+    overwrite = context._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    file_system.mkdirs(new_path.getParent())
+    files = hadoop.FileContext.getFileContext(file_system.getUri(), context._jsc.hadoopConfiguration())
+    files.rename(hadoop.Path(source), new_path, overwrite)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import join_on
+from kerbside.operators.skew import estimated_bytes
+from kerbside.sources.ranges import Ranges, near_keys
 from kerbside.sources.schemas import Columns, ddl
 from kerbside.sources.storage import empty_table, exists, matching_paths
 
 _BATCH = "batch"
+_RUN = "batches"
 _REMOVED = "removed"
 # Whatever the session prefers: clear what a stopped attempt left in the folder, and mark the commit.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
@@ -60,57 +64,133 @@ class AppendTable:
         return f"{self.path}/{_BATCH}={batch_id}"
 
 
+class _Run(NamedTuple):
+    """A folder of a keyed table, with the net changes of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+
 class KeyedTable:
     """A table whose rows are inserted, replaced and removed by key. A key may have several rows.
 
-    A batch writes only the keys that it changes, and readers lay those changes over the last snapshot.
-    After ``max_changes`` batches a new snapshot is written, so reading stays cheap.
+    A batch writes only the keys that it changes, in key order, and readers lay newer folders over older
+    ones. Beyond ``max_folders``, the newest are merged with those of like size. So a large, old folder is
+    rewritten only after changes on its own scale, and a lookup reads only the key ranges that it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, key: Sequence[str], max_changes: int = 16):
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, key: Sequence[str], max_folders: int = 16):
         self.columns = columns
         self.key = key
-        self._max_changes = max_changes
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", columns)
-        self._changes = AppendTable(spark, f"{path}/changes", {**columns, _REMOVED: "boolean"})
+        self._spark, self._path, self._max_folders = spark, path, max_folders
+
+    def last_batch(self) -> int:
+        """The highest batch number in the table, or -1."""
+        return max((run.last for run in self._runs()), default=-1)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether this batch, or one with a higher number, is in the table."""
-        snapshot, changes = self._current_batches()
-        return any(batch_id <= applied for applied in (*snapshot, *changes))
+        return batch_id <= self.last_batch()
 
     def read(self) -> DataFrame:
         """The current rows. Later batches do not disturb the returned table."""
-        snapshot, changes = self._current_batches()
-        rows = self._snapshots.read_batches(snapshot).drop(_BATCH)
-        if not changes:
-            return rows
-        changed = self._changes.read_batches(changes)
-        untouched = join_on(rows, changed.select(*self.key).distinct(), self.key, "anti")
-        if len(changes) > 1:
-            newest = changed.groupBy(*self.key).agg(F.max(_BATCH).alias(_BATCH))
-            changed = join_on(changed, newest, [*self.key, _BATCH], "semi")
-        return untouched.unionByName(changed.where(~F.col(_REMOVED)).select(*self.columns))
+        return self._net(self._runs()).where(~F.col(_REMOVED)).select(*self.columns)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match distinct ``keys``, which have the first key column and perhaps others."""
+        rows = self._net(self._runs(), keys).where(~F.col(_REMOVED)).select(*self.columns)
+        return join_on(rows, keys, keys.columns, "semi")
 
     def upsert(self, rows: DataFrame, batch_id: int, clear: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``, and remove the keys in ``clear`` that get no new row."""
         if self.has_applied(batch_id):
             return
-        snapshot, changes = self._current_batches()
-        if not snapshot:
-            self._snapshots.append(rows, batch_id)
-            return
         change = rows.select(*self.columns, F.lit(False).alias(_REMOVED))
         if clear is not None:
             change = change.unionByName(clear.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        self._changes.append(change, batch_id)
-        if len(changes) + 1 >= self._max_changes:
-            self._snapshots.append(self.read().hint("rebalance"), batch_id)
-
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        """The number of the last snapshot, if there is one, and the numbers of the changes since."""
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch_id for batch_id in self._changes.batches() if snapshot and batch_id > snapshot[0]]
+        self._write(change, _Run(batch_id, batch_id))
+        if len(runs := self._runs()) > self._max_folders:
+            self._merge_newest(runs)
+
+    def _merge_newest(self, runs: Sequence[_Run]) -> None:
+        sizes = [estimated_bytes(self._scan([run])) for run in runs]
+        count = next((count for count in range(2, len(runs)) if sizes[count] > 2 * sum(sizes[:count])), len(runs))
+        merged = self._net(runs[:count]).where(~F.col(_REMOVED) | (count < len(runs)))
+        self._write(merged.repartitionByRange(*self.key), _Run(runs[count - 1].first, runs[0].last))
+
+    def _net(self, runs: Sequence[_Run], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's rows and removal marks from the newest run that has any; given ``keys``, only near those."""
+        rows = self._scan(runs) if keys is None else near_keys(self._scan(runs), keys, self.key[0])
+        if len(runs) <= 1:
+            return rows.drop(_RUN)
+        is_oldest = F.col(_RUN) == f"{runs[-1].first}-{runs[-1].last}"
+        changed = rows.where(~is_oldest).withColumn(_RUN, F.substring_index(_RUN, "-", 1).cast("long"))
+        untouched = join_on(rows.where(is_oldest), changed.select(*self.key).distinct(), self.key, "anti")
+        if len(runs) > 2:
+            newest = changed.groupBy(*self.key).agg(F.max(_RUN).alias(_RUN))
+            changed = join_on(changed, newest, [*self.key, _RUN], "semi")
+        return untouched.drop(_RUN).union(changed.drop(_RUN))
+
+    def _runs(self) -> list[_Run]:
+        """The committed runs that no merged one has replaced, newest first."""
+        names = (folder.rpartition("=")[2] for folder in matching_paths(self._spark, f"{self._path}/{_RUN}=*"))
+        current: list[_Run] = []
+        for run in sorted((_Run(*map(int, name.split("-"))) for name in names), key=lambda run: (-run.last, run.first)):
+            if (not current or run.last < current[-1].first) and exists(self._spark, f"{self._folder(run)}/_SUCCESS"):
+                current.append(run)
+        return current
+
+    def _scan(self, runs: Sequence[_Run]) -> DataFrame:
+        schema = ddl({**self.columns, _REMOVED: "boolean", _RUN: "string"})
+        if not runs:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*map(self._folder, runs))
+
+    def _write(self, rows: DataFrame, run: _Run) -> None:
+        writer = rows.sortWithinPartitions(*self.key).write.mode("overwrite")
+        writer.options(**_WRITE_OPTIONS).parquet(self._folder(run))
+
+    def _folder(self, run: _Run) -> str:
+        return f"{self._path}/{_RUN}={run.first}-{run.last}"
+
+
+@dataclass(frozen=True)
+class TimeLog:
+    """A table that only grows, filed by the day of its column ``ts`` and then by batch.
+
+    A batch that is repeated after a stop writes its own folders again.
+    """
+
+    spark: SparkSession
+    path: str
+    columns: Columns
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. Rows without a time are filed under the day ``none``."""
+        day = F.coalesce(F.to_date("ts").cast("string"), F.lit("none"))
+        filed = rows.select(*self.columns, day.alias("day"), F.lit(batch_id).alias(_BATCH)).hint("rebalance", "day")
+        writer = filed.sortWithinPartitions("day", _BATCH, "ts").write.partitionBy("day", _BATCH)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._days()).select(*self.columns)
+
+    def read_during(self, times: Ranges, before: int) -> DataFrame:
+        """The rows of some times from the batches numbered below ``before``. Other days are not even listed."""
+        spans = [(str(low.date()), str(high.date())) for low, high in times.bounds] + [("none", "none")] * times.has_null
+        days = [day for day in self._days() if any(first <= day <= last for first, last in spans)]
+        return self._scan(days).where(times.contain("ts") & (F.col(_BATCH) < before)).select(*self.columns)
+
+    def _days(self) -> list[str]:
+        return [folder.rpartition("=")[2] for folder in matching_paths(self.spark, f"{self.path}/day=*")]
+
+    def _scan(self, days: Sequence[str]) -> DataFrame:
+        schema = ddl({**self.columns, "day": "string", _BATCH: "bigint"})
+        if not days:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/day={day}" for day in days))
 
 
 def on_days_of(stored: DataFrame, batch: DataFrame, day: str) -> DataFrame:

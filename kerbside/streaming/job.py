@@ -21,6 +21,7 @@ from kerbside.sources.storage import cached, new_workspace, temporary_workspace
 from kerbside.sources.tables import read_table, received
 
 _STARTING = threading.Lock()
+_PROGRESS_SECONDS = 10
 
 
 def file_stream(spark: SparkSession, schema: str, max_files: int | None = None) -> DataStreamReader:
@@ -39,10 +40,15 @@ class StreamJob(ABC):
 
     After a stop Spark repeats the unfinished batch under the same number, and the stored tables skip
     a batch number that they already hold. So no row is lost or doubled.
+
+    Attributes:
+        has_watermark: Whether the job forgets state as arrival time moves on. It then has to take all
+            landed files in one batch, since one file of a landing could move the watermark past another.
     """
 
     sources: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
+    has_watermark: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -60,6 +66,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The current result."""
 
+    def finish(self) -> None:
+        """Settle whatever waits for more input, once the sources have ended for good."""
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval ``every``; without one, catch up with what has arrived and end."""
         trigger: Mapping[str, object] = {"processingTime": every} if every else {"availableNow": True}
@@ -73,13 +82,30 @@ class StreamJob(ABC):
         )
 
     def watch(self, landing_dir: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """:meth:`start` on the Parquet files that land in ``<landing_dir>/<table>``."""
+        """:meth:`start` on the Parquet files that land in ``<landing_dir>/<table>``, at most ``max_files`` a batch."""
+        if max_files and self.has_watermark:
+            raise ValueError(f"{type(self).__name__} keeps a watermark, and would lose rows under a limit on files")
         streams = (
             file_stream(self.spark, ddl(TABLES[table]), max_files).parquet(f"{landing_dir}/{table}")
             for table in self.sources
         )
         return self.start(*streams, every=every)
 
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Wait until the query ends.
+
+        Raises:
+            RuntimeError: Files landed after ones that were received much later, and their rows fell behind
+                the watermark. They are still in the landing folder, and a new store takes them all in.
+        """
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(_PROGRESS_SECONDS)
+            steps = (step for batch in query.recentProgress for step in batch.stateOperators)
+            if self.has_watermark and any(step.numRowsDroppedByWatermark for step in steps):
+                query.stop()
+                raise RuntimeError(f"Rows landed out of arrival order and are missing from {self.folder}")
+
     @classmethod
     def replay(cls, spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Land the history in a folder of tables in order of arrival, resuming a new job for each batch."""
@@ -91,7 +117,8 @@ class StreamJob(ABC):
                     received(rows, *period).write.mode("append").parquet(f"{landing_dir}/{table}")
                 with _sized_for(*history.values()):
                     query = job.watch(landing_dir)
-                query.awaitTermination()
+                job.wait_for(query)
+        job.finish()
         return job.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

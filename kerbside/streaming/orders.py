@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import percent
 from kerbside.functions.times import hour_start
 from kerbside.kpis.orders import is_on_time
-from kerbside.operators.skew import scatter
+from kerbside.operators.skew import scatter, shuffle_partitions
 from kerbside.sources.schemas import TIME
+from kerbside.sources.storage import matching_paths, write_file
 from kerbside.sources.stored import AppendTable, KeyedTable
 from kerbside.streaming.job import StatefulStreamJob, with_event_time
 
@@ -57,11 +59,13 @@ class HourlyOtd(StatefulStreamJob):
 class DefectsWithOrders(StatefulStreamJob):
     """Each defect report with every report of its order that arrives within ``max_wait``, before or after.
 
-    Order rows are dealt over ``lanes`` parts of the join state, and the far fewer defects go to all of
-    them, so an order id that floods the stream does not fill one task's state.
+    Order rows are dealt over lanes of the join state, and the far fewer defects go to all lanes, so an
+    order id that floods the stream does not fill one task's state. The lanes grow with the root of the
+    shuffle partitions, which balances the two costs, and stay as they were at the job's first start.
     """
 
     sources = ("delivery_orders", "defects")
+    has_watermark = True
     _COLUMNS = {
         "order_id": "string",
         "route_id": "string",
@@ -73,10 +77,9 @@ class DefectsWithOrders(StatefulStreamJob):
     # How far the loader's arrival stamps may be out of order.
     _DISORDER = timedelta(hours=1)
 
-    def __init__(self, spark: SparkSession, folder: str, max_wait: timedelta = timedelta(days=14), lanes: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, max_wait: timedelta = timedelta(days=14)):
         super().__init__(spark, folder)
         self._max_wait = max_wait
-        self._lanes = lanes
         self._pairs = AppendTable(spark, f"{folder}/pairs", self._COLUMNS)
 
     def transform(self, orders: DataFrame, defects: DataFrame) -> DataFrame:
@@ -84,14 +87,15 @@ class DefectsWithOrders(StatefulStreamJob):
             with_event_time(rows.where(F.col("order_id").isNotNull()), "received_at", self._DISORDER, name)
             for rows, name in ((orders, "order_arrival"), (defects, "defect_arrival"))
         )
-        lane = F.pmod(scatter("route_id", "received_at"), F.lit(self._lanes)).cast("int")
+        lanes = self._lanes()
+        lane = F.pmod(scatter("route_id", "received_at"), F.lit(lanes)).cast("int")
         dealt = orders.select("order_id", "route_id", "station_id", "carrier_id", "order_arrival", lane.alias("lane"))
         repeated = defects.select(
             F.col("order_id").alias("defect_order_id"),
             "defect_type",
             "created_at",
             "defect_arrival",
-            F.explode(F.lit(list(range(self._lanes)))).alias("defect_lane"),
+            F.explode(F.lit(list(range(lanes)))).alias("defect_lane"),
         )
         # In seconds, because days added to an instant follow the session zone's daylight saving.
         arrival, wait = F.col("order_arrival"), F.make_interval(secs=F.lit(self._max_wait.total_seconds()))
@@ -107,3 +111,10 @@ class DefectsWithOrders(StatefulStreamJob):
 
     def read(self) -> DataFrame:
         return self._pairs.read()
+
+    def _lanes(self) -> int:
+        for marker in matching_paths(self.spark, f"{self.folder}/lanes=*"):
+            return int(marker.rpartition("=")[2])
+        lanes = math.isqrt(8 * shuffle_partitions(self.spark))
+        write_file(self.spark, f"{self.folder}/lanes={lanes}")
+        return lanes

@@ -12,12 +12,12 @@ from kerbside.functions.numbers import flag, percent, sums
 from kerbside.functions.times import epoch_seconds, from_instant
 from kerbside.kpis.actuals import ACTUALS_COLUMNS
 from kerbside.kpis.settings import DEFAULT_SETTINGS, KpiSettings
-from kerbside.operators.joins import join_on, lookup_join
 from kerbside.operators.latest import greatest_per_key
-from kerbside.plans.route_days import RouteDays, with_route_day
+from kerbside.plans.route_hours import RouteHours
+from kerbside.sources.ranges import Ranges
 from kerbside.sources.schemas import GPS, TABLES, TIME
-from kerbside.sources.storage import cached, run_together
-from kerbside.sources.stored import AppendTable, KeyedTable
+from kerbside.sources.storage import cached, checkpoint, run_together
+from kerbside.sources.stored import AppendTable, KeyedTable, TimeLog
 from kerbside.streaming.job import StatefulStreamJob, StreamJob, with_event_time
 from kerbside.tracks.pings import is_engine_on, is_idling, placed_pings, timed_pings
 
@@ -25,7 +25,7 @@ from kerbside.tracks.pings import is_engine_on, is_idling, placed_pings, timed_p
 class LiveRouteActuals(StreamJob):
     """Each route's times, idle time and distance, however late and out of order its pings come.
 
-    Pings are logged by day. A batch reads back only the days that it has pings for.
+    Pings are logged by day, and read back only for the hours that a late ping falls into.
     """
 
     sources = ("gps_logs",)
@@ -33,55 +33,51 @@ class LiveRouteActuals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT_SETTINGS):
         super().__init__(spark, folder)
         self._settings = settings
-        self._log = AppendTable(spark, f"{folder}/pings", {**TABLES["gps_logs"], "day": "date"}, ["day"])
-        self._route_days = RouteDays(spark, f"{folder}/route_days")
+        self._log = TimeLog(spark, f"{folder}/pings", TABLES["gps_logs"])
+        self._hours = RouteHours(spark, f"{folder}/route_hours")
         self._actuals = KeyedTable(spark, f"{folder}/actuals", ACTUALS_COLUMNS, ["route_id"])
 
     def transform(self, pings: DataFrame) -> DataFrame:
-        return with_route_day(pings)
+        return pings.where(F.col("route_id").isNotNull())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.append(batch, batch_id)
-        arrived = self._log.read_batches([batch_id]).select(*batch.columns)
-        self._route_days.update(arrived, self._log.read(before=batch_id), batch_id)
-        self._actuals.upsert(self._route_days.actuals(arrived.select("route_id").distinct(), self._settings), batch_id)
+        self._hours.update(batch, lambda times: self._log.read_during(times, before=batch_id), batch_id)
+        actuals = self._hours.actuals(checkpoint(batch.select("route_id").distinct()), self._settings)
+        run_together(self.spark, [partial(self._log.append, batch, batch_id), partial(self._actuals.upsert, actuals, batch_id)])
 
     def read(self) -> DataFrame:
         return self._actuals.read()
 
 
-class PingDedup(StatefulStreamJob):
+class PingDedup(StreamJob):
     """Each ping once, however often it is re-sent. Pings without a time, or that come too late, are set aside.
 
-    Spark's state forgets a ping once no copy of it can be accepted any more. That does not hold for a
-    ping dated far ahead of its arrival by a wrong tracker clock, so those few are remembered in a table.
+    The stored pings are the job's memory: a batch is held against those of its own times, so there is no
+    watermark for a row to fall behind. Copies are merged before the shuffle, so a flood of one ping loads
+    no task. As in the archive, 0.0 and -0.0 are the same value, and the first copy's spelling is kept.
     """
 
     sources = ("gps_logs",)
-    _CLOCK_SLACK = timedelta(hours=1)
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=72)):
         super().__init__(spark, folder)
         self._max_delay = max_delay
-        self._pings = AppendTable(spark, f"{folder}/pings", GPS.columns)
-        self._postdated = AppendTable(spark, f"{folder}/postdated", GPS.columns)
+        self._pings = TimeLog(spark, f"{folder}/pings", GPS.columns)
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", TABLES["gps_logs"])
 
     def transform(self, pings: DataFrame) -> DataFrame:
-        # Rows to set aside pass under their own seq, so that none is taken for a copy.
-        marked = pings.withColumn("aside_seq", F.when(_arrived_within(self._max_delay), None).otherwise(F.col("seq")))
-        remembered = with_event_time(marked, "received_at", self._max_delay + 2 * self._CLOCK_SLACK, "arrival")
-        return remembered.dropDuplicatesWithinWatermark([*GPS.columns, "aside_seq"])
+        return pings.withColumn("is_accepted", _arrived_within(self._max_delay).eqNullSafe(True))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.where(F.col("aside_seq").isNull())
-        fresh = lookup_join(accepted, self._postdated.read(before=batch_id), list(GPS.columns), "anti")
-        additions = (
-            (self._pings, fresh),
-            (self._postdated, fresh.where(F.col("ts") > F.col("received_at") + F.lit(self._CLOCK_SLACK))),
-            (self.set_aside, batch.where(F.col("aside_seq").isNotNull())),
-        )
-        run_together(self.spark, [partial(table.append, rows, batch_id) for table, rows in additions])
+        accepted = batch.where("is_accepted")
+        held = self._pings.read_during(Ranges.covering(accepted, "ts"), before=batch_id)
+        numbers = {name: f"first_{name}" for name, kind in GPS.columns.items() if kind == "double"}
+        copies = accepted.unionByName(held, allowMissingColumns=True).groupBy(*GPS.columns)
+        firsts = (F.min_by(name, "seq").alias(first) for name, first in numbers.items())
+        merged = copies.agg(F.max(F.col("is_accepted").isNull()).alias("is_held"), *firsts)
+        fresh = merged.where(~F.col("is_held")).withColumns({name: F.col(first) for name, first in numbers.items()})
+        self._pings.append(fresh, batch_id)
+        self.set_aside.append(batch.where(~F.col("is_accepted")), batch_id)
 
     def read(self) -> DataFrame:
         return self._pings.read()
@@ -92,6 +88,7 @@ class IdleAlerts(StatefulStreamJob):
 
     sources = ("gps_logs",)
     output_mode = "update"
+    has_watermark = True
     _COLUMNS = {
         "route_id": "string",
         "window_start": TIME,
@@ -185,7 +182,7 @@ class TrackingSessions(StreamJob):
         in_time = Window.partitionBy("route_id").orderBy("first_ts")
         reach = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(self._max_gap)
         with cached(self._merged(batch, slot)) as slots:
-            known = join_on(self._sessions.read(), slots.select("route_id").distinct(), ["route_id"], "semi")
+            known = self._sessions.read_keys(slots.select("route_id").distinct())
             spans = known.unionByName(slots).withColumn("opens", flag(F.col("first_ts") > reach))
             self._sessions.upsert(self._merged(spans, F.sum("opens").over(in_time)), batch_id)
 

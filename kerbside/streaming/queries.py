@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.streaming.departures import MissedDepartures
 from kerbside.streaming.inbox import InboxLoader
 from kerbside.streaming.orders import DefectsWithOrders, HourlyOtd
 from kerbside.streaming.pings import IdleAlerts, LastPositions, LiveRouteActuals, PingDedup, TrackingSessions
@@ -53,3 +54,8 @@ def stream_supplier_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_inbox_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw files loaded once each; returns the files and lines per feed."""
     return InboxLoader.replay(spark, tables_dir)
+
+
+def stream_missed_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned routes whose tracker was still silent half an hour after their planned start."""
+    return MissedDepartures.replay(spark, tables_dir)

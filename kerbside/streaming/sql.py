@@ -1,6 +1,6 @@
 """The final results of the streaming jobs as plain DuckDB SQL over the whole history, to check them against."""
 
-from kerbside.plans.sql import FILE_AUDIT_SQL
+from kerbside.plans.sql import FILE_AUDIT_SQL, PLAN_VERSIONS_SQL
 from kerbside.tracks.sql import PLACED_PINGS, TIMED_PINGS
 
 DISTINCT_PINGS_SQL = """
@@ -60,3 +60,11 @@ FROM ({FILE_AUDIT_SQL})
 JOIN (SELECT file_id, file_id = min(file_id) OVER (PARTITION BY feed, body) AS loaded FROM inbox_files) USING (file_id)
 GROUP BY feed
 """
+
+MISSED_DEPARTURES_SQL = f"""
+SELECT route_id, planned_start + INTERVAL 30 MINUTE AS due_at, station_id, driver_id, first_heard_at
+FROM ({PLAN_VERSIONS_SQL})
+LEFT JOIN (SELECT route_id, min(received_at) AS first_heard_at FROM gps_logs GROUP BY route_id) USING (route_id)
+WHERE valid_from <= due_at AND (valid_to <= due_at) IS NOT TRUE AND (first_heard_at <= due_at) IS NOT TRUE
+  AND due_at <= greatest((SELECT max(received_at) FROM routes), (SELECT max(received_at) FROM gps_logs))
+"""

@@ -91,6 +91,22 @@ def assert_matches_sql(rows: DataFrame, tables_dir: str, sql: str) -> None:
     assert_same_rows(as_tuples(actual), as_tuples(expected))
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute the rows, and count those that their Parquet scans did not skip."""
+    rows.collect()
+    scanned, plans = 0, [rows._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName().startswith("Scan parquet"):
+            scanned += plan.longMetric("numOutputRows").value()
+        elif plan.nodeName() == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            plans.append(plan.plan())
+        plans += map(plan.children().apply, range(plan.children().size()))
+    return scanned
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from pathlib import Path
 
@@ -48,6 +49,33 @@ def test_route_alerts_follow_own_thresholds(spark, tmp_path):
     assert_same_rows(alerts.select("Details"), [("OTD was 0.0% vs target 7.0%",)])
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "value"),
+    [
+        ("route_actuals", "active_seconds", 1800),
+        ("order_route_metrics", "active_hours", 0.5),
+        ("deduplicated_scoreboard", "stops_per_hour", 2.0),
+        ("route_anomaly_model", "route_id", "R"),
+    ],
+)
+def test_reports_follow_a_fleets_settings(spark, tmp_path, name, column, value):
+    row = {"order_id": "O", "route_id": "R", "delivered_at": at(9), "ts": at(9), "engine_on": 1, "route_date": at(0)}
+    tables_dir = write_tables(tmp_path, delivery_orders=[row], gps_logs=[row], routes=[row])
+    config = {"kpis": {"ping_seconds": 1800}, "route_thresholds": {"otd_pct": 0, "first_attempt_pct": 0}}
+    (tmp_path / "fleet.json").write_text(json.dumps(config))
+    main(["report", name, f"--tables={tables_dir}", f"--out={tmp_path}", f"--config={tmp_path}/fleet.json"])
+    assert_same_rows(spark.read.parquet(str(tmp_path / name)).select(column), [(value,)])
+
+
+def test_a_lasting_store_takes_in_the_next_days_rows(spark, tmp_path):
+    orders = [{"order_id": str(day), "route_id": "R", "received_at": at(days=day)} for day in range(2)]
+    name, places = "scoreboard_incremental_merge", [f"--out={tmp_path}", f"--store={tmp_path}/store"]
+    for day in (0, 1, 1):
+        tables_dir = write_tables(tmp_path / f"day{day}", delivery_orders=[orders[day]])
+        main(["report", name, f"--tables={tables_dir}", *places])
+    assert_same_rows(spark.read.parquet(str(tmp_path / name)).select("route_id", "orders"), [("R", 2)])
+
+
 def test_a_stream_catches_up_under_own_thresholds(spark, tmp_path):
     land(tmp_path, "delivery_orders", [{"delivered_at": at(9), "promised_at": at(hour)} for hour in (8, 10)])
     (tmp_path / "fleet.json").write_text('{"route_thresholds": {"otd_pct": 50}}')

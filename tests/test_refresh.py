@@ -106,6 +106,11 @@ def saved(path, text):
     return str(path)
 
 
+def refresh_command(feeds, folder):
+    files = (f"--{name}={getattr(feeds, name)}" for name in ("orders", "routes", "gps", "defects"))
+    return ["refresh", *files, f"--out={folder}/out"]
+
+
 @pytest.fixture
 def feeds(tmp_path):
     texts = {"orders": ORDERS, "routes": ROUTES, "gps": GPS, "defects": DEFECTS}
@@ -137,15 +142,37 @@ def test_an_absent_required_feed_fails_before_any_write(spark, feeds, reports, t
 
 @pytest.mark.parametrize(
     ("old", "new", "message"),
-    [("promised_at", "promised", "lacks the columns promised_at"), ("True", "maybe", "first_attempt .* holds: maybe")],
+    [
+        ("promised_at", "promised", "lacks the columns promised_at"),
+        ("True", "maybe", "first_attempt .* holds: maybe"),
+        ('just"', "just", "quote that is never closed"),
+        ("o6,B,", "o6,B,,", "must have 9 fields: 1,o6"),
+        ("NULL,", "NULL", "must have 9 fields: ,o3"),
+        ('just"\n0,o2,A,', 'just\n"\n0,o2,', "must have 9 fields"),
+        ("12:00:01", "12:00:01+99:00", "delivered_at .* holds"),
+    ],
 )
 def test_a_faulty_feed_fails_before_any_write(spark, feeds, reports, tmp_path, old, new, message):
     saved(Path(feeds.orders), ORDERS.replace(old, new))
-    with pytest.raises(Exception, match=message):
-        refresh(spark, feeds, reports)
+    with pytest.raises(ValueError, match=message):
+        main(refresh_command(feeds, tmp_path))
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("zone", "noon"), [("UTC", "2024-01-01T14:00:00+02:00"), ("America/Chicago", "2024-01-01T18:00:00.000Z")]
+)
+def test_quoted_line_breaks_and_offsets_change_nothing(spark, feeds, reports, tmp_path, zone, noon):
+    remark = 'on the ""dot"",\r\n1,o11,A,S1,N,C1,,,\n\n just'
+    saved(Path(feeds.orders), ORDERS.replace("on the dot, just", remark).replace("2024-01-01T12:00:00", noon))
+    main([*refresh_command(feeds, tmp_path), f"--time-zone={zone}"])
+    assert (written(reports.scoreboard), written(reports.alerts)) == (SCOREBOARD, ALERTS)
+
+
+def test_a_feed_is_parsed_once(spark, feeds):
+    assert all(rows.inputFiles() == [] for rows in feeds.read(spark))
+
+
 def test_files_of_one_feed_with_different_headers_are_not_mixed_up(spark, feeds, reports, tmp_path):
     saved(tmp_path / "gps-2.csv", "route_id,ts,lon,lat,idle_flag,engine_on\nB,2024-01-01 10:00:00,1.0,2.0,0,1\n")
     with pytest.raises(Exception, match="header does not conform"):
@@ -184,9 +211,7 @@ def test_the_command_line_takes_own_settings(spark, feeds, tmp_path):
         "kpis": {"sla_hours": {"Prime": 7}, "ping_seconds": 600},
         "route_thresholds": {"otd_pct": 20, "defect_rate_pct": 25, "idle_ratio_pct": 99, "dist_variance_km": 15},
     }
-    files = {"orders": feeds.orders, "routes": feeds.routes, "gps": feeds.gps, "defects": feeds.defects}
-    files |= {"out": tmp_path / "out", "config": saved(tmp_path / "fleet.json", json.dumps(config))}
-    main(["refresh", *(f"--{name}={path}" for name, path in files.items())])
+    main([*refresh_command(feeds, tmp_path), "--config", saved(tmp_path / "fleet.json", json.dumps(config))])
 
     assert written(tmp_path / "out/scoreboard")[1] == "2024-01-01,S1,N,C1,A,Prime,4,3,33.3,25.0,66.7,6.0,1.5,12.24,33.3"
     assert [line.split(",")[4] for line in written(tmp_path / "out/alerts")[1:]] == [

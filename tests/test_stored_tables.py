@@ -15,12 +15,14 @@ from kerbside.plans.alert_log import AlertLog
 from kerbside.plans.archive import PingArchive
 from kerbside.plans.history import OrderState, PlanHistory
 from kerbside.plans.sql import PLAN_VERSIONS_SQL
-from kerbside.plans.stored_scoreboard import DatedScoreboard, IncrementalScoreboard, touched_routes
-from kerbside.sources.schemas import ddl
-from kerbside.sources.storage import new_workspace, shared_folder, temporary_workspace, write_marker
-from kerbside.sources.stored import AppendTable, KeyedTable
+from kerbside.plans.station_files import StationFiles
+from kerbside.plans.stored_scoreboard import DatedScoreboard, IncrementalScoreboard, added_counts, touched_routes
+from kerbside.sources.ranges import Ranges
+from kerbside.sources.schemas import TABLES, ddl
+from kerbside.sources.storage import new_workspace, shared_folder, temporary_workspace, write_file
+from kerbside.sources.stored import AppendTable, KeyedTable, TimeLog
 from kerbside.sources.tables import Deliveries, read_table
-from tests.support import assert_matches_sql, assert_same_rows, at, table, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, rows_scanned, table, write_tables
 
 
 def files_in(folder):
@@ -28,7 +30,7 @@ def files_in(folder):
 
 
 def test_a_keyed_table_survives_replays_failed_writes_and_compaction(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], max_changes=3)
+    stored = KeyedTable(spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], max_folders=3)
 
     def rows(*values):
         return spark.createDataFrame(list(values), "key string, value int")
@@ -44,11 +46,52 @@ def test_a_keyed_table_survives_replays_failed_writes_and_compaction(spark, tmp_
     stored.upsert(rows((None, 7), ("b", 8)), 2, clear=rows(("c", 0)))
     assert_same_rows(stored.read(), [("a", 5), ("b", 8), (None, 7)])
     stored.upsert(rows(("b", 9)), 3)
-    assert (tmp_path / "snapshots/batch=3").exists()
+    assert (tmp_path / "batches=0-3").exists()
     stored.upsert(rows(("c", 10)), 4)
     assert_same_rows(stored.read(), [("a", 5), ("b", 9), ("c", 10), (None, 7)])
 
 
+def test_small_batches_neither_read_nor_rewrite_the_bulk_of_a_large_table(splitting_spark, tmp_path):
+    stored = KeyedTable(splitting_spark, str(tmp_path), {"key": "string", "value": "int"}, ["key"], max_folders=3)
+    rows = splitting_spark.range(1_000_000, 2_000_000).selectExpr("concat('O-', id) AS key", "0 AS value")
+    stored.upsert(rows, 0)
+    keys = splitting_spark.createDataFrame([("O-1000007",), ("O-1999990",), (None,)], "key string")
+    for batch_id in range(1, 4):
+        stored.upsert(keys.where("key > 'O-15'").withColumn("value", F.lit(batch_id)), batch_id, clear=keys)
+
+    assert (tmp_path / "batches=1-3").exists() and not (tmp_path / "batches=0-3").exists()
+    assert_same_rows(stored.read_keys(keys), [("O-1999990", 3)])
+    assert rows_scanned(stored.read_keys(keys)) < 50_000
+
+
+def test_a_time_log_opens_only_the_days_that_are_asked_for(spark, tmp_path):
+    log = TimeLog(spark, str(tmp_path), TABLES["gps_logs"])
+    log.append(table(spark, "gps_logs", [{"ts": at(hour, days=day)} for day in range(9) for hour in (8, 9)] + [{}]), 0)
+    times = Ranges.covering(table(spark, "gps_logs", [{"ts": at(9)}, {"ts": at(8, days=7)}, {}]), "ts")
+    assert_same_rows(log.read_during(times, before=1).select("ts"), [(at(9),), (at(8, days=7),), (None,)])
+    assert len(log.read_during(times, before=1).inputFiles()) == 3
+
+
+def test_station_files_change_only_where_their_rows_do_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def publish(**otd_by_station):
+        rows = [{"station_id": name, "route_id": r, "otd_pct": otd} for name, otd in otd_by_station.items() for r in "BA"]
+        return StationFiles(spark, str(tmp_path)).publish(spark.createDataFrame(rows, ddl(SCOREBOARD_COLUMNS))).collect()
+
+    paths = {(row.report, row.station_id): tmp_path / row.path for row in publish(s=99.0, S=50.0, same=99.0)}
+    untouched = paths["scoreboard", "same"].stat().st_mtime_ns
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("kerbside.plans.station_files.write_file", Mock(side_effect=InterruptedError))
+        publish(s=98.0, S=50.0, same=99.0)
+
+    statuses = {(row.report, row.station_id): row.status for row in publish(s=99.0, S=97.0, same=99.0, more=99.0)}
+    expected = {"s": "unchanged", "S": "changed", "same": "unchanged", "more": "new"}
+    assert statuses == {("alerts", "S"): "removed", **{("scoreboard", name): expected[name] for name in expected}}
+    assert paths["scoreboard", "s"].read_text().splitlines()[1:] == [",s,,,A,,,,99.0,,,,,,", ",s,,,B,,,,99.0,,,,,,"]
+    assert paths["alerts", "S"].read_text() == "Date,Station,Route,KPI Alert,Details,Severity\n"
+    assert paths["scoreboard", "same"].stat().st_mtime_ns == untouched
+    assert len({str(path).lower() for path in paths.values()}) == len(paths)
+
+
 @pytest.mark.parametrize(
     ("store", "source", "sql"),
     [(OrderState, "delivery_orders", CURRENT_ORDERS_SQL), (PlanHistory, "routes", PLAN_VERSIONS_SQL)],
@@ -91,7 +134,9 @@ def test_late_plans_and_defects_touch_only_their_routes(spark, tmp_path):
     for _ in range(2):
         scoreboard.advance(history, at(days=1), None, 1)
 
-    assert_same_rows(touched_routes(history, history.received(at(days=1))), [("planned late",), ("blamed",), (None,)])
+    earlier, arrivals = history.received(before=at(days=1)), history.received(at(days=1))
+    touched = touched_routes(added_counts(earlier, arrivals), arrivals)
+    assert_same_rows(touched, [("planned late",), ("blamed",), (None,)])
     assert_same_rows(
         scoreboard.table.read().select("route_id", "route_date", "defect_rate_pct"),
         [("planned late", date(2025, 3, 3), 0.0), ("blamed", None, 100.0), ("quiet", None, 0.0), (None, None, 100.0)],
@@ -131,7 +176,7 @@ def test_scratch_files_go_to_the_shared_folder_and_only_temporary_ones_are_remov
     with temporary_workspace(spark, "anything") as temporary:
         for folder in (kept, temporary):
             assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
-            write_marker(spark, f"{folder}/file")
+            write_file(spark, f"{folder}/file")
     assert Path(kept, "file").exists() and not Path(temporary).exists()
 
 

@@ -1,11 +1,14 @@
 """Streaming jobs batch by batch: late and postdated rows, withdrawals, bounded state, and stops."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside.sources.schemas import SUPPLIERS
+from kerbside.sources.stored import TimeLog
+from kerbside.streaming.departures import MissedDepartures
 from kerbside.streaming.inbox import InboxLoader
 from kerbside.streaming.orders import DefectsWithOrders, HourlyOtd
 from kerbside.streaming.pings import IdleAlerts, LastPositions, LiveRouteActuals, PingDedup, TrackingSessions
@@ -30,7 +33,7 @@ class Run:
                 patch.setattr(self.job, "store", self._store_and_stop)
                 self.job.watch(str(self.landing)).awaitTermination()
         query = self.job.watch(str(self.landing))
-        query.awaitTermination()
+        self.job.wait_for(query)
         self.state_rows = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
         return self.job.read()
 
@@ -52,17 +55,62 @@ def test_a_late_ping_splits_a_leg_even_between_days(spark, tmp_path):
     assert_same_rows(actuals, [("R", at(23), at(1, days=2), 0, 240, km)])
 
 
-def test_copies_are_dropped_although_state_is_forgotten(spark, tmp_path):
+def test_copies_are_dropped_across_batches_without_any_state(spark, tmp_path):
     run = Run(PingDedup, spark, tmp_path)
     run.feed([ping(at(1)), ping(at(days=40), at(1)), ping(None, at(1)), ping(None, at(1))])
     just_in_time, too_late = ping(at(1), at(1, days=3)), ping(at(1), at(1, days=3, seconds=1), seq=9)
     run.feed([just_in_time, too_late, ping(at(days=30))], stop_once=True)
-    assert run.state_rows == 1
+    assert run.state_rows == 0
     pings = run.feed([ping(at(days=40))])
     assert_same_rows(pings.select("ts"), [(at(1),), (at(days=30),), (at(days=40),)])
     assert run.job.set_aside.read().count() == 3
 
 
+def test_a_ping_in_order_rereads_no_older_ping(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(TimeLog, "read_during", Mock(side_effect=AssertionError))
+    run = Run(LiveRouteActuals, spark, tmp_path)
+    run.feed([ping(at(9), lon=1.0)])
+    actuals = run.feed([ping(at(9, 1), lon=2.0), ping(at(10), lon=3.0)])
+    assert_same_rows(actuals, [("R", at(9), at(10), 0, 180, 2 * haversine_km(1, 1, 1, 2))])
+
+
+@pytest.mark.parametrize(("job_type", "rows"), [(PingDedup, 15), (IdleAlerts, 12), (DefectsWithOrders, 3)])
+def test_no_offered_setting_loses_rows_of_a_batch_that_lands_as_unordered_files(spark, tmp_path, job_type, rows):
+    for day in (60, 0, 30):
+        zeros = [{"speed_kmh": zero, "idle_flag": 1} for zero in (-0.0, 0.0)]
+        land(tmp_path, "gps_logs", [ping(at(9, minute, days=day), **zero) for minute in range(5) for zero in zeros])
+        for name in ("delivery_orders", "defects"):
+            land(tmp_path, name, [{"order_id": str(day), "received_at": at(days=day)}])
+    for max_files in (None, 1):
+        job = job_type(spark, f"{tmp_path}/job-{max_files}")
+        if max_files and job.has_watermark:
+            with pytest.raises(ValueError, match="would lose rows"):
+                job.watch(str(tmp_path), max_files=max_files)
+        else:
+            job.wait_for(job.watch(str(tmp_path), max_files=max_files))
+            assert job.read().count() == rows
+
+
+def test_rows_that_land_behind_a_watermark_do_not_vanish_silently(spark, tmp_path):
+    run = Run(IdleAlerts, spark, tmp_path)
+    run.feed([ping(at(days=9))])
+    with pytest.raises(RuntimeError, match="out of arrival order"):
+        run.feed([ping(at(9))])
+
+
+def test_a_departure_is_judged_once_both_streams_pass_it_and_the_warning_then_stands(spark, tmp_path):
+    def plan(route_id, start, received_at=at(0)):
+        return {"route_id": route_id, "planned_start": start, "received_at": received_at}
+
+    run = Run(MissedDepartures, spark, tmp_path)
+    plans = [plan(name, at(8)) for name in ("R", "silent", "moved")] + [plan("moved", at(11), at(8, 30))]
+    assert run.feed(plans, [ping(at(8, 30)), ping(at(9))]).isEmpty()
+    warnings = run.feed([plan("silent", at(20), at(10))], [ping(at(11, 30), route_id="silent")], stop_once=True)
+    assert_same_rows(warnings, [("silent", at(8, 30), None, None, at(11, 30))])
+    run.job.finish()
+    assert_same_rows(run.job.read().select("route_id", "due_at"), [("silent", at(8, 30)), ("moved", at(11, 30))])
+
+
 def test_idle_alerts_outlast_a_postdated_ping_and_can_be_withdrawn(spark, tmp_path):
     run = Run(IdleAlerts, spark, tmp_path)
     idling = [ping(at(10, minute), idle_flag=int(minute < 2)) for minute in range(5)]
