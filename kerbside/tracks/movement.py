@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import great_circle_km, has_coordinates, is_valid_position
 from kerbside.functions.numbers import flag, is_finite, percent, sums
 from kerbside.functions.times import hours_between, seconds_between
-from kerbside.kpis.actuals import path_order
+from kerbside.operators.ordering import Ordering
 from kerbside.tracks.pings import is_engine_on, is_idling, placed_pings, runs_of, time_order, timed_pings
 
 MAX_STEP_SECONDS = 15 * 60
@@ -58,14 +58,17 @@ def route_movement(
     the few pings at the ends of each slice, whose neighbours lie elsewhere, are measured again together.
     """
     routed = pings.where(F.col("route_id").isNotNull()).select("route_id", "seq", *_PING)
-    path, shares = path_order(routed, ["route_id"]), _shares()
+    # Successive windows share a sort only if they order by plain columns.
+    untimed = {"is_untimed": F.col("ts").isNull()}
+    routed = routed.withColumns(untimed)
+    path, shares = Ordering.fit(routed, ["route_id"], [*untimed, "ts", "seq"]), _shares()
     stepped = _with_steps(path.sliced(routed), path.window, not path.crowded, max_step_seconds, max_speed_kmh)
     stepped = stepped.withColumns({"actual_start": F.col("ts"), "actual_end": F.col("ts"), **shares})
     times = F.min("actual_start").alias("actual_start"), F.max("actual_end").alias("actual_end")
     if path.crowded:
         # Each inner ping adds its shares to one row per slice, which has no values of its own.
         of_edges = (F.when(F.col("is_edge"), F.col(name)).alias(name) for name in ("seq", *_PING, *_STEPS))
-        edges = stepped.groupBy(*path.slice_keys, *of_edges).agg(*times, *sums(*shares))
+        edges = stepped.groupBy(*path.slice_keys, *of_edges).agg(*times, *sums(*shares)).withColumns(untimed)
         whole_route = Window.partitionBy("route_id").orderBy(*path.order)
         settled = {name: F.when(F.col("seq").isNull(), F.col(name)).otherwise(share) for name, share in shares.items()}
         stepped = _with_steps(edges, whole_route, True, max_step_seconds, max_speed_kmh).withColumns(settled)

@@ -141,6 +141,7 @@ class _Chains:
         self.own = np.arange(len(seconds))
         self.previous = self.own.copy()
         self._beat, self._beats_seen = np.zeros(len(seconds)), np.zeros(len(seconds))
+        self._seeks_beat = np.ones(len(seconds), bool)
 
     def km(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The distances between fixes."""
@@ -155,9 +156,9 @@ class _Chains:
     def link_all(self) -> None:
         """Find tracks, shortest beat first; continue them across lost pings; then link what is left by nearness."""
         gap = _JITTER_SECONDS
-        while gap <= _MAX_INTERVAL_SECONDS:
+        while gap <= _MAX_INTERVAL_SECONDS and self._seeks_beat.sum() >= _MIN_TRACK_POINTS:
             self._find_tracks(gap)
-            loose = self._seconds[self._beat == 0]
+            loose = self._seconds[self._seeks_beat]
             next_gaps = np.append(loose, np.inf)[np.searchsorted(loose, loose + gap, side="right")] - loose
             gap = max(gap + _JITTER_SECONDS, next_gaps.min(initial=np.inf))
         for among in (np.flatnonzero(self._beat), self.own):
@@ -167,7 +168,7 @@ class _Chains:
 
     def _find_tracks(self, gap: float) -> None:
         """Keep the chains of one gap that are too long to be chance, given how many pings they pass over."""
-        loose = np.flatnonzero(self._beat == 0)
+        loose = np.flatnonzero(self._seeks_beat)
         self._link(loose, gap - _JITTER_SECONDS, gap + _JITTER_SECONDS)
         head = _heads(self.previous)[loose]
         links = np.bincount(head)[head] - 1
@@ -179,6 +180,8 @@ class _Chains:
             is_track &= links * np.log(luck) <= math.log(_CHANCE_OF_A_TRACK)
             span = np.bincount(head, self._seconds[loose] - self._seconds[self.previous[loose]])[head]
             self._beat[loose], self._beats_seen[loose] = is_track * span / np.maximum(links, 1), is_track * links
+            # A chance chain that passes over several pings per link marks a tracker without a beat.
+            self._seeks_beat[loose] = ~is_track & (per_link < 2)
         self.previous[self._beat == 0] = self.own[self._beat == 0]
 
     def _keeps_the_beat(self, end: np.ndarray, start: np.ndarray) -> np.ndarray:
