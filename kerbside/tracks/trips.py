@@ -39,10 +39,10 @@ _NOISE_KM = 0.2
 _JITTER_SECONDS = 3
 _MAX_INTERVAL_SECONDS = 20 * 60
 _MAX_SILENCE_SECONDS = 2 * 3600
-_MAX_LEG_KM = 25
+_MAX_LEG_KM = 40
 # The size and the margin of a block.
 _BLOCK_SECONDS = (12 * 3600, 2.5 * 3600)
-_BLOCK_KM = (200, 30)
+_BLOCK_KM = (300, 50)
 
 _MIN_TRACK_POINTS = 6
 _CHANCE_OF_A_TRACK = 1e-6
@@ -155,16 +155,24 @@ class _Chains:
 
     def link_all(self) -> None:
         """Find tracks, shortest beat first; continue them across lost pings; then link what is left by nearness."""
-        gap = _JITTER_SECONDS
+        gap, continued = _JITTER_SECONDS, 0.0
         while gap <= _MAX_INTERVAL_SECONDS and self._seeks_beat.sum() >= _MIN_TRACK_POINTS:
+            # Tracks claim their leftover pings before those can pass for a slower beat.
+            if continued < self._beat.max() < gap - 3 * _JITTER_SECONDS:
+                continued = self._beat.max()
+                self._continue_tracks()
             self._find_tracks(gap)
             loose = self._seconds[self._seeks_beat]
             next_gaps = np.append(loose, np.inf)[np.searchsorted(loose, loose + gap, side="right")] - loose
             gap = max(gap + _JITTER_SECONDS, next_gaps.min(initial=np.inf))
+        self._continue_tracks()
+        self._link(self.own, 0, _MAX_INTERVAL_SECONDS)
+
+    def _continue_tracks(self) -> None:
         for among in (np.flatnonzero(self._beat), self.own):
             self._link(among, 0, _MAX_SILENCE_SECONDS, self._keeps_the_beat)
             self._take_in_extra_pings()
-        self._link(self.own, 0, _MAX_INTERVAL_SECONDS)
+        self._seeks_beat &= (self.previous == self.own) & (self.following() == self.own)
 
     def _find_tracks(self, gap: float) -> None:
         """Keep the chains of one gap that are too long to be chance, given how many pings they pass over."""
@@ -182,7 +190,7 @@ class _Chains:
             self._beat[loose], self._beats_seen[loose] = is_track * span / np.maximum(links, 1), is_track * links
             # A chance chain that passes over several pings per link marks a tracker without a beat.
             self._seeks_beat[loose] = ~is_track & (per_link < 2)
-        self.previous[self._beat == 0] = self.own[self._beat == 0]
+        self.previous[loose[~is_track]] = loose[~is_track]
 
     def _keeps_the_beat(self, end: np.ndarray, start: np.ndarray) -> np.ndarray:
         surer = np.where(self._beats_seen[end] >= self._beats_seen[start], end, start)
