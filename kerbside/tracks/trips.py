@@ -45,7 +45,7 @@ _BLOCK_SECONDS = (12 * 3600, 2.5 * 3600)
 _BLOCK_KM = (300, 50)
 
 _MIN_TRACK_POINTS = 6
-_CHANCE_OF_A_TRACK = 1e-6
+_CHANCE_OF_A_TRACK = 1e-9
 _MIN_TRIP_POINTS = 3
 
 
@@ -161,6 +161,8 @@ class _Chains:
             if continued < self._beat.max() < gap - 3 * _JITTER_SECONDS:
                 continued = self._beat.max()
                 self._continue_tracks()
+            while self._pairs_near(gap + 1) > self._pairs_near(gap):
+                gap += 1
             self._find_tracks(gap)
             loose = self._seconds[self._seeks_beat]
             next_gaps = np.append(loose, np.inf)[np.searchsorted(loose, loose + gap, side="right")] - loose
@@ -168,6 +170,12 @@ class _Chains:
         self._continue_tracks()
         self._link(self.own, 0, _MAX_INTERVAL_SECONDS)
 
+    def _pairs_near(self, gap: float) -> int:
+        """How many pairs of loose fixes are about ``gap`` apart; a beat is a peak of this."""
+        loose = self._seconds[self._seeks_beat]
+        stops = np.searchsorted(loose, loose + gap + _JITTER_SECONDS, side="right")
+        return (stops - np.searchsorted(loose, loose + gap - _JITTER_SECONDS)).sum()
+
     def _continue_tracks(self) -> None:
         for among in (np.flatnonzero(self._beat), self.own):
             self._link(among, 0, _MAX_SILENCE_SECONDS, self._keeps_the_beat)
@@ -233,7 +241,9 @@ class _Chains:
             while (seeking := seeking[first[seeking] < len(starts)]).size:
                 end, start = ends[seeking], starts[first[seeking]]
                 gap, km = self._seconds[start] - self._seconds[end], self.km(end, start)
-                cost, in_range = gap + km / _KM_PER_SECOND, gap <= np.minimum(least[seeking], max_seconds)
+                # Within the jitter of one beat, only the place tells candidates apart.
+                cost = (max_seconds if min_seconds > 0 else gap) + km / _KM_PER_SECOND
+                in_range = gap <= np.minimum(least[seeking], max_seconds)
                 better = in_range & (cost < least[seeking]) & (allows(end, start) if allows else True)
                 better &= km <= np.minimum(_NOISE_KM + gap * _KM_PER_SECOND, _MAX_LEG_KM)
                 best[seeking[better]], least[seeking[better]] = start[better], cost[better]
