@@ -6,7 +6,7 @@ import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -33,6 +33,22 @@ def at(hours: float = 0, minutes: float = 0, seconds: float = 0, days: float = 0
     return MONDAY + timedelta(days=days, hours=hours, minutes=minutes, seconds=seconds)
 
 
+def day(number: int = 0) -> date:
+    """A date counted from that Monday."""
+    return at(days=number).date()
+
+
+def on_route(route_id: str | None, **others: object) -> dict[str, object]:
+    """The four columns that link an order to its plan, by default at one station, with any others."""
+    return {"route_id": route_id, "station_id": "S1", "region": "West", "carrier_id": "C1", **others}
+
+
+def delivery(route_id: str | None, minutes_late: float | None, **others: object) -> dict[str, object]:
+    """An order promised for noon on the Monday; undelivered if ``minutes_late`` is None."""
+    delivered_at = None if minutes_late is None else at(12, minutes_late)
+    return on_route(route_id, **{"promised_at": at(12), "delivered_at": delivered_at, **others})
+
+
 def arrow_table(name: str, rows: Iterable[Mapping[str, object]]) -> pa.Table:
     """Rows in the layout of a table. Columns left out are null, but for a running ``seq`` and ``received_at``."""
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in TABLES[name].items())
