@@ -12,10 +12,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import join_on, salted_join
+from kerbside.operators.joins import join_on, many_to_many_left_join, salted_join
 from kerbside.operators.ordering import Ordering
 from kerbside.operators.skew import CrowdedGroups
-from kerbside.sources.storage import checkpoint
+from kerbside.sources.storage import checkpoint, staged
 
 _SETS_PER_BLOCK = 500
 
@@ -34,13 +34,16 @@ def similar_pairs(members: DataFrame, keys: Sequence[str], threshold: Fraction,
     common = salted_join(distinct, frequencies.where(F.col("frequency") > 1), [*keys, "element"])
     common = checkpoint(salted_join(common, sizes, one_set, crowded=CrowdedGroups.find(distinct, one_set)))
 
-    candidates = _candidates(common, keys, threshold)
-    words = _bit_words(common, one_set)
+    candidates = staged(_candidates(common, keys, threshold), "candidates")
+    words = staged(_bit_words(common, one_set), "bit-words")
     pair = [*keys, "small", "large", "small_size", "large_size"]
     small_words = words.withColumnsRenamed({"set_id": "small", "bits": "small_bits"})
     large_words = words.withColumnsRenamed({"set_id": "large", "bits": "large_bits"})
+    # A set may be crowded with words, or with candidates at either end of the pair.
+    compared = many_to_many_left_join(candidates, small_words, [*keys, "small"])
+    popular = CrowdedGroups.find(candidates, [*keys, "large"])
     overlaps = (
-        join_on(join_on(candidates, small_words, [*keys, "small"]), large_words, [*keys, "large", "word"])
+        salted_join(compared, large_words, [*keys, "large", "word"], crowded=popular)
         .groupBy(*pair)
         .agg(F.sum(F.bit_count(F.col("small_bits").bitwiseAND(F.col("large_bits")))).alias("shared"))
     )
