@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import seconds_between
-from kerbside.operators.ordering import Ordering
+from kerbside.operators.joins import lookup_join
+from kerbside.operators.ordering import SLICE, Ordering
 from kerbside.operators.skew import scatter
+from kerbside.sources.storage import staged
 
 
 def nearest_in_time(
@@ -24,7 +26,7 @@ def nearest_in_time(
     """Add to every row the struct ``nearest``: the closest reading with the same keys, if within reach.
 
     Ties go to the earlier reading, then to the least ``tie_break``, a unique whole number. Times must
-    not be null. Both sides are merged into one timeline per key, so no pairs are ever formed.
+    not be null. Both sides are merged into one timeline per key, shuffled and sorted once, so no pairs are ever formed.
     """
     row_events = rows.select(
         *keys,
@@ -40,16 +42,45 @@ def nearest_in_time(
     )
     events = row_events.unionByName(reading_events, allowMissingColumns=True)
     events = events.withColumn("is_row", F.col("reading").isNull())
-    timeline = Ordering.fit(events, keys, ["moment", "is_row", "tie"])
+    flanked = _flanked(events, Ordering.fit(events, keys, ["moment", "is_row", "tie"]))
 
-    stepped = timeline.neighbours(events, "moment", before="previous_moment")
-    first_of_moment = F.when(~F.col("moment").eqNullSafe(F.col("previous_moment")), F.col("reading"))
-    flanked = timeline.neighbours(stepped, first_of_moment, before="earlier", after="later")
-
-    back = seconds_between(f"earlier.{reading_time}", "moment")
-    ahead = seconds_between("moment", f"later.{reading_time}")
-    nearest = F.when(back <= F.least(ahead, F.lit(max_seconds)), F.col("earlier")).when(
-        ahead <= max_seconds, F.col("later")
+    back, ahead = seconds_between("earlier.moment", "moment"), seconds_between("moment", "later.moment")
+    nearest = F.when(back <= F.least(ahead, F.lit(max_seconds)), F.col("earlier.reading")).when(
+        ahead <= max_seconds, F.col("later.reading")
     )
     own_columns = (name if name in keys else f"row.{name}" for name in rows.columns)
     return flanked.where("is_row").select(*own_columns, nearest.alias("nearest"))
+
+
+def _flanked(events: DataFrame, timeline: Ordering) -> DataFrame:
+    """Add the best reading up to each event as ``earlier``, and the best from there on as ``later``.
+
+    The better of two earlier readings is the greater struct, and of two later ones the lesser. So a slice of a
+    crowded key needs just one value from each side, and of its own readings only the first and last are kept.
+    """
+    is_reading, along = ~F.col("is_row"), timeline.window
+    marked = timeline.sliced(events).withColumns(
+        {
+            "earlier": F.when(is_reading, F.struct("moment", F.bitwise_not("tie").alias("tie"), "reading")),
+            "later": F.when(is_reading, F.struct("moment", "tie", "reading")),
+        }
+    )
+    last_reading, next_reading = (F.expr(f"{step}(later) IGNORE NULLS").over(along) for step in ("lag", "lead"))
+    flanked = marked.withColumns(
+        {
+            "earlier": F.max("earlier").over(along.rowsBetween(Window.unboundedPreceding, 0)),
+            "later": F.coalesce("later", next_reading),
+            "is_outermost": last_reading.isNull() | next_reading.isNull(),
+        }
+    )
+    if not timeline.crowded:
+        return flanked
+    flanked = staged(flanked.where("is_row OR is_outermost").drop("reading", "tie", "is_outermost"), "nearest")
+    slices = flanked.where(timeline.crowded.contain_row()).groupBy(*timeline.slice_keys)
+    passed = Window.partitionBy(*timeline.keys).rowsBetween(Window.unboundedPreceding, -1)
+    around = slices.agg(
+        F.max(F.max("earlier")).over(passed.orderBy(SLICE)).alias("before"),
+        F.min(F.min("later")).over(passed.orderBy(F.desc(SLICE))).alias("after"),
+    )
+    joined = lookup_join(flanked, around, timeline.slice_keys, "left")
+    return joined.withColumns({"earlier": F.greatest("earlier", "before"), "later": F.least("later", "after")})

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from kerbside.alerts import queries as alerts
 from kerbside.alerts.suppliers import supplier_alerts
 from kerbside.kpis import queries as kpis
-from kerbside.kpis.actuals import path_order, route_actuals
+from kerbside.kpis.actuals import gps_legs, path_order, route_actuals
 from kerbside.operators.joins import BROADCAST_BYTES_SETTING, lookup_join, many_to_many_left_join, salted_join
 from kerbside.operators.skew import GROUP_ROWS_SETTING
 from kerbside.reports import queries as reports
 from kerbside.sources.tables import read_table
 from kerbside.tracks import queries as tracks
 from kerbside.tracks.movement import idle_episodes, route_movement
+from kerbside.tracks.places import delivery_positions
 from tests.support import settings
 
 ROWS = 300_000
@@ -60,6 +61,29 @@ def test_a_crowded_route_costs_no_further_scan_and_only_a_shuffle_of_summaries(e
     assert operators(plan).count("Exchange") == operators(plan).count("Sort") == 1 + ("_slice" in plan)
 
 
+def with_hot_route(rows):
+    return rows.withColumn("route_id", F.expr("if(crc32(route_id) % 3 = 0, 'hot', route_id)"))
+
+
+def test_legs_of_a_crowded_route_cost_one_more_scan_and_shuffles_of_summaries(splitting_spark, sample_dir, plan_of):
+    plan = plan_of(gps_legs(with_hot_route(read_table(splitting_spark, sample_dir, "gps_logs"))))
+    assert "_slice" in plan and plan.count(") Scan parquet") == 2 and operators(plan).count("Exchange") <= 3
+
+
+def test_deliveries_of_a_crowded_route_are_placed_in_one_pass_after_the_sample(splitting_spark, sample_dir, plan_of):
+    orders, pings = (read_table(splitting_spark, sample_dir, name) for name in ("delivery_orders", "gps_logs"))
+    read = splitting_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    placed = delivery_positions(with_hot_route(orders), with_hot_route(pings).mapInArrow(counted, pings.schema))
+    placed.collect()
+    assert "_slice" in plan_of(placed) and read.value == 2 * pings.count()
+
+
 def test_rules_need_no_shuffle(spark, sample_dir, plan_of):
     found = operators(plan_of(supplier_alerts(read_table(spark, sample_dir, "supplier_kpis"))))
     assert (found.count("Scan"), found.count("Exchange")) == (1, 0)
