@@ -1,8 +1,14 @@
-"""How much of a route's distance a better order of its stops would have saved."""
+"""How much of a route's distance a better order of its stops would have saved.
+
+The search reverses stretches of the path. A reversal saves at most twice the shorter leg that it cuts, so
+a leg that is a tiny share of the whole is never cut, and the stops that such legs join move as one chain.
+A crowded route-day is reduced to its chains slice by slice, and only their ends are searched in one task.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -10,13 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.vectors import arc_km, pairwise_km, unit_vectors
-from kerbside.operators.skew import partitions_for
+from kerbside.operators.joins import lookup_join
+from kerbside.operators.ordering import SLICE, Ordering
+from kerbside.operators.skew import CrowdedGroups, partitions_for
+from kerbside.sources.storage import staged
+
+MIN_GAIN_SHARE = 0.001
 
 _TOUR = ["route_id", "day"]
+_DRIVEN = ["ping_ts", "ping_seq"]
 _RESULT_SCHEMA = (
     "route_id string, day date, stops bigint, driven_km double, visit_order array<bigint>, proposed_km double"
 )
-MIN_GAIN_SHARE = 0.001
+_SLICE_SCHEMA = (
+    "route_id string, day date, slice bigint, ids array<bigint>, sizes array<bigint>, ends array<double>, km double"
+)
 _FIRST_LEGS_TRIED = 50
 # The masks that spread 32 bits over the even places of 64, after shifts by 16, 8, 4, 2 and 1.
 _SPREAD_MASKS = (0x0000FFFF0000FFFF, 0x00FF00FF00FF00FF, 0x0F0F0F0F0F0F0F0F, 0x3333333333333333, 0x5555555555555555)
@@ -27,19 +41,57 @@ def resequence_stops(positions: DataFrame, min_stops: int = 3) -> DataFrame:
 
     ``positions`` are delivery positions; deliveries at the same ping are one stop. The search starts from
     the driven order or a space-filling curve, whichever is shorter. For a tour of any size it ends when no
-    reversal of a stretch saves more than ``MIN_GAIN_SHARE`` of the length.
+    reversal of a stretch saves more than ``MIN_GAIN_SHARE`` of the length. Slicing does not change the result.
     """
     visited = positions.where(F.col("ping_seq").isNotNull()).withColumn("day", F.to_date("delivered_at"))
-    return (
-        visited.select(*_TOUR, "ping_ts", "ping_seq", "lat", "lon", _z_order().alias("curve"))
-        .distinct()
-        .repartition(partitions_for(positions), *_TOUR)
-        .groupBy(*_TOUR)
-        .agg(F.sort_array(F.collect_list(F.struct("ping_ts", "ping_seq", "lat", "lon", "curve"))).alias("stops"))
-        .where(F.size("stops") >= min_stops)
-        .select(*_TOUR, "stops.ping_seq", "stops.lat", "stops.lon", "stops.curve")
-        .mapInPandas(_propose, _RESULT_SCHEMA)
-    )
+    stops = staged(visited.select(*_TOUR, *_DRIVEN, "lat", "lon").distinct().withColumn("curve", _z_order()), "stops")
+    crowded = CrowdedGroups.find(stops, _TOUR)
+    is_crowded = crowded.contain_row() if crowded else F.lit(False)
+    tours = _paths(stops.where(~is_crowded), _TOUR, _DRIVEN).mapInPandas(_propose_for_tours, _RESULT_SCHEMA)
+    if crowded:
+        slices = _chained_slices(stops.where(is_crowded))
+        tours = tours.union(slices.groupBy(*_TOUR).applyInPandas(_propose_for_slices, _RESULT_SCHEMA))
+    return tours.where(F.col("stops") >= min_stops)
+
+
+class Chains(NamedTuple):
+    """A path cut at every leg that a worthwhile reversal could cut.
+
+    Attributes:
+        ids: All stops in order.
+        sizes: The number of stops in each chain.
+        ends: The unit vectors of each chain's first and last stop, in turn.
+        inner_km: The length of all legs within chains.
+    """
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    ends: np.ndarray
+    inner_km: float
+
+    @classmethod
+    def of(cls, ids: np.ndarray, places: np.ndarray) -> Chains:
+        """Chain the legs that are too short to cut even in a path that consists of them alone."""
+        legs = arc_km(places[:-1], places[1:])
+        rising = np.sort(legs)
+        is_inner = legs <= rising[rising <= MIN_GAIN_SHARE / 2 * rising.cumsum()].max(initial=0)
+        bounds = np.concatenate([[0], np.flatnonzero(~is_inner) + 1, [len(ids)]])
+        ends = np.column_stack([bounds[:-1], bounds[1:] - 1]).ravel()
+        return cls(ids, np.diff(bounds), places[ends], legs[is_inner].sum())
+
+    @property
+    def km(self) -> float:
+        """The length of the path."""
+        return self.inner_km + arc_km(self.ends[1:-1:2], self.ends[2::2]).sum()
+
+    def reordered(self, order: np.ndarray) -> Chains:
+        """The path that passes the chains' ends in another order."""
+        chain, is_backwards = np.divmod(order[::2], 2)
+        sizes = self.sizes[chain]
+        entered_at = (np.cumsum(self.sizes) - self.sizes)[chain] + is_backwards * (sizes - 1)
+        steps = np.arange(len(self.ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ids = self.ids[np.repeat(entered_at, sizes) + np.repeat(1 - 2 * is_backwards, sizes) * steps]
+        return Chains(ids, sizes, self.ends[order], self.inner_km)
 
 
 def _z_order() -> Column:
@@ -53,43 +105,83 @@ def _z_order() -> Column:
     return 2 * north + east
 
 
-def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _paths(stops: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per group, with its stops in ``order`` as arrays."""
+    stop = F.struct(F.struct(*order).alias("place"), "ping_seq", "lat", "lon", "curve")
+    groups = stops.repartition(partitions_for(stops), *keys).groupBy(*keys)
+    paths = groups.agg(F.sort_array(F.collect_list(stop)).alias("stops"))
+    return paths.select(*keys, "stops.ping_seq", "stops.lat", "stops.lon", "stops.curve")
+
+
+def _chained_slices(stops: DataFrame) -> DataFrame:
+    """The chains of each slice of the driven order (``start`` 0) and of the order along the curve (1)."""
+    firsts = stops.groupBy(*_TOUR).agg(F.min(F.struct(*_DRIVEN)).alias("first"))
+    curve = F.when(F.struct(*_DRIVEN) == F.col("first"), -1).otherwise(F.col("curve"))
+    stops = staged(lookup_join(stops, firsts, _TOUR).withColumn("curve", curve).drop("first"), "crowded-stops")
+
+    def along(order: Sequence[str], start: int) -> DataFrame:
+        path = Ordering.fit(stops, _TOUR, order)
+        sliced = path.sliced(stops).withColumn("slice", F.col(SLICE) if path.crowded else F.lit(0))
+        chains = _paths(sliced, [*_TOUR, "slice"], order).mapInPandas(_chain_slices, _SLICE_SCHEMA)
+        return chains.withColumn("start", F.lit(start))
+
+    return along(_DRIVEN, 0).union(along(["curve", *_DRIVEN], 1))
+
+
+def _chain_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for slices in batches:
+        for part in slices.itertuples():
+            ids, sizes, ends, km = Chains.of(part.ping_seq, unit_vectors(part.lat, part.lon))
+            yield pd.DataFrame([(part.route_id, part.day, part.slice, ids, sizes, ends.ravel(), km)])
+
+
+def _propose_for_slices(tour: tuple, slices: pd.DataFrame) -> pd.DataFrame:
+    starts = []
+    for _, parts in slices.sort_values("slice").groupby("start"):
+        ids, sizes, ends = (np.concatenate(parts[name].tolist()) for name in ("ids", "sizes", "ends"))
+        starts.append(Chains(ids, sizes, ends.reshape(-1, 3), parts["km"].sum()))
+    return pd.DataFrame([(*tour, *_proposal(*starts))])
+
+
+def _propose_for_tours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for tours in batches:
         proposals = []
         for tour in tours.itertuples():
-            stops = unit_vectors(tour.lat, tour.lon)
-            starts = (np.arange(len(stops)), np.append(0, 1 + np.argsort(tour.curve[1:], kind="stable")))
-            start = min(starts, key=lambda order: _length_km(stops[order]))
-            order = start[_two_opt(stops[start])]
-            lengths = _length_km(stops), _length_km(stops[order])
-            proposals.append((tour.route_id, tour.day, len(order), lengths[0], tour.ping_seq[order], lengths[1]))
+            ids, places = tour.ping_seq, unit_vectors(tour.lat, tour.lon)
+            curve = np.append(0, 1 + np.argsort(tour.curve[1:], kind="stable"))
+            proposal = _proposal(Chains.of(ids, places), Chains.of(ids[curve], places[curve]))
+            proposals.append((tour.route_id, tour.day, *proposal))
         yield pd.DataFrame(proposals)
 
 
-def _length_km(path: np.ndarray) -> float:
-    return arc_km(path[:-1], path[1:]).sum()
+def _proposal(driven: Chains, along_curve: Chains) -> tuple[int, float, np.ndarray, float]:
+    """The number of stops, their driven length, and the best order found with its length."""
+    # Lengths that differ by rounding error alone are a tie, however they were summed.
+    start = along_curve if along_curve.km < driven.km * (1 - 1e-9) else driven
+    best = start.reordered(_two_opt(start))
+    return len(driven.ids), driven.km, best.ids, best.km
 
 
-def _two_opt(stops: np.ndarray) -> np.ndarray:
-    """Reverse the stretch that saves most, until no reversal saves enough.
+def _two_opt(path: Chains) -> np.ndarray:
+    """The order of the chains' ends after reversing the stretch that saves most, until no reversal saves enough.
 
-    A reversal saves at most twice the shorter leg that it cuts, which rules out the short legs. The longest
-    are tried first, and all that are not ruled out before the search ends.
+    The longest legs are tried first, and all that are long enough to matter before the search ends.
     """
-    order, tried = np.arange(len(stops)), _FIRST_LEGS_TRIED
+    order, tried = np.arange(len(path.ends)), _FIRST_LEGS_TRIED
     while True:
-        exits, entries = stops[order[:-1]], stops[order[1:]]
+        ends = path.ends[order]
+        exits, entries = ends[1:-1:2], ends[2::2]
         legs = arc_km(exits, entries)
-        least_gain = MIN_GAIN_SHARE * legs.sum()
+        least_gain = MIN_GAIN_SHARE * (path.inner_km + legs.sum())
         candidates = np.count_nonzero(legs > least_gain / 2)
         if not candidates:
             return order
         cut = np.sort(np.argsort(-legs, kind="stable")[: min(tried, candidates)])
         between = legs[cut, None] + legs[cut] - pairwise_km(exits[cut]) - pairwise_km(entries[cut])
-        gains = np.column_stack([np.triu(between, 1), legs[cut] - arc_km(exits[cut], stops[order[-1]])])
+        gains = np.column_stack([np.triu(between, 1), legs[cut] - arc_km(exits[cut], ends[-1])])
         first, last = np.unravel_index(gains.argmax(), gains.shape)
         if gains[first, last] > least_gain:
-            stretch = slice(cut[first] + 1, cut[last] + 1 if last < len(cut) else None)
+            stretch = slice(2 * cut[first] + 2, 2 * cut[last] + 2 if last < len(cut) else None)
             order[stretch], tried = order[stretch][::-1], _FIRST_LEGS_TRIED
         elif tried < candidates:
             tried *= 3

@@ -9,14 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.functions.vectors import unit_vectors
 from kerbside.kpis.sql import CURRENT_PLANS_SQL
 from kerbside.operators.skew import GROUP_ROWS_SETTING
 from kerbside.sources.schemas import PLACEHOLDER_ROUTE
 from kerbside.sources.tables import read_table
 from kerbside.tracks import queries
 from kerbside.tracks.maps import AreaCoverage
-from kerbside.tracks.places import with_enclosing_station
-from kerbside.tracks.resequencing import MIN_GAIN_SHARE, resequence_stops
+from kerbside.tracks.places import delivery_positions, with_enclosing_station
+from kerbside.tracks.resequencing import MIN_GAIN_SHARE, Chains, resequence_stops
 from kerbside.tracks.simplification import simplify_traces
 from kerbside.tracks.sql import DELIVERY_POSITIONS_SQL, PLACED_PINGS, TRACK_POINTS
 from kerbside.tracks.trips import split_into_trips
@@ -99,6 +100,15 @@ def test_fences_of_every_width_equal_brute_force(spark):
     assert_same_rows(found, [(*place, min(r for r in own if r[0] <= r[2])[1]) for place, own in zip(places, reach)])
 
 
+def test_a_delivery_takes_the_nearest_ping_then_the_earlier_then_the_first_logged(either_spark):
+    pings = [{"route_id": "R", "ts": at(9, minute), "lat": 50.0, "lon": 1.0} for minute in [0] * 40 + [10] * 40]
+    ping_at_minute = {-11: None, -10: 1, 0: 1, 5: 1, 6: 41, 10: 41, 20: 41, 21: None}
+    orders = [{"order_id": str(minute), "route_id": "R", "delivered_at": at(9, minute)} for minute in ping_at_minute]
+    inputs = table(either_spark, "delivery_orders", orders * 9), table(either_spark, "gps_logs", pings)
+    expected = [(str(minute), seq) for minute, seq in ping_at_minute.items()]
+    assert_same_rows(delivery_positions(*inputs).select("order_id", "ping_seq"), expected * 9)
+
+
 def length_km(path):
     return sum(haversine_km(*start, *end) for start, end in pairwise(path))
 
@@ -141,6 +151,29 @@ def test_a_tour_of_many_hundred_stops_meets_the_same_stopping_rule(either_spark)
     assert_no_reversal_saves_enough([places[seq] for seq in tour.visit_order])
 
 
+def test_a_crowded_day_of_many_towns_gets_the_same_order_in_slices_as_in_one_piece(spark):
+    positions = spark.range(60_000).selectExpr(
+        "'R' AS route_id",
+        "TIMESTAMP_NTZ '2025-03-03' AS delivered_at",
+        "id AS ping_seq",
+        "TIMESTAMP_NTZ '2025-03-03' + id * INTERVAL 1 SECOND AS ping_ts",
+        "40 + pmod(hash(id % 30), 97) / 10 + pmod(hash(id, 1), 9973) / 1e5 AS lat",
+        "pmod(hash(id % 30, 2), 97) / 10 + pmod(hash(id, 3), 9973) / 1e5 AS lon",
+    )
+    with settings(spark, {GROUP_ROWS_SETTING: 20_000}):
+        (sliced,) = resequence_stops(positions).collect()
+    assert_same_rows(resequence_stops(positions), [tuple(sliced)])
+    assert sliced.visit_order[0] == 0 and sorted(sliced.visit_order) == list(range(60_000))
+    places = as_tuples(positions.select("lat", "lon"))
+    assert sliced.driven_km == pytest.approx(length_km(places))
+    assert sliced.proposed_km == pytest.approx(length_km([places[seq] for seq in sliced.visit_order]))
+
+
+def test_a_long_path_is_cut_only_at_its_long_legs():
+    lat = np.arange(30_000) / 1e4 + np.arange(30_000) // 10_000
+    assert Chains.of(np.arange(30_000), unit_vectors(lat, np.zeros(30_000))).sizes.tolist() == [10_000] * 3
+
+
 @pytest.mark.parametrize("network", ["sample_dir", "messy_dir"])
 def test_coverage_estimates_are_close_to_exact_counts(spark, request, network, tmp_path):
     tables_dir = request.getfixturevalue(network)
