@@ -178,7 +178,8 @@ class TimeLog:
 
     def read_during(self, times: Ranges, before: int) -> DataFrame:
         """The rows of some times from the batches numbered below ``before``. Other days are not even listed."""
-        spans = [(str(low.date()), str(high.date())) for low, high in times.bounds] + [("none", "none")] * times.has_null
+        spans = [(str(low.date()), str(high.date())) for low, high in times.bounds]
+        spans += [("none", "none")] * times.has_null
         days = [day for day in self._days() if any(first <= day <= last for first, last in spans)]
         return self._scan(days).where(times.contain("ts") & (F.col(_BATCH) < before)).select(*self.columns)
 

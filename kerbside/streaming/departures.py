@@ -58,7 +58,8 @@ class MissedDepartures(StreamJob):
         self._heard.upsert(news.withColumn("first_heard_at", F.col("first")), batch_id)
 
         before = self._clocks.read()
-        clocks = before.union(arrivals.select(*before.columns)).groupBy("is_plan").agg(F.max("reached").alias("reached"))
+        clocks = before.union(arrivals.select(*before.columns))
+        clocks = clocks.groupBy("is_plan").agg(F.max("reached").alias("reached"))
         self._judge(arrivals.select("route_id"), _both_passed(before), _both_passed(clocks), 2 * batch_id)
         self._clocks.upsert(clocks, batch_id)
 
@@ -78,7 +79,8 @@ class MissedDepartures(StreamJob):
         routes = checkpoint(self._plans.table.read().where(newly_due).select("route_id").union(touched).distinct())
         versions = self._plans.table.read_keys(routes).withColumn("due_at", F.col("planned_start") + F.lit(self._grace))
         in_force = versions.where("valid_from <= due_at AND (valid_to IS NULL OR valid_to > due_at)")
-        judged = in_force.where(F.col("due_at") < wall_clock(before)).join(self._heard.read_keys(routes), "route_id", "left")
+        judged = in_force.where(F.col("due_at") < wall_clock(before))
+        judged = judged.join(self._heard.read_keys(routes), "route_id", "left")
         self._warnings.upsert(judged.where("first_heard_at IS NULL OR first_heard_at > due_at"), number, clear=routes)
 
 

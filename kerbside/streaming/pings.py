@@ -43,7 +43,8 @@ class LiveRouteActuals(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._hours.update(batch, lambda times: self._log.read_during(times, before=batch_id), batch_id)
         actuals = self._hours.actuals(checkpoint(batch.select("route_id").distinct()), self._settings)
-        run_together(self.spark, [partial(self._log.append, batch, batch_id), partial(self._actuals.upsert, actuals, batch_id)])
+        writes = [partial(self._log.append, batch, batch_id), partial(self._actuals.upsert, actuals, batch_id)]
+        run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
         return self._actuals.read()

@@ -76,7 +76,8 @@ def route_movement(
         "idle_ratio_pct": percent("idle_seconds", "active_seconds"),
         "mean_speed_kmh": F.try_divide("speed_sum", "speed_seconds"),
     }
-    return stepped.groupBy("route_id").agg(*times, *sums(*shares)).withColumns(ratios).drop("speed_sum", "speed_seconds")
+    totals = stepped.groupBy("route_id").agg(*times, *sums(*shares))
+    return totals.withColumns(ratios).drop("speed_sum", "speed_seconds")
 
 
 def _shares() -> dict[str, Column]:
@@ -137,7 +138,8 @@ def _with_steps(
     as_point = F.when(~is_point.eqNullSafe(False), F.struct(F.when(is_point, fix).alias("fix")))
     before, after = look("last_point", "lag", as_point)["fix"], look("next_point", "lead", as_point)["fix"]
     raw_leg = settle("raw_leg", is_point, km_to(before), 0.0)
-    fast_in = settle("too_fast_in", is_point, F.try_divide(raw_leg, hours_between(before["ts"], "ts")) > max_speed_kmh, False)
+    speed_in = F.try_divide(raw_leg, hours_between(before["ts"], "ts"))
+    fast_in = settle("too_fast_in", is_point, speed_in > max_speed_kmh, False)
     speed_out = F.try_divide(km_to(after), hours_between("ts", after["ts"]))
     is_sound = is_point & ~(fast_in & settle("too_fast_out", is_point, speed_out > max_speed_kmh, False))
     as_sound = F.when(~is_sound.eqNullSafe(False), F.struct(F.when(is_sound, fix).alias("fix")))
