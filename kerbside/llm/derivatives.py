@@ -153,7 +153,7 @@ def _matches(declared: str | None, *readings: bytes) -> bool | None:
         return None
     actual = (hashlib.new(algorithm, data).digest() for data in readings)
     value = value.rstrip("=")
-    return any(value == found.hex() or value == base64.b32encode(found).decode().lower().rstrip("=") for found in actual)
+    return any(value in (found.hex(), base64.b32encode(found).decode().lower().rstrip("=")) for found in actual)
 
 
 def _parse_response(block: bytes) -> Message:
@@ -202,7 +202,8 @@ def _unpacked(payload: bytes, encoding: str) -> bytes:
 def _decoded(content: bytes, content_type: str) -> str:
     """Decode by the byte order mark, the HTTP header or the page's own declaration, in that order; else as UTF-8."""
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-    for name in marked or _CHARSET.findall(content_type) or _CHARSET.findall(content[:_SNIFFED_BYTES].decode("latin-1")):
+    named = marked or _CHARSET.findall(content_type) or _CHARSET.findall(content[:_SNIFFED_BYTES].decode("latin-1"))
+    for name in named:
         try:
             return content.decode(name, "replace")
         except (LookupError, UnicodeError):

@@ -125,7 +125,8 @@ def _search(points: DataFrame, settings: CosineSettings) -> DataFrame:
     """For the points that are linked in a tile: ``node``, its ``links`` there and the ``root`` of its tree."""
     spark = points.sparkSession
     points = points.withColumn("dimensions", F.size("embedding"))
-    coder, centres = PerWorker(spark, BinaryCoder, settings.seed), spark.sparkContext.broadcast(_centres(points, settings))
+    coder = PerWorker(spark, BinaryCoder, settings.seed)
+    centres = spark.sparkContext.broadcast(_centres(points, settings))
 
     @F.arrow_udf("code binary, factor double, home int, visits array<int>")
     def index(vectors: pa.Array, cells: pa.Array) -> pa.Array:
@@ -169,7 +170,11 @@ def _units(vectors: pa.Array) -> np.ndarray:
 
 
 def _index(
-    units: np.ndarray, cells: np.ndarray, coder: BinaryCoder, centres: Mapping[int, np.ndarray], settings: CosineSettings
+    units: np.ndarray,
+    cells: np.ndarray,
+    coder: BinaryCoder,
+    centres: Mapping[int, np.ndarray],
+    settings: CosineSettings,
 ) -> pa.Array:
     """Code each vector, and find its ``home`` among its first ``cells`` centres and the other cells that it ``visits``.
 
@@ -221,7 +226,8 @@ def _compare(tile: pa.Table, coder: BinaryCoder, settings: CosineSettings) -> pa
     codes = Ragged.of_bytes(tile["code"].combine_chunks()).values.reshape(len(tile), -1)[left]
 
     bound = settings.confidence * coder.deviation(codes, factors[left], settings.threshold) + _ROUNDING_ALLOWANCE
-    rows, columns = np.nonzero(coder.estimate(codes, factors[left], units[right]) >= settings.threshold - bound[:, None])
+    estimates = coder.estimate(codes, factors[left], units[right])
+    rows, columns = np.nonzero(estimates >= settings.threshold - bound[:, None])
     first, second = left[rows], right[columns]
 
     # Two vectors that visit each other's cells meet twice, and count only in the lower cell.

@@ -88,7 +88,8 @@ class LanguageModel:
         or has no letter, and any text if nothing was learnt, is ``und`` with score 0.
         """
         trie = PerWorker(spark, PieceTrie, self.pieces)
-        tables = spark.sparkContext.broadcast([*self.log_probabilities, np.full(len(self.pieces), -np.log(len(self.pieces)))])
+        equally_likely = np.full(len(self.pieces), -np.log(len(self.pieces)))
+        tables = spark.sparkContext.broadcast([*self.log_probabilities, equally_likely])
         log_priors = np.append(self.log_priors, np.log(_SMOOTHING))[:, None]
         names = np.array([*self.languages, UNDETERMINED], object)
 

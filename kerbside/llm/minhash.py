@@ -62,7 +62,7 @@ class MinHashSettings:
 
 
 def near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
-    """For each doc_id: ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept`` (it is that id).
+    """For each doc_id: ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept`` (it is that id).
 
     A text with fewer words than a shingle is one shingle; one that is null or has no word links with
     nothing. Rows that repeat an id are one document, for which the text with the smallest hash stands.
@@ -208,7 +208,8 @@ def _remaining_candidates(
     apart = (F.col("other_component") == F.col("largest")) | (F.col("component") < F.col("other_component"))
     slots = (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(_PARITY_WORDS))
     size, other_size = F.col("n_shingles"), F.col("other_n_shingles")
-    may_link = _is_similar(size + other_size, F.greatest(reduce(operator.add, slots), F.abs(size - other_size)), settings)
+    least_differing = F.greatest(reduce(operator.add, slots), F.abs(size - other_size))
+    may_link = _is_similar(size + other_size, least_differing, settings)
     common = F.array_intersect("halves", "other_halves")
     is_first_meeting = F.xxhash64(F.get(common, 0), F.get(common, 1)) == F.col("bucket")
     pairs = left.join(right, tile).where(F.when(apart & may_link, is_first_meeting))

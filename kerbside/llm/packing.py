@@ -70,7 +70,8 @@ def pack_documents(
     weights = totals if weights is None else weights
     if unweighted := [source for source in totals if not 0 < weights.get(source, 0) < np.inf]:
         raise ValueError(f"Every source needs a positive weight; these have none: {unweighted[:10]}")
-    schedule = RoundRobin([*totals.values()], [weights[source] for source in totals], sequence_tokens * window_sequences)
+    window_tokens = sequence_tokens * window_sequences
+    schedule = RoundRobin([*totals.values()], [weights[source] for source in totals], window_tokens)
     queues = {source: queue for queue, source in enumerate(totals)}
 
     earlier_blocks = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -134,7 +135,7 @@ class RoundRobin:
         return np.minimum(level[:, None] * self._weights[queues] + 1e-6, self._lengths[queues]).astype(np.int64)
 
     def turns(self, queue: int, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The turns that send the given stretches of a queue, in order: start and end there, and place in the output."""
+        """The turns that send these stretches of a queue, in order: start and end there, and place in the output."""
         least_turn = max(1, int(self._window * self._weights[queue] / self._weights.sum()))
         steps = Ragged.ranges(0, (ends - starts - 1) // least_turn + 1)
         levels = np.append(starts[steps.rows] + steps.values * least_turn + 1, ends) / self._weights[queue]
@@ -145,7 +146,8 @@ class RoundRobin:
         first, last = (self.sent_before(edge, slice(queue, queue + 1))[:, 0] for edge in (rounds, rounds + 1))
         sends = last > first
         places = [
-            self.sent_before(some + 1, slice(queue)).sum(axis=1) + self.sent_before(some, slice(queue, None)).sum(axis=1)
+            self.sent_before(some + 1, slice(queue)).sum(axis=1)
+            + self.sent_before(some, slice(queue, None)).sum(axis=1)
             for some in np.array_split(rounds[sends], 1 + sends.sum() * len(self._lengths) // _CELLS_AT_ONCE)
         ]
         return first[sends], last[sends], np.concatenate(places)
