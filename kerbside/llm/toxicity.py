@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import ColumnOrName
 from kerbside.llm.groups import labelled_texts
 from kerbside.llm.ragged import Ragged
-from kerbside.llm.texts import Words, in_steps, over_texts, struct_array
+from kerbside.llm.texts import Words, in_steps, over_texts, scramble, struct_array
 
 THRESHOLD = 0.3
 
@@ -35,13 +35,17 @@ _BLANK_LOGIT = -12.0
 # Any other pays an L1 penalty per unit of weight, and so has to explain documents that nothing else explains.
 _PROVEN = 10.0
 _PENALTY = 0.5
-_FAMILY_SHINGLE_WORDS = 3
+# Near copies share most of their minhashes, and texts that merely quote one passage seldom share several.
+_SHINGLE_WORDS = 3
+_MINHASHES = 8
+_MINHASHES_SHARED_BY_COPIES = 3
 _TOLERANCE = 1e-6
 _PATIENCE = 25
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _FULL_WIDTH_STOPS = "。！？"
 
+_BAG = "minhashes array<long>, sentences array<array<int>>"
 _ASSESSMENT = "score double, offending array<struct<start: long, length: long, score: double, sentence: string>>"
 
 
@@ -70,7 +74,7 @@ class ToxicityModel:
         examples = labelled_texts(documents, labels, "toxic", max_documents)
         surprises = _candidate_cues(examples, max_cues)
         cues = list(surprises)
-        bag = over_texts(lambda texts: _bags(texts, cues), "family long, sentences array<array<int>>").alias("bag")
+        bag = over_texts(lambda texts: _bags(texts, cues), _BAG).alias("bag")
         rows = examples.select("toxic", "label_rows", F.xxhash64("text", "toxic").alias("order"), bag).toArrow()
         weights, leak = _maximise_likelihood(_Bags.of(rows.sort_by("order")), np.array([*surprises.values()]))
         return cls({cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0}, leak)
@@ -145,12 +149,17 @@ def _cues_in(sentences: pa.Array, cues: Sequence[str]) -> Ragged:
 
 
 def _bags(texts: pa.Array, cues: Sequence[str]) -> pa.Array:
-    """For each text, a minhash that most of its near copies share, and the cues of the sentences that have any."""
+    """For each text, minhashes that tell its near copies, and the cues of the sentences that have any."""
     sentences, offsets = _sentences(texts)
     held = _cues_in(sentences, cues)
     telling = Ragged(np.arange(len(held)), offsets).where(held.lengths > 0)
+    shingles = Words.of(texts).shingles(_SHINGLE_WORDS)
+    minhashes = np.zeros((len(texts), _MINHASHES), np.uint64)
+    for number in range(_MINHASHES):
+        minhashes[:, number] = shingles.reduce(np.minimum)
+        shingles = Ragged(scramble(shingles.values), shingles.offsets)
     return struct_array(
-        family=Words.of(texts).shingles(_FAMILY_SHINGLE_WORDS).reduce(np.minimum).view(np.int64),
+        minhashes=Ragged.of(minhashes.view(np.int64).ravel(), np.full(len(texts), _MINHASHES)).to_lists(),
         sentences=pa.ListArray.from_arrays(telling.offsets, held.to_lists().take(telling.values)),
     )
 
@@ -208,24 +217,26 @@ class _Bags(NamedTuple):
     offsets: np.ndarray
     toxic: np.ndarray
     weight: np.ndarray
-    family: np.ndarray
+    minhashes: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Bags:
-        family, documents = rows["bag"].combine_chunks().flatten()
+        minhashes, documents = rows["bag"].combine_chunks().flatten()
         sentences, toxic = documents.values, rows["toxic"].to_numpy().astype(bool)
         stands_for = rows["label_rows"].to_numpy() / np.where(toxic, toxic.sum(), (~toxic).sum())
         cues = Ragged(sentences.values.to_numpy(), sentences.offsets.to_numpy())
         weight = stands_for / stands_for.min(initial=np.inf)
-        return cls(cues, documents.offsets.to_numpy(), toxic, weight, np.unique(family, return_inverse=True)[1])
+        minhashes = minhashes.flatten().to_numpy().reshape(-1, _MINHASHES)
+        return cls(cues, documents.offsets.to_numpy(), toxic, weight, minhashes)
 
     def independent_share(self, cue_count: int) -> np.ndarray:
-        """For each cue, its effective number of toxic families per use: near 0 if it recurs only in near copies."""
+        """For each cue, the share of its toxic uses that is left when a group of near copies counts as one text."""
+        groups = (np.unique(hashes, return_inverse=True)[1] for hashes in self.minhashes.T)
+        toxic_sharers = np.sort([np.bincount(group, self.toxic)[group] for group in groups], axis=0)
+        worth = self.toxic / np.maximum(toxic_sharers[-_MINHASHES_SHARED_BY_COPIES], 1)
         document = np.repeat(np.arange(len(self.toxic)), np.diff(self.offsets))[self.cues.rows]
-        pairs = (self.family[document] * cue_count + self.cues.values)[self.toxic[document]]
-        pairs, uses = np.unique(pairs, return_counts=True)
-        cue = pairs % max(cue_count, 1)
-        return np.bincount(cue, uses, cue_count) / np.maximum(np.bincount(cue, uses**2, cue_count), 1)
+        independent, uses = (np.bincount(self.cues.values, each[document], cue_count) for each in (worth, self.toxic))
+        return independent / np.maximum(uses, 1)
 
     def loss_and_slope(self, parameters: np.ndarray, penalties: np.ndarray) -> tuple[float, np.ndarray]:
         """The penalised negative log likelihood of the cues' weights followed by the leak's log hazard."""
