@@ -18,6 +18,7 @@ from kerbside.llm.language import LanguageModel, identify_languages
 from kerbside.llm.minhash import MinHashSettings, near_duplicates
 from kerbside.llm.mixing import Mixture, Source
 from kerbside.llm.packing import pack_documents
+from kerbside.llm.texts import prefer_small_batches
 from kerbside.llm.toxicity import ToxicityModel, score_toxicity
 from kerbside.llm.vocabularies import vocabulary_path
 from kerbside.operators.joins import lookup_join
@@ -28,7 +29,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``."""
+    """Read ``<tables_dir>/<name>.parquet``, and ready the session for long texts by :func:`prefer_small_batches`."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -21,8 +21,9 @@ from kerbside.llm.ragged import Ragged
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 MAX_TERM_LETTERS = 64
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# A worker handles this much text at a time, or one text if that is longer.
+# A worker handles this much text at a time, and the rest of the text in which it ends.
 _STEP_BYTES = 4 * 2**20
 # An odd multiplier with evenly mixed bits: 2^64 divided by the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +46,15 @@ class PerWorker(Generic[Built]):
         return slot["built"]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python workers one step of text at a time, unless the session has its own batch size.
+
+    Long texts fill Spark's default of 64 MiB, and a batch is held several times over outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _STEP_BYTES)
+
+
 def whole_text(text: ColumnOrName = "text") -> Column:
     """The text as valid UTF-8, with null read as empty."""
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
@@ -119,5 +129,6 @@ def _replace(strings: pa.Array, chosen: pa.Array, pattern: str, replacement: str
 
 
 def _steps(*columns: pa.Array) -> list[slice]:
-    step = np.cumsum(sum(pc.binary_length(texts).to_numpy() for texts in columns)) // _STEP_BYTES
+    sizes = sum(pc.binary_length(texts).to_numpy() for texts in columns)
+    step = (np.cumsum(sizes) - sizes) // _STEP_BYTES
     return [slice(*ends) for ends in pairwise([0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(step)])]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.components import connected_components
 from kerbside.llm.groups import balanced_sample
-from kerbside.llm.texts import Words
+from kerbside.llm.texts import BATCH_BYTES_SETTING, Words, in_steps, prefer_small_batches
 from kerbside.llm.vocabularies import ByteLevelBpe, vocabulary_path
 from tests.llm.support import ODD_TEXTS, smallest_linked, words_of
 from tests.support import settings as session_settings
@@ -54,6 +54,25 @@ def test_other_kinds_of_tokenizer_file_are_refused():
         ByteLevelBpe(vocabulary_path("word_bpe_49k.json").read_bytes())
 
 
+def test_long_texts_reach_a_worker_one_step_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"texts": [len(batch)], "steps": [len(list(in_steps([batch])))]})
+
+    session = spark.newSession()
+    prefer_small_batches(session)
+    texts = session.range(0, 100, numPartitions=1).select(F.repeat(F.lit("word "), 40_000).alias("text"))
+    batches = texts.mapInArrow(sizes, "texts long, steps long").collect()
+    assert [tuple(batch) for batch in batches] == [(21, 1)] * 4 + [(16, 1)]
+
+
+def test_a_batch_size_that_the_session_has_chosen_stays(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "32m")
+    prefer_small_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "32m"
+
+
 def test_a_balanced_sample_is_bounded_and_takes_rare_labels_whole(spark):
     label = F.when(F.col("id") < 10, "rare").when(F.col("id") < 4_000, "common")
     rows = spark.range(5_000).withColumn("label", label)
