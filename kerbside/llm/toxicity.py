@@ -39,13 +39,15 @@ _PENALTY = 0.5
 _SHINGLE_WORDS = 3
 _MINHASHES = 8
 _MINHASHES_SHARED_BY_COPIES = 3
+# Multiples of this add up exactly, so counts do not depend on the order in which tasks finish.
+_WORTH_UNIT = 2.0**-24
 _TOLERANCE = 1e-6
 _PATIENCE = 25
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _FULL_WIDTH_STOPS = "。！？"
 
-_BAG = "minhashes array<long>, sentences array<array<int>>"
+_COUNTS = "cue string, toxic double, clean double, toxic_uses double, toxic_texts double"
 _ASSESSMENT = "score double, offending array<struct<start: long, length: long, score: double, sentence: string>>"
 
 
@@ -57,25 +59,24 @@ class ToxicityModel:
     leak: float
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_documents: int = 30_000, max_cues: int = 5_000
-    ) -> ToxicityModel:
+    def fit(cls, documents: DataFrame, labels: DataFrame, max_documents: int = 30_000) -> ToxicityModel:
         """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
         Null labels and labels of unknown documents are ignored, and repeated rows count once. Without
-        examples of both kinds there are no cues, and every text gets the leak as its score.
+        examples of both kinds there are no cues, and every text gets the leak as its score. Every word and
+        stem that leans towards toxic documents may get a weight, however many there are.
 
         Args:
             max_documents: The bound on the labelled documents to learn from. Both labels get an equal
                 share where they can fill it, and are weighted back to their true proportions.
-            max_cues: The bound on the words and stems that the model may give a weight.
         """
         labels = labels.select("doc_id", F.col("toxic").cast("boolean"))
         examples = labelled_texts(documents, labels, "toxic", max_documents)
-        surprises = _candidate_cues(examples, max_cues)
+        examples = examples.withColumn("order", F.xxhash64("text", "toxic"))
+        surprises = _candidate_cues(examples)
         cues = list(surprises)
-        bag = over_texts(lambda texts: _bags(texts, cues), _BAG).alias("bag")
-        rows = examples.select("toxic", "label_rows", F.xxhash64("text", "toxic").alias("order"), bag).toArrow()
+        bag = over_texts(lambda texts: _bags(texts, cues), "array<array<int>>").alias("bag")
+        rows = examples.select("toxic", "label_rows", "order", bag).toArrow()
         weights, leak = _maximise_likelihood(_Bags.of(rows.sort_by("order")), np.array([*surprises.values()]))
         return cls({cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0}, leak)
 
@@ -149,60 +150,104 @@ def _cues_in(sentences: pa.Array, cues: Sequence[str]) -> Ragged:
 
 
 def _bags(texts: pa.Array, cues: Sequence[str]) -> pa.Array:
-    """For each text, minhashes that tell its near copies, and the cues of the sentences that have any."""
+    """For each text, the cues of the sentences that have any."""
     sentences, offsets = _sentences(texts)
     held = _cues_in(sentences, cues)
     telling = Ragged(np.arange(len(held)), offsets).where(held.lengths > 0)
+    return pa.ListArray.from_arrays(telling.offsets, held.to_lists().take(telling.values))
+
+
+def _minhashes(texts: pa.Array) -> pa.Array:
+    """For each text, the minhashes that tell its near copies."""
     shingles = Words.of(texts).shingles(_SHINGLE_WORDS)
     minhashes = np.zeros((len(texts), _MINHASHES), np.uint64)
     for number in range(_MINHASHES):
         minhashes[:, number] = shingles.reduce(np.minimum)
         shingles = Ragged(scramble(shingles.values), shingles.offsets)
-    return struct_array(
-        minhashes=Ragged.of(minhashes.view(np.int64).ravel(), np.full(len(texts), _MINHASHES)).to_lists(),
-        sentences=pa.ListArray.from_arrays(telling.offsets, held.to_lists().take(telling.values)),
-    )
+    return Ragged.of(minhashes.view(np.int64).ravel(), np.full(len(texts), _MINHASHES)).to_lists()
+
+
+def _worth(minhashes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """What each document counts for, so that near copies with the same label add up to one text."""
+    groups = (2 * np.unique(hashes, return_inverse=True)[1] + toxic for hashes in minhashes.T)
+    sharers = np.sort([np.bincount(group)[group] for group in groups], axis=0)
+    return np.ceil(1 / sharers[-_MINHASHES_SHARED_BY_COPIES] / _WORTH_UNIT) * _WORTH_UNIT
 
 
-def _cue_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often toxic and clean documents use each cue. A term counts once per document."""
+def _cue_counts(batches: Iterator[pa.RecordBatch], order: np.ndarray, worth: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often toxic and clean documents use each cue, by their ``worth``. A term counts once per document.
+
+    ``toxic_uses`` counts near copies in full. In ``toxic_texts``, a stem too counts once per document.
+    """
     for batch in in_steps(batches):
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        own = worth[np.searchsorted(order, batch["order"].to_numpy())]
         terms = Words.terms_of(batch["text"].cast(pa.string()))
-        used, _ = terms.codes.distinct()
-        in_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[used.rows]
-        toxic, clean = (np.bincount(used.values[side], minlength=len(terms.distinct)) for side in (in_toxic, ~in_toxic))
-        for having, spelt in _spellings(terms.distinct):
-            counts = pa.table({"cue": spelt, "toxic": toxic[having], "clean": clean[having]})
-            totals = counts.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
-            yield from totals.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"}).to_batches()
-
-
-def _candidate_cues(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The cues that lean most clearly towards toxic documents, each with the log likelihood ratio of that test."""
-    text_bytes = dict(examples.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
-    if not (text_bytes.get(True) and text_bytes.get(False)):
+        # In alphabetical order, a document's terms with the same stem are neighbours.
+        alphabetical = pc.sort_indices(terms.distinct).to_numpy()
+        used, _ = terms.codes.map(np.argsort(alphabetical)).distinct()
+        amounts = {"toxic": own * toxic, "clean": own * ~toxic, "toxic_uses": toxic}
+        uses = {name: _totals(used, each, len(alphabetical)) for name, each in amounts.items()}
+        in_toxic = used.where(toxic[used.rows])
+        opens = np.diff(in_toxic.rows, prepend=-1) != 0
+        for having, spelt in _spellings(terms.distinct.take(alphabetical)):
+            cues, of_terms = spelt.dictionary_encode(), np.full(len(alphabetical), -1)
+            of_terms[having] = cues.indices.to_numpy()
+            held = in_toxic.map(of_terms)
+            held = held.where((held.values >= 0) & (opens | (np.diff(held.values, prepend=-1) != 0)))
+            counts = {name: np.bincount(of_terms[having], each[having]).astype(float) for name, each in uses.items()}
+            counts["toxic_texts"] = _totals(held, own, len(cues.dictionary))
+            yield pa.record_batch({"cue": cues.dictionary, **counts})
+
+
+def _totals(held: Ragged, amounts: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the sum of the ``amounts`` of the rows that hold it."""
+    return np.bincount(held.values, np.repeat(amounts, held.lengths), size).astype(float)
+
+
+def _candidate_cues(examples: DataFrame) -> dict[str, float]:
+    """All cues that lean towards toxic documents, each with the log likelihood ratio of that test.
+
+    A group of near copies counts as one text, or its ordinary words would look like the surest cues of all.
+    """
+    minhashes = over_texts(_minhashes, "array<long>").alias("minhashes")
+    texts = examples.select("order", "toxic", F.octet_length("text").alias("bytes"), minhashes)
+    texts = texts.toArrow().sort_by("order")
+    order, in_toxic, sizes = (texts[name].to_numpy() for name in ("order", "toxic", "bytes"))
+    if len(np.unique(in_toxic[sizes > 0])) < 2:
         return {}
-    share = text_bytes[True] / sum(text_bytes.values())
+    worth = _worth(pc.list_flatten(texts["minhashes"]).to_numpy().reshape(-1, _MINHASHES), in_toxic)
+    share = float(np.average(in_toxic, weights=worth * sizes))
     toxic, clean = F.sum("toxic"), F.sum("clean")
     surprise = toxic * F.log(toxic / (toxic + clean) / share)
-    surprise += clean * F.log(F.greatest(clean, F.lit(1)) / (toxic + clean) / (1 - share))
-    leans = (toxic >= 2) & (toxic / share >= _MIN_LIFT * clean / (1 - share))
-    counts = examples.mapInArrow(_cue_counts, "cue string, toxic long, clean long")
-    ranked = counts.groupBy("cue").agg(toxic, clean, F.when(leans, surprise).alias("surprise")).dropna()
-    return _without_redundant(ranked.orderBy(F.desc("surprise"), F.length("cue").desc(), "cue").take(limit))
-
-
-def _without_redundant(ranked: Sequence[tuple[str, int, int, float]]) -> dict[str, float]:
+    surprise += clean * F.log(F.greatest(clean, F.lit(_WORTH_UNIT)) / (toxic + clean) / (1 - share))
+    leans = (F.sum("toxic_uses") >= 2) & (toxic / share >= _MIN_LIFT * clean / (1 - share))
+    # However many words of one text share a stem, they prove no more than one text can.
+    proof = F.when(leans, F.least(surprise, F.sum("toxic_texts") * -math.log(share))).alias("proof")
+    counts = examples.mapInArrow(lambda batches: _cue_counts(batches, order, worth), _COUNTS).groupBy("cue")
+    leaning = counts.agg(toxic, clean, F.when(leans, surprise).alias("surprise"), proof).dropna()
+    # Only cues with the same shortest stem can make each other redundant.
+    families = leaning.repartition(F.substring("cue", 1, _STEM_LETTERS.start))
+    ranked = families.sortWithinPartitions(F.desc("surprise"), F.length("cue").desc(), "cue")
+    kept = ranked.mapInArrow(_without_redundant, "cue string, proof double").toArrow().sort_by("cue")
+    return dict(zip(*kept.to_pydict().values()))
+
+
+def _without_redundant(ranked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Skip a stem that adds no toxic use to a better cue, and a cue that is hardly purer than a better stem of it."""
-    surprises, purities, covered = {}, {}, {}
-    for cue, toxic, clean, surprise in ranked:
-        stems = [f"{cue[:size]}*" for size in range(len(cue), 0, -1)]
-        purity, expected = toxic / (toxic + clean), next((purities[stem] for stem in stems if stem in purities), 0)
-        chance = _STANDARD_ERRORS * math.sqrt(expected * (1 - expected) / (toxic + clean))
-        if toxic > covered.get(cue, 0) and purity > expected + chance:
-            surprises[cue], purities[cue] = surprise, purity
-            covered |= {stem: max(toxic, covered.get(stem, 0)) for stem in stems}
-    return surprises
+    purities, covered = {}, {}
+    for batch in ranked:
+        kept = []
+        for cue, toxic, clean, *_ in zip(*batch.to_pydict().values()):
+            stems = [f"{cue[:size]}*" for size in range(len(cue), 0, -1)]
+            purity = toxic / (toxic + clean)
+            expected = next((purities[stem] for stem in stems if stem in purities), 0)
+            chance = _STANDARD_ERRORS * math.sqrt(expected * (1 - expected) / (toxic + clean))
+            if toxic > covered.get(cue, 0) and purity > expected + chance:
+                purities[cue] = purity
+                covered |= {stem: max(toxic, covered.get(stem, 0)) for stem in stems}
+            kept.append(cue in purities)
+        yield batch.select(["cue", "proof"]).filter(pa.array(kept, pa.bool_()))
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
@@ -211,32 +256,21 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 class _Bags(NamedTuple):
-    """The sample: the cues of each sentence, the sentences of each document, and three facts about each document."""
+    """The sample: the cues of each sentence, the sentences of each document, and two facts about each document."""
 
     cues: Ragged
     offsets: np.ndarray
     toxic: np.ndarray
     weight: np.ndarray
-    minhashes: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> _Bags:
-        minhashes, documents = rows["bag"].combine_chunks().flatten()
+        documents = rows["bag"].combine_chunks()
         sentences, toxic = documents.values, rows["toxic"].to_numpy().astype(bool)
         stands_for = rows["label_rows"].to_numpy() / np.where(toxic, toxic.sum(), (~toxic).sum())
         cues = Ragged(sentences.values.to_numpy(), sentences.offsets.to_numpy())
         weight = stands_for / stands_for.min(initial=np.inf)
-        minhashes = minhashes.flatten().to_numpy().reshape(-1, _MINHASHES)
-        return cls(cues, documents.offsets.to_numpy(), toxic, weight, minhashes)
-
-    def independent_share(self, cue_count: int) -> np.ndarray:
-        """For each cue, the share of its toxic uses that is left when a group of near copies counts as one text."""
-        groups = (np.unique(hashes, return_inverse=True)[1] for hashes in self.minhashes.T)
-        toxic_sharers = np.sort([np.bincount(group, self.toxic)[group] for group in groups], axis=0)
-        worth = self.toxic / np.maximum(toxic_sharers[-_MINHASHES_SHARED_BY_COPIES], 1)
-        document = np.repeat(np.arange(len(self.toxic)), np.diff(self.offsets))[self.cues.rows]
-        independent, uses = (np.bincount(self.cues.values, each[document], cue_count) for each in (worth, self.toxic))
-        return independent / np.maximum(uses, 1)
+        return cls(cues, documents.offsets.to_numpy(), toxic, weight)
 
     def loss_and_slope(self, parameters: np.ndarray, penalties: np.ndarray) -> tuple[float, np.ndarray]:
         """The penalised negative log likelihood of the cues' weights followed by the leak's log hazard."""
@@ -254,7 +288,7 @@ class _Bags(NamedTuple):
 def _maximise_likelihood(bags: _Bags, surprises: np.ndarray) -> tuple[np.ndarray, float]:
     """The cues' weights, none negative, and the leak; by resilient propagation until the loss stops falling."""
     cue_count = len(surprises)
-    penalties = _PENALTY * (surprises * bags.independent_share(cue_count) < _PROVEN)
+    penalties = _PENALTY * (surprises < _PROVEN)
     floor = np.append(np.zeros(cue_count), _BLANK_LOGIT)
     parameters = np.append(np.full(cue_count, -_BLANK_LOGIT / 2), _BLANK_LOGIT / 2)
     step, last_slope = np.full(cue_count + 1, 0.1), np.zeros(cue_count + 1)

@@ -1,10 +1,13 @@
 import math
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from kerbside.llm.groups import labelled_texts
 from kerbside.llm.queries import toxicity_scores
-from kerbside.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
+from kerbside.llm.toxicity import ToxicityModel, _candidate_cues, drop_toxic, score_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, prose
 
 # Insults made up for the tests.
@@ -53,6 +56,29 @@ def test_document_labels_teach_which_sentences_offend_despite_near_copies(spark)
         assert [span["sentence"] for span in scored[number]["offending"]] == [f"Such a {insult}. "]
 
 
+def test_near_copies_of_a_long_toxic_document_do_not_crowd_out_other_insults(spark):
+    copied = prose("copied", 5_000, "bla cro dwi flu gno kra mju plo qui sva tzu wry")
+    texts = [prose(n, 60) + (f" You {INSULTS[n % 3]}. " if n % 5 == 0 else " ") + prose(-n, 30) for n in range(300)]
+    texts += [f"{copied} You zlurg. {prose(n, 3)}" for n in range(300)]
+    known = [(n, int(any(insult in text for insult in INSULTS))) for n, text in enumerate(texts)]
+    model = ToxicityModel.fit(documents(spark, texts), labels(spark, known))
+
+    unseen = [f"{prose('new', 40)} Such a {insult}." for insult in INSULTS]
+    scored = by_id(score_toxicity(documents(spark, [*unseen, copied, prose("clean", 5_000)]), model))
+    assert [scored[n]["predicted"] for n in range(5)] == [1, 1, 1, 0, 0]
+
+
+def test_thousands_of_different_insults_are_all_candidates(spark):
+    # Insults made up for the test: every word of three letters from b to s.
+    insults = ["".join(letters) for letters in product("bcdefghijklmnopqrs", repeat=3)]
+    texts = [f"{insult}{stop}" for insult in insults for stop in ".!"]
+    known = [(n, int(n < len(texts))) for n in range(len(texts) + 100)]
+    texts += [prose(n, 8, "ta ua va wa xa ya za") for n in range(100)]
+    examples = labelled_texts(documents(spark, texts), labels(spark, known), "toxic", len(texts))
+    examples = examples.withColumns({"toxic": F.col("toxic") == 1, "order": F.xxhash64("text")})
+    assert {cue.rstrip("*") for cue in _candidate_cues(examples)} == set(insults)
+
+
 @pytest.mark.parametrize("known", [[], [(0, 0), (1, 0)]], ids=["no labels", "only clean"])
 def test_without_toxic_examples_nothing_is_toxic(spark, known):
     rows = documents(spark, ["some text", None])
