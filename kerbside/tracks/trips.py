@@ -5,21 +5,24 @@ share a road that is not enough, so a tracker's beat breaks the tie: a run of ev
 too long to be chance belongs to one van. Beats are learnt from the pings, and none is assumed.
 
 Time and space are cut into fixed blocks, whatever the size of the input. A block also sees a margin of
-its neighbours, and a link across a border stands if the blocks on both sides make it.
+its neighbours, and a link across a border stands if the blocks on both sides make it. Legs too long
+for that margin are linked afterwards, from the ends of trips to the starts of others, by the same rules:
+within the speed limit, a van may be silent for 20 minutes, or for 2 hours if it keeps its beat.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import EARTH_RADIUS_KM, is_valid_position, unit_vector
+from kerbside.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_valid_position, unit_vector
 from kerbside.functions.numbers import total
 from kerbside.functions.times import epoch_seconds, hours_between
 from kerbside.functions.vectors import arc_km, unit_vectors
@@ -31,7 +34,8 @@ from kerbside.tracks.movement import MAX_SPEED_KMH
 
 _FIX = ["ts", "lat", "lon"]
 _LINKED = (
-    "fix long, ts timestamp_ntz, lat double, lon double, pings long, piece long, previous long, next long, km double"
+    "fix long, ts timestamp_ntz, lat double, lon double, pings long, piece long, previous long, next long, km double,"
+    " seconds double, beat double, beats_seen double"
 )
 
 _KM_PER_SECOND = MAX_SPEED_KMH / 3600
@@ -39,7 +43,8 @@ _NOISE_KM = 0.2
 _JITTER_SECONDS = 3
 _MAX_INTERVAL_SECONDS = 20 * 60
 _MAX_SILENCE_SECONDS = 2 * 3600
-_MAX_LEG_KM = 40
+# Blocks link legs up to this length, which lie well within their margins. Longer ones are linked between blocks.
+_SHORT_LEG_KM = 40
 # The size and the margin of a block.
 _BLOCK_SECONDS = (12 * 3600, 2.5 * 3600)
 _BLOCK_KM = (300, 50)
@@ -67,6 +72,7 @@ def split_into_trips(pings: DataFrame, route_id: str = PLACEHOLDER_ROUTE) -> Tri
     fixes = shared.where(is_placed).groupBy(*_FIX).agg(F.min("seq").alias("fix"), F.count("*").alias("pings"))
     blocks = _in_blocks(fixes).repartition(partitions_for(pings), "block").groupBy("block")
     fixes = _with_trips(staged(blocks.applyInArrow(_link_block, _LINKED), "trip-links"))
+    fixes = _with_long_legs(fixes)
     unplaced = shared.where(~is_placed).select(F.lit(1).cast("long").alias("pings"))
     summary = _describe(fixes.unionByName(unplaced, allowMissingColumns=True))
     return Trips(summary, salted_join(shared, fixes.select(*_FIX, "trip_id"), _FIX, "left").select("seq", "trip_id"))
@@ -85,17 +91,76 @@ def _in_blocks(fixes: DataFrame) -> DataFrame:
 
 
 def _with_trips(linked: DataFrame) -> DataFrame:
-    """Add ``trip_id`` by following the links between pieces, twice as far in each round."""
+    """Add ``trip_id`` by following the links between pieces."""
     entries = linked.where(F.col("fix") == F.col("piece")).select("previous", "piece").dropna()
     exits = linked.select(F.col("fix").alias("previous"), F.col("piece").alias("trip_id"), F.col("next").alias("piece"))
-    earlier = staged(entries.join(exits, ["previous", "piece"]).select("piece", "trip_id"), "trip-pieces")
+    first = _first_pieces(entries.join(exits, ["previous", "piece"]))
+    return linked.join(first, "piece", "left").withColumn("trip_id", F.coalesce("trip_id", "piece"))
+
+
+def _first_pieces(links: DataFrame) -> DataFrame:
+    """Move each ``piece``'s ``trip_id`` from the piece before it to the first, twice as far in each step."""
+    earlier = staged(links.select("piece", "trip_id"), "trip-pieces")
     while True:
         hopped = earlier.join(earlier.toDF("trip_id", "further"), "trip_id", "left")
         if hopped.where(F.col("further").isNotNull()).isEmpty():
-            return linked.join(earlier, "piece", "left").withColumn("trip_id", F.coalesce("trip_id", "piece"))
+            return earlier
         earlier = staged(hopped.select("piece", F.coalesce("further", "trip_id").alias("trip_id")), "trip-pieces")
 
 
+def _with_long_legs(fixes: DataFrame) -> DataFrame:
+    """Join the trips that a long leg connects, nearest first, and give the fix after the leg its ``km``."""
+    offers, legs = staged(_long_legs(fixes), "trip-offers"), []
+    while not offers.isEmpty():
+        best = F.min_by(F.struct(*offers.columns), F.struct("cost", "trip_id", "piece")).alias("leg")
+        of_ends, of_starts = (offers.groupBy(side).agg(best).select("leg.*") for side in ("trip_id", "piece"))
+        legs.append(won := staged(of_ends.intersect(of_starts), "trip-legs"))
+        left = offers.join(won.select("trip_id"), "trip_id", "anti").join(won.select("piece"), "piece", "anti")
+        offers = staged(left, "trip-offers")
+    if not legs:
+        return fixes
+    links = reduce(DataFrame.unionByName, legs)
+    joined = _first_pieces(links).join(links.select("piece", "km"), "piece").toDF("trip_id", "first_trip", "leg_km")
+    km = F.coalesce(F.when(F.col("fix") == F.col("trip_id"), F.col("leg_km")), "km")
+    return fixes.join(joined, "trip_id", "left").withColumns({"km": km, "trip_id": F.coalesce("first_trip", "trip_id")})
+
+
+def _long_legs(fixes: DataFrame) -> DataFrame:
+    """Every long leg that a van could have driven from the end of a trip to the start of a later ``piece``."""
+    fix, in_time = F.struct("seconds", "lat", "lon", "beat", "beats_seen"), F.struct("seconds", "fix")
+    trips = fixes.groupBy("trip_id").agg(F.min_by(fix, in_time).alias("start"), F.max_by(fix, in_time).alias("end"))
+    silence = F.when(F.col("end.beat") > 0, _MAX_SILENCE_SECONDS).otherwise(_MAX_INTERVAL_SECONDS)
+    ends = _in_reach(trips.select("trip_id", "end"), "end", silence)
+    starts = _in_reach(trips.select(F.col("trip_id").alias("piece"), "start"), "start", F.lit(0))
+
+    end, start = F.col("end"), F.col("start")
+    gap, km = start.seconds - end.seconds, great_circle_km(end.lat, end.lon, start.lat, start.lon)
+    is_timely = (gap <= _MAX_INTERVAL_SECONDS) | (gap <= _MAX_SILENCE_SECONDS) & _resumes_on_the_beat(end, start)
+    is_drivable = (km > _SHORT_LEG_KM) & (km <= _NOISE_KM + gap * _KM_PER_SECOND)
+    legs = ends.join(starts, "cell").where(is_timely & is_drivable)
+    return legs.select("trip_id", "piece", km.alias("km"), (gap + km / _KM_PER_SECOND).alias("cost"))
+
+
+def _in_reach(trips: DataFrame, fix: str, seconds: Column) -> DataFrame:
+    """Each row under every ``cell`` of time and space that a van can reach from its ``fix`` within ``seconds``."""
+    time, km = F.col(f"{fix}.seconds"), _NOISE_KM + seconds * _KM_PER_SECOND
+    place = (axis * EARTH_RADIUS_KM for axis in unit_vector(f"{fix}.lat", f"{fix}.lon"))
+    spans = [(time, time + seconds, _MAX_INTERVAL_SECONDS), *((axis - km, axis + km, _BLOCK_KM[0]) for axis in place)]
+    trips = trips.withColumn("cell", F.lit(0))
+    for low, high, size in spans:
+        trips = trips.withColumn("step", F.explode(F.sequence(F.floor(low / size), F.floor(high / size))))
+        trips = trips.withColumn("cell", F.xxhash64("cell", "step"))
+    return trips.drop("step")
+
+
+def _resumes_on_the_beat(end: Column, start: Column) -> Column:
+    """Whether two tracks have the same beat, and the silence between them is a whole number of beats."""
+    surer, gap = F.when(end.beats_seen >= start.beats_seen, end).otherwise(start), start.seconds - end.seconds
+    beats = F.rint(gap / F.greatest(surer.beat, F.lit(1)))
+    is_due = F.abs(gap - beats * surer.beat) <= _JITTER_SECONDS * (1 + beats / F.greatest(surer.beats_seen, F.lit(1)))
+    return (end.beat > 0) & (start.beat > 0) & (F.abs(end.beat - start.beat) <= _JITTER_SECONDS) & is_due
+
+
 def _describe(fixes: DataFrame) -> DataFrame:
     in_time = F.struct("ts", "fix")
     return fixes.groupBy("trip_id").agg(
@@ -123,6 +188,9 @@ def _link_block(block: pa.Table) -> pa.Table:
         "previous": pa.array(ids[previous], mask=is_home[previous]),
         "next": pa.array(ids[following], mask=is_home[following]),
         "km": chains.km(previous, own),
+        "seconds": block["seconds"].cast(pa.float64()),
+        "beat": chains.beat,
+        "beats_seen": chains.beats_seen,
     }
     return pa.table({**{name: block[name] for name in ("fix", *_FIX, "pings")}, **columns}).filter(is_home)
 
@@ -140,7 +208,7 @@ class _Chains:
         self._seconds, self._places = seconds, places
         self.own = np.arange(len(seconds))
         self.previous = self.own.copy()
-        self._beat, self._beats_seen = np.zeros(len(seconds)), np.zeros(len(seconds))
+        self.beat, self.beats_seen = np.zeros(len(seconds)), np.zeros(len(seconds))
         self._seeks_beat = np.ones(len(seconds), bool)
 
     def km(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -158,8 +226,8 @@ class _Chains:
         gap, continued = _JITTER_SECONDS, 0.0
         while gap <= _MAX_INTERVAL_SECONDS and self._seeks_beat.sum() >= _MIN_TRACK_POINTS:
             # Tracks claim their leftover pings before those can pass for a slower beat.
-            if continued < self._beat.max() < gap - 3 * _JITTER_SECONDS:
-                continued = self._beat.max()
+            if continued < self.beat.max() < gap - 3 * _JITTER_SECONDS:
+                continued = self.beat.max()
                 self._continue_tracks()
             while self._pairs_near(gap + 1) > self._pairs_near(gap):
                 gap += 1
@@ -177,7 +245,7 @@ class _Chains:
         return (stops - np.searchsorted(loose, loose + gap - _JITTER_SECONDS)).sum()
 
     def _continue_tracks(self) -> None:
-        for among in (np.flatnonzero(self._beat), self.own):
+        for among in (np.flatnonzero(self.beat), self.own):
             self._link(among, 0, _MAX_SILENCE_SECONDS, self._keeps_the_beat)
             self._take_in_extra_pings()
         self._seeks_beat &= (self.previous == self.own) & (self.following() == self.own)
@@ -195,18 +263,18 @@ class _Chains:
             luck = np.minimum((per_link + 1) * (2 * _JITTER_SECONDS + 1) / gap, 1)
             is_track &= links * np.log(luck) <= math.log(_CHANCE_OF_A_TRACK)
             span = np.bincount(head, self._seconds[loose] - self._seconds[self.previous[loose]])[head]
-            self._beat[loose], self._beats_seen[loose] = is_track * span / np.maximum(links, 1), is_track * links
+            self.beat[loose], self.beats_seen[loose] = is_track * span / np.maximum(links, 1), is_track * links
             # A chance chain that passes over several pings per link marks a tracker without a beat.
             self._seeks_beat[loose] = ~is_track & (per_link < 2)
         self.previous[loose[~is_track]] = loose[~is_track]
 
     def _keeps_the_beat(self, end: np.ndarray, start: np.ndarray) -> np.ndarray:
-        surer = np.where(self._beats_seen[end] >= self._beats_seen[start], end, start)
-        gap, beat = self._seconds[start] - self._seconds[end], self._beat[surer]
+        surer = np.where(self.beats_seen[end] >= self.beats_seen[start], end, start)
+        gap, beat = self._seconds[start] - self._seconds[end], self.beat[surer]
         beats = np.rint(gap / np.maximum(beat, 1))
-        is_due = np.abs(gap - beats * beat) <= _JITTER_SECONDS * (1 + beats / np.maximum(self._beats_seen[surer], 1))
-        agree = np.abs(self._beat[end] - self._beat[start]) <= _JITTER_SECONDS
-        is_lone_ping = (self._beat[end] * self._beat[start] == 0) & (gap <= _MAX_INTERVAL_SECONDS)
+        is_due = np.abs(gap - beats * beat) <= _JITTER_SECONDS * (1 + beats / np.maximum(self.beats_seen[surer], 1))
+        agree = np.abs(self.beat[end] - self.beat[start]) <= _JITTER_SECONDS
+        is_lone_ping = (self.beat[end] * self.beat[start] == 0) & (gap <= _MAX_INTERVAL_SECONDS)
         return (beat > 0) & is_due & (agree | is_lone_ping)
 
     def _take_in_extra_pings(self) -> None:
@@ -245,7 +313,7 @@ class _Chains:
                 cost = (max_seconds if min_seconds > 0 else gap) + km / _KM_PER_SECOND
                 in_range = gap <= np.minimum(least[seeking], max_seconds)
                 better = in_range & (cost < least[seeking]) & (allows(end, start) if allows else True)
-                better &= km <= np.minimum(_NOISE_KM + gap * _KM_PER_SECOND, _MAX_LEG_KM)
+                better &= km <= np.minimum(_NOISE_KM + gap * _KM_PER_SECOND, _SHORT_LEG_KM)
                 best[seeking[better]], least[seeking[better]] = start[better], cost[better]
                 seeking = seeking[in_range]
                 first[seeking] += 1

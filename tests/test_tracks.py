@@ -231,6 +231,23 @@ def test_one_van_is_one_trip_at_any_ping_rate(spark):
     assert [trip.distance_km for trip in trips] == pytest.approx(lengths, rel=0.001)
 
 
+def test_a_trip_goes_on_after_a_silence_however_far_the_van_drove(either_spark):
+    def stretch(first_second, lat, lon):
+        fixes = ({"ts": at(11, seconds=first_second + 60 * step), "lat": lat + step / 200} for step in range(31))
+        return [{"route_id": PLACEHOLDER_ROUTE, "lon": lon, **fix} for fix in fixes]
+
+    # Silences of 45 minutes over 60 km, and of 2 hours over 250 km.
+    far = [*stretch(0, 40, 5.0), *stretch(75 * 60, 40.69, 5.0), *stretch(225 * 60, 43.09, 5.0)]
+    later_rival = stretch(85 * 60, 39.5, 5.0)
+    too_fast = [*stretch(0, 40, 25.0), *stretch(75 * 60, 41.15, 25.0)]
+    off_the_beat = [*stretch(0, 40, 45.0), *stretch(75 * 60 + 30, 40.69, 45.0)]
+    trips = split_into_trips(table(either_spark, "gps_logs", [*far, *later_rival, *too_fast, *off_the_beat]))
+
+    expected = [(1, 93), (94, 31), (125, 31), (156, 31), (187, 31), (218, 31)]
+    assert_same_rows(trips.summary.select("trip_id", "pings"), expected)
+    assert trips.summary.where("trip_id = 1").first().distance_km == pytest.approx(haversine_km(40, 5, 43.24, 5))
+
+
 def test_known_routes_are_recovered_after_their_ids_are_hidden(spark, splitting_spark, sample_dir):
     pings, same_pings = (
         read_table(session, sample_dir, "gps_logs").where(F.col("route_id") != PLACEHOLDER_ROUTE)
