@@ -13,7 +13,7 @@ within the speed limit, a van may be silent for 20 minutes, or for 2 hours if it
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_valid_position, unit_vector
 from kerbside.functions.numbers import total
 from kerbside.functions.times import epoch_seconds, hours_between
-from kerbside.functions.vectors import arc_km, unit_vectors
+from kerbside.functions.vectors import arc_km, is_worth_a_grid, nearby, unit_vectors
 from kerbside.operators.joins import salted_join
 from kerbside.operators.skew import partitions_for
 from kerbside.sources.schemas import PLACEHOLDER_ROUTE
@@ -48,6 +48,8 @@ _SHORT_LEG_KM = 40
 # The size and the margin of a block.
 _BLOCK_SECONDS = (12 * 3600, 2.5 * 3600)
 _BLOCK_KM = (300, 50)
+# The steps by which the search for a next fix widens, in seconds of waiting and driving.
+_REACH_SECONDS = (25, 100, 400, 1600, math.inf)
 
 _MIN_TRACK_POINTS = 6
 _CHANCE_OF_A_TRACK = 1e-9
@@ -201,6 +203,16 @@ def _heads(previous: np.ndarray) -> np.ndarray:
     return previous
 
 
+def _is_least(group: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    """Whether each row is the least of its group, by the first of the values and then by the others."""
+    is_least, group = True, group - group.min(initial=np.iinfo(group.dtype).max)
+    for value in values:
+        value, least = np.where(is_least, value, np.inf), np.full(group.max(initial=0) + 1, np.inf)
+        np.minimum.at(least, group, value)
+        is_least = value == least[group]
+    return is_least
+
+
 class _Chains:
     """Links between a block's fixes, given in time order. A fix that follows no other is its own ``previous``."""
 
@@ -213,7 +225,7 @@ class _Chains:
 
     def km(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The distances between fixes."""
-        return arc_km(self._places[first], self._places[second])
+        return arc_km(self._at(first), self._at(second))
 
     def following(self) -> np.ndarray:
         """The fix after each one, or itself."""
@@ -236,7 +248,13 @@ class _Chains:
             next_gaps = np.append(loose, np.inf)[np.searchsorted(loose, loose + gap, side="right")] - loose
             gap = max(gap + _JITTER_SECONDS, next_gaps.min(initial=np.inf))
         self._continue_tracks()
-        self._link(self.own, 0, _MAX_INTERVAL_SECONDS)
+        self._link(*self._loose_ends_and_starts(self.own), (0, _MAX_INTERVAL_SECONDS))
+
+    def _at(self, fixes: np.ndarray) -> np.ndarray:
+        return self._places.take(fixes, axis=0)
+
+    def _loose_ends_and_starts(self, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return among[self.following()[among] == among], among[self.previous[among] == among]
 
     def _pairs_near(self, gap: float) -> int:
         """How many pairs of loose fixes are about ``gap`` apart; a beat is a peak of this."""
@@ -246,19 +264,21 @@ class _Chains:
 
     def _continue_tracks(self) -> None:
         for among in (np.flatnonzero(self.beat), self.own):
-            self._link(among, 0, _MAX_SILENCE_SECONDS, self._keeps_the_beat)
+            self._link(*self._loose_ends_and_starts(among), (0, _MAX_SILENCE_SECONDS), on_beat=True)
             self._take_in_extra_pings()
         self._seeks_beat &= (self.previous == self.own) & (self.following() == self.own)
 
     def _find_tracks(self, gap: float) -> None:
         """Keep the chains of one gap that are too long to be chance, given how many pings they pass over."""
         loose = np.flatnonzero(self._seeks_beat)
-        self._link(loose, gap - _JITTER_SECONDS, gap + _JITTER_SECONDS)
-        head = _heads(self.previous)[loose]
+        self._link(loose, loose, (gap - _JITTER_SECONDS, gap + _JITTER_SECONDS))
+        head = _heads(loose.searchsorted(self.previous[loose]))
         links = np.bincount(head)[head] - 1
         is_track = links + 1 >= _MIN_TRACK_POINTS
         if is_track.any():
-            passed = np.bincount(self._passed_on_the_way(loose[is_track])[0], minlength=len(self.own))
+            passed = np.zeros(len(self.own), int)
+            for ends, _ in self._passed_on_the_way(loose[is_track], self.own):
+                np.add.at(passed, ends, 1)
             per_link = np.bincount(head, passed[loose])[head] / np.maximum(links, 1)
             luck = np.minimum((per_link + 1) * (2 * _JITTER_SECONDS + 1) / gap, 1)
             is_track &= links * np.log(luck) <= math.log(_CHANCE_OF_A_TRACK)
@@ -279,46 +299,62 @@ class _Chains:
 
     def _take_in_extra_pings(self) -> None:
         """Insert the lone fixes that lie on the way of a link, such as those a tracker sends off its beat."""
-        while True:
-            end, extra = self._passed_on_the_way(self.own)
-            is_lone = ((self.previous == self.own) & (self.following() == self.own))[extra]
-            extra, first = np.unique(extra[is_lone], return_index=True)
-            end, first = np.unique(end[is_lone][first], return_index=True)
-            if not end.size:
-                return
-            self.previous[extra[first]], self.previous[end] = self.previous[end], extra[first]
-
-    def _passed_on_the_way(self, ends: np.ndarray) -> np.ndarray:
-        """Two rows: ends of links, and fixes that lie between such a link's ends in both time and place."""
-        found, between = [np.zeros((2, 0), int)], self.previous[ends] + 1
-        while (inside := between < ends).any():
-            ends, between = ends[inside], between[inside]
-            starts = self.previous[ends]
-            detour = self.km(starts, between) + self.km(between, ends) - 1.5 * self.km(starts, ends)
-            found.append(np.stack([ends, between])[:, detour <= _NOISE_KM])
-            between = between + 1
-        return np.concatenate(found, axis=1)
-
-    def _link(self, among: np.ndarray, min_seconds: float, max_seconds: float, allows: Callable | None = None) -> None:
+        ends, lone = self.own, np.flatnonzero((self.previous == self.own) & (self.following() == self.own))
+        while passed := list(self._passed_on_the_way(ends, lone)):
+            ends, extra = map(np.concatenate, zip(*passed))
+            is_latest_link = _is_least(extra, -self.previous[ends])
+            end, extra = ends[is_latest_link], extra[is_latest_link]
+            is_first = _is_least(end, extra)
+            end, extra = end[is_first], extra[is_first]
+            self.previous[extra], self.previous[end] = self.previous[end], extra
+            # A link that passes no lone fix now never will.
+            ends, lone = np.union1d(ends, extra), lone[self.previous[lone] == lone]
+
+    def _passed_on_the_way(self, ends: np.ndarray, among: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of ends of links, and of fixes that lie between such a link's ends in both time and place."""
+        ends = ends[self.previous[ends] + 1 < ends]
+        starts = self.previous[ends]
+        allowed_km, middles = 1.5 * self.km(starts, ends), (self._at(starts) + self._at(ends)) / 2
+        meanwhile = among.searchsorted(starts, side="right"), among.searchsorted(ends)
+        for link, found in nearby(self._at(among), middles, (allowed_km + _NOISE_KM) / 2, *meanwhile):
+            end, between = ends[link], among[found]
+            is_passed = self.km(starts[link], between) + self.km(between, end) - allowed_km[link] <= _NOISE_KM
+            yield end[is_passed], between[is_passed]
+
+    def _link(self, ends: np.ndarray, starts: np.ndarray, gaps: tuple[float, float], on_beat: bool = False) -> None:
         """Link loose ends to the loose starts that they can reach within a range of time, nearest first."""
-        while True:
-            ends, starts = among[self.following()[among] == among], among[self.previous[among] == among]
-            first = np.searchsorted(self._seconds[starts], self._seconds[ends] + min_seconds)
-            first = np.maximum(first, np.searchsorted(starts, ends, side="right"))
-            best, least, seeking = np.full(len(ends), -1), np.full(len(ends), np.inf), np.arange(len(ends))
-            while (seeking := seeking[first[seeking] < len(starts)]).size:
-                end, start = ends[seeking], starts[first[seeking]]
-                gap, km = self._seconds[start] - self._seconds[end], self.km(end, start)
-                # Within the jitter of one beat, only the place tells candidates apart.
-                cost = (max_seconds if min_seconds > 0 else gap) + km / _KM_PER_SECOND
-                in_range = gap <= np.minimum(least[seeking], max_seconds)
-                better = in_range & (cost < least[seeking]) & (allows(end, start) if allows else True)
-                better &= km <= np.minimum(_NOISE_KM + gap * _KM_PER_SECOND, _SHORT_LEG_KM)
-                best[seeking[better]], least[seeking[better]] = start[better], cost[better]
-                seeking = seeking[in_range]
-                first[seeking] += 1
-            bids = np.argsort(least, kind="stable")[: np.count_nonzero(best >= 0)]
-            won = bids[np.unique(best[bids], return_index=True)[1]]
-            self.previous[best[won]] = ends[won]
-            if len(won) == len(bids):
+        while ends.size:
+            sides = [(ends, starts)]
+            if on_beat:
+                has_beat = self.beat[ends] > 0
+                sides = [(ends[has_beat], starts), (ends[~has_beat], starts[self.beat[starts] > 0])]
+            if not (bids := [batch for side in sides for batch in self._bids(*side, gaps, on_beat)]):
                 return
+            end, start, cost = map(np.concatenate, zip(*bids))
+            won = _is_least(start, cost, end)
+            self.previous[start[won]] = end[won]
+            ends, starts = np.sort(end[~won]), starts[self.previous[starts] == starts]
+
+    def _bids(self, ends: np.ndarray, starts: np.ndarray, gaps: tuple[float, float], on_beat: bool) -> Iterator[tuple]:
+        """Batches of ends, the nearest start of each, and its cost. In a crowd the search widens step by step."""
+        (min_gap, max_gap), times, now = gaps, self._seconds[starts], self._seconds[ends]
+        first = times.searchsorted(now + min_gap) if min_gap > 0 else starts.searchsorted(ends, side="right")
+        stop = times.searchsorted(now + (max_gap + 1))
+        # Within the jitter of one beat, only the place tells candidates apart.
+        base_cost = max_gap if min_gap > 0 else 0
+        max_km = min(_NOISE_KM + max_gap * _KM_PER_SECOND, _SHORT_LEG_KM)
+        for reach in _REACH_SECONDS if is_worth_a_grid(stop - first, len(starts)) else _REACH_SECONDS[-1:]:
+            until = stop if base_cost + reach >= max_gap else np.minimum(stop, times.searchsorted(now + (reach + 1)))
+            radius = min(reach * _KM_PER_SECOND, max_km)
+            for seeker, found in nearby(self._at(starts), self._at(ends), radius, first, until):
+                end, start = ends[seeker], starts[found]
+                gap, km = times[found] - now[seeker], self.km(end, start)
+                cost = (base_cost or gap) + km / _KM_PER_SECOND
+                is_drivable = km <= np.minimum(_NOISE_KM + gap * _KM_PER_SECOND, _SHORT_LEG_KM)
+                fits = np.flatnonzero(is_drivable & (gap <= max_gap) & (cost <= base_cost + reach))
+                if on_beat:
+                    fits = fits[self._keeps_the_beat(end[fits], start[fits])]
+                if fits.size:
+                    best = fits[_is_least(seeker[fits], cost[fits], start[fits])]
+                    stop[seeker[best]] = 0
+                    yield end[best], start[best], cost[best]

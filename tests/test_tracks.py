@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.functions.vectors import unit_vectors
+from kerbside.functions.vectors import arc_km, nearby, unit_vectors
 from kerbside.kpis.sql import CURRENT_PLANS_SQL
 from kerbside.operators.skew import GROUP_ROWS_SETTING
 from kerbside.sources.schemas import PLACEHOLDER_ROUTE
@@ -20,7 +20,7 @@ from kerbside.tracks.places import delivery_positions, with_enclosing_station
 from kerbside.tracks.resequencing import MIN_GAIN_SHARE, Chains, resequence_stops
 from kerbside.tracks.simplification import simplify_traces
 from kerbside.tracks.sql import DELIVERY_POSITIONS_SQL, PLACED_PINGS, TRACK_POINTS
-from kerbside.tracks.trips import split_into_trips
+from kerbside.tracks.trips import _Chains, split_into_trips
 from tests.support import as_tuples, assert_same_rows, at, haversine_km, run_sql, settings, table
 
 
@@ -266,3 +266,40 @@ def test_known_routes_are_recovered_after_their_ids_are_hidden(spark, splitting_
     assert trips.summary.agg(F.sum("pings")).first()[0] == trips.pings.count() == pings.count()
     assert share_with_main_partner(0) > 0.98
     assert share_with_main_partner(1) > 0.98
+
+
+@pytest.mark.parametrize("vans", [10, 100])
+def test_a_crowded_town_gets_the_links_of_a_full_search_from_few_distances_per_fix(monkeypatch, vans):
+    random = np.random.default_rng(0)
+    seconds = (random.uniform(0, 600, (vans, 1)) + random.choice([60, 300], (vans, 1)) * np.arange(120)).ravel()
+    walks = random.normal(50, 0.04, (2, vans, 1)) + random.normal(0, 0.002, (2, vans, 120)).cumsum(axis=2)
+    in_time, budget = np.argsort(seconds), [400 * len(seconds)]
+
+    def counted_km(first, second):
+        budget[0] -= len(first)
+        assert budget[0] >= 0
+        return arc_km(first, second)
+
+    def links():
+        chains = _Chains(seconds[in_time], unit_vectors(*walks.reshape(2, -1))[in_time])
+        chains.link_all()
+        return chains.previous.tolist()
+
+    with monkeypatch.context() as patch:
+        patch.setattr("kerbside.tracks.trips.arc_km", counted_km)
+        by_grid = links()
+    for module in ("tracks.trips", "functions.vectors"):
+        monkeypatch.setattr(f"kerbside.{module}.is_worth_a_grid", lambda *_: False)
+    assert by_grid == links()
+
+
+@pytest.mark.parametrize("town", [(50, 8), (-17, 180), (89.7, 0)])
+def test_a_grid_search_finds_every_near_place_once_and_skips_most_others(town):
+    random = np.random.default_rng(0)
+    places, centres = (unit_vectors(*random.normal(town, 0.1, (count, 2)).T) for count in (2_000, 1_000))
+    km, first, stop = random.uniform(0, 1, 1_000), random.integers(0, 900, 1_000), random.integers(800, 2_001, 1_000)
+    found = [pair for batch in nearby(places, centres, km, first, stop) for pair in zip(*batch)]
+    near = np.argwhere(arc_km(centres[:, None], places) <= km[:, None])
+    assert {(centre, place) for centre, place in near if first[centre] <= place < stop[centre]} <= set(found)
+    assert all(first[centre] <= place < stop[centre] for centre, place in found)
+    assert len(set(found)) == len(found) < (stop - first).sum() / 5
