@@ -1,14 +1,19 @@
 """The refresh and the supplier report, from CSV files to CSV files, on cases worked out by hand."""
 
 import json
+import re
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.cli import main
 from kerbside.plans.refresh import Feeds, Reports, refresh
 from kerbside.plans.suppliers import report_supplier_alerts
+from kerbside.sources.csv_files import EXACT, read_feed
+from kerbside.sources.storage import checkpoint
 
 # A breaches every rule. B has no GPS. C delivers nothing. D has no orders. E has a null carrier, tied and
 # missing ping times, and sits exactly on two thresholds. F is planned twice.
@@ -173,6 +178,28 @@ def test_a_feed_is_parsed_once(spark, feeds):
     assert all(rows.inputFiles() == [] for rows in feeds.read(spark))
 
 
+def test_a_feed_is_converted_by_methods_short_enough_for_the_jvm_to_compile(spark, feeds, monkeypatch, capsys):
+    monkeypatch.setattr(
+        "kerbside.sources.csv_files.checkpoint", lambda rows: rows.explain("codegen") or checkpoint(rows)
+    )
+    feeds.read(spark)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
+def test_lines_without_quotes_give_the_same_values_without_the_full_parser(spark, tmp_path, monkeypatch):
+    def read(quote):
+        lines = [" é ,1,2024-01-01 12:00:05", "NA,0,2024-01-01 12:00:5Z", "#\\,1.0,2024-01-01 14:00:05+02:00", "x,,"]
+        text = "name,flag,ts\n" + "".join(quote + line.replace(",", f"{quote},", 1) + "\n" for line in lines)
+        path = saved(tmp_path / f"feed-{len(quote)}.csv", text)
+        return read_feed(spark, path, {"name": "string", "flag": "int", "ts": "timestamp_ntz"}, [], EXACT).collect()
+
+    moment = datetime(2024, 1, 1, 12, 0, 5)
+    expected = [(" é ", 1, moment), ("NA", 0, moment), ("#\\", 1, moment), ("x", None, None)]
+    assert read('"') == expected
+    monkeypatch.setattr(F, "from_csv", lambda *_: F.raise_error("The full parser was used"))
+    assert read("") == expected
+
+
 def test_files_of_one_feed_with_different_headers_are_not_mixed_up(spark, feeds, reports, tmp_path):
     saved(tmp_path / "gps-2.csv", "route_id,ts,lon,lat,idle_flag,engine_on\nB,2024-01-01 10:00:00,1.0,2.0,0,1\n")
     with pytest.raises(Exception, match="header does not conform"):
