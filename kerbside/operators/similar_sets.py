@@ -18,6 +18,9 @@ from kerbside.operators.skew import CrowdedGroups
 from kerbside.sources.storage import checkpoint, staged
 
 _SETS_PER_BLOCK = 500
+# A set goes to each of its rare elements, so taking all of it along costs up to the square of its size.
+_MAX_CARRIED_SIZE = 512
+_PAIR = ("small", "large", "small_size", "large_size")
 
 
 def similar_pairs(members: DataFrame, keys: Sequence[str], threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -32,44 +35,76 @@ def similar_pairs(members: DataFrame, keys: Sequence[str], threshold: Fraction,
     frequencies = distinct.groupBy(*keys, "element").agg(F.count("*").alias("frequency"))
     # An element of a single set pairs nothing; it only adds to that set's size.
     common = salted_join(distinct, frequencies.where(F.col("frequency") > 1), [*keys, "element"])
-    common = checkpoint(salted_join(common, sizes, one_set, crowded=CrowdedGroups.find(distinct, one_set)))
+    crowded = CrowdedGroups.find(distinct, one_set)
+    common = checkpoint(salted_join(common, sizes, one_set, crowded=crowded))
 
-    candidates = staged(_candidates(common, keys, threshold), "candidates")
-    words = staged(_bit_words(common, one_set), "bit-words")
-    pair = [*keys, "small", "large", "small_size", "large_size"]
+    commonest_first = Ordering.fit(common, one_set, [-F.col("frequency"), "element"])
+    overlaps = _overlaps_in_place(common, keys, threshold, commonest_first, crowded).unionByName(
+        _overlaps_by_join(common, keys, threshold, commonest_first)
+    )
+    return overlaps.where(_is_similar(threshold)).select(
+        *keys,
+        F.least("small", "large").alias("set_a"),
+        F.greatest("small", "large").alias("set_b"),
+        "shared",
+        (F.col("shared") / _union_size()).alias("jaccard"),
+    )
+
+
+def _overlaps_in_place(
+    common: DataFrame, keys: Sequence[str], threshold: Fraction, order: Ordering, crowded: CrowdedGroups
+) -> DataFrame:
+    """The similar pairs of ordinary sets, with what they have ``shared``.
+
+    Each set takes its words along to where it meets others, so the pairs that fail are never shuffled.
+    """
+    one_set, members = [*keys, "set_id"], common.where(F.col("size") <= _MAX_CARRIED_SIZE)
+    words = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words")
+    packed = _bit_words(members.repartition(*one_set), one_set).groupBy(*one_set).agg(words)
+    ranked = salted_join(order.running_sum(members, F.lit(1), "left"), packed, one_set, crowded=crowded)
+
+    def add_word(count: Column, word: Column) -> Column:
+        in_both = word["value"].bitwiseAND(F.try_element_at("large_words", word["key"]))
+        return count + F.coalesce(F.bit_count(in_both), F.lit(0))
+
+    shared = F.aggregate(F.map_entries("small_words"), F.lit(0).cast("long"), add_word)
+    # The generator keeps Spark from repeating this sum in the condition of the join.
+    counted = _candidates(ranked, keys, threshold, "words").withColumn("shared", F.explode(F.array(shared)))
+    could_be_rarest = F.col("shared") <= F.least("small_left", "large_left")
+    return counted.where(_is_similar(threshold) & could_be_rarest).select(*keys, *_PAIR, "shared").distinct()
+
+
+def _overlaps_by_join(common: DataFrame, keys: Sequence[str], threshold: Fraction, order: Ordering) -> DataFrame:
+    """The candidates with a set too large to take along, with what they have ``shared``, counted word by word."""
+    members = common.where(_reaches(F.col("size"), F.lit(_MAX_CARRIED_SIZE).cast("long"), threshold))
+    candidates = _candidates(order.running_sum(members, F.lit(1), "left"), keys, threshold)
+    candidates = candidates.where(F.col("large_size") > _MAX_CARRIED_SIZE).select(*keys, *_PAIR)
+    candidates = staged(candidates.distinct(), "candidates")
+    words = staged(_bit_words(members, [*keys, "set_id"]), "bit-words")
     small_words = words.withColumnsRenamed({"set_id": "small", "bits": "small_bits"})
     large_words = words.withColumnsRenamed({"set_id": "large", "bits": "large_bits"})
     # A set may be crowded with words, or with candidates at either end of the pair.
     compared = many_to_many_left_join(candidates, small_words, [*keys, "small"])
     popular = CrowdedGroups.find(candidates, [*keys, "large"])
-    overlaps = (
+    return (
         salted_join(compared, large_words, [*keys, "large", "word"], crowded=popular)
-        .groupBy(*pair)
+        .groupBy(*keys, *_PAIR)
         .agg(F.sum(F.bit_count(F.col("small_bits").bitwiseAND(F.col("large_bits")))).alias("shared"))
     )
-    union = F.col("small_size") + F.col("large_size") - F.col("shared")
-    return overlaps.where(_reaches(F.col("shared"), union, threshold)).select(
-        *keys,
-        F.least("small", "large").alias("set_a"),
-        F.greatest("small", "large").alias("set_b"),
-        "shared",
-        (F.col("shared") / union).alias("jaccard"),
-    )
 
 
-def _candidates(common: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
-    """Pairs that could be similar, judged by the rarest element that they share.
+def _candidates(ranked: DataFrame, keys: Sequence[str], threshold: Fraction, *carried: str) -> DataFrame:
+    """Pairs that could be similar, once for each element that could be the rarest that they share.
 
     All else that two sets share is commoner than that element, so each must have enough such elements
-    left. The commonest elements of a set, such as a yard that every route starts from, never pair anything.
+    ``left``. The commonest elements of a set, such as a yard that every route starts from, never pair anything.
     """
-    commonest_first = Ordering.fit(common, [*keys, "set_id"], [-F.col("frequency"), "element"])
-    ranked = commonest_first.running_sum(common, F.lit(1), "left")
     left, size = F.col("left"), F.col("size")
 
     def side(name: str, could_pair: Column, block: Column) -> DataFrame:
-        described = [F.col("set_id").alias(name), size.alias(f"{name}_size"), left.alias(f"{name}_left")]
-        return ranked.where(could_pair).select(*keys, "element", block.alias("block"), *described)
+        described = (F.col(column).alias(f"{name}_{column}") for column in ("size", "left", *carried))
+        place = [*keys, "element", block.alias("block")]
+        return ranked.where(could_pair).select(*place, F.col("set_id").alias(name), *described)
 
     # Where even the rare elements are shared widely, an element's sets are dealt into blocks for separate tasks.
     blocks = F.ceil(F.col("frequency") / _SETS_PER_BLOCK)
@@ -79,10 +114,8 @@ def _candidates(common: DataFrame, keys: Sequence[str], threshold: Fraction) ->
     least_union = F.col("small_size") + F.col("large_size") - most_shared
     return (
         join_on(large, small, [*keys, "element", "block"])
-        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(_reaches(most_shared, least_union, threshold))
-        .select(*keys, "small", "large", "small_size", "large_size")
-        .distinct()
+        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
     )
 
 
@@ -92,5 +125,13 @@ def _bit_words(members: DataFrame, one_set: Sequence[str]) -> DataFrame:
     return members.groupBy(*one_set, F.shiftright("element", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
 
 
+def _union_size() -> Column:
+    return F.col("small_size") + F.col("large_size") - F.col("shared")
+
+
+def _is_similar(threshold: Fraction) -> Column:
+    return _reaches(F.col("shared"), _union_size(), threshold)
+
+
 def _reaches(shared: Column, union: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= union * threshold.numerator

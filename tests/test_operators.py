@@ -15,6 +15,7 @@ from kerbside.operators.quantiles import exact_quantiles
 from kerbside.operators.ranking import rank_highest_first
 from kerbside.operators.rules import Rule, with_thresholds
 from kerbside.operators.similar_sets import similar_pairs
+from kerbside.sources.storage import staged
 from tests.support import as_tuples, assert_same_rows
 
 
@@ -118,6 +119,19 @@ def test_similar_pairs_are_exactly_those_of_brute_force(either_spark, threshold)
     assert_same_rows(similar_pairs(rows, ["key"], threshold, min_size=3), expected)
 
 
+def test_sets_of_all_sizes_are_paired_and_only_candidates_with_a_huge_set_are_stored(either_spark, monkeypatch):
+    sets = [set(range(-size // 2, size // 2)) for size in (10, 12, 20, 100, 204, 206, 400, 512, 513, 1_280, 1_300)]
+    members = [(number, element) for number, elements in enumerate(sets) for element in elements]
+    rows, stored = either_spark.createDataFrame(members, "set_id int, element long"), {}
+    monkeypatch.setattr(
+        "kerbside.operators.similar_sets.staged", lambda rows, name: stored.setdefault(name, staged(rows, name))
+    )
+
+    nested = [(a, b, len(sets[a]), len(sets[a]) / len(sets[b])) for a, b in combinations(range(len(sets)), 2)]
+    assert_same_rows(similar_pairs(rows, [], Fraction(2, 5)), [pair for pair in nested if pair[3] >= 0.4])
+    assert min(row.large_size for row in stored["candidates"].collect()) == 513
+
+
 def test_solver_reports_when_it_runs_out_of_steps(spark):
     equations = spark.createDataFrame([(0, 4.0, 1.0), (1, 3.0, 2.0)], "key int, diagonal double, target double")
 
