@@ -25,11 +25,21 @@ class AlertLog:
         self.table = KeyedTable(spark, folder, LOG_COLUMNS, ALERT_KEY)
         self._rules = rules
 
-    def catch_up(self, history: Deliveries, refresh_times: Sequence[datetime], settings: KpiSettings) -> None:
-        """Log a refresh over all of ``history``. A new log first gets the refreshes of the given earlier moments."""
+    def catch_up(
+        self,
+        history: Deliveries,
+        refresh_times: Sequence[datetime],
+        settings: KpiSettings,
+        actuals: DataFrame | None = None,
+    ) -> None:
+        """Log a refresh over all of ``history``. A new log first gets the refreshes of the given earlier moments.
+
+        Pass ``actuals`` if the route actuals of the whole history under these settings are at hand.
+        """
         logged = self.table.last_batch() + 1
         for refresh_no, moment in enumerate([*refresh_times[logged:], None], logged):
-            self.merge(build_scoreboard(history.received(before=moment), settings), refresh_no)
+            known = actuals if moment is None else None
+            self.merge(build_scoreboard(history.received(before=moment), settings, known), refresh_no)
 
     def merge(self, scoreboard: DataFrame, refresh_no: int) -> None:
         """Compare a refresh's alerts with the open ones. An alert cleared earlier stays as it was logged."""

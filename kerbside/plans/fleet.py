@@ -42,11 +42,18 @@ class FleetOutputs:
             self.merged.catch_up(history, update_times)
             publish(self.merged.table.read(), self.reports, self._config.route_rules)
 
+        def write_from_actuals() -> None:
+            self._replace("route_actuals", route_actuals(history.pings, settings))
+            actuals = self._read("route_actuals")
+            uses = [
+                lambda: self.log.catch_up(history, refresh_times, settings, actuals),
+                lambda: self._replace("order_route_metrics", order_route_metrics(*history[:3], settings, actuals)),
+            ]
+            run_together(self._spark, uses)
+
         jobs = [
             merge_and_report,
-            lambda: self.log.catch_up(history, refresh_times, settings),
-            lambda: self._replace("route_actuals", route_actuals(history.pings, settings)),
-            lambda: self._replace("order_route_metrics", order_route_metrics(*history[:3], settings)),
+            write_from_actuals,
             lambda: self._replace("deduplicated_scoreboard", deduplicated_scoreboard(history, settings)),
         ]
         run_together(self._spark, jobs)

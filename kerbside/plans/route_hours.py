@@ -46,8 +46,9 @@ class RouteHours:
         stretches = join_stretches(both.where("in_order"), _ROUTE_HOUR, "is_new")
         late = both.where(is_new & ~F.col("in_order")).select(*_ROUTE_HOUR)
         if times := Ranges.covering(late, "hour", F.col("hour") + F.lit(_REST_OF_HOUR)):
-            pings = _with_hour(earlier_pings(times)).union(_with_hour(arrived))
-            stretches = stretches.unionByName(_summarised(lookup_join(pings, late, _ROUTE_HOUR, "semi")))
+            pings = _with_hour(earlier_pings(times)).union(_with_hour(arrived.where(times.contain("ts"))))
+            of_late_hours = checkpoint(lookup_join(pings, late, _ROUTE_HOUR, "semi"))
+            stretches = stretches.unionByName(_summarised(of_late_hours))
         self.table.upsert(stretches, batch_id)
 
     def actuals(self, route_ids: DataFrame, settings: KpiSettings = DEFAULT_SETTINGS) -> DataFrame:
