@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import operator
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import ColumnOrName, as_column
 from kerbside.functions.times import wall_clock
-from kerbside.operators.skew import fits_one_task
+from kerbside.operators.skew import fits_one_task, size_sample
 
 _MOST_RANGES = 40
-_PREFIX_LENGTHS = [*range(1, 17), 64]
+_PREFIX_LENGTHS = [*range(17), 64]
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,12 @@ class Ranges:
         old id or time gets a range of its own, and does not stretch one over all that lies between.
         """
         spans = rows.select(as_column(low).alias("low"), as_column(low if high is None else high).alias("high"))
-        prefix = F.substring(F.col("low").cast("string"), F.lit(1), F.col("length"))
-        groups = spans.withColumn("length", F.explode(F.lit(_PREFIX_LENGTHS))).groupBy("length")
-        few = groups.agg(F.approx_count_distinct(prefix).alias("groups")).where(F.col("groups") <= _MOST_RANGES)
-        length = max((row["length"] for row in few.collect()), default=0)
-        found = spans.withColumn("length", F.lit(length)).groupBy(prefix).agg(F.min("low"), F.max("high")).collect()
-        bounds = [tuple(row[1:]) for row in found if row[0] is not None]
+        # A prefix that gives too many groups in a sample does so in all rows, and need not be tried on them.
+        longest = _PREFIX_LENGTHS[-1]
+        if not fits_one_task(spans):
+            longest, _ = _finest_groups(size_sample(spans), longest)
+        _, found = _finest_groups(spans, longest)
+        bounds = [(least, greatest) for least, greatest in found if least is not None]
         return cls(bounds, len(bounds) < len(found))
 
     def __bool__(self) -> bool:
@@ -55,3 +57,22 @@ class Ranges:
 def near_keys(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Leave out the parts of a large stored table that cannot hold any of the ``keys``."""
     return table if fits_one_task(table) else table.where(Ranges.covering(keys, column).contain(column))
+
+
+def _finest_groups(spans: DataFrame, longest: int) -> tuple[int, list[tuple]]:
+    """The greatest prefix length up to ``longest`` that gives few enough groups, and the ends of each group.
+
+    The rows are grouped once, by the longest prefix. Shorter ones are tried on those groups alone.
+    """
+
+    def merged(rows: DataFrame, length: Column) -> DataFrame:
+        prefix = F.substring(F.col("low").cast("string"), F.lit(1), F.col("length"))
+        groups = rows.withColumn("length", length).groupBy("length", prefix)
+        return groups.agg(F.min("low").alias("low"), F.max("high").alias("high")).select("length", "low", "high")
+
+    lengths = [length for length in _PREFIX_LENGTHS if length <= longest]
+    groups = merged(merged(spans, F.lit(longest)), F.explode(F.lit(lengths)))
+    coarsest = groups.orderBy("length").take(len(lengths) * _MOST_RANGES + 1)
+    sizes = Counter(group.length for group in coarsest)
+    chosen = max(takewhile(lambda length: sizes[length] <= _MOST_RANGES, lengths))
+    return chosen, [(group.low, group.high) for group in coarsest if group.length == chosen]

@@ -110,17 +110,22 @@ def assert_matches_sql(rows: DataFrame, tables_dir: str, sql: str) -> None:
 def rows_scanned(rows: DataFrame) -> int:
     """Compute the rows, and count those that their Parquet scans did not skip."""
     rows.collect()
-    scanned, plans = 0, [rows._jdf.queryExecution().executedPlan()]
+    return rows_from(rows, "Scan parquet")
+
+
+def rows_from(rows: DataFrame, step: str) -> int:
+    """Count what the steps of one kind put out when the rows were collected."""
+    count, plans = 0, [rows._jdf.queryExecution().executedPlan()]
     while plans:
         plan = plans.pop()
-        if plan.nodeName().startswith("Scan parquet"):
-            scanned += plan.longMetric("numOutputRows").value()
+        if plan.nodeName().startswith(step):
+            count += plan.longMetric("numOutputRows").value()
         elif plan.nodeName() == "AdaptiveSparkPlan":
             plans.append(plan.executedPlan())
         elif plan.nodeName().endswith("QueryStage"):
             plans.append(plan.plan())
         plans += map(plan.children().apply, range(plan.children().size()))
-    return scanned
+    return count
 
 
 @contextmanager

@@ -22,7 +22,7 @@ from kerbside.sources.schemas import TABLES, ddl
 from kerbside.sources.storage import new_workspace, shared_folder, temporary_workspace, write_file
 from kerbside.sources.stored import AppendTable, KeyedTable, TimeLog
 from kerbside.sources.tables import Deliveries, read_table
-from tests.support import assert_matches_sql, assert_same_rows, at, rows_scanned, table, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, rows_from, rows_scanned, table, write_tables
 
 
 def files_in(folder):
@@ -72,6 +72,20 @@ def test_a_time_log_opens_only_the_days_that_are_asked_for(spark, tmp_path):
     assert len(log.read_during(times, before=1).inputFiles()) == 3
 
 
+def test_the_ranges_of_a_large_batch_are_found_without_multiplying_its_rows(spark, monkeypatch):
+    second = "CASE id WHEN 0 THEN NULL WHEN 1 THEN -400 * 86400 ELSE id END"
+    times = spark.range(5 * 86_400).selectExpr(f"TIMESTAMP_NTZ '{at()}' + {second} * INTERVAL 1 SECOND AS ts")
+    collect, collected = type(times).collect, []
+    monkeypatch.setattr(type(times), "collect", lambda rows: collected.append(rows) or collect(rows))
+
+    ranges = Ranges.covering(times, "ts")
+    hours = [(24 * day + first, 24 * day + stop) for day in range(5) for first, stop in ((0, 10), (10, 20), (20, 24))]
+    recent = [(max(at(first), at(seconds=2)), at(stop, seconds=-1)) for first, stop in hours]
+    assert ranges.has_null and sorted(ranges.bounds) == [(at(days=-400), at(days=-400)), *recent]
+    assert sum(rows_from(rows, "Generate") for rows in collected) < 86_400
+    assert not Ranges.covering(times.limit(0), "ts")
+
+
 def test_station_files_change_only_where_their_rows_do_even_after_a_stop(spark, tmp_path, monkeypatch):
     def publish(**otd_by_station):
         rows = [{"station_id": name, "route_id": r, "otd_pct": otd} for name, otd in otd_by_station.items() for r in "BA"]
